@@ -1,0 +1,120 @@
+"""Ridge-penalised Gamma models fitted to convergence, as tables of terms that ``rate_claims`` can apply.
+
+With ``mu = exp(intercept + coefficients . slots)``, a fit minimises the mean over claims of
+``cost / mu + ln(mu)`` plus ``penalty / 2`` times the sum of squared coefficients.
+"""
+
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+from math import log
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimscope import policy
+from claimscope.execution import concurrently, ship_with_tasks
+from claimscope.models.cells import LABEL, VECTOR, WEIGHT, TrainingSet
+from claimscope.models.severity import fit_glm
+from claimscope.operators.features import fit_features
+from claimscope.operators.rating import INTERCEPT
+from claimscope.sources.tables import small_table
+
+ship_with_tasks(__name__)
+
+TERM_SCHEMA = "feature string, category string, coefficient double"
+Term = tuple[str, str | None, float]
+
+MAX_ITERATIONS = 200
+TOLERANCE = 1e-9
+
+# A group is fitted within one task only if its cells times its slots stay below this: 160 MB of doubles.
+MAX_DESIGN_SIZE = 20_000_000
+
+
+def fit_gamma_terms(training: TrainingSet, penalty: float = policy.GLM_PENALTY) -> list[Term]:
+    """The intercept, then a term for each slot.
+
+    MLlib fits the Gamma family by Fisher scoring, which is slow to settle and can swing for ever on rare,
+    costly categories. But the same objective is that of a Poisson model for ``1 / cost``, weighted by cost,
+    with all signs reversed. For that family MLlib takes true Newton steps, so it is fitted instead.
+    """
+    relative_cost = F.col(LABEL) / training.mean_label
+    mirrored = training.rows.select(
+        VECTOR, (1 / relative_cost).alias(LABEL), (F.col(WEIGHT) * relative_cost).alias(WEIGHT)
+    )
+    fitted = fit_glm(replace(training, rows=mirrored), "poisson", "log", MAX_ITERATIONS, penalty, TOLERANCE).regressor
+    if fitted.summary.numIterations >= MAX_ITERATIONS:
+        raise ArithmeticError(f"The Gamma model with penalty {penalty} did not converge")
+    slopes = [(*slot, -float(slope)) for slot, slope in zip(training.encoding.slots, fitted.coefficients)]
+    return [(INTERCEPT, None, log(training.mean_label) - fitted.intercept), *slopes]
+
+
+def fit_gamma_per_group(
+    cells: DataFrame,
+    group: str,
+    categories: Sequence[str],
+    penalty: float = policy.GLM_PENALTY,
+    max_design_size: int = MAX_DESIGN_SIZE,
+) -> DataFrame:
+    """The terms of a separate model for each non-null value of the text column ``group``.
+
+    Groups are fitted side by side, each in one task, from their cells. A group whose cells are too many for
+    that is fitted by MLlib across the cluster, with the same result.
+    """
+    spark = cells.sparkSession
+    schema = f"{group} string, {TERM_SCHEMA}"
+    slots = 1 + len(policy.NUMBERS) + sum(F.count_distinct(name) for name in categories)
+    sizes = cells.groupBy(group).agg((F.greatest(F.count("*"), slots) * slots).alias("size"))
+    large = [row[0] for row in sizes.where(F.col("size") > max_design_size).collect()]
+
+    def fit_in_task(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([(*key, *term) for term in _newton_terms(rows, categories, numbers, penalty)])
+
+    def fit_across_cluster(name: str) -> DataFrame:
+        own = cells.where(F.col(group) == name)
+        encoding = fit_features(own, categories, weight=WEIGHT)
+        terms = fit_gamma_terms(TrainingSet.of(encoding.transform(own), encoding), penalty)
+        return small_table(spark, [(name, *term) for term in terms], schema)
+
+    numbers = policy.NUMBERS
+    small = cells.where(F.col(group).isNotNull() & ~F.col(group).isin(large))
+    parts = [small.groupBy(group).applyInPandas(fit_in_task, schema), *concurrently(spark, fit_across_cluster, large)]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _newton_terms(
+    cells: pd.DataFrame, categories: Sequence[str], numbers: Sequence[str], penalty: float
+) -> list[Term]:
+    """Fits one group's cells by Newton's method. The objective is convex, so halving a step always helps."""
+    slots, blocks = [(INTERCEPT, None)], [np.ones(len(cells))]
+    for name in categories:
+        codes, values = pd.factorize(cells[name], sort=True)
+        slots += [(name, value) for value in values]
+        blocks.append(codes[:, None] == np.arange(len(values)))
+    slots += [(name, None) for name in numbers]
+    design = np.column_stack([*blocks, cells[list(numbers)].to_numpy(float)])
+    share = cells[WEIGHT].to_numpy() / cells[WEIGHT].sum()
+    cost = cells[LABEL].to_numpy()
+    ridge = np.array([0.0] + [penalty] * (len(slots) - 1))
+
+    def objective(beta: np.ndarray) -> float:
+        linear = design @ beta
+        with np.errstate(over="ignore"):
+            return share @ (cost * np.exp(-linear) + linear) + ridge @ beta**2 / 2
+
+    beta = np.zeros(len(slots))
+    beta[0] = np.log(share @ cost)
+    for _ in range(MAX_ITERATIONS):
+        curvature = share * cost * np.exp(-design @ beta)
+        gradient = design.T @ (share - curvature) + ridge * beta
+        step = np.linalg.lstsq((design.T * curvature) @ design + np.diag(ridge), gradient)[0]
+        if np.abs(step).max() < TOLERANCE:
+            return [(*slot, coefficient) for slot, coefficient in zip(slots, beta - step)]
+        ceiling = objective(beta) + TOLERANCE
+        while objective(beta - step) > ceiling:
+            step /= 2
+        beta -= step
+    raise ArithmeticError("A group's Gamma model did not converge")

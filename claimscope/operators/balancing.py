@@ -1,0 +1,98 @@
+"""Multiplicative rating factors by Bailey's minimum-bias method (iterative proportional fitting).
+
+Each sweep rescales one set of factors after the other so that it reproduces the total cost of each of its
+values. The input is one row per combination of values, so the claims themselves are read only once.
+"""
+
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from claimscope.operators.joins import join_groups
+from claimscope.sources.scratch import materialize
+
+# Up to this many combinations are swept in memory, which spares a few Spark jobs for every sweep.
+MAX_CELLS_IN_MEMORY = 100_000
+
+
+class Balance(NamedTuple):
+    """``factors`` maps a column to a table of its values and ``<column>_factor``.
+
+    ``imbalance`` is the largest relative gap between fitted and actual cost that the last sweep corrected.
+    """
+
+    factors: dict[str, DataFrame]
+    sweeps: int
+    imbalance: float
+    converged: bool
+
+
+def balance_factors(
+    totals: DataFrame,
+    columns: Sequence[str],
+    tolerance: float = 1e-11,
+    max_sweeps: int = 20_000,
+    max_cells_in_memory: int = MAX_CELLS_IN_MEMORY,
+) -> Balance:
+    """Fits one set of factors per column to rows of ``claims`` and a positive ``total_cost``."""
+    fit = _FitInMemory if totals.count() <= max_cells_in_memory else _FitByJoins
+    state = fit(totals, columns)
+    sweeps, imbalance = 0, math.inf
+    while imbalance > tolerance and sweeps < max_sweeps:
+        imbalance = max([state.rescale(column) for column in columns])
+        sweeps += 1
+    return Balance({column: state.table(column) for column in columns}, sweeps, imbalance, imbalance <= tolerance)
+
+
+def with_fitted_cost(frame: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
+    """Adds ``fitted_cost``, the product of the row's factors; null if one of its values has none."""
+    joined = frame
+    for column, table in factors.items():
+        joined = join_groups(joined, table.select(column, f"{column}_factor"), [column], "left")
+    product = math.prod((F.col(f"{column}_factor") for column in factors), start=F.lit(1.0))
+    return joined.select(*frame.columns, product.alias("fitted_cost"))
+
+
+class _FitByJoins:
+    def __init__(self, totals: DataFrame, columns: Sequence[str]):
+        self._totals = totals
+        self._factors = {name: totals.select(name).distinct().withColumn(f"{name}_factor", F.lit(1.0)) for name in columns}
+
+    def rescale(self, column: str) -> float:
+        """Balances one column's factors and gives the largest relative change."""
+        factor = f"{column}_factor"
+        gap = F.sum("total_cost") / F.sum(F.col("claims") * F.col("fitted_cost"))
+        gaps = with_fitted_cost(self._totals, self._factors).groupBy(column).agg(gap.alias("gap"))
+        rescaled = join_groups(self.table(column), gaps, [column]).withColumn(factor, F.col(factor) * F.col("gap"))
+        self._factors[column] = materialize(rescaled)
+        return self._factors[column].agg(F.max(F.abs(F.col("gap") - 1))).first()[0]
+
+    def table(self, column: str) -> DataFrame:
+        return self._factors[column].select(column, f"{column}_factor")
+
+
+class _FitInMemory:
+    def __init__(self, totals: DataFrame, columns: Sequence[str]):
+        cells = totals.toArrow()
+        self._spark = totals.sparkSession
+        self._levels = {name: cells[name].combine_chunks().dictionary_encode("encode") for name in columns}
+        self._factors = {name: np.ones(len(levels.dictionary)) for name, levels in self._levels.items()}
+        self._actual = cells["total_cost"].to_numpy()
+        self._fitted = cells["claims"].to_numpy().astype(float)
+
+    def rescale(self, column: str) -> float:
+        """Balances one column's factors and gives the largest relative change."""
+        level = self._levels[column].indices.to_numpy()
+        gaps = np.bincount(level, self._actual) / np.bincount(level, self._fitted)
+        self._factors[column] *= gaps
+        self._fitted *= gaps[level]
+        return float(np.abs(gaps - 1).max(initial=0.0))
+
+    def table(self, column: str) -> DataFrame:
+        values = {column: self._levels[column].dictionary, f"{column}_factor": self._factors[column]}
+        return self._spark.createDataFrame(pa.table(values))

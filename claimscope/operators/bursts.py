@@ -1,0 +1,40 @@
+"""Runs of notices from one store that follow each other closely."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from claimscope.functions.numeric import quotient
+
+
+def find_bursts(notices: DataFrame, gap: timedelta) -> DataFrame:
+    """One row per burst, also those of a single notice. A notice at most ``gap`` after another continues it.
+
+    A session window would sort all of a store's notices in one task. Here time is cut into periods of
+    length ``gap``. The notices of a period are certain to share a burst, so only the periods are chained,
+    and a store has no more of those than the calendar does.
+    """
+    since_origin = F.col("reported_at") - F.expr("TIMESTAMP_NTZ '0001-01-01 00:00:00'")
+    per_claim = notices.groupBy("store_id", quotient(since_origin, F.lit(gap)).alias("period"), "claim_id").agg(
+        F.count("*").alias("notices"),
+        F.min("reported_at").alias("first_at"),
+        F.max("reported_at").alias("last_at"),
+    )
+    periods = per_claim.groupBy("store_id", "period").agg(
+        F.min("first_at").alias("starts"), F.max("last_at").alias("ends")
+    )
+    in_time = Window.partitionBy("store_id").orderBy("period")
+    continues = F.coalesce(F.col("starts") <= F.lag("ends").over(in_time) + F.lit(gap), F.lit(False))
+    chained = periods.withColumn("opens", F.when(~continues, F.col("starts"))).select(
+        "store_id", "period", F.max("opens").over(in_time).alias("first_reported_at")
+    )
+    return (
+        per_claim.join(chained, ["store_id", "period"])
+        .groupBy("store_id", "first_reported_at")
+        .agg(
+            F.max("last_at").alias("last_reported_at"),
+            F.sum("notices").alias("notices"),
+            F.count_distinct("claim_id").alias("claims"),
+        )
+    )

@@ -1,0 +1,24 @@
+"""Every job that SQL can state gives the names, types and rows of that statement."""
+
+import pytest
+
+from claimscope.jobs import JOBS, equivalent_sql
+from tests.support import assert_matches_sql
+
+pytestmark = pytest.mark.parametrize("name", [name for name, job in JOBS.items() if equivalent_sql(job)])
+
+
+def check(spark, name, source):
+    assert_matches_sql(JOBS[name](spark, source), source, equivalent_sql(JOBS[name]))
+
+
+def test_on_the_book(spark, name, book):
+    check(spark, name, book)
+
+
+def test_on_awkward_rows_in_many_partitions(spark, name, awkward_book, many_slices):
+    check(spark, name, awkward_book)
+
+
+def test_on_empty_tables(spark, name, empty_book):
+    check(spark, name, empty_book)
