@@ -43,7 +43,8 @@ def catalogue() -> str:
     """Every job with its summary, under its area."""
     width = max(map(len, JOBS))
     sections = [
-        "\n".join([area, *(f"  {job.__name__:{width}}  {summary(job)}" for job in jobs)]) for area, jobs in AREAS.items()
+        "\n".join([area, *(f"  {job.__name__:{width}}  {summary(job)}" for job in jobs)])
+        for area, jobs in AREAS.items()
     ]
     return "\n\n".join(sections)
 
@@ -67,8 +68,8 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument("--every", help="keep running with a batch at this interval, such as '1 minute'")
             command.add_argument("--files-per-batch", type=int, help="the most files that one batch takes")
         else:
-            flag = "--" + setting.name.replace("_", "-")
-            command.add_argument(flag, default=setting.default, help="default: %(default)s", **_form(setting.annotation))
+            flag, form = "--" + setting.name.replace("_", "-"), _form(setting.annotation)
+            command.add_argument(flag, default=setting.default, help="default: %(default)s", **form)
 
 
 def _form(annotation: Any) -> dict[str, Any]:

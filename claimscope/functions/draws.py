@@ -22,10 +22,18 @@ def hex_draw(key: ColumnOrName, seed: int | str = policy.SEED) -> Column:
     return F.md5(F.concat(F.lit(f"{seed}:"), as_column(key).cast("string")))
 
 
+def _leading_bits(key: ColumnOrName, seed: int | str) -> Column:
+    return F.conv(F.substring(hex_draw(key, seed), 1, 8), 16, 10).cast("bigint")
+
+
+def draw_fraction(key: ColumnOrName, seed: int | str = policy.SEED) -> Column:
+    """A number in [0, 1) from the first 32 bits of the key's draw. It never falls as the draw rises."""
+    return _leading_bits(key, seed) / 2**32
+
+
 def draw_bucket(key: ColumnOrName, buckets: int = BUCKETS, seed: int | str = policy.SEED) -> Column:
     """A bucket from 0 to ``buckets - 1``, taken from the first 32 bits of the key's draw."""
-    number = F.conv(F.substring(hex_draw(key, seed), 1, 8), 16, 10).cast("bigint")
-    return (number % buckets).cast("int")
+    return (_leading_bits(key, seed) % buckets).cast("int")
 
 
 def share_label(bucket: ColumnOrName, shares: Mapping[str, float], buckets: int = BUCKETS) -> Column:

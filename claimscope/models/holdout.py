@@ -1,6 +1,6 @@
 """Usable claims divided into training and held-out sets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,7 +14,9 @@ from claimscope.functions.numeric import is_positive
 from claimscope.models.cells import TrainingSet, summarise, usable_claims
 from claimscope.models.severity import STANDARD_FITS, FittedModel
 from claimscope.operators.features import FEATURES, Encoding
+from claimscope.operators.joins import join_groups
 from claimscope.operators.sampling import assign_cohort
+from claimscope.sources.scratch import materialize
 
 SUBSET = "subset"
 
@@ -37,23 +39,16 @@ def subset(frame: DataFrame, name: str) -> DataFrame:
     return frame.where(F.col(SUBSET) == name)
 
 
-def evaluate(model: FittedModel, encoded: DataFrame) -> Errors:
-    """The errors of a model over encoded claims, in one pass."""
-    measures = [
-        F.count("*"),
-        rmse(policy.COST, "prediction"),
-        mae(policy.COST, "prediction"),
-        rmse(policy.COST, F.lit(model.baseline)),
-    ]
-    return Errors(*model.predict(encoded).agg(*measures).first())
-
-
 @dataclass(frozen=True)
 class Holdout:
-    """Encoded ``claims`` and their ``cells``, each with a ``subset``, and the 'train' cells ready for fitting."""
+    """``claims`` and their encoded ``cells``, each with a ``subset``, and the 'train' cells ready for fitting.
+
+    ``cell_key`` names the columns by which a claim finds its cell.
+    """
 
     claims: DataFrame
     cells: DataFrame
+    cell_key: Sequence[str]
     training: TrainingSet
 
     @classmethod
@@ -62,14 +57,14 @@ class Holdout:
         labelled = with_subset(usable_claims(claims), shares)
         cells = summarise(labelled, [SUBSET, *policy.PREDICTORS])
         training = TrainingSet.of(subset(cells, "train"))
-        return cls(training.encoding.transform(labelled), training.encoding.transform(cells), training)
+        return cls(labelled, training.encoding.transform(cells), policy.PREDICTORS, training)
 
     @classmethod
     def of_features(cls, feature_table: DataFrame, encoding: Encoding) -> "Holdout":
         """From a stored feature table and the encoding that it was made with."""
-        labelled = with_subset(feature_table.where(is_positive(policy.COST)))
+        labelled = with_subset(feature_table.where(is_positive(policy.COST) & F.isnotnull(FEATURES)))
         cells = summarise(labelled, [SUBSET, FEATURES])
-        return cls(labelled, cells, TrainingSet.of(subset(cells, "train"), encoding))
+        return cls(labelled, cells, [FEATURES], TrainingSet.of(subset(cells, "train"), encoding))
 
     @property
     def test_claims(self) -> DataFrame:
@@ -80,8 +75,31 @@ class Holdout:
         return dict(zip(STANDARD_FITS, fits))
 
     def test_predictions(self, models: Mapping[str, FittedModel]) -> DataFrame:
-        """The key and cost of each test claim, and a column of predictions under each model's name."""
-        scored = self.test_claims
+        """The key and cost of each test claim, and a column of predictions under each model's name.
+
+        The models score the cells, and the claims look their predictions up. A holdout of raw claims also
+        serves models with an encoding of their own.
+        """
+        cells = subset(self.cells, "test")
         for name, model in models.items():
-            scored = model.predict(scored, name)
-        return scored.select("claim_id", policy.COST, *models)
+            if FEATURES not in self.cell_key:
+                cells = model.encoding.transform(cells)
+            elif model.encoding != self.training.encoding:
+                raise ValueError(f"The model {name} was not trained with the encoding of this feature table")
+            cells = model.predict(cells, name)
+        predictions = materialize(cells.select(*self.cell_key, *models))
+        return join_groups(self.test_claims, predictions, self.cell_key).select("claim_id", policy.COST, *models)
+
+    def test_errors(self, *models: FittedModel) -> list[Errors]:
+        """The errors of each model over the test claims, all in one pass."""
+        named = {f"model_{place}": model for place, model in enumerate(models)}
+        measures = [
+            F.struct(
+                F.count("*"),
+                rmse(policy.COST, name),
+                mae(policy.COST, name),
+                rmse(policy.COST, F.lit(model.baseline)),
+            )
+            for name, model in named.items()
+        ]
+        return [Errors(*errors) for errors in self.test_predictions(named).agg(*measures).first()]

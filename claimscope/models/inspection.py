@@ -1,12 +1,12 @@
 """Looking inside a fitted model: error by number of trees, and what drives its predictions."""
 
 from collections.abc import Mapping, Sequence
-from math import factorial, sqrt
+from math import comb, sqrt
 from typing import Any
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
@@ -66,22 +66,23 @@ def shapley_values(model: FittedModel, profiles: DataFrame, typical: Mapping[str
     ``<predictor>_contribution`` for each. These are exact Shapley values: every profile is scored in all 64
     mixtures with the typical claim, so the contributions add up to the gap.
     """
-    names = policy.PREDICTORS
+    names, count = policy.PREDICTORS, len(policy.PREDICTORS)
     own = {name: F.bit_get("_mixture", F.lit(bit)) == 1 for bit, name in enumerate(names)}
-    mixtures = profiles.select(
-        F.struct(*names).alias("_profile"), F.explode(F.sequence(F.lit(0), F.lit(2 ** len(names) - 1))).alias("_mixture")
-    ).withColumns({name: F.when(own[name], F.col("_profile")[name]).otherwise(typical[name]) for name in names})
+    every_mixture = F.explode(F.sequence(F.lit(0), F.lit(2**count - 1))).alias("_mixture")
+    mixtures = profiles.select(F.struct(*names).alias("_profile"), every_mixture).withColumns(
+        {name: F.when(own[name], F.col("_profile")[name]).otherwise(typical[name]) for name in names}
+    )
 
     # A mixture counts for a predictor that it takes from the profile and against one that it doesn't, each
     # time with the Shapley weight for the number of other predictors taken.
-    weights = [factorial(taken) * factorial(len(names) - taken - 1) / factorial(len(names)) for taken in range(len(names))]
-    weight, taken = array_literal(weights, "double"), F.bit_count("_mixture")
-    contributions = [
-        F.sum(F.when(own[name], F.get(weight, taken - 1)).otherwise(-F.get(weight, taken)) * F.col("prediction")).alias(
-            f"{name}_contribution"
-        )
-        for name in names
-    ]
+    weights = array_literal([1 / (count * comb(count - 1, others)) for others in range(count)], "double")
+    taken = F.bit_count("_mixture")
+
+    def contribution(name: str) -> Column:
+        weight = F.when(own[name], F.get(weights, taken - 1)).otherwise(-F.get(weights, taken))
+        return F.sum(weight * F.col("prediction")).alias(f"{name}_contribution")
+
     typical_prediction = F.max(F.when(F.col("_mixture") == 0, F.col("prediction"))).alias("typical_prediction")
-    explained = model.predict(model.encoding.transform(mixtures)).groupBy("_profile").agg(typical_prediction, *contributions)
+    predicted = model.predict(model.encoding.transform(mixtures))
+    explained = predicted.groupBy("_profile").agg(typical_prediction, *map(contribution, names))
     return explained.select("_profile.*", *explained.columns[1:])

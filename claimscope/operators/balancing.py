@@ -61,7 +61,7 @@ def with_fitted_cost(frame: DataFrame, factors: dict[str, DataFrame]) -> DataFra
 class _FitByJoins:
     def __init__(self, totals: DataFrame, columns: Sequence[str]):
         self._totals = totals
-        self._factors = {name: totals.select(name).distinct().withColumn(f"{name}_factor", F.lit(1.0)) for name in columns}
+        self._factors = {name: totals.groupBy(name).agg(F.lit(1.0).alias(f"{name}_factor")) for name in columns}
 
     def rescale(self, column: str) -> float:
         """Balances one column's factors and gives the largest relative change."""

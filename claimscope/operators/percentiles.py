@@ -1,10 +1,16 @@
-"""Exact order statistics for groups of any size."""
+"""Exact order statistics for groups of any size, without sorting the groups.
 
-from collections.abc import Callable, Mapping, Sequence
+One pass counts the rows in narrow bands of the value. The counts tell which band each wanted position falls
+in, and only the values in those bands, a few in a thousand, are put in order. Should a band hold much of
+the table, it is ordered across many tasks like any other large group.
+"""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimscope.functions.columns import any_of
 from claimscope.functions.numeric import quotient
 from claimscope.operators.joins import join_groups
 from claimscope.operators.ordered import running_sum, with_running
@@ -13,6 +19,9 @@ from claimscope.sources.scratch import materialize
 # Takes the size of a group and gives a position in it, counted from 1.
 Position = Callable[[Column], Column]
 
+# Bands are 0.4% wide. All doubles together fill fewer than 400,000, which bounds the window over them.
+BANDS_PER_LOG_UNIT = 256
+
 
 def percentile_position(percent: int) -> Position:
     """The nearest-rank percentile: position ceil(percent * n / 100), without interpolation."""
@@ -33,19 +42,31 @@ def order_statistics(
 ) -> DataFrame:
     """One row per group with its ``group_size`` and, under each name, the value at that position.
 
-    ``value`` must not be null. A position past the end gives null. ``weight`` counts the rows behind
-    pre-aggregated ones.
+    ``value`` must not be null or NaN. A position past the end gives null. ``weight`` counts the rows behind
+    pre-aggregated ones. The frame is read twice, so materialize one that is costly to compute.
     """
-    counts = materialize(frame.groupBy(*by, value).agg(F.sum(weight or F.lit(1)).alias("_rows")))
-    upto = with_running(counts, [value], {"_upto": running_sum(F.col("_rows"))}, by)
-    if by:
-        upto = join_groups(upto, materialize(counts.groupBy(*by).agg(F.sum("_rows").alias("_size"))), by)
-    else:
-        upto = upto.withColumn("_size", counts.agg(F.sum("_rows")).scalar())
-    return upto.groupBy(*by).agg(
+    rows = F.sum(weight or F.lit(1)).alias("_rows")
+    banded = frame.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT))
+    band = [*by, "_band"]
+    wanted = materialize(_bands_holding(banded.groupBy(*band).agg(rows), positions.values(), by))
+
+    counts = join_groups(banded, wanted, band).groupBy(*band, "_before", "_size", value).agg(rows)
+    running = with_running(counts, [value], {"_within": running_sum(F.col("_rows"))}, band)
+    reached = F.col("_before") + F.col("_within")
+    return running.groupBy(*by).agg(
         F.coalesce(F.max("_size"), F.lit(0)).alias("group_size"),
-        *(
-            F.min(F.when(F.col("_upto") >= position(F.col("_size")), F.col(value))).alias(name)
-            for name, position in positions.items()
-        ),
+        *(F.min(F.when(reached >= at(F.col("_size")), F.col(value))).alias(name) for name, at in positions.items()),
+    )
+
+
+def _bands_holding(bands: DataFrame, positions: Iterable[Position], by: Sequence[str]) -> DataFrame:
+    """The bands that the positions fall in, with the rows ``_before`` each and the ``_size`` of its group.
+
+    A position past the end picks the last band, so that no group goes missing.
+    """
+    group = Window.partitionBy(*by)
+    counted = bands.withColumns(
+        {"_before": F.sum("_rows").over(group.orderBy("_band")) - F.col("_rows"), "_size": F.sum("_rows").over(group)}
     )
+    offsets = (F.least(at(F.col("_size")), F.col("_size")) - F.col("_before") for at in positions)
+    return counted.where(any_of(offset.between(1, F.col("_rows")) for offset in offsets)).drop("_rows")

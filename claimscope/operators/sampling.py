@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.functions.columns import ColumnOrName
-from claimscope.functions.draws import draw_bucket, hex_draw, share_label
+from claimscope.functions.draws import draw_bucket, draw_fraction, hex_draw, share_label
 from claimscope.operators.joins import join_groups
 from claimscope.operators.keys import top_per_group
+from claimscope.sources.scratch import materialize
+
+# A stratified sample is first looked for among this many rows of a stratum for each row that it takes.
+OVERSAMPLING = 16
 
 
 def assign_cohort(
@@ -46,15 +50,26 @@ def split_counts(frame: DataFrame, label: str = "subset") -> dict[str, int]:
     return {part: rows for part, rows in frame.groupBy(label).count().collect()}
 
 
-def stratified_sample(frame: DataFrame, strata: Sequence[str], key: str, size: int, seed: str) -> DataFrame:
-    """The ``size`` rows with the lowest draws in each stratum.
+def stratified_sample(
+    frame: DataFrame, strata: Sequence[str], key: str, size: int, seed: str, oversampling: float = OVERSAMPLING
+) -> DataFrame:
+    """The ``size`` rows with the lowest draws in each stratum. Rows without a key are never drawn.
 
     ``stratum_rows`` is the size of the stratum, and ``sample_weight`` the rows that a sampled row stands for.
+    Draws are uniform, so only rows below a low threshold are sorted. If by chance that leaves a stratum
+    short, the threshold is raised until none is.
     """
-    drawn = top_per_group(frame.withColumn("_draw", hex_draw(key, seed)), strata, ["_draw", key], size, "_place")
-    sizes = frame.groupBy(*strata).agg(F.count("*").alias("stratum_rows"))
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
-    return join_groups(drawn, sizes, strata).drop("_draw", "_place").withColumn("sample_weight", weight)
+    keyed = frame.where(F.col(key).isNotNull())
+    sizes = materialize(keyed.groupBy(*strata).agg(F.count("*").alias("stratum_rows")))
+    taken = F.least("stratum_rows", F.lit(size))
+    wanted = sizes.agg(F.sum(taken)).first()[0] or 0
+    rows = join_groups(keyed, sizes, strata)
+    while True:
+        low = rows.where(draw_fraction(key, seed) * F.col("stratum_rows") < float(oversampling * size))
+        sample = materialize(top_per_group(low, strata, [hex_draw(key, seed), key], size, "_place").drop("_place"))
+        if sample.count() == wanted:
+            return sample.withColumn("sample_weight", F.col("stratum_rows") / taken)
+        oversampling *= OVERSAMPLING
 
 
 def preview(frame: DataFrame, n: int = 10, order_by: Sequence[ColumnOrName] | None = None) -> DataFrame:

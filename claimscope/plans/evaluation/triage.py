@@ -9,6 +9,7 @@ from claimscope import policy
 from claimscope.functions.numeric import is_finite, sum_or_zero
 from claimscope.operators import lift
 from claimscope.plans.scored import CHALLENGER, LOGGED_MODELS, judged_claims, scored_claims
+from claimscope.sources.scratch import materialize
 from claimscope.sources.tables import load
 
 CUTOFFS = (5000, 10000, 20000, 40000)
@@ -19,7 +20,8 @@ def flag_high_exposure(spark: SparkSession, source: str) -> DataFrame:
 
     The flag is null for a claim without a score, and for all claims while fewer than ten are settled.
     """
-    cutoff = lift.top_decile_cutoff(scored_claims(spark, source, policy.COST, CHALLENGER), CHALLENGER)
+    settled = materialize(scored_claims(spark, source, policy.COST, CHALLENGER).select(CHALLENGER))
+    cutoff = lift.top_decile_cutoff(settled, CHALLENGER)
     scores = load(spark, source, "claim_scores").where(is_finite(CHALLENGER))
     noticed = load(spark, source, "claim_notices").select("claim_id").distinct()
     scored = noticed.join(scores.select("claim_id", F.col(CHALLENGER).alias("score")), "claim_id", "left")

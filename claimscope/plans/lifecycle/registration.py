@@ -1,15 +1,18 @@
 """Training models for use, and deciding which version is in use."""
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope import policy
 from claimscope.execution import concurrently
 from claimscope.models.cells import WEIGHT
-from claimscope.models.holdout import Holdout, evaluate, subset
+from claimscope.models.holdout import Holdout, subset
 from claimscope.models.registry import ModelRegistry, Run, StoredModel, now
 from claimscope.models.severity import FittedModel, fit_gbt
 from claimscope.operators.lift import top_decile_cutoff
 from claimscope.operators.revisions import revised_book
+from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
 
@@ -28,8 +31,11 @@ def train_and_register_model(
     The version holds the trees, their encoding and a signature of raw claim columns, so it can score a
     notice as it comes. Earlier versions are kept, and a run that stops midway registers nothing.
     """
+    started_at = now()
     registry = ModelRegistry(Warehouse.at(spark, output_dir))
-    version = register_candidate(Holdout.of_claims(load(spark, source, "claims")), registry, model_name, run_name)
+    holdout = Holdout.of_claims(load(spark, source, "claims"))
+    model = fit_gbt(holdout.training)
+    version = registry.register(model_name, model, Run.of(run_name, started_at, model, *holdout.test_errors(model)))
     return registry.run_of(model_name, version).select(
         "run_name",
         "model_name",
@@ -42,20 +48,11 @@ def train_and_register_model(
     )
 
 
-def register_candidate(
-    holdout: Holdout, registry: ModelRegistry, model_name: str, run_name: str, run_key: str | None = None
-) -> int:
-    """The work of ``train_and_register_model`` on any holdout. Gives the new version."""
-    started_at = now()
-    model = fit_gbt(holdout.training)
-    run = Run.of(run_name, started_at, model, evaluate(model, holdout.test_claims))
-    return registry.register(model_name, model, run, run_key=run_key)
-
-
 def fit_triage_model(holdout: Holdout) -> tuple[FittedModel, float | None]:
     """The boosted trees, and the prediction from which a claim is among the riskiest tenth of test claims."""
     model = fit_gbt(holdout.training)
-    return model, top_decile_cutoff(model.predict(subset(holdout.cells, "test")), weight=WEIGHT)
+    predictions = materialize(model.predict(subset(holdout.cells, "test")).select("prediction", WEIGHT))
+    return model, top_decile_cutoff(predictions, weight=WEIGHT)
 
 
 def triage_model_in_use(spark: SparkSession, source: str, registry: ModelRegistry) -> StoredModel:
@@ -64,7 +61,7 @@ def triage_model_in_use(spark: SparkSession, source: str, registry: ModelRegistr
         started_at = now()
         holdout = Holdout.of_claims(load(spark, source, "claims"))
         model, cutoff = fit_triage_model(holdout)
-        run = Run.of("triage", started_at, model, evaluate(model, holdout.test_claims))
+        run = Run.of("triage", started_at, model, *holdout.test_errors(model))
         registry.promote(TRIAGE_MODEL, registry.register(TRIAGE_MODEL, model, run, {"cutoff": cutoff}))
     return registry.load(TRIAGE_MODEL)
 
@@ -87,12 +84,11 @@ def retrain_and_promote(
     def current_model() -> FittedModel:
         return registry.load(model_name).model if has_champion else fit_gbt(Holdout.of_claims(claims).training)
 
-    models = current, candidate = concurrently(spark, lambda get: get(), [current_model, lambda: fit_gbt(revised.training)])
-    results = before, after = concurrently(
-        spark, lambda model: evaluate(model, model.encoding.transform(revised.test_claims)), models
-    )
+    current, candidate = concurrently(spark, operator.call, [current_model, lambda: fit_gbt(revised.training)])
+    before, after = revised.test_errors(current, candidate)
     if not has_champion:
-        registry.promote(model_name, registry.register(model_name, current, Run.of("current", started_at, current, before)))
+        first_version = registry.register(model_name, current, Run.of("current", started_at, current, before))
+        registry.promote(model_name, first_version)
     version = registry.register(model_name, candidate, Run.of("candidate", started_at, candidate, after))
     is_better = after.test_rows > 0 and after.rmse < before.rmse
     if is_better:
@@ -101,8 +97,8 @@ def retrain_and_promote(
     return small_table(
         spark,
         [
-            (name, model.train_rows, errors.test_rows, errors.rmse, errors.baseline_rmse, is_champion)
-            for name, model, errors, is_champion in zip(("current", "candidate"), models, results, (not is_better, is_better))
+            ("current", current.train_rows, before.test_rows, before.rmse, before.baseline_rmse, not is_better),
+            ("candidate", candidate.train_rows, after.test_rows, after.rmse, after.baseline_rmse, is_better),
         ],
         "model string, train_rows bigint, test_rows bigint, rmse double, baseline_rmse double, is_champion boolean",
     )

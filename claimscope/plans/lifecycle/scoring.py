@@ -45,7 +45,8 @@ def score_new_claims(
     stored.signature.require(notices)
     scored = stored.score(notices.select("notice_id", "claim_id", *stored.signature.inputs).distinct())
     has_unseen = stored.model.encoding.has_unseen().alias("has_unseen")
-    return warehouse.table("notice_predictions").replace(scored.select("notice_id", "claim_id", has_unseen, "prediction"))
+    predictions = scored.select("notice_id", "claim_id", has_unseen, "prediction")
+    return warehouse.table("notice_predictions").replace(predictions)
 
 
 def explain_claim_predictions(spark: SparkSession, source: str) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.models.holdout import Holdout
-from claimscope.models.registry import ModelRegistry
+from claimscope.models.registry import ModelRegistry, Run, now
+from claimscope.models.severity import FittedModel, fit_gbt
 from claimscope.plans.features.tables import FEATURE_TABLE, store_features, stored_encoding
 from claimscope.plans.intake.incidents import build_claims_table
-from claimscope.plans.lifecycle.registration import register_candidate
 from claimscope.plans.training.bakeoff import run_bakeoff
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import small_table
@@ -59,6 +59,8 @@ class _Chain:
         self._source = source
         self._warehouse = warehouse
         self._run_key = f"stages:{run_label}"
+        self._started_at = now()
+        self._models: dict[str, FittedModel] = {}
 
     def claims(self) -> _Outcome:
         accepted = build_claims_table(self._warehouse.spark, self._source, self._warehouse.root).count()
@@ -69,14 +71,18 @@ class _Chain:
         return _Outcome(claims.count(), store_features(claims, self._warehouse).count())
 
     def bakeoff(self) -> _Outcome:
-        lift = run_bakeoff(self._holdout, self._feature_rows, self._warehouse).collect()
+        self._models = self._holdout.fit_standard_models()
+        lift = run_bakeoff(self._holdout, self._models, self._feature_rows, self._warehouse).collect()
         return _Outcome(self._feature_rows, len(lift), lift[0][f"{lift[0].winner}_rmse"])
 
     def register(self) -> _Outcome:
+        """Registers the trees of the bake-off. They are fitted again only after a restart."""
         registry, name = ModelRegistry(self._warehouse), policy.PRODUCTION_MODEL
         version = registry.version_for(name, self._run_key)
         if version is None:
-            version = register_candidate(self._holdout, registry, name, policy.PRODUCTION_RUN, self._run_key)
+            model = self._models.get("gbt") or fit_gbt(self._holdout.training)
+            run = Run.of(policy.PRODUCTION_RUN, self._started_at, model, *self._holdout.test_errors(model))
+            version = registry.register(name, model, run, run_key=self._run_key)
         records = registry.run_of(name, version).collect()
         return _Outcome(self._feature_rows, len(records), records[0].metrics.rmse)
 

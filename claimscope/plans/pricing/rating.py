@@ -50,7 +50,8 @@ def balanced_rating_factors(spark: SparkSession, source: str, output_dir: str |
 
     fit = (balance.converged, balance.sweeps, balance.imbalance)
     log.log(logging.INFO if balance.converged else logging.WARNING, "Converged: %s after %d sweeps, within %g", *fit)
-    warehouse.table("rating_factor_fit").replace(small_table(spark, [fit], "converged boolean, sweeps int, imbalance double"))
+    report = small_table(spark, [fit], "converged boolean, sweeps int, imbalance double")
+    warehouse.table("rating_factor_fit").replace(report)
 
     cells = totals.select(*policy.CATEGORIES, "claims", (F.col("total_cost") / F.col("claims")).alias("mean_cost"))
     return with_fitted_cost(cells, factors)

@@ -50,7 +50,8 @@ def reserve_risk_margin(spark: SparkSession, source: str, min_settled: int = 30)
     The margin is the exact percentile of cost over challenger score among settled claims of the same type,
     or among all settled claims if the type has fewer than ``min_settled``.
     """
-    claims = scored_claims(spark, source).where(is_positive(CHALLENGER))
+    scored = scored_claims(spark, source).where(is_positive(CHALLENGER))
+    claims = materialize(scored.select("claim_id", "claim_type", policy.COST, CHALLENGER))
     ratio = (F.col(policy.COST) / F.col(CHALLENGER)).alias("ratio")
     settled = claims.where(is_finite(policy.COST)).select("claim_type", ratio)
     settled = settled.withColumn("basis", F.explode(F.array(F.lit("type"), F.lit("portfolio"))))
@@ -82,8 +83,13 @@ def recommend_reserves(spark: SparkSession, source: str, output_dir: str | None
     claims = load(spark, source, "claims")
     model = fit_gbt(TrainingSet.of(summarise(usable_claims(claims))))
     scored = model.score(claims.where(F.col(policy.COST).isNull() & F.col("store_age_years").isNotNull()))
-    recommended = scored.select("claim_id", "initial_reserve", F.greatest("prediction", F.lit(0.0)).alias("recommended_reserve"))
-    recommended = recommended.withColumn("reserve_change", F.col("recommended_reserve") - finite_or_null("initial_reserve"))
+    reserve = F.greatest("prediction", F.lit(0.0))
+    recommended = scored.select(
+        "claim_id",
+        "initial_reserve",
+        reserve.alias("recommended_reserve"),
+        (reserve - finite_or_null("initial_reserve")).alias("reserve_change"),
+    )
     stored = warehouse.table("reserve_recommendations").replace(recommended)
 
     change = F.col("reserve_change")

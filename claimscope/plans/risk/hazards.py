@@ -28,7 +28,8 @@ def risk_hotspots(spark: SparkSession, source: str, top: int = 20, min_claims: i
     Ages are in bands of five years. ``min_claims`` keeps a single shock loss from making a hotspot, and
     ``relativity`` compares each one with all paid claims.
     """
-    return portfolio.risk_hotspots(_paid_claims_by_age(spark, source), ["age_band", "claim_type", "region"], top, min_claims)
+    claims = _paid_claims_by_age(spark, source)
+    return portfolio.risk_hotspots(claims, ["age_band", "claim_type", "region"], top, min_claims)
 
 
 def fryer_equipment_risk(spark: SparkSession, source: str) -> DataFrame:
@@ -56,9 +57,9 @@ def fryer_equipment_risk(spark: SparkSession, source: str) -> DataFrame:
         )
     )
     mean_cost = F.col("total_cost") / F.col("claims")
-    relativity = F.try_divide(mean_cost, overall(groups, portfolio.pooled_mean()))
+    relativity = F.try_divide(mean_cost, overall(groups, portfolio.pooled_mean())).alias("relativity")
     return groups.select(
-        *group, "claims", "claiming_stores", mean_cost.alias("mean_cost"), relativity.alias("relativity"), "litigated_share"
+        *group, "claims", "claiming_stores", mean_cost.alias("mean_cost"), relativity, "litigated_share"
     )
 
 

@@ -22,7 +22,7 @@ def approx_store_severity(spark: SparkSession, source: str, rank_error: float =
     paid = load(spark, source, "claims").where(F.col("store_id").isNotNull() & is_positive(policy.COST))
     estimates = F.percentile_approx(policy.COST, [0.5, 0.95], int(1 / rank_error))
     stores = paid.groupBy("store_id").agg(F.count("*").alias("claims"), estimates.alias("estimates"))
-    return stores.select("store_id", "claims", F.col("estimates")[0].alias("p50"), F.array_max("estimates").alias("p95"))
+    return stores.select("store_id", "claims", F.get("estimates", 0).alias("p50"), F.get("estimates", 1).alias("p95"))
 
 
 def approx_stores_affected(spark: SparkSession, source: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """The Gamma GLM against boosted trees, on the standard holdout."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.models.holdout import Holdout
+from claimscope.models.severity import FittedModel
 from claimscope.operators.comparison import compare_models
 from claimscope.operators.lift import lift_table
 from claimscope.sources.scratch import materialize
@@ -25,12 +27,14 @@ def model_bakeoff_lift(spark: SparkSession, source: str, output_dir: str | None
     ``bakeoff_summary`` with each model's errors and the counts of unusable, training and test claims.
     """
     claims = load(spark, source, "claims")
-    return run_bakeoff(Holdout.of_claims(claims), claims.count(), Warehouse.at(spark, output_dir))
+    holdout = Holdout.of_claims(claims)
+    return run_bakeoff(holdout, holdout.fit_standard_models(), claims.count(), Warehouse.at(spark, output_dir))
 
 
-def run_bakeoff(holdout: Holdout, all_claims: int, warehouse: Warehouse) -> DataFrame:
-    """The work of ``model_bakeoff_lift`` on any holdout, which was drawn from ``all_claims`` claims."""
-    models = holdout.fit_standard_models()
+def run_bakeoff(
+    holdout: Holdout, models: Mapping[str, FittedModel], all_claims: int, warehouse: Warehouse
+) -> DataFrame:
+    """Judges fitted models on a holdout that was drawn from ``all_claims`` claims, and stores the outcome."""
     scored = materialize(holdout.test_predictions(models))
     results = compare_models(scored, {name: name for name in models}).collect()
     if not results:

@@ -80,11 +80,12 @@ def tune_gbt(
     registry = ModelRegistry(Warehouse.at(spark, output_dir))
     registry.record([run for candidate, run in runs.items() if candidate != best])
     registry.register(model_name, chosen, runs[best])
+    sizes = (training.claims, validation_rows)
     return small_table(
         spark,
         [
-            (*each, training.claims, validation_rows, error, baseline, each == best, test_rmse if each == best else None)
-            for each, error in errors.items()
+            (*candidate, *sizes, error, baseline, candidate == best, test_rmse if candidate == best else None)
+            for candidate, error in errors.items()
         ],
         "max_depth int, max_iter int, train_rows bigint, validation_rows bigint, validation_rmse double, "
         "baseline_rmse double, is_best boolean, test_rmse double",
@@ -113,7 +114,9 @@ def store_age_effects(
     """
     cells = summarise(usable_claims(load(spark, source, "claims")))
     model = fit_gbt(TrainingSet.of(cells))
-    types = cells.groupBy("claim_type").agg(F.sum(WEIGHT).alias("claims"), weighted_mean(LABEL, WEIGHT).alias("mean_cost"))
+    types = cells.groupBy("claim_type").agg(
+        F.sum(WEIGHT).alias("claims"), weighted_mean(LABEL, WEIGHT).alias("mean_cost")
+    )
     effects = partial_dependence(model, cells, "store_age_years", ages, by=["claim_type"])
     return effects.join(types.where(F.col("claims") >= min_claims), "claim_type").select(
         "claim_type", F.col("store_age_years").alias("store_age"), "claims", "mean_cost", "mean_prediction"

@@ -21,11 +21,11 @@ def cross_validate_models(spark: SparkSession, source: str, folds: int = 5) -> D
     """
     claims = usable_claims(load(spark, source, "claims")).withColumn(PART, draw_bucket("claim_id", folds))
     results = held_out_errors(claims, range(folds), operator.ne, list(STANDARD_FITS))
-    results.sort(key=lambda row: (row.model, row[PART]))
     winner = min(STANDARD_FITS, key=lambda kind: sum(row.rmse for row in results if row.model == kind))
+    reported = operator.itemgetter("model", PART, "test_rows", "rmse", "mae", "baseline_rmse")
     return small_table(
         spark,
-        [(row.model, row[PART], row.test_rows, row.rmse, row.mae, row.baseline_rmse, row.model == winner) for row in results],
+        sorted((*reported(row), row.model == winner) for row in results),
         "model string, fold int, test_rows bigint, rmse double, mae double, baseline_rmse double, is_winner boolean",
     )
 
@@ -41,9 +41,10 @@ def out_of_time_backtest(spark: SparkSession, source: str, years: Sequence[int]
     # The years before the first test are only ever learned from, so they form one part.
     claims = claims.withColumn(PART, F.greatest(year, F.lit(min(years) - 1)))
     measures = ["train_rows", "test_rows", "rmse", "mae", "baseline_rmse", "actual_total", "predicted_total"]
+    results = held_out_errors(claims, years, operator.lt, ["gbt"])
     return small_table(
         spark,
-        sorted([row[name] for name in (PART, *measures)] for row in held_out_errors(claims, years, operator.lt, ["gbt"])),
+        sorted(map(operator.itemgetter(PART, *measures), results)),
         "test_year int, train_rows bigint, test_rows bigint, rmse double, mae double, baseline_rmse double, "
         "actual_total double, predicted_total double",
     )

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,9 @@ from claimscope.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The folders that ``materialize`` has made inside the innermost ``short_lived`` block.
+_short_lived: ContextVar[list[str] | None] = ContextVar("short_lived", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a local session may do without and gets a temporary one."""
@@ -35,14 +41,31 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Computes a frame once, as Parquet that is removed when the application ends.
 
     Besides cutting lineage, this tells Spark the frame's real size. A join broadcasts it only if that is
     below ``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles and splits skewed partitions.
+    The result belongs to the frame's own session unless another ``reader`` is given.
     """
-    spark = frame.sparkSession
+    spark = reader or frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
-    files.remove_own_folder(spark, folder, at_exit=True)
+    if (made := _short_lived.get()) is None:
+        files.remove_own_folder(spark, folder, at_exit=True)
+    else:
+        made.append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Removes what is materialized inside the block when it ends, for applications that never do."""
+    made = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for folder in made:
+            files.remove_own_folder(spark, folder)

@@ -42,8 +42,9 @@ def stream_land_notices(
         accepted.append(by_day, number, partition_by=["received_on"])
         quarantined.append(notices.withColumn("reason", reason).where(F.col("reason").isNotNull()), number)
 
-    notices = first_deliveries(read_feed(spark, source, "claim_notices", pace), "notice_id")
-    run_batches(notices.withColumn("received_on", F.col("received_at").cast("date")), warehouse, "land_notices", land, pace)
+    feed = read_feed(spark, source, "claim_notices", pace)
+    notices = first_deliveries(feed, "notice_id").withColumn("received_on", F.col("received_at").cast("date"))
+    run_batches(notices, warehouse, "land_notices", land, pace)
     return accepted.read().unionByName(quarantined.read(), allowMissingColumns=True).select(
         "notice_id",
         "claim_id",
@@ -126,5 +127,9 @@ def stream_daily_notice_totals(
         F.count_if(is_late).alias("late_notices"),
         sum_or_zero(F.when(~is_late, F.col("reserve"))).alias("on_time_reserve"),
     )
-    run_batches(totals, warehouse, "daily_notice_totals", lambda rows, number: table.upsert(rows, key, number), pace, "update")
+
+    def update_totals(changed: DataFrame, number: int) -> None:
+        table.upsert(changed, key, number)
+
+    run_batches(totals, warehouse, "daily_notice_totals", update_totals, pace, output_mode="update")
     return table.read()

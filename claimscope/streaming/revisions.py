@@ -79,8 +79,8 @@ def _add_up(contributions: DataFrame) -> DataFrame:
         return F.when(F.sum(terms) > 0, sum_or_zero(name)).otherwise(0.0).alias(name)
 
     counts = [F.sum(name).alias(name) for name in ("claims", "open_claims", "costs", "reserves")]
-    totals = contributions.groupBy("brand").agg(*counts, amount("settled_cost", "costs"), amount("open_reserve", "reserves"))
-    return totals.where(F.col("claims") > 0)
+    amounts = [amount("settled_cost", "costs"), amount("open_reserve", "reserves")]
+    return contributions.groupBy("brand").agg(*counts, *amounts).where(F.col("claims") > 0)
 
 
 def _valuations(revisions: DataFrame) -> DataFrame:
@@ -171,7 +171,9 @@ def _first_valuations(events: DataFrame) -> DataFrame:
     valuations = events.where(F.col("revision_id").isNotNull()).select(
         "claim_id", F.col("at").alias("valued_at"), "revision_id", policy.COST
     )
-    paired = as_of_join(notices.distinct(), valuations, "at", "valued_at", ["claim_id"], forward=True, tie_break=["notice_id"])
+    paired = as_of_join(
+        notices.distinct(), valuations, "at", "valued_at", by=["claim_id"], forward=True, tie_break=["notice_id"]
+    )
     in_time = F.col("valued_at") <= F.col("at") + F.lit(FIRST_VALUATION_WITHIN)
     cost = F.when(in_time, F.col(policy.COST))
     return paired.select(

@@ -75,16 +75,13 @@ def run_batches(
     Numbers count from 1 and are meant as commit numbers of stored tables, which ignore a repeat. The rows
     are staged in the shared folder first. So the stream's state is updated once however often they are used,
     and they are joined as an ordinary table of known size, with adaptive execution splitting hot keys.
+    All of a batch's scratch files are removed when it ends.
     """
     spark = warehouse.spark
 
     def stage_and_apply(batch: DataFrame, batch_id: int) -> None:
-        folder = scratch.new_folder(spark, "batch")
-        batch.write.parquet(folder)
-        try:
-            apply(spark.read.schema(batch.schema).parquet(folder), batch_id + 1)
-        finally:
-            files.remove_own_folder(spark, folder)
+        with scratch.short_lived(spark):
+            apply(scratch.materialize(batch, reader=spark), batch_id + 1)
 
     run(stream.writeStream.outputMode(output_mode).foreachBatch(stage_and_apply), warehouse, name, pace)
 

@@ -13,7 +13,8 @@ NAN, INF = math.nan, math.inf
 # The last two sort differently by code point and by UTF-16 unit.
 BRANDS = ["Brewmarrow"] * 4 + ["Grillvane", "Cluckwhistle", "brewmarrow", "Brewmarrow ", "", None, "Ａ", "\U0001f354"]
 REGIONS = ["Norvath"] * 3 + ["Eskerholt", "Örvenfell", "Örvenfell", "it's `a` \"b\"\\", None]
-TYPES = ["Other Liability"] * 3 + ["Fryer Oil Burn"] * 3 + ["Fall on Ice", "Fryer Spill on Ice", "Service: a:b", "", None]
+ODD_TYPES = ["Fall on Ice", "Fryer Spill on Ice", "Service: a:b", "", None]
+TYPES = ["Other Liability"] * 3 + ["Fryer Oil Burn"] * 3 + ODD_TYPES
 AGES = [0, 1, 4, 5, 7, 7, 7, 19, 40, -1, None]
 DAYS = [
     None,
@@ -180,7 +181,11 @@ def _tables(pick: random.Random) -> dict[str, list[dict]]:
         "claims": [claim(claim_id) for claim_id in booked_ids]
         + [claim(50) | {"claim_type": "Never settled", "initial_reserve": 900.0, "total_claim_cost": None}],
         "claim_scores": [
-            {"claim_id": claim_id, "incumbent_score": pick.choice([4200.0, 4200.0, 10000.0, amount()]), "challenger_score": amount()}
+            {
+                "claim_id": claim_id,
+                "incumbent_score": pick.choice([4200.0, 4200.0, 10000.0, amount()]),
+                "challenger_score": amount(),
+            }
             for claim_id in [50, *booked_ids[:1000], *new_ids[::2]]
         ],
         "incidents": with_copies([incident(claim_id) for claim_id in range(600)]),
