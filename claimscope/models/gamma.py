@@ -5,9 +5,7 @@ With ``mu = exp(intercept + coefficients . slots)``, a fit minimises the mean ov
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import reduce
-from math import log
 
 import numpy as np
 import pandas as pd
@@ -16,17 +14,14 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.execution import concurrently, ship_with_tasks
-from claimscope.models.cells import LABEL, VECTOR, WEIGHT, TrainingSet
+from claimscope.models.cells import LABEL, WEIGHT, TrainingSet
 from claimscope.models.severity import fit_glm
 from claimscope.operators.features import fit_features
-from claimscope.operators.rating import INTERCEPT
+from claimscope.operators.rating import INTERCEPT, TERM_SCHEMA, Term
 from claimscope.sources.tables import small_table
 
 ship_with_tasks(__name__)
 
-TERM_SCHEMA = "feature string, category string, coefficient double"
-Term = tuple[str, str | None, float]
-
 MAX_ITERATIONS = 200
 TOLERANCE = 1e-9
 
@@ -35,21 +30,11 @@ MAX_DESIGN_SIZE = 20_000_000
 
 
 def fit_gamma_terms(training: TrainingSet, penalty: float = policy.GLM_PENALTY) -> list[Term]:
-    """The intercept, then a term for each slot.
-
-    MLlib fits the Gamma family by Fisher scoring, which is slow to settle and can swing for ever on rare,
-    costly categories. But the same objective is that of a Poisson model for ``1 / cost``, weighted by cost,
-    with all signs reversed. For that family MLlib takes true Newton steps, so it is fitted instead.
-    """
-    relative_cost = F.col(LABEL) / training.mean_label
-    mirrored = training.rows.select(
-        VECTOR, (1 / relative_cost).alias(LABEL), (F.col(WEIGHT) * relative_cost).alias(WEIGHT)
-    )
-    fitted = fit_glm(replace(training, rows=mirrored), "poisson", "log", MAX_ITERATIONS, penalty, TOLERANCE).regressor
-    if fitted.summary.numIterations >= MAX_ITERATIONS:
+    """The intercept, then a term for each slot."""
+    model = fit_glm(training, max_iter=MAX_ITERATIONS, penalty=penalty, tolerance=TOLERANCE)
+    if model.regressor.summary.numIterations >= MAX_ITERATIONS:
         raise ArithmeticError(f"The Gamma model with penalty {penalty} did not converge")
-    slopes = [(*slot, -float(slope)) for slot, slope in zip(training.encoding.slots, fitted.coefficients)]
-    return [(INTERCEPT, None, log(training.mean_label) - fitted.intercept), *slopes]
+    return model.terms()
 
 
 def fit_gamma_per_group(
@@ -64,9 +49,10 @@ def fit_gamma_per_group(
     Groups are fitted side by side, each in one task, from their cells. A group whose cells are too many for
     that is fitted by MLlib across the cluster, with the same result.
     """
-    spark = cells.sparkSession
+    spark, numbers = cells.sparkSession, policy.NUMBERS
     schema = f"{group} string, {TERM_SCHEMA}"
-    slots = 1 + len(policy.NUMBERS) + sum(F.count_distinct(name) for name in categories)
+    cells = cells.where(F.col(group).isNotNull())
+    slots = 1 + len(numbers) + sum(F.count_distinct(name) for name in categories)
     sizes = cells.groupBy(group).agg((F.greatest(F.count("*"), slots) * slots).alias("size"))
     large = [row[0] for row in sizes.where(F.col("size") > max_design_size).collect()]
 
@@ -79,15 +65,14 @@ def fit_gamma_per_group(
         terms = fit_gamma_terms(TrainingSet.of(encoding.transform(own), encoding), penalty)
         return small_table(spark, [(name, *term) for term in terms], schema)
 
-    numbers = policy.NUMBERS
-    small = cells.where(F.col(group).isNotNull() & ~F.col(group).isin(large))
+    small = cells.where(~F.col(group).isin(large))
     parts = [small.groupBy(group).applyInPandas(fit_in_task, schema), *concurrently(spark, fit_across_cluster, large)]
     return reduce(DataFrame.unionByName, parts)
 
 
 def _newton_terms(
     cells: pd.DataFrame, categories: Sequence[str], numbers: Sequence[str], penalty: float
-) -> list[Term]:
+) -> list[tuple]:
     """Fits one group's cells by Newton's method. The objective is convex, so halving a step always helps."""
     slots, blocks = [(INTERCEPT, None)], [np.ones(len(cells))]
     for name in categories:

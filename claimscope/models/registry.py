@@ -78,9 +78,7 @@ def save_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
     model = stored.model
     model.regressor.write().session(spark).save(f"{path}/regressor")
     description = {
-        "kind": model.kind,
-        "train_rows": model.train_rows,
-        "baseline": model.baseline,
+        "model": {name: getattr(model, name) for name in ("kind", "train_rows", "baseline", "is_mirrored")},
         "encoding": model.encoding.to_json(),
         "signature": asdict(stored.signature),
         "settings": stored.settings,
@@ -90,9 +88,9 @@ def save_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> StoredModel:
     description = files.read_json(spark, f"{path}/model.json")
-    regressor = REGRESSORS[description["kind"]].read().session(spark).load(f"{path}/regressor")
+    regressor = REGRESSORS[description["model"]["kind"]].read().session(spark).load(f"{path}/regressor")
     encoding = Encoding.from_json(description["encoding"])
-    model = FittedModel(description["kind"], encoding, regressor, description["train_rows"], description["baseline"])
+    model = FittedModel(encoding=encoding, regressor=regressor, **description["model"])
     return StoredModel(model, Signature(**description["signature"]), description["settings"])
 
 

@@ -1,5 +1,6 @@
 """The two kinds of model: a penalised GLM, the actuarial standard, and gradient-boosted trees."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from claimscope import policy
 from claimscope.models.cells import LABEL, VECTOR, WEIGHT, TrainingSet
 from claimscope.operators.features import FEATURES, Encoding, calendar_features
+from claimscope.operators.rating import INTERCEPT, Term
 
 REGRESSORS = {"glm": GeneralizedLinearRegressionModel, "gbt": GBTRegressionModel}
 
@@ -26,7 +28,8 @@ _COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "pred
 class FittedModel:
     """A regressor together with its encoding, so that it can score raw claims.
 
-    ``baseline`` is the mean training label, the prediction that any useful model has to beat.
+    ``baseline`` is the mean training label, the prediction that any useful model has to beat. A regressor
+    that ``is_mirrored`` predicts the baseline over the label instead of the label; see ``fit_glm``.
     """
 
     kind: str
@@ -34,6 +37,7 @@ class FittedModel:
     regressor: GeneralizedLinearRegressionModel | GBTRegressionModel
     train_rows: int
     baseline: float
+    is_mirrored: bool = False
 
     @property
     def max_iter(self) -> int:
@@ -43,11 +47,19 @@ class FittedModel:
     def max_depth(self) -> int | None:
         return self.regressor.getMaxDepth() if self.kind == "gbt" else None
 
+    def terms(self) -> list[Term]:
+        """A GLM's intercept and then the coefficient of each slot, on the scale of its link."""
+        sign, offset = (-1, math.log(self.baseline)) if self.is_mirrored else (1, 0.0)
+        slopes = zip(self.encoding.slots, self.regressor.coefficients)
+        intercept = Term(INTERCEPT, None, offset + sign * self.regressor.intercept)
+        return [intercept, *(Term(*slot, sign * float(slope)) for slot, slope in slopes)]
+
     def predict(self, encoded: DataFrame, output: str = "prediction") -> DataFrame:
         """Adds the prediction for rows that have ``features``; null where those are null."""
         features = F.coalesce(FEATURES, F.array_repeat(F.lit(0.0), len(self.encoding.slots)))
         predicted = self.regressor.transform(encoded.withColumn(VECTOR, array_to_vector(features)))
-        return predicted.select(*encoded.columns, F.when(F.isnotnull(FEATURES), F.col(_PREDICTION)).alias(output))
+        prediction = self.baseline / F.col(_PREDICTION) if self.is_mirrored else F.col(_PREDICTION)
+        return predicted.select(*encoded.columns, F.when(F.isnotnull(FEATURES), prediction).alias(output))
 
     def score(self, claims: DataFrame, output: str = "prediction") -> DataFrame:
         """Adds the prediction for raw claims, in a batch or a stream; null without a store age."""
@@ -63,11 +75,21 @@ def fit_glm(
     penalty: float = policy.GLM_PENALTY,
     tolerance: float = 1e-6,
 ) -> FittedModel:
-    """A GLM with an intercept and a ridge penalty on the unscaled coefficients."""
+    """A GLM with an intercept and a ridge penalty on the unscaled coefficients.
+
+    MLlib fits the Gamma family by Fisher scoring, which is slow to settle and can swing for ever on rare,
+    costly categories. But with a log link the objective is also that of a Poisson model for ``1 / cost``,
+    weighted by cost, with all signs reversed. There MLlib takes true Newton steps, so that is fitted instead.
+    """
+    rows, is_mirrored = training.rows, (family, link) == ("gamma", "log")
+    if is_mirrored:
+        relative_cost = F.col(LABEL) / training.mean_label
+        rows = rows.select(VECTOR, (1 / relative_cost).alias(LABEL), (F.col(WEIGHT) * relative_cost).alias(WEIGHT))
+        family = "poisson"
     estimator = GeneralizedLinearRegression(
         family=family, link=link, maxIter=max_iter, regParam=penalty, tol=tolerance, **_COLUMNS
     )
-    return FittedModel("glm", training.encoding, estimator.fit(training.rows), training.claims, training.mean_label)
+    return FittedModel("glm", training.encoding, estimator.fit(rows), training.claims, training.mean_label, is_mirrored)
 
 
 def fit_gbt(

@@ -57,9 +57,10 @@ def approx_frequent_hazards(spark: SparkSession, source: str, min_share: float =
     partial = pairs.groupBy("task").agg(
         F.count("*").alias("claims"), F.expr(f"approx_top_k_accumulate(pair, {tracked})").alias("sketch")
     )
-    merged = partial.agg(
+    # Without a group, Spark would start a combiner on empty partitions too, and it fails on those.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("claims").alias("total_claims"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch")
-    ).where(F.col("total_claims") > 0)
+    )
     top = merged.select("total_claims", F.inline(F.expr(f"approx_top_k_estimate(sketch, {int(2 / min_share)})")))
     parts = F.split("item", ":", 2)
     return top.where(F.col("count") > min_share * F.col("total_claims")).select(

@@ -11,12 +11,12 @@ from claimscope.execution import concurrently
 from claimscope.functions.columns import array_literal
 from claimscope.functions.metrics import mae, rmse
 from claimscope.models.cells import WEIGHT, summarise, usable_claims
-from claimscope.models.gamma import TERM_SCHEMA, fit_gamma_per_group, fit_gamma_terms
+from claimscope.models.gamma import fit_gamma_per_group, fit_gamma_terms
 from claimscope.models.holdout import Holdout, subset, with_subset
 from claimscope.models.severity import fit_glm
 from claimscope.operators.features import count_categories
 from claimscope.operators.joins import join_groups
-from claimscope.operators.rating import INTERCEPT, rate_claims
+from claimscope.operators.rating import INTERCEPT, TERM_SCHEMA, rate_claims
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
 
@@ -30,9 +30,7 @@ def fit_gamma_glm(spark: SparkSession, source: str, penalty: float = policy.GLM_
     ``rate_claims`` can apply it.
     """
     holdout = Holdout.of_claims(load(spark, source, "claims"))
-    model = fit_glm(holdout.training, penalty=penalty)
-    slopes = [(*slot, float(slope)) for slot, slope in zip(model.encoding.slots, model.regressor.coefficients)]
-    terms = small_table(spark, [(INTERCEPT, None, model.regressor.intercept), *slopes], TERM_SCHEMA)
+    terms = small_table(spark, fit_glm(holdout.training, penalty=penalty).terms(), TERM_SCHEMA)
 
     cells = subset(holdout.cells, "train").withColumn(INTERCEPT, F.lit(1))
     numbers = (
@@ -55,7 +53,7 @@ def glm_penalty_path(spark: SparkSession, source: str, penalties: Sequence[float
     holdout = Holdout.of_claims(load(spark, source, "claims"))
     fits = dict(zip(penalties, concurrently(spark, lambda each: fit_gamma_terms(holdout.training, each), penalties)))
     rows = [(penalty, *term) for penalty, terms in fits.items() for term in terms]
-    norms = [(penalty, math.hypot(*(slope for _, _, slope in terms[1:]))) for penalty, terms in fits.items()]
+    norms = [(penalty, math.hypot(*(term.coefficient for term in terms[1:]))) for penalty, terms in fits.items()]
 
     under_each = holdout.test_claims.withColumn("penalty", F.explode(array_literal(fits, "double")))
     rated = rate_claims(under_each, small_table(spark, rows, f"penalty double, {TERM_SCHEMA}"), by=["penalty"])

@@ -4,7 +4,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from claimscope.models.holdout import Holdout
+from claimscope.sources.stored import Warehouse
+from claimscope.sources.tables import load
+from tests import brute_force
 from tests.awkward import write_awkward_tables, write_empty_tables
+from tests.planted import write_planted_tables
+from tests.support import read_rows
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +51,33 @@ def empty_book(tmp_path_factory) -> str:
     return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def planted_book(tmp_path_factory) -> str:
+    return write_planted_tables(tmp_path_factory.mktemp("planted"))
+
+
+@pytest.fixture(scope="session")
+def usable(planted_book) -> list[dict]:
+    """The planted claims that a cost model can learn from."""
+    return brute_force.usable(read_rows(planted_book, "claims"))
+
+
+@pytest.fixture(scope="session")
+def holdout(spark, planted_book) -> Holdout:
+    return Holdout.of_claims(load(spark, planted_book, "claims"))
+
+
+@pytest.fixture(scope="session")
+def models(holdout) -> dict:
+    """Both standard models, fitted once on the planted training claims."""
+    return holdout.fit_standard_models()
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path) -> Warehouse:
+    return Warehouse.at(spark, str(tmp_path / "warehouse"))
+
+
 @pytest.fixture
 def many_slices(spark):
     """Keeps small shuffles in many partitions and unbroadcast, as they would be with a large table."""

@@ -5,14 +5,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from claimscope.sources import stored
-from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import small_table
 from tests.support import rows_of
 
 
 @pytest.fixture
-def table(spark, tmp_path):
-    return Warehouse.at(spark, str(tmp_path)).table("claims")
+def table(warehouse):
+    return warehouse.table("claims")
 
 
 @pytest.fixture

@@ -6,11 +6,14 @@ from pathlib import Path
 from typing import Any
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from claimscope.sources.schemas import SCHEMAS
+from claimscope.models.severity import FittedModel
+from claimscope.sources.schemas import SCHEMAS, as_ddl
+from claimscope.sources.tables import small_table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -44,6 +47,14 @@ def read_rows(source: str, name: str) -> list[dict[str, Any]]:
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
+def predictions(spark: SparkSession, model: FittedModel, claims: Iterable[Mapping[str, Any]]) -> np.ndarray:
+    """The model's prediction for each claim on its own, in order; NaN where there is none."""
+    columns = SCHEMAS["claims"]
+    rows = [(at, *(claim.get(name) for name in columns)) for at, claim in enumerate(claims)]
+    scored = model.score(small_table(spark, rows, f"at int, {as_ddl(columns)}")).select("at", "prediction")
+    return np.array([row.prediction for row in sorted(scored.collect(), key=lambda row: row.at)], float)
+
+
 def database(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table that ``source`` has."""
     connection = duckdb.connect()
