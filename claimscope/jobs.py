@@ -10,8 +10,8 @@ from claimscope.plans.evaluation import calibration, errors, ranking, triage
 from claimscope.plans.features import encoding, profiles, samples, tables
 from claimscope.plans.intake import book, exports, incidents, quality
 from claimscope.plans.lifecycle import registration, run_log, scoring, stages
-from claimscope.plans.pricing import rating, stores
-from claimscope.plans.reserving import audits, projections
+from claimscope.plans.pricing import losses, rating, stores
+from claimscope.plans.reserving import audits, movements, projections
 from claimscope.plans.risk import hazards, portfolio, sketches
 from claimscope.plans.training import bakeoff, glm, litigation, trees, validation
 from claimscope.streaming import bursts, notices, revisions
@@ -25,6 +25,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         exports.ingest_claim_exports,
         quality.validate_claims,
         quality.preview_claims,
+        quality.spelling_variants,
         book.merge_claim_revisions,
         book.publish_claims_table,
     ),
@@ -43,6 +44,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
     "Training": (
         bakeoff.model_bakeoff_lift,
         bakeoff.holdout_predictions,
+        bakeoff.bakeoff_by_segment,
         glm.fit_gamma_glm,
         glm.glm_penalty_path,
         glm.glm_per_brand,
@@ -89,6 +91,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         projections.develop_open_claims,
         projections.reserve_risk_margin,
         projections.recommend_reserves,
+        movements.incurred_movements,
     ),
     "Pricing": (
         rating.score_with_rating_terms,
@@ -96,6 +99,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         rating.balanced_rating_factors,
         stores.allocate_cost_to_stores,
         stores.store_experience_rating,
+        losses.severity_trend,
+        losses.cost_by_layer,
     ),
     "Risk": (
         hazards.risk_hotspots,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from claimscope.operators.revisions import current_rows, unapplied_revisions
 from claimscope.sources.schemas import SCHEMAS
-from claimscope.sources.scratch import new_folder
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, write_table
 
@@ -35,5 +34,5 @@ def publish_claims_table(
 
     Each run writes a new folder and the name then stands for that one, so nothing is doubled.
     """
-    claims = load(spark, source, "claims")
-    return write_table(claims, table, format, path=new_folder(spark, "published", within=output_dir))
+    published = Warehouse.at(spark, output_dir).folder("published")
+    return write_table(load(spark, source, "claims"), table, format, within=published)

@@ -9,7 +9,9 @@ from claimscope import policy
 from claimscope.functions.columns import any_of, names_that_hold
 from claimscope.functions.dates import in_book_period
 from claimscope.functions.numeric import is_finite
+from claimscope.operators.features import count_categories
 from claimscope.operators.sampling import preview
+from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load
 
@@ -78,3 +80,21 @@ def _outcome(check: str) -> Column:
         F.min(F.when(F.col(check), F.col("first"))).alias("first_claim_id"),
         F.lit(check in BLOCKING_CHECKS).alias("blocks_training"),
     )
+
+
+def spelling_variants(spark: SparkSession, source: str) -> DataFrame:
+    """Lists the brands, regions and claim types that are another spelling of a more common one.
+
+    Categories are keyed by hand and compared exactly, so every variant takes a feature slot of its own and
+    escapes the rules and rating terms of its ``usual_spelling``. Spellings are alike if they differ only in
+    case, white space or Unicode form. The result is a list of corrections to make at the source.
+    """
+    counts = materialize(count_categories(load(spark, source, "claims"), policy.CATEGORIES))
+    tidied = F.trim(F.regexp_replace("category", r"(?U)\s+", " "))
+    spellings = counts.withColumn("word", F.collate(tidied, "UNICODE_CI"))
+    most_common = F.min(F.struct(-F.col("claims"), "category", "claims"))
+    usual = spellings.groupBy("feature", "word").agg(
+        most_common["category"].alias("usual_spelling"), most_common["claims"].alias("usual_claims")
+    )
+    variants = spellings.join(usual, ["feature", "word"]).where(F.col("category") != F.col("usual_spelling"))
+    return variants.drop("word")

@@ -29,14 +29,15 @@ def score_new_claims(
 ) -> DataFrame:
     """Predicts the final cost behind every notice with a registered model, and replaces ``notice_predictions``.
 
-    Without a ``version``, a new one is first fitted on all usable claims and registered. The notices are
-    checked against the model's signature. One without a store age gets no prediction. ``has_unseen`` warns
-    of a category that the model never met, and which it scored as if it were missing.
+    Without a ``version`` it uses the promoted one. If there is none, a new version is first fitted on all
+    usable claims and registered. The notices are checked against the model's signature. One without a store
+    age gets no prediction. ``has_unseen`` warns of a category that the model never met, and which it scored
+    as if it were missing.
     """
     warehouse = Warehouse.at(spark, output_dir)
     registry = ModelRegistry(warehouse)
     notices = read_table(spark, locate(source, "claim_notices"))
-    if version is None:
+    if version is None and registry.champion(model_name) is None:
         started_at = now()
         model = fit_gbt(TrainingSet.of(summarise(usable_claims(load(spark, source, "claims")))))
         version = registry.register(model_name, model, Run.of("all_claims", started_at, model))

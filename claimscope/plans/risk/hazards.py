@@ -14,12 +14,10 @@ from claimscope.operators.joins import overall
 from claimscope.sources.scratch import materialize
 from claimscope.sources.tables import load
 
-AGE_BAND_YEARS = 5
-
 
 def _paid_claims_by_age(spark: SparkSession, source: str) -> DataFrame:
     paid = load(spark, source, "claims").where(is_positive(policy.COST))
-    return paid.withColumn("age_band", band("store_age_years", AGE_BAND_YEARS))
+    return paid.withColumn("age_band", band("store_age_years", policy.AGE_BAND_YEARS))
 
 
 def risk_hotspots(spark: SparkSession, source: str, top: int = 20, min_claims: int = 30) -> DataFrame:

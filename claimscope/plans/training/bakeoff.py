@@ -6,7 +6,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.models.holdout import Holdout
+from claimscope import policy
+from claimscope.functions.numeric import band, weighted_mean
+from claimscope.models.cells import LABEL, WEIGHT, cell_rmse
+from claimscope.models.holdout import Holdout, subset
 from claimscope.models.severity import FittedModel
 from claimscope.operators.comparison import compare_models
 from claimscope.operators.lift import lift_table
@@ -70,3 +73,24 @@ def holdout_predictions(spark: SparkSession, source: str) -> DataFrame:
     holdout = Holdout.of_claims(load(spark, source, "claims"))
     models = holdout.fit_standard_models()
     return holdout.test_predictions({f"{name}_prediction": model for name, model in models.items()})
+
+
+def bakeoff_by_segment(spark: SparkSession, source: str) -> DataFrame:
+    """Shows for each claim type and band of store age where one model beats the other on the test claims.
+
+    The GLM gives store age the same effect on every type and is held back by its penalty; the trees can
+    give each type its own curve. ``error_saved`` is the squared error that the trees avoid in a segment, so
+    its largest values say why they win, and it adds up to the gap between the models.
+    """
+    holdout = Holdout.of_claims(load(spark, source, "claims"))
+    models = holdout.fit_standard_models()
+    cells = subset(holdout.cells, "test")
+    for name, model in models.items():
+        cells = model.predict(cells, name)
+    segments = cells.groupBy("claim_type", band("store_age_years", policy.AGE_BAND_YEARS).alias("age_band")).agg(
+        F.sum(WEIGHT).alias("claims"),
+        weighted_mean(LABEL, WEIGHT).alias("mean_cost"),
+        *(weighted_mean(name, WEIGHT).alias(f"{name}_mean") for name in models),
+        *(cell_rmse(name).alias(f"{name}_rmse") for name in models),
+    )
+    return segments.withColumn("error_saved", F.col("claims") * (F.col("glm_rmse") ** 2 - F.col("gbt_rmse") ** 2))

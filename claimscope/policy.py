@@ -38,6 +38,9 @@ RESERVE_TIERS = (FRYER_TIER, ICE_TIER)
 # A claim that costs more than this many dollars is presumed to be litigated.
 LITIGATION_THRESHOLD = 20000.0
 
+# Reports group the ages of stores into bands of this many years.
+AGE_BAND_YEARS = 5
+
 # Model inputs, in slot order. Reserve and litigation stay out: both give the cost away.
 CATEGORIES = ("brand", "region", "claim_type")
 NUMBERS = ("store_age_years", "is_weekend", "is_winter")

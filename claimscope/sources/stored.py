@@ -8,6 +8,7 @@ counts only once its manifest is there. Nothing is ever deleted. A table has one
     claims/commit=00000001-upsert-07be5a13/     rows that take the place of those with the same key
 """
 
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ from claimscope.operators.joins import join_groups
 from claimscope.operators.keys import latest_per_key
 from claimscope.sources import files, scratch
 
+log = logging.getLogger(__name__)
+
 _MANIFEST = "_manifest.json"
 _COMMIT = "commit"
 
@@ -166,7 +169,10 @@ class Warehouse:
     @classmethod
     def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
         """The warehouse in ``root``, or a new and empty one in the shared folder if that is None."""
-        return cls(spark, str(root).rstrip("/") if root else scratch.new_folder(spark, "warehouse"))
+        if not root:
+            root = scratch.new_folder(spark, "warehouse")
+            log.info("No output folder was given, so tables are stored in %s", root)
+        return cls(spark, str(root).rstrip("/"))
 
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.spark, self.folder(name))

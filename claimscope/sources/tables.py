@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimscope.sources.schemas import SCHEMAS, require_columns
+from claimscope.sources.scratch import new_folder
 
 
 def is_path(location: str) -> bool:
@@ -28,14 +29,16 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_table(
-    frame: DataFrame, name: str, format: str = "parquet", mode: str = "overwrite", path: str | None = None
+    frame: DataFrame, name: str, format: str = "parquet", mode: str = "overwrite", within: str | None = None
 ) -> DataFrame:
     """Saves a catalog table in any installed format and returns it. By default a rerun replaces it.
 
-    The table is managed by the catalog unless ``path`` says where its files go.
+    The catalog manages the table's files, unless they are to go to a new folder ``within`` a given one.
     """
-    frame.write.saveAsTable(name, format=format, mode=mode, **({"path": path} if path else {}))
-    return frame.sparkSession.table(name)
+    spark = frame.sparkSession
+    options = {"path": new_folder(spark, name, within)} if within else {}
+    frame.write.saveAsTable(name, format=format, mode=mode, **options)
+    return spark.table(name)
 
 
 def load(spark: SparkSession, source: str, name: str) -> DataFrame:

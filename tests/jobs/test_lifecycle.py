@@ -41,8 +41,11 @@ def test_every_notice_is_scored_once_and_a_stored_version_scores_the_same(spark,
         ratios += [row.prediction / expected_cost(notice)] if row.prediction else []
     assert np.median(np.abs(np.array(ratios) - 1)) < 0.05
 
-    again = scoring.score_new_claims(spark, planted_book, warehouse.root, version=1)
-    assert_same_rows(again.collect(), scored, tolerance=0)
+    by_version = scoring.score_new_claims(spark, planted_book, warehouse.root, version=1)
+    ModelRegistry(warehouse).promote(MODEL, 1)
+    by_name = scoring.score_new_claims(spark, planted_book, warehouse.root)
+    assert rows_of(by_version) == rows_of(by_name)
+    assert_same_rows(by_name.collect(), scored, tolerance=0)
     assert ModelRegistry(warehouse).runs().count() == 1
 
 

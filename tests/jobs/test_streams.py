@@ -1,6 +1,8 @@
 """Streams give the same tables however their input is cut up, ordered and interrupted."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -12,7 +14,7 @@ from claimscope.jobs import AREAS, equivalent_sql
 from claimscope.models.registry import ModelRegistry
 from claimscope.plans.lifecycle.registration import TRIAGE_MODEL
 from claimscope.sources.stored import StoredTable
-from claimscope.streaming.notices import stream_land_notices, stream_triage_notices
+from claimscope.streaming.notices import stream_daily_notice_totals, stream_land_notices, stream_triage_notices
 from claimscope.streaming.runtime import Pace
 from tests import brute_force
 from tests.planted import FRYER
@@ -76,6 +78,29 @@ def test_late_rows_restarts_and_outages_change_nothing(spark, awkward_book, ware
     assert_matches_sql(result, awkward_book, equivalent_sql(job))
 
 
+def test_a_stream_over_a_catalog_table_keeps_running_until_it_is_stopped(spark, awkward_book, warehouse, tmp_path):
+    first, second = deliveries(awkward_book, "claim_notices", 2)
+    feed = Path(write_rows(tmp_path, "claim_notices", first)) / "claim_notices.parquet"
+    spark.sql("CREATE DATABASE IF NOT EXISTS feeds")
+    spark.catalog.createTable("feeds.claim_notices", str(feed), "parquet")
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(stream_daily_notice_totals, spark, "feeds", warehouse.root, Pace(every="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            # Spark ignores a file whose name starts with an underscore, so it never sees half of one.
+            write_rows(tmp_path, "claim_notices", second, "_arriving")
+            (feed / "_arriving.parquet").rename(feed / "part-1.parquet")
+            while sum(progress.numInputRows for progress in query.recentProgress) < len(first) + len(second):
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), awkward_book, equivalent_sql(stream_daily_notice_totals))
+
+
 def test_notices_land_whole_in_folders_by_day(spark, awkward_book, warehouse):
     stream_land_notices(spark, awkward_book, warehouse.root)
     accepted, quarantined = (warehouse.table(f"{name}_notices").read() for name in ("accepted", "quarantined"))

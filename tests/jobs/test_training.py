@@ -1,5 +1,7 @@
 """The training jobs on the planted book, against claim-by-claim calculations and held-out accuracy."""
 
+from collections import defaultdict
+
 import numpy as np
 import pytest
 
@@ -43,6 +45,20 @@ def test_holdout_predictions_cover_exactly_the_test_claims(spark, planted_book,
     assert_same_rows(bakeoff.holdout_predictions(spark, planted_book).collect(), expected)
 
 
+def test_segments_equal_the_errors_of_their_own_claims(spark, planted_book, models, usable):
+    _, test = split(usable)
+    segments = defaultdict(list)
+    for claim, *predicted in zip(test, *(predictions(spark, model, test) for model in models.values())):
+        age = claim["store_age_years"]
+        segments[claim["claim_type"], age // 5 * 5 if age >= 0 else None].append([costs([claim])[0], *predicted])
+    expected = []
+    for segment, rows in segments.items():
+        cost, by_glm, by_gbt = np.transpose(rows)
+        saved = np.sum((cost - by_glm) ** 2 - (cost - by_gbt) ** 2)
+        expected.append((*segment, len(rows), *np.mean(rows, axis=0), rmse(cost, by_glm), rmse(cost, by_gbt), saved))
+    assert_same_rows(bakeoff.bakeoff_by_segment(spark, planted_book).collect(), expected)
+
+
 @pytest.mark.parametrize("source", ["planted_book", "awkward_book", "book"])
 def test_gamma_coefficients_solve_the_penalised_equations(spark, request, source):
     source = request.getfixturevalue(source)
