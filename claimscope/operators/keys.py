@@ -36,7 +36,8 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 
-    Spark plans this as a window with a group limit, which it also applies before the shuffle.
+    Spark plans this as a window with a group limit, which it also applies before the shuffle, as long as
+    ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``, by default 1,000.
     """
     numbered = frame.withColumn(place, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     return numbered.where(F.col(place) <= k)

@@ -102,12 +102,17 @@ def with_running(
     carried = carried.withColumn("_previous", F.max(_SLICE).over(earlier)).where("_previous IS NOT NULL")
     carried = materialize(carried.select(*group, _SLICE, *(f"_carried_{name}" for name in aggregates)))
 
+    # Hashing would put several slices in one task and leave others idle, so each gets its own by number.
+    by_slice = rows.repartitionById(max(len(rows.inputFiles()), 1), _SLICE)
     last_row = Window.currentRow if include_current else -1
-    so_far = Window.partitionBy(*group, _SLICE).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, last_row)
-    return join_groups(rows, carried, [*group, _SLICE], "left").select(
+    so_far = Window.partitionBy(_SLICE, *group).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, last_row)
+    within = by_slice.withColumns(
+        {f"_own_{name}": running.aggregate(running.value).over(so_far) for name, running in aggregates.items()}
+    )
+    return join_groups(within, carried, [*group, _SLICE], "left").select(
         *frame.columns,
         *(
-            running.merge(F.col(f"_carried_{name}"), running.aggregate(running.value).over(so_far)).alias(name)
+            running.merge(F.col(f"_carried_{name}"), F.col(f"_own_{name}")).alias(name)
             for name, running in aggregates.items()
         ),
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimscope import policy
 from claimscope.functions.numeric import is_finite, sum_or_zero
 from claimscope.operators.features import calendar_features
+from claimscope.sources.scratch import materialize
 
 INTERCEPT = "intercept"
 TERM_SCHEMA = "feature string, category string, coefficient double"
@@ -35,16 +36,15 @@ def rate_claims(
     age gives a null cost. With ``by``, the table holds one model for each value of those columns, and only
     claims that have a model are kept. ``claims`` may be a stream.
     """
-    terms = terms.where(is_finite("coefficient"))
-    slopes = terms.groupBy(*by).agg(
-        *(
-            sum_or_zero(F.when(F.col("feature") == name, F.col("coefficient"))).alias(f"_{name}_term")
-            for name in (INTERCEPT, *policy.NUMBERS)
-        )
+    feature, numbers = F.col("feature"), (INTERCEPT, *policy.NUMBERS)
+    finite = terms.where(is_finite("coefficient"))
+    plan = materialize(finite.groupBy(*by, "feature", "category").agg(F.sum("coefficient").alias("coefficient")))
+    slopes = plan.groupBy(*by).agg(
+        *(sum_or_zero(F.when(feature == name, F.col("coefficient"))).alias(f"_{name}_term") for name in numbers)
     )
     rated = calendar_features(claims)
     if by:
-        rated = rated.join(slopes, list(by))
+        rated = rated.join(materialize(slopes), list(by))
     else:
         rated = rated.withColumns({name: F.lit(slope) for name, slope in slopes.first().asDict().items()})
     linear = F.col(f"_{INTERCEPT}_term") + sum(F.col(name) * F.col(f"_{name}_term") for name in policy.NUMBERS)
@@ -52,8 +52,8 @@ def rate_claims(
     unrated = F.lit(0)
     for name in categories:
         term = f"_{name}_term"
-        levels = terms.where(F.col("feature") == name).groupBy(*by, F.col("category").alias(name))
-        rated = rated.join(levels.agg(F.sum("coefficient").alias(term)), [*by, name], "left")
+        levels = plan.where(feature == name).withColumnsRenamed({"category": name, "coefficient": term})
+        rated = rated.join(levels.drop("feature"), [*by, name], "left")
         linear += F.coalesce(term, F.lit(0.0))
         unrated += F.col(term).isNull().cast("int")
     return rated.select(*claims.columns, F.exp(linear).alias("rated_cost"), unrated.alias("unrated_columns"))

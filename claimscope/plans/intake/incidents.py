@@ -64,5 +64,5 @@ def classify_by_rule_book(spark: SparkSession, source: str) -> DataFrame:
         F.month(days_earlier("reported_on", "days_before")).alias("incident_month"),
         "reserve_position",
     )
-    classified = apply_rule_book(incidents, load(spark, source, "claim_rules"))
-    return classified.select("claim_id", "rule_id", "claim_type", "initial_reserve").distinct()
+    classified = apply_rule_book(incidents.distinct(), load(spark, source, "claim_rules"))
+    return classified.select("claim_id", "rule_id", "claim_type", "initial_reserve")

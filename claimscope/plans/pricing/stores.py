@@ -33,7 +33,7 @@ def allocate_cost_to_stores(spark: SparkSession, source: str) -> DataFrame:
     flat_charge = overall(accounts, F.try_divide(F.sum("own_cost"), per_site))
     unassigned_share = overall(accounts, F.try_divide(sum_or_zero(F.when(~is_site, F.col("own_cost"))), per_site))
     sites = accounts.where(is_site)
-    segments = sites.groupBy(*segment).agg(F.avg("own_cost").alias("segment_mean"))
+    segments = materialize(sites.groupBy(*segment).agg(F.avg("own_cost").alias("segment_mean")))
     return sites.join(segments, segment).select(
         "store_id",
         "own_cost",

@@ -17,6 +17,7 @@ from claimscope.models.severity import fit_glm
 from claimscope.operators.features import count_categories
 from claimscope.operators.joins import join_groups
 from claimscope.operators.rating import INTERCEPT, TERM_SCHEMA, rate_claims
+from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
 
@@ -75,7 +76,8 @@ def glm_per_brand(
     """
     claims = with_subset(usable_claims(load(spark, source, "claims")).where(F.col("brand").isNotNull()))
     cells = summarise(subset(claims, "train"))
-    brands = cells.groupBy("brand").agg(F.sum(WEIGHT).alias("train_rows")).where(F.col("train_rows") >= min_train_rows)
+    sizes = cells.groupBy("brand").agg(F.sum(WEIGHT).alias("train_rows"))
+    brands = materialize(sizes.where(F.col("train_rows") >= min_train_rows))
     categories = [name for name in policy.CATEGORIES if name != "brand"]
     fitted = fit_gamma_per_group(cells.join(brands, "brand", "semi"), "brand", categories)
     terms = Warehouse.at(spark, output_dir).table("brand_coefficients").replace(fitted)

@@ -45,8 +45,9 @@ def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFra
     """Computes a frame once, as Parquet that is removed when the application ends.
 
     Besides cutting lineage, this tells Spark the frame's real size. A join broadcasts it only if that is
-    below ``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles and splits skewed partitions.
-    The result belongs to the frame's own session unless another ``reader`` is given.
+    below ``spark.sql.autoBroadcastJoinThreshold``; otherwise it shuffles and splits skewed partitions. Spark
+    cannot split them if a side comes straight from an aggregate on the join key, or if the result goes on to
+    one, so joins on a busy key materialize those. The result belongs to ``reader``, if that is given.
     """
     spark = reader or frame.sparkSession
     folder = new_folder(spark, "scratch")

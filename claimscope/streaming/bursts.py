@@ -58,8 +58,8 @@ def _changed_bursts(arrived: DataFrame, history: DataFrame, known: DataFrame, ga
 
     # The earliest start of all reaches the scan as a filter and skips the files of older batches.
     recent = history.where(F.col("reported_at") >= starts.agg(F.min("since")).scalar())
-    recounted = find_bursts(recent.join(starts, "store_id").where(F.col("reported_at") >= F.col("since")), gap)
-    both = recounted.withColumn("is_found", F.lit(True)).unionByName(
+    recent = materialize(recent.join(starts, "store_id").where(F.col("reported_at") >= F.col("since")).drop("since"))
+    both = find_bursts(recent, gap).withColumn("is_found", F.lit(True)).unionByName(
         reopened.select(*_KEY, F.lit(False).alias("is_found")), allowMissingColumns=True
     )
     return latest_per_key(both, _KEY, ["is_found"]).withColumn("is_deleted", ~F.col("is_found")).drop("is_found")

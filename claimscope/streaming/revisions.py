@@ -158,9 +158,9 @@ def stream_first_valuation(
     def pair_up(arrived: DataFrame, number: int) -> None:
         history.append(arrived.distinct(), number)
         within = F.lit(FIRST_VALUATION_WITHIN)
-        touched = history.read().where(F.col("at") >= arrived.agg(F.min("at") - within).scalar())
-        touched = touched.join(arrived.select("claim_id").distinct(), "claim_id", "semi")
-        pairs.upsert(_first_valuations(touched), ["notice_id"], number)
+        recent = history.read().where(F.col("at") >= arrived.agg(F.min("at") - within).scalar())
+        touched = recent.join(materialize(arrived.select("claim_id").distinct()), "claim_id", "semi")
+        pairs.upsert(_first_valuations(materialize(touched)), ["notice_id"], number)
 
     run_batches(events, warehouse, "first_valuation", pair_up, pace)
     return pairs.read()

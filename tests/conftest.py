@@ -79,14 +79,21 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 
 @pytest.fixture
-def many_slices(spark):
-    """Keeps small shuffles in many partitions and unbroadcast, as they would be with a large table."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
+def configure(spark):
+    """Changes session settings for the length of one test."""
+    changed = []
+
+    def change(settings):
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+            changed.append(name)
+
+    yield change
+    for name in changed:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def many_slices(configure):
+    """Keeps small shuffles in many partitions and unbroadcast, as they would be with a large table."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})

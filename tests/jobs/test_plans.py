@@ -3,8 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from claimscope.jobs import JOBS
+from claimscope.operators.rating import rate_claims
+from claimscope.sources.tables import load
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -44,3 +47,18 @@ def test_top_rows_are_chosen_before_the_shuffle(plan_of, name):
 )
 def test_lookups_need_no_broadcast_no_pairs_and_no_python(plan_of, name):
     assert not re.search("Broadcast|Cartesian|Python|Pandas|InArrow", plan_of(name))
+
+
+def test_a_busy_brand_is_split_when_the_rating_plan_cannot_be_broadcast(spark, small_book, configure, capsys):
+    configure(
+        {
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    claims = load(spark, small_book, "claims").repartition(8)
+    claims = claims.withColumn("brand", F.when(F.col("claim_id") % 10 > 0, "Brewmarrow").otherwise(F.col("brand")))
+    rated = rate_claims(claims, load(spark, small_book, "rating_terms"), categories=["brand"])
+    rated.collect()
+    rated.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out
