@@ -2,7 +2,7 @@
 
 Every job takes a session and a ``source``, the folder or catalog database with the input tables, and
 returns a DataFrame. A job that stores something also takes ``output_dir``, the warehouse that it writes
-to; without one it uses a new folder under ``spark.checkpoint.dir``.
+to; without one it uses a new folder under ``spark.checkpoint.dir``. A warehouse can be the next job's source.
 
 Categories are always compared exactly as they are keyed, and null is a group of its own. Where plain SQL
 can state a job's result, that statement is in ``<job>.sql`` beside it, and the tests hold the job to it.

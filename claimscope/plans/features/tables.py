@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.operators.features import Encoding, calendar_features, fit_features, modeling_table
-from claimscope.operators.revisions import VERSION, current_rows, unapplied_revisions
+from claimscope.operators.revisions import VERSION, unapplied_revisions
 from claimscope.sources.stored import StoredTable, Warehouse
 from claimscope.sources.tables import load
 
@@ -45,11 +45,13 @@ def refresh_feature_table(spark: SparkSession, source: str, output_dir: str | No
     warehouse = Warehouse.at(spark, output_dir)
     table = warehouse.table(FEATURE_TABLE)
     revisions = load(spark, source, "claim_revisions")
-    stored = table.read() if table.exists() else store_features(load(spark, source, "claims"), warehouse)
+    if not table.exists():
+        store_features(load(spark, source, "claims"), warehouse)
 
-    encoded = stored_encoding(table).transform(calendar_features(unapplied_revisions(revisions, stored)))
+    changed = unapplied_revisions(revisions, table.read(with_deleted=True))
+    encoded = stored_encoding(table).transform(calendar_features(changed))
     encoded = encoded.withColumn("is_deleted", F.col("is_deleted") | F.col("store_age_years").isNull())
     table.upsert(modeling_table(encoded, keep=[*VERSION, "is_deleted"]), ["claim_id"])
 
-    current = current_rows(table.read()).withColumn("is_revised", F.col("revision_id").isNotNull())
+    current = table.read().withColumn("is_revised", F.col("revision_id").isNotNull())
     return modeling_table(current, keep=["is_revised"])

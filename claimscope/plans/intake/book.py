@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators.revisions import current_rows, unapplied_revisions
+from claimscope.operators.revisions import unapplied_revisions
 from claimscope.sources.schemas import SCHEMAS
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, write_table
@@ -18,9 +18,10 @@ def merge_claim_revisions(spark: SparkSession, source: str, output_dir: str | No
     """
     table = Warehouse.at(spark, output_dir).table("claims")
     revisions = load(spark, source, "claim_revisions")
-    stored = table.read() if table.exists() else table.replace(load(spark, source, "claims"))
-    table.upsert(unapplied_revisions(revisions, stored), ["claim_id"])
-    return current_rows(table.read()).select(*SCHEMAS["claims"], F.col("revision_id").alias("last_revision_id"))
+    if not table.exists():
+        table.replace(load(spark, source, "claims"))
+    table.upsert(unapplied_revisions(revisions, table.read(with_deleted=True)), ["claim_id"])
+    return table.read().select(*SCHEMAS["claims"], F.col("revision_id").alias("last_revision_id"))
 
 
 def publish_claims_table(

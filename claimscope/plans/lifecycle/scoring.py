@@ -17,7 +17,7 @@ from claimscope.operators.lift import flag_high_exposure
 from claimscope.plans.lifecycle.registration import fit_triage_model
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
-from claimscope.sources.tables import load, locate, read_table
+from claimscope.sources.tables import load, open_table
 
 
 def score_new_claims(
@@ -36,7 +36,7 @@ def score_new_claims(
     """
     warehouse = Warehouse.at(spark, output_dir)
     registry = ModelRegistry(warehouse)
-    notices = read_table(spark, locate(source, "claim_notices"))
+    notices = open_table(spark, source, "claim_notices")
     if version is None and registry.champion(model_name) is None:
         started_at = now()
         model = fit_gbt(TrainingSet.of(summarise(usable_claims(load(spark, source, "claims")))))
@@ -101,7 +101,7 @@ def check_model_signature(spark: SparkSession, source: str, table: str = "claim_
     ``version_passes`` tells which model versions can score it as it is. The table is taken as stored, with
     no expected schema, since its schema is what is being checked.
     """
-    audited = check_signature(read_table(spark, locate(source, table)), load(spark, source, "model_signatures"))
+    audited = check_signature(open_table(spark, source, table), load(spark, source, "model_signatures"))
     version = ["model_name", "model_version"]
     verdicts = audited.groupBy(*version).agg(F.bool_and(F.col("status") == "ok").alias("version_passes"))
     return audited.join(verdicts, version).select(

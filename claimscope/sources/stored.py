@@ -10,11 +10,12 @@ counts only once its manifest is there. Nothing is ever deleted. A table has one
 
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimscope.operators.joins import join_groups
@@ -23,6 +24,8 @@ from claimscope.sources import files, scratch
 
 log = logging.getLogger(__name__)
 
+DELETED = "is_deleted"
+
 _MANIFEST = "_manifest.json"
 _COMMIT = "commit"
 
@@ -48,7 +51,7 @@ class StoredTable:
     path: str
 
     def exists(self) -> bool:
-        return bool(self._commits())
+        return self._latest() is not None
 
     def create(self, ddl: str) -> "StoredTable":
         """Starts an empty table with these columns as commit 0, unless the table is there already."""
@@ -56,23 +59,16 @@ class StoredTable:
             self._seal(self._new_folder("create", 0), StructType.fromDDL(ddl))
         return self
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't change the frame."""
-        commits = self._live_commits()
-        manifest = self._manifest(commits)
-        schema = StructType.fromJson(manifest["schema"])
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        settled = [commit for commit in commits if commit.kind in ("replace", "append")]
-        if not upserts:
-            return self._scan(commits, schema).select(schema.names)
-        key = manifest["key"]
-        rows = self._scan(upserts, schema)
-        if len(upserts) > 1:
-            rows = latest_per_key(rows, key, [_COMMIT])
-        if settled:
-            upserted_keys = self._scan(upserts, schema).select(key)
-            rows = join_groups(self._scan(settled, schema), upserted_keys, key, "anti").unionByName(rows)
-        return rows.select(schema.names)
+    def read(self, with_deleted: bool = False) -> DataFrame:
+        """The current rows. Later writes don't change the frame.
+
+        A row whose ``is_deleted`` is true only marks a deletion. Such rows, and that column, are hidden
+        unless ``with_deleted`` asks for them.
+        """
+        rows = self._merge(self._live_commits())
+        if with_deleted or DELETED not in rows.columns:
+            return rows
+        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
 
     def properties(self) -> dict[str, Any]:
         """What was stored along with the rows by ``replace``, such as the meaning of feature slots."""
@@ -98,31 +94,53 @@ class StoredTable:
         if len(commits) <= MAX_PENDING_UPSERTS:
             self._write("upsert", frame, number, key=key, properties=properties)
         else:
-            kept = join_groups(self.read(), frame.select(*key), key, "anti")
+            kept = join_groups(self._merge(commits), frame.select(*key), key, "anti")
             whole = frame.unionByName(kept, allowMissingColumns=True)
             self._write("replace", whole, number, properties=properties)
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and unfinished commits, which a retention job may delete while no job is running."""
         live = {commit.folder for commit in self._live_commits()} if self.exists() else set()
-        folders = files.matching(self.spark, f"{self.path}/{_COMMIT}=*")
-        return [folder for folder in folders if folder not in live]
+        return [folder for folder in self._folders() if folder not in live]
 
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for manifest in files.matching(self.spark, f"{self.path}/{_COMMIT}=*/{_MANIFEST}"):
-            folder = manifest.rpartition("/")[0]
-            number, kind, _ = folder.rpartition("=")[2].split("-")
-            commits.append(_Commit(int(number), kind, folder))
-        return commits
+    def _folders(self) -> list[str]:
+        return files.matching(self.spark, f"{self.path}/{_COMMIT}=*")
+
+    def _newest_first(self) -> Iterator[_Commit]:
+        """The finished commits. Each is checked only when it is reached, so a long history costs little."""
+        for folder in reversed(self._folders()):
+            if files.is_file(self.spark, f"{folder}/{_MANIFEST}"):
+                number, kind, _ = folder.rpartition("=")[2].split("-")
+                yield _Commit(int(number), kind, folder)
+
+    def _latest(self) -> _Commit | None:
+        return next(self._newest_first(), None)
 
     def _live_commits(self) -> list[_Commit]:
         """The last replacement and everything after it."""
-        commits = self._commits()
-        if not commits:
+        live = []
+        for commit in self._newest_first():
+            live.append(commit)
+            if commit.kind == "replace":
+                break
+        if not live:
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        start = max((at for at, commit in enumerate(commits) if commit.kind == "replace"), default=0)
-        return commits[start:]
+        return live[::-1]
+
+    def _merge(self, commits: Sequence[_Commit]) -> DataFrame:
+        manifest = self._manifest(commits)
+        schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
+        upserts = [commit for commit in commits if commit.kind == "upsert"]
+        settled = [commit for commit in commits if commit.kind in ("replace", "append")]
+        if not upserts:
+            return self._scan(commits, schema).select(schema.names)
+        rows = self._scan(upserts, schema)
+        if len(upserts) > 1:
+            rows = latest_per_key(rows, key, [_COMMIT])
+        if settled:
+            upserted_keys = self._scan(upserts, schema).select(key)
+            rows = join_groups(self._scan(settled, schema), upserted_keys, key, "anti").unionByName(rows)
+        return rows.select(schema.names)
 
     def _manifest(self, commits: Sequence[_Commit]) -> dict[str, Any]:
         return files.read_json(self.spark, f"{commits[-1].folder}/{_MANIFEST}")
@@ -140,7 +158,8 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         properties: Mapping[str, Any] | None = None,
     ) -> None:
-        next_number = max((commit.number + 1 for commit in self._commits()), default=0)
+        latest = self._latest()
+        next_number = latest.number + 1 if latest else 0
         if number is None:
             number = next_number
         elif number < next_number:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from claimscope.sources.schemas import SCHEMAS, require_columns
 from claimscope.sources.scratch import new_folder
+from claimscope.sources.stored import Warehouse
 
 
 def is_path(location: str) -> bool:
@@ -41,11 +42,17 @@ def write_table(
     return spark.table(name)
 
 
+def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """A table of a source as it is. What a job has stored in the folder goes before a Parquet file there."""
+    if is_path(str(source)) and (stored := Warehouse.at(spark, source).table(name)).exists():
+        return stored.read()
+    return read_table(spark, locate(source, name))
+
+
 def load(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One of the input tables, checked against its expected schema and cut down to those columns."""
-    location = locate(source, name)
-    frame = read_table(spark, location)
-    require_columns(frame, SCHEMAS[name], location)
+    frame = open_table(spark, source, name)
+    require_columns(frame, SCHEMAS[name], f"{name} in {source}")
     return frame.select(*SCHEMAS[name])
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from claimscope.operators.bursts import find_bursts
 from claimscope.operators.keys import latest_per_key
-from claimscope.operators.revisions import current_rows
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.streaming.runtime import Pace, first_deliveries, read_feed, run_batches
@@ -38,12 +37,12 @@ def stream_store_bursts(
 
     def update_bursts(notices: DataFrame, number: int) -> None:
         history.append(notices, number)
-        bursts.upsert(_changed_bursts(notices, history.read(), current_rows(bursts.read()), gap), _KEY, number)
+        bursts.upsert(_changed_bursts(notices, history.read(), bursts.read(), gap), _KEY, number)
 
     feed = read_feed(spark, source, "claim_notices", pace).select("notice_id", "store_id", "claim_id", "reported_at")
     notices = first_deliveries(feed.dropna(), "notice_id").drop("notice_id")
     run_batches(notices, warehouse, "store_bursts", update_bursts, pace)
-    return current_rows(bursts.read()).where(F.col("claims") >= 2).drop("is_deleted")
+    return bursts.read().where(F.col("claims") >= 2)
 
 
 def _changed_bursts(arrived: DataFrame, history: DataFrame, known: DataFrame, gap: timedelta) -> DataFrame:

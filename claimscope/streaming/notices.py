@@ -11,7 +11,6 @@ from claimscope.models.registry import ModelRegistry
 from claimscope.operators.keys import latest_per_key
 from claimscope.operators.lift import flag_high_exposure
 from claimscope.operators.rating import rate_claims
-from claimscope.operators.revisions import current_rows
 from claimscope.plans.lifecycle.registration import triage_model_in_use
 from claimscope.sources.schemas import SCHEMAS, as_ddl
 from claimscope.sources.stored import Warehouse
@@ -97,7 +96,7 @@ def stream_under_reserved_claims(
     notices = read_feed(spark, source, "claim_notices", pace).drop("store_id", "reported_at", "narrative")
     latest = latest_per_key(notices, ["claim_id"], ["received_at", "notice_id"])
     run_batches(latest, warehouse, "under_reserved_claims", update_list, pace, output_mode="update")
-    return current_rows(table.read()).select(columns)
+    return table.read()
 
 
 def stream_daily_notice_totals(

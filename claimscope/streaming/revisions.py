@@ -42,7 +42,7 @@ def stream_incurred_totals(
     totals.replace(_add_up(_contributions(book, 1)), number=0)
 
     def apply_revisions(revisions: DataFrame, number: int) -> None:
-        known = applied.read()
+        known = applied.read(with_deleted=True)
         fresh = materialize(unapplied_revisions(revisions, known))
         revised_before = known.join(fresh, "claim_id", "semi")
         as_booked = book.join(fresh, "claim_id", "semi").join(revised_before, "claim_id", "anti")

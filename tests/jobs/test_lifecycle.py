@@ -8,7 +8,7 @@ import pytest
 
 from claimscope import policy
 from claimscope.models.registry import ModelRegistry, Run, now
-from claimscope.plans.lifecycle import registration, scoring, stages
+from claimscope.plans.lifecycle import registration, run_log, scoring, stages
 from claimscope.sources.stored import StoredTable
 from claimscope.sources.tables import small_table
 from tests import brute_force
@@ -27,6 +27,7 @@ def test_the_run_record_describes_the_stored_model(spark, planted_book, warehous
     inputs = ["brand", "claim_type", "incident_date", "region", "store_age_years"]
     assert_same_rows(record, [(policy.PRODUCTION_RUN, MODEL, 1, "gbt", 20, 5, len(train), len(test), *errors, inputs)])
     assert errors[0] < 0.5 * errors[2]
+    assert rows_of(run_log.run_leaderboard(spark, warehouse.root), "model_name", "rmse") == [(MODEL, record[0].rmse)]
 
 
 def test_every_notice_is_scored_once_and_a_stored_version_scores_the_same(spark, planted_book, warehouse):

@@ -50,6 +50,13 @@ def test_revisions_may_come_newest_first_in_batches_and_twice(spark, awkward_boo
     assert_matches_sql(result, awkward_book, equivalent_sql(JOBS[name]))
 
 
+def test_a_warehouse_is_a_source_with_the_revised_book(spark, awkward_book, warehouse):
+    JOBS["merge_claim_revisions"](spark, awkward_book, warehouse.root)
+    revised = brute_force.revised(read_rows(awkward_book, "claims"), read_rows(awkward_book, "claim_revisions"))
+    dated = JOBS["calendar_features"](spark, warehouse.root).collect()
+    assert sorted(row.claim_id for row in dated) == sorted(claim["claim_id"] for claim in revised)
+
+
 def test_export_files_may_be_loaded_one_by_one_and_again(spark, awkward_book, warehouse, tmp_path):
     job, lines = JOBS["ingest_claim_exports"], read_rows(awkward_book, "claim_exports")
     for number in (0, 2, 1, 0):

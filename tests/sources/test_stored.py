@@ -63,3 +63,13 @@ def test_the_last_upsert_of_a_key_wins_with_or_without_compaction(table, rows, m
     assert dict(table.read().collect()) == {1: "kept", 2: "first", 3: "new", None: None}
     assert table.read().count() == 4
     assert table.properties() == {"slots": 3}
+
+
+@pytest.mark.parametrize("max_pending", [64, 1])
+def test_deleted_rows_are_hidden_but_remembered(table, rows, monkeypatch, max_pending):
+    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", max_pending)
+    table.replace(rows((1, "kept"), (2, "old"), (3, "old")))
+    table.upsert(rows((2, None), (3, None)).withColumn("is_deleted", F.lit(True)), ["key"])
+    table.upsert(rows((3, "back")).withColumn("is_deleted", F.lit(False)), ["key"])
+    assert rows_of(table.read()) == [(1, "kept"), (3, "back")]
+    assert rows_of(table.read(with_deleted=True), "key", "is_deleted") == [(1, None), (2, True), (3, False)]
