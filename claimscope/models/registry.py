@@ -34,6 +34,9 @@ RUN_COLUMNS = {
     "run_key": "string",
 }
 
+# The fields of a model that are stored as they are.
+_MODEL_FACTS = ("kind", "train_rows", "baseline", "is_mirrored", "idle_slots")
+
 
 def now() -> datetime:
     """The time in UTC without a zone, as the run log keeps it."""
@@ -78,7 +81,7 @@ def save_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
     model = stored.model
     model.regressor.write().session(spark).save(f"{path}/regressor")
     description = {
-        "model": {name: getattr(model, name) for name in ("kind", "train_rows", "baseline", "is_mirrored")},
+        "model": {name: getattr(model, name) for name in _MODEL_FACTS},
         "encoding": model.encoding.to_json(),
         "signature": asdict(stored.signature),
         "settings": stored.settings,

@@ -1,16 +1,18 @@
 """The two kinds of model: a penalised GLM, the actuarial standard, and gradient-boosted trees."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import (
     GBTRegressionModel,
     GBTRegressor,
     GeneralizedLinearRegression,
     GeneralizedLinearRegressionModel,
 )
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
@@ -29,7 +31,8 @@ class FittedModel:
     """A regressor together with its encoding, so that it can score raw claims.
 
     ``baseline`` is the mean training label, the prediction that any useful model has to beat. A regressor
-    that ``is_mirrored`` predicts the baseline over the label instead of the label; see ``fit_glm``.
+    that ``is_mirrored`` predicts the baseline over the label instead of the label, and it never sees the
+    ``idle_slots``. ``fit_glm`` tells why.
     """
 
     kind: str
@@ -38,6 +41,7 @@ class FittedModel:
     train_rows: int
     baseline: float
     is_mirrored: bool = False
+    idle_slots: Sequence[int] = ()
 
     @property
     def max_iter(self) -> int:
@@ -50,14 +54,15 @@ class FittedModel:
     def terms(self) -> list[Term]:
         """A GLM's intercept and then the coefficient of each slot, on the scale of its link."""
         sign, offset = (-1, math.log(self.baseline)) if self.is_mirrored else (1, 0.0)
-        slopes = zip(self.encoding.slots, self.regressor.coefficients)
+        fitted = [slot for at, slot in enumerate(self.encoding.slots) if at not in self.idle_slots]
+        slopes = dict(zip(fitted, (sign * self.regressor.coefficients.toArray()).tolist()))
         intercept = Term(INTERCEPT, None, offset + sign * self.regressor.intercept)
-        return [intercept, *(Term(*slot, sign * float(slope)) for slot, slope in slopes)]
+        return [intercept, *(Term(*slot, slopes.get(slot, 0.0)) for slot in self.encoding.slots)]
 
     def predict(self, encoded: DataFrame, output: str = "prediction") -> DataFrame:
         """Adds the prediction for rows that have ``features``; null where those are null."""
         features = F.coalesce(FEATURES, F.array_repeat(F.lit(0.0), len(self.encoding.slots)))
-        predicted = self.regressor.transform(encoded.withColumn(VECTOR, array_to_vector(features)))
+        predicted = self.regressor.transform(encoded.withColumn(VECTOR, _vector(features, self.idle_slots)))
         prediction = self.baseline / F.col(_PREDICTION) if self.is_mirrored else F.col(_PREDICTION)
         return predicted.select(*encoded.columns, F.when(F.isnotnull(FEATURES), prediction).alias(output))
 
@@ -67,6 +72,10 @@ class FittedModel:
         return self.predict(encoded, output).select(*claims.columns, output)
 
 
+def _vector(features: Column, without: Sequence[int]) -> Column:
+    return array_to_vector(F.filter(features, lambda _, at: ~at.isin(*without)) if without else features)
+
+
 def fit_glm(
     training: TrainingSet,
     family: str = "gamma",
@@ -80,16 +89,25 @@ def fit_glm(
     MLlib fits the Gamma family by Fisher scoring, which is slow to settle and can swing for ever on rare,
     costly categories. But with a log link the objective is also that of a Poisson model for ``1 / cost``,
     weighted by cost, with all signs reversed. There MLlib takes true Newton steps, so that is fitted instead.
+
+    A slot that never varies, such as the only brand, has a coefficient of 0 but upsets MLlib's solver, so
+    it is left out.
     """
     rows, is_mirrored = training.rows, (family, link) == ("gamma", "log")
+    lowest, highest = rows.select(Summarizer.min(rows[VECTOR]), Summarizer.max(rows[VECTOR])).first()
+    idle_slots = [at for at in range(len(lowest)) if lowest[at] == highest[at]]
+    if idle_slots:
+        rows = rows.withColumn(VECTOR, _vector(vector_to_array(VECTOR), idle_slots))
     if is_mirrored:
         relative_cost = F.col(LABEL) / training.mean_label
         rows = rows.select(VECTOR, (1 / relative_cost).alias(LABEL), (F.col(WEIGHT) * relative_cost).alias(WEIGHT))
         family = "poisson"
-    estimator = GeneralizedLinearRegression(
+    regressor = GeneralizedLinearRegression(
         family=family, link=link, maxIter=max_iter, regParam=penalty, tol=tolerance, **_COLUMNS
+    ).fit(rows)
+    return FittedModel(
+        "glm", training.encoding, regressor, training.claims, training.mean_label, is_mirrored, idle_slots
     )
-    return FittedModel("glm", training.encoding, estimator.fit(rows), training.claims, training.mean_label, is_mirrored)
 
 
 def fit_gbt(

@@ -30,10 +30,12 @@ def publish_claims_table(
     output_dir: str | None = None,
     table: str = "default.published_claims",
     format: str = "parquet",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Copies the claims to a catalog table, where SQL users and dashboards find them, and reads it back.
 
-    Each run writes a new folder and the name then stands for that one, so nothing is doubled.
+    Each run writes a new folder and the name then stands for that one, so nothing is doubled. With
+    ``buckets``, the table is laid out for joins on the claim's number.
     """
     published = Warehouse.at(spark, output_dir).folder("published")
-    return write_table(load(spark, source, "claims"), table, format, within=published)
+    return write_table(load(spark, source, "claims"), table, format, within=published, buckets=buckets)

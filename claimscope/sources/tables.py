@@ -30,15 +30,23 @@ def read_table(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_table(
-    frame: DataFrame, name: str, format: str = "parquet", mode: str = "overwrite", within: str | None = None
+    frame: DataFrame,
+    name: str,
+    format: str = "parquet",
+    mode: str = "overwrite",
+    within: str | None = None,
+    buckets: int | None = None,
+    key: str = "claim_id",
 ) -> DataFrame:
     """Saves a catalog table in any installed format and returns it. By default a rerun replaces it.
 
     The catalog manages the table's files, unless they are to go to a new folder ``within`` a given one.
+    Tables with the same number of ``buckets`` are joined on ``key`` without a shuffle.
     """
     spark = frame.sparkSession
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) if buckets else frame.write
     options = {"path": new_folder(spark, name, within)} if within else {}
-    frame.write.saveAsTable(name, format=format, mode=mode, **options)
+    writer.saveAsTable(name, format=format, mode=mode, **options)
     return spark.table(name)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimscope.jobs import JOBS
 from claimscope.operators.rating import rate_claims
-from claimscope.sources.tables import load
+from claimscope.sources.tables import load, write_table
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -49,6 +49,15 @@ def test_lookups_need_no_broadcast_no_pairs_and_no_python(plan_of, name):
     assert not re.search("Broadcast|Cartesian|Python|Pandas|InArrow", plan_of(name))
 
 
+def test_bucketed_claims_meet_their_scores_without_a_shuffle(spark, small_book, capsys):
+    spark.sql("CREATE DATABASE IF NOT EXISTS bucketed")
+    JOBS["publish_claims_table"](spark, small_book, table="bucketed.claims", buckets=4)
+    write_table(load(spark, small_book, "claim_scores"), "bucketed.claim_scores", buckets=4)
+    JOBS["reserve_adequacy"](spark, "bucketed").explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "hashpartitioning(claim_id" not in plan
+
+
 def test_a_busy_brand_is_split_when_the_rating_plan_cannot_be_broadcast(spark, small_book, configure, capsys):
     configure(
         {
