@@ -1,6 +1,8 @@
 """The command line offers every job and passes its settings on."""
 
 import inspect
+import re
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +16,11 @@ def test_the_list_names_every_job(capsys):
     assert {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.startswith("  ")} == set(JOBS)
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)` \|", readme.partition("\n## Jobs\n")[2], re.MULTILINE) == list(JOBS)
+
+
 def test_a_result_is_printed_or_saved(spark, awkward_book, tmp_path, capsys):
     cli.main(["open_claim_ageing", awkward_book, "--as-of", "1960-01-01"])
     printed = capsys.readouterr().out
