@@ -1,7 +1,7 @@
 """Running NumPy code on batches of texts inside tasks, with bounded memory."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -108,23 +108,31 @@ def text_udf(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], retur
 
 
 def count_values(texts: DataFrame, values_of: Callable[[pa.Array], pa.Array], kind: str) -> DataFrame:
-    """Counts the values that ``values_of`` finds in a column of texts, as ``value`` and ``count``.
+    """Counts the values that ``values_of`` finds in a column of texts, as ``value`` and ``count``."""
 
-    Each task adds up its own counts first, so the commonest value is shuffled once per task.
+    def counts_of(batch: pa.RecordBatch) -> Iterator[list[pa.Array]]:
+        return (values_of(part).value_counts().flatten() for part in slices(batch.column(0)))
+
+    return sum_counts(texts, counts_of, kind)
+
+
+def sum_counts(frame: DataFrame, counts_of: Callable[[pa.RecordBatch], Iterable[list]], kind: str) -> DataFrame:
+    """Adds up the arrays of values and counts that ``counts_of`` gives for each batch, as ``value`` and ``count``.
+
+    Each task adds up its own first, so the commonest value is shuffled about once per task.
     """
-    limit_batches(texts.sparkSession)
+    limit_batches(frame.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
-        for batch in batches:
-            for part in slices(batch.column(0)):
-                held.append(pa.table(values_of(part).value_counts().flatten(), ["value", "count"]))
-                if sum(table.nbytes for table in held) > 32 * SLICE_BYTES:
-                    yield from _added_up(held)
-                    held = []
+        for columns in chain.from_iterable(map(counts_of, batches)):
+            held.append(pa.table(columns, ["value", "count"]))
+            if sum(table.nbytes for table in held) > 32 * SLICE_BYTES:
+                yield from _added_up(held)
+                held = []
         yield from _added_up(held)
 
-    partial = texts.mapInArrow(count, f"value {kind}, count long")
+    partial = frame.mapInArrow(count, f"value {kind}, count long")
     return partial.groupBy("value").agg(F.sum("count").alias("count"))
 
 

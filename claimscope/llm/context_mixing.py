@@ -11,7 +11,7 @@ results are averaged. Scoring leaves them as they are, so a score depends neithe
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,11 @@ _LIMIT = 12.0
 _KNOTS = np.linspace(-_LIMIT, _LIMIT, 25, dtype=np.float32)
 _BLOCK = 2048
 _PADDING = 7
+_CONTEXT_BITS = 8 * (ORDERS - 1)
+
+# A count takes one byte: it is exact up to 32, and within 6% from there to over 10**13.
+_EXACT, _STEPS = 32, 8
+COUNT_LEVELS = np.append(np.arange(_EXACT), _EXACT * np.exp(np.arange(256 - _EXACT) / _STEPS)).astype(np.float32)
 
 # For each byte value, its bits from the highest, and before each bit the node 1 to 255 of the earlier ones.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
@@ -52,7 +57,7 @@ class Step(NamedTuple):
 
 
 class ContextModel(NamedTuple):
-    """``counts`` has the zeros and ones of each slot, ``weights`` a column per gate, ``shifts`` the map's knots."""
+    """``counts`` has each slot's levels of zeros and ones, ``weights`` a column per gate, ``shifts`` the map."""
 
     counts: np.ndarray
     weights: np.ndarray
@@ -64,7 +69,7 @@ class ContextModel(NamedTuple):
         Windows that were ``seen`` in counting have one occurrence taken out, so they look like new text.
         """
         slots, nodes, bits = locate_bits(windows, len(self.counts))
-        zeros, ones = np.moveaxis(self.counts.take(slots, axis=0), -1, 0)
+        zeros, ones = COUNT_LEVELS.take(np.moveaxis(self.counts.take(slots, axis=0), -1, 0))
         if seen:
             zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         inputs = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2))).clip(-_LIMIT, _LIMIT)
@@ -108,10 +113,9 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def locate_bits(windows: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For the eight bits of each window in turn: their slots with a row per order, their nodes, and themselves."""
-    context_bits = 8 * (ORDERS - 1)
-    last, context = windows >> context_bits, (windows & (2**context_bits - 1)).view(np.uint64)
+    last, context = windows >> _CONTEXT_BITS, (windows % 2**_CONTEXT_BITS).view(np.uint64)
     orders = np.arange(ORDERS, dtype=np.uint64)[:, None]
-    hashes = ((context >> (context_bits - 8 * orders)) * 8 + orders + 1) * batches.GOLDEN
+    hashes = ((context >> (_CONTEXT_BITS - 8 * orders)) * 8 + orders + 1) * batches.GOLDEN
     hashes = (hashes ^ (hashes >> 29)) * batches.GOLDEN
     firsts = ((hashes >> 32) * np.uint64(n_slots - 255) >> 32).view(np.int64)
     return (firsts[:, :, None] + _NODES[last]).reshape(ORDERS, -1), _NODES[last].ravel(), _BITS[last].ravel()
@@ -122,7 +126,7 @@ def fit_context_model(
 ) -> ContextModel:
     """Learns from every byte of all documents. With none, every bit has even odds.
 
-    The hash table grows with the number of distinct windows. It is broadcast, at 8 bytes a slot, so it stops
+    The hash table grows with the number of distinct windows. It is broadcast, at two bytes a slot, so it stops
     at ``max_slots``, and contexts then share slots. Each online stream has about ``stream_windows`` windows.
     """
     spark = docs.sparkSession
@@ -195,20 +199,19 @@ def score_documents(docs: DataFrame, model: ContextModel, text: str = "text") ->
 
 
 def _count_bits(windows: DataFrame, n_slots: int) -> np.ndarray:
-    """How often each slot saw a 0 and a 1, over all windows."""
-
-    def count(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * n_slots, np.int64)
-        for part in parts:
-            slots, _, bits = locate_bits(part["value"].to_numpy(), n_slots)
-            cells = 2 * slots + bits.astype(np.intp)
-            np.add.at(counts, cells.ravel(), np.tile(np.repeat(part["count"].to_numpy(), 8), ORDERS))
-        cells = np.flatnonzero(counts)
-        yield from pa.table({"cell": cells, "count": counts[cells]}).to_batches(100_000)
-
-    partial = windows.mapInArrow(count, "cell long, count long")
-    cells = partial.groupBy(F.col("cell").cast("int").alias("cell")).agg(F.sum("count").cast("float").alias("count"))
-    counts = np.zeros(2 * n_slots, np.float32)
+    """How often each slot saw a 0 and a 1 over all windows, as places in ``COUNT_LEVELS``."""
+
+    def counts_of(part: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+        slots, _, bits = locate_bits(part["value"].to_numpy(), n_slots)
+        yield [(2 * slots + bits.astype(np.intp)).ravel(), np.tile(np.repeat(part["count"].to_numpy(), 8), ORDERS)]
+
+    # In this order equal contexts are neighbours, and their counts merge before they leave the task.
+    by_context = windows.sortWithinPartitions(F.col("value") % 2**_CONTEXT_BITS)
+    count = F.col("count")
+    beyond = F.least(F.round(_EXACT + _STEPS * F.log(count / _EXACT)), F.lit(255))
+    level = F.when(count <= _EXACT, count).otherwise(beyond).cast("smallint")
+    cells = batches.sum_counts(by_context, counts_of, "long").select(F.col("value").cast("int"), level.alias("level"))
+    levels = np.zeros(2 * n_slots, np.uint8)
     for part in cells.toArrow().to_batches():
-        counts[part["cell"].to_numpy()] = part["count"].to_numpy()
-    return counts.reshape(-1, 2)
+        levels[part["value"].to_numpy()] = part["level"].to_numpy()
+    return levels.reshape(-1, 2)
