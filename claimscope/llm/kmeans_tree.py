@@ -49,23 +49,23 @@ def grow_tree(sample: np.ndarray, branching: int, leaf_rows: int, seed: int) ->
     centres, children = [np.zeros(sample.shape[1])], []
     while len(children) < len(centres):
         vectors, members[len(children)] = members[len(children)], None
-        parts = _split(vectors, min(branching, -(-len(vectors) // leaf_rows)), random)
+        own, parts = _split(vectors, min(branching, -(-len(vectors) // leaf_rows)), random)
         children.append((len(centres), len(centres) + len(parts)))
         members += parts
-        centres += [part.mean(axis=0) for part in parts]
+        centres += own
     return KMeansTree(np.array(centres), np.array(children))
 
 
-def _split(vectors: np.ndarray, count: int, random: np.random.Generator, rounds: int = 12) -> list[np.ndarray]:
-    """Lloyd's algorithm. Gives no parts if the vectors need no splitting, or allow none."""
+def _split(vectors: np.ndarray, count: int, random: np.random.Generator, rounds: int = 12) -> tuple[list, list]:
+    """Centres by Lloyd's algorithm, and the vectors nearest to each; none if no split is needed or possible."""
     if count < 2:
-        return []
-    centres = vectors[random.choice(len(vectors), count, replace=False)]
+        return [], []
+    parts = vectors[random.choice(len(vectors), count, replace=False), None]
     for _ in range(rounds):
+        centres = np.array([part.mean(axis=0) for part in parts])
         nearest = _nearest_centre(vectors, centres)
         parts = [vectors[nearest == centre] for centre in np.unique(nearest)]
-        centres = np.array([part.mean(axis=0) for part in parts])
-    return parts if len(parts) > 1 else []
+    return (list(centres[np.unique(nearest)]), parts) if len(parts) > 1 else ([], [])
 
 
 def _nearest_centre(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
