@@ -1,8 +1,8 @@
 """Toxicity by a classifier chain (Read et al., 2011).
 
-The chain has a linear model for each category. Each sees which words a text has, and the probabilities that
-the earlier models gave it. In training those probabilities are out of fold: they come from models that have
-not seen the example, as they will for new texts. The last category is the overall verdict.
+The chain has a linear model for each category. Each sees a text's words, stems and length, and the
+probabilities that the earlier models gave it. In training those are out of fold: they come from models that
+have not seen the example, as they will for new texts. The last category is the overall verdict.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -28,7 +28,11 @@ CATEGORY_SEEDS = {
     "threat": ("destroy", "die", "hurt", "kill", "murder", "shoot", "stab"),
 }
 
-STEM_BYTES = 5
+# The beginnings of a word count as features too, so that an unseen form of a known word is recognised.
+STEM_BYTES = (4, 5, 6, 7, 8)
+
+# Toxic examples are the few, and a missed one costs more than a lost clean one, so this is below a half.
+THRESHOLD = 0.3
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
@@ -37,7 +41,10 @@ _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
 
 
 class ToxicityChain(NamedTuple):
-    """Row i of ``weights`` is for ``features``, and row i of ``links`` for the categories before the i-th."""
+    """Row i of ``weights`` is for ``features`` and then the text's length, row i of ``links`` for earlier categories.
+
+    A count n enters a model as log2(1 + n).
+    """
 
     categories: list[str]
     features: np.ndarray
@@ -47,32 +54,36 @@ class ToxicityChain(NamedTuple):
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per category; zeros for a text without words."""
-        rows, hashes = word_features(texts)
+        rows, hashes, n_words = word_features(texts)
         columns = pc.index_in(hashes, pa.array(self.features)).fill_null(-1).to_numpy()
         found, width = columns >= 0, max(len(self.features), 1)
-        present, columns = np.divmod(np.unique(rows[found] * width + columns[found]), width)
+        cells, counts = np.unique(rows[found] * width + columns[found], return_counts=True)
+        rows, columns = np.divmod(cells, width)
         chances = np.zeros((len(texts), len(self.categories)))
         for at, weights in enumerate(self.weights):
-            own = np.bincount(present, weights[columns], len(texts))
+            own = np.bincount(rows, weights[columns] * _damped(counts), len(texts)) + weights[-1] * _damped(n_words)
             chances[:, at] = sigmoid(own + chances @ self.links[at] + self.intercepts[at])
-        return chances * (np.bincount(rows, minlength=len(texts)) > 0)[:, None]
+        return chances * (n_words > 0)[:, None]
 
 
-def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text's number and a 64-bit hash for every lower-cased word, and for the stem of every longer one."""
+def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's number and a 64-bit hash for every lower-cased word and then every stem, and each text's words."""
     lowered = pc.utf8_lower(pc.replace_substring_regex(texts.fill_null(""), _WIDE_PUNCTUATION, " "))
     data, offsets = batches.text_bytes(pc.utf8_replace_slice(lowered, 0, 0, " "))
     data = np.append(data, np.zeros(8, np.uint8))
     edges = np.flatnonzero(np.diff(_IN_WORD[data])) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
-    rows = batches.owners(np.searchsorted(starts, offsets))
+    word_offsets = np.searchsorted(starts, offsets)
 
     eight = batches.eight_bytes_from(data)
     head = eight[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
     tail = np.where(lengths > 8, eight[starts + np.maximum(lengths - 8, 0)] + lengths.astype(np.uint64), 0)
-    long = lengths > STEM_BYTES
-    hashes = np.concatenate([head + tail * batches.GOLDEN, ~(head[long] & _FIRST_BYTES[STEM_BYTES])])
-    return np.concatenate([rows, rows[long]]), hashes.view(np.int64)
+    rows, hashes = [batches.owners(word_offsets)], [head + tail * batches.GOLDEN]
+    for size in STEM_BYTES:
+        longer = np.flatnonzero(lengths > size)
+        rows.append(rows[0][longer])
+        hashes.append(~(head[longer] & _FIRST_BYTES[size]))
+    return np.concatenate(rows), np.concatenate(hashes).view(np.int64), np.diff(word_offsets)
 
 
 def fit_toxicity(
@@ -81,7 +92,7 @@ def fit_toxicity(
     categories: Sequence[str] = ("toxic",),
     seeds: Mapping[str, Sequence[str]] = CATEGORY_SEEDS,
     max_examples: int = 20_000,
-    max_features: int = 2_048,
+    max_features: int = 1_024,
     folds: int = 3,
     penalty: float = 0.5,
     seed: int = 42,
@@ -96,28 +107,28 @@ def fit_toxicity(
     are most associated with a category. Without examples of both kinds, there is nothing to learn, and the
     chain finds nothing toxic.
     """
-    spark = docs.sparkSession
-    distinct_features = batches.text_udf(spark, _distinct_features, "array<long>")
-    sample = labelled_sample(docs, labels, categories, distinct_features, max_examples, seed, key, text)
+    describe = batches.text_udf(docs.sparkSession, _bags, "struct<features:array<long>,counts:array<int>,n_words:long>")
+    sample = labelled_sample(docs, labels, categories, describe, max_examples, seed, key, text)
     # Copies of a text would be in several folds at once, so one of them stands for all.
-    sample = sample.groupBy("description", "labels").agg(F.min("draw").alias("draw"))
-    seeded = [
-        (F.arrays_overlap("description", _seed_features(words)) & (F.element_at("labels", -1) > 0)).cast("int")
-        for words in seeds.values()
-    ]
+    sample = sample.groupBy(F.xxhash64("description"), "labels").agg(F.min(F.struct("draw", "description")).alias("one"))
+    sample = sample.select("one.draw", "one.description.*", "labels")
+    is_toxic = F.element_at("labels", -1) > 0
+    seeded = [(F.arrays_overlap("features", _seed_features(words)) & is_toxic).cast("int") for words in seeds.values()]
     sample = materialize(sample.withColumn("labels", F.concat(F.array(*seeded).cast("array<int>"), "labels")))
     names = [*seeds, *categories]
 
     features = _most_telling(sample, len(names), max_features)
-    telling = F.array_intersect("description", array_literal(features.tolist(), "long"))
-    examples = sample.select("draw", "labels", telling.alias("features")).toArrow().sort_by("draw")
+    is_telling = F.expr(f"filter(arrays_zip(features, counts), own -> own.features IN ({_listed(features)}))")
+    examples = sample.select("draw", "labels", "n_words", is_telling.alias("bag")).toArrow().sort_by("draw")
     truth = pc.list_flatten(examples["labels"]).to_numpy().reshape(-1, len(names)) > 0
-    if truth[:, -1].all():
-        truth[:] = False
-    return _fit_chain(names, features, _sparse_columns(examples["features"], features), truth, folds, penalty)
+    if truth[:, -1].all() or not truth[:, -1].any():
+        nothing = np.zeros((len(names), len(features) + 1)), np.zeros((len(names), len(names)))
+        return ToxicityChain(names, features, *nothing, np.full(len(names), -np.inf))
+    columns = _sparse_columns(examples["bag"].combine_chunks(), features)
+    return _fit_chain(names, features, columns, _damped(examples["n_words"].to_numpy()), truth, folds, penalty)
 
 
-def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5, text: str = "text") -> DataFrame:
+def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
     """Adds ``p_<category>`` for each category, ``score`` for the last, and ``is_toxic`` for one above ``threshold``.
 
     Every word of a text counts, however long it is. A null text, or one without words, scores 0.
@@ -125,7 +136,7 @@ def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5
     return with_fields(docs, _scorer(docs.sparkSession, chain, threshold)(text))
 
 
-def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = 0.5, text: str = "text") -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
     """The rows that ``score_toxicity`` does not find toxic, with their own columns."""
     return docs.where(~_scorer(docs.sparkSession, chain, threshold)(text).is_toxic)
 
@@ -141,53 +152,74 @@ def _scorer(spark: SparkSession, chain: ToxicityChain, threshold: float) -> Call
     return batches.text_udf(spark, score, f"struct<{returns}>")
 
 
-def _distinct_features(texts: pa.Array) -> pa.Array:
-    rows, hashes = word_features(texts)
-    order = np.lexsort((hashes, rows))
-    rows, hashes = rows[order], hashes[order]
-    first = (np.diff(rows, prepend=-1) != 0) | (hashes != np.roll(hashes, 1))
-    return batches.list_array(hashes[first], np.searchsorted(rows[first], np.arange(len(texts) + 1)))
+def _damped(counts: np.ndarray) -> np.ndarray:
+    return np.log2(1 + counts)
+
+
+def _bags(texts: pa.Array) -> pa.Array:
+    """Each text's distinct features with their counts."""
+    rows, hashes, n_words = word_features(texts)
+    distinct, numbers = np.unique(hashes, return_inverse=True)
+    cells, counts = np.unique(rows * len(distinct) + numbers, return_counts=True)
+    rows, numbers = np.divmod(cells, max(len(distinct), 1))
+    offsets = np.searchsorted(rows, np.arange(len(texts) + 1))
+    features, counts = batches.list_array(distinct[numbers], offsets), batches.list_array(counts.astype("i4"), offsets)
+    return batches.struct_array(features=features, counts=counts, n_words=n_words)
 
 
 def _seed_features(words: Sequence[str]) -> Column:
     return array_literal(word_features(pa.array(words, pa.string()))[1][: len(words)].tolist(), "long")
 
 
+def _listed(features: np.ndarray) -> str:
+    return ", ".join(f"{feature}L" for feature in features) or "NULL"
+
+
 def _most_telling(sample: DataFrame, n_categories: int, max_features: int) -> np.ndarray:
-    """The features with the highest chi-squared statistic against any category, sorted."""
+    """The features that are furthest above chance in any category, in standard errors, sorted."""
     positives = [F.sum((F.col("labels")[at] > 0).cast("int")).alias(f"in_{at}") for at in range(n_categories)]
     n_examples, *totals = sample.agg(F.count("*"), *positives).first()
     statistics = [
-        (F.col(f"in_{at}") - F.col("n") * rate) ** 2 / (F.col("n") * rate * (1 - rate))
+        (F.col(f"in_{at}") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
         for at, total in enumerate(totals)
         if total and (rate := total / n_examples) < 1
     ]
     if not statistics:
         return np.zeros(0, np.int64)
-    counts = sample.select(F.explode("description").alias("feature"), "labels").groupBy("feature")
+    counts = sample.select(F.explode("features").alias("feature"), "labels").groupBy("feature")
     counts = counts.agg(F.count("*").alias("n"), *positives).where("n > 1")
     best = counts.orderBy(F.greatest(F.lit(0.0), *statistics).desc(), "feature").limit(max_features)
     return np.sort(np.array([row.feature for row in best.select("feature").collect()], np.int64))
 
 
-def _sparse_columns(lists: pa.ChunkedArray, features: np.ndarray) -> list[SparseColumn]:
-    lists = lists.combine_chunks()
-    columns = np.searchsorted(features, lists.flatten().to_numpy())
-    rows = batches.owners(batches.list_offsets(lists))[np.argsort(columns, kind="stable")]
+def _sparse_columns(bags: pa.Array, features: np.ndarray) -> list[SparseColumn]:
+    hashes, counts = (field.to_numpy() for field in bags.flatten().flatten())
+    columns = np.searchsorted(features, hashes)
+    order = np.argsort(columns, kind="stable")
+    rows, values = batches.owners(batches.list_offsets(bags))[order], _damped(counts[order])
     ends = batches.offsets_of(np.bincount(columns, minlength=len(features)))
-    return [(rows[start:stop], np.ones(stop - start)) for start, stop in zip(ends, ends[1:])]
+    return [(rows[start:stop], values[start:stop]) for start, stop in zip(ends, ends[1:])]
 
 
 def _fit_chain(
-    names: list[str], features: np.ndarray, columns: list[SparseColumn], truth: np.ndarray, folds: int, penalty: float
+    names: list[str],
+    features: np.ndarray,
+    columns: list[SparseColumn],
+    lengths: np.ndarray,
+    truth: np.ndarray,
+    folds: int,
+    penalty: float,
 ) -> ToxicityChain:
-    everyone = np.arange(len(truth))
-    weights, intercepts = np.zeros((len(names), len(features) + len(names))), np.zeros(len(names))
+    # Centred, the length does not pull against the intercept, and the fit settles in a few sweeps.
+    everyone, usual = np.arange(len(truth)), lengths.sum() / max(len(lengths), 1)
+    columns, width = [*columns, (everyone, lengths - usual)], len(columns) + 1
+    weights, intercepts = np.zeros((len(names), width + len(names))), np.zeros(len(names))
     for at, labels in enumerate(truth.T.astype(float)):
         weights[at, : len(columns)], intercepts[at], _ = fit_lasso(columns, labels, everyone >= 0, penalty)
         if at < len(names) - 1:
-            columns = [*columns, (everyone, out_of_fold(columns, labels, folds, penalty))]
-    return ToxicityChain(names, features, weights[:, : len(features)], weights[:, len(features) :], intercepts)
+            columns.append((everyone, out_of_fold(columns, labels, folds, penalty)))
+    intercepts -= usual * weights[:, width - 1]
+    return ToxicityChain(names, features, weights[:, :width], weights[:, width:], intercepts)
 
 
 def out_of_fold(columns: Sequence[SparseColumn], labels: np.ndarray, folds: int, penalty: float) -> np.ndarray:
