@@ -10,19 +10,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.functions.metrics import squared_error
 from claimscope.functions.numeric import is_positive, weighted_mean
-from claimscope.operators.features import FEATURES, Encoding, calendar_features, fit_features
+from claimscope.operators.features import VECTOR, Encoding, calendar_features, fit_features
 from claimscope.sources.scratch import checkpoint, materialize
 
-# The columns that MLlib is given.
-VECTOR = "_vector"
 WEIGHT = "claims"
 LABEL = "mean_label"
 
@@ -57,29 +53,32 @@ def cell_rmse(prediction: Column | str) -> Column:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cells as MLlib takes them, with the number of claims behind them and their mean label."""
+    """One cell per combination of predictors, with the number of claims behind them all and their mean label."""
 
     encoding: Encoding
-    rows: DataFrame
+    cells: DataFrame
     claims: int
     mean_label: float
 
     @classmethod
     def of(cls, cells: DataFrame, encoding: Encoding | None = None) -> "TrainingSet":
-        """Learns the encoding from these cells alone, unless they come encoded already."""
-        if encoding is None:
-            encoding = fit_features(cells, weight=WEIGHT)
-            cells = encoding.transform(cells)
+        """Learns the encoding from these cells alone, unless one is given."""
         count, claims, mean_label = cells.agg(F.count("*"), F.sum(WEIGHT), weighted_mean(LABEL, WEIGHT)).first()
         if not count:
             raise ValueError("There are no usable claims to train on")
-        merged = cells.groupBy(FEATURES).agg(F.sum(WEIGHT).alias(WEIGHT), weighted_mean(LABEL, WEIGHT).alias(LABEL))
+        encoding = encoding or fit_features(cells, weight=WEIGHT)
+        predictors = [*encoding.vocabularies, *encoding.numbers]
         # Trees pick their thresholds from a seeded sample, so a repeatable fit needs a repeatable layout.
-        laid_out = merged.repartition(math.ceil(count / CELLS_PER_TASK), FEATURES).sortWithinPartitions(FEATURES)
-        dense = laid_out.withColumn("_dense", array_to_vector(FEATURES))
-        dense = dense.withMetadata("_dense", _slot_kinds(encoding, indicators_split=count > 1))
-        sparse = VectorAssembler(inputCols=["_dense"], outputCol=VECTOR).transform(dense)
-        return cls(encoding, checkpoint(sparse.select(VECTOR, LABEL, WEIGHT)), claims, mean_label)
+        laid_out = cells.repartition(math.ceil(count / CELLS_PER_TASK), *predictors).groupBy(*predictors)
+        merged = laid_out.agg(F.sum(WEIGHT).alias(WEIGHT), weighted_mean(LABEL, WEIGHT).alias(LABEL))
+        vectors = encoding.vectors(merged.sortWithinPartitions(*predictors))
+        vectors = vectors.withMetadata(VECTOR, _slot_kinds(encoding, indicators_split=count > 1))
+        return cls(encoding, checkpoint(vectors), claims, mean_label)
+
+    @property
+    def rows(self) -> DataFrame:
+        """The cells as MLlib takes them."""
+        return self.cells.select(VECTOR, LABEL, WEIGHT)
 
 
 def _slot_kinds(encoding: Encoding, indicators_split: bool) -> dict:

@@ -1,6 +1,6 @@
 """Usable claims divided into training and held-out sets."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -41,30 +41,27 @@ def subset(frame: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Holdout:
-    """``claims`` and their encoded ``cells``, each with a ``subset``, and the 'train' cells ready for fitting.
-
-    ``cell_key`` names the columns by which a claim finds its cell.
-    """
+    """``claims`` and their ``cells``, each with a ``subset``, and the 'train' cells ready for fitting."""
 
     claims: DataFrame
     cells: DataFrame
-    cell_key: Sequence[str]
     training: TrainingSet
 
     @classmethod
     def of_claims(cls, claims: DataFrame, shares: Mapping[str, float] = policy.HOLDOUT_SHARES) -> "Holdout":
         """From raw claims. Only training claims shape the encoding."""
-        labelled = with_subset(usable_claims(claims), shares)
-        cells = summarise(labelled, [SUBSET, *policy.PREDICTORS])
-        training = TrainingSet.of(subset(cells, "train"))
-        return cls(labelled, training.encoding.transform(cells), policy.PREDICTORS, training)
+        return cls._of(with_subset(usable_claims(claims), shares))
 
     @classmethod
     def of_features(cls, feature_table: DataFrame, encoding: Encoding) -> "Holdout":
         """From a stored feature table and the encoding that it was made with."""
-        labelled = with_subset(feature_table.where(is_positive(policy.COST) & F.isnotnull(FEATURES)))
-        cells = summarise(labelled, [SUBSET, FEATURES])
-        return cls(labelled, cells, [FEATURES], TrainingSet.of(subset(cells, "train"), encoding))
+        usable = feature_table.where(is_positive(policy.COST) & F.isnotnull(FEATURES))
+        return cls._of(with_subset(encoding.decode(usable)), encoding)
+
+    @classmethod
+    def _of(cls, labelled: DataFrame, encoding: Encoding | None = None) -> "Holdout":
+        cells = summarise(labelled, [SUBSET, *policy.PREDICTORS])
+        return cls(labelled, cells, TrainingSet.of(subset(cells, "train"), encoding))
 
     @property
     def test_claims(self) -> DataFrame:
@@ -77,18 +74,13 @@ class Holdout:
     def test_predictions(self, models: Mapping[str, FittedModel]) -> DataFrame:
         """The key and cost of each test claim, and a column of predictions under each model's name.
 
-        The models score the cells, and the claims look their predictions up. A holdout of raw claims also
-        serves models with an encoding of their own.
+        The models score the cells, each with its own encoding, and the claims look their predictions up.
         """
-        cells = subset(self.cells, "test")
+        cells = subset(self.cells, "test").select(*policy.PREDICTORS)
         for name, model in models.items():
-            if FEATURES not in self.cell_key:
-                cells = model.encoding.transform(cells)
-            elif model.encoding != self.training.encoding:
-                raise ValueError(f"The model {name} was not trained with the encoding of this feature table")
             cells = model.predict(cells, name)
-        predictions = materialize(cells.select(*self.cell_key, *models))
-        return join_groups(self.test_claims, predictions, self.cell_key).select("claim_id", policy.COST, *models)
+        predicted = join_groups(self.test_claims, materialize(cells), policy.PREDICTORS)
+        return predicted.select("claim_id", policy.COST, *models)
 
     def test_errors(self, *models: FittedModel) -> list[Errors]:
         """The errors of each model over the test claims, all in one pass."""

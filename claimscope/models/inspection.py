@@ -5,7 +5,6 @@ from math import comb, sqrt
 from typing import Any
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +12,17 @@ from claimscope import policy
 from claimscope.functions.columns import array_literal
 from claimscope.functions.metrics import squared_error
 from claimscope.functions.numeric import weighted_mean
-from claimscope.models.cells import LABEL, VECTOR, WEIGHT, TrainingSet
+from claimscope.models.cells import LABEL, WEIGHT, TrainingSet
 from claimscope.models.severity import FittedModel
-from claimscope.operators.features import FEATURES
+from claimscope.operators.features import VECTOR
 
 
 def rmse_by_trees(model: FittedModel, cells: DataFrame) -> list[float | None]:
-    """The RMSE over the claims of encoded cells with the first 1, 2, ... trees; None without any cells."""
+    """The RMSE over the claims of some cells with the first 1, 2, ... trees; None without any cells."""
     within_cells = cells.agg(weighted_mean("variance", WEIGHT)).first()[0]
     if within_cells is None:
         return [None] * model.max_iter
-    rows = cells.select(array_to_vector(FEATURES).alias(VECTOR), LABEL, WEIGHT)
+    rows = model.encoding.vectors(cells).select(VECTOR, LABEL, WEIGHT)
     return [sqrt(within_cells + missed) for missed in model.regressor.evaluateEachIteration(rows, "squared")]
 
 
@@ -50,7 +49,7 @@ def partial_dependence(
     others = [name for name in policy.PREDICTORS if name != predictor]
     merged = cells.groupBy(*others).agg(F.sum(WEIGHT).alias(WEIGHT))
     altered = merged.withColumn(predictor, F.explode(array_literal(values, "int")))
-    predicted = model.predict(model.encoding.transform(altered))
+    predicted = model.predict(altered)
     return predicted.groupBy(*by, predictor).agg(weighted_mean("prediction", WEIGHT).alias("mean_prediction"))
 
 
@@ -83,6 +82,6 @@ def shapley_values(model: FittedModel, profiles: DataFrame, typical: Mapping[str
         return F.sum(weight * F.col("prediction")).alias(f"{name}_contribution")
 
     typical_prediction = F.max(F.when(F.col("_mixture") == 0, F.col("prediction"))).alias("typical_prediction")
-    predicted = model.predict(model.encoding.transform(mixtures))
+    predicted = model.predict(mixtures)
     explained = predicted.groupBy("_profile").agg(typical_prediction, *map(contribution, names))
     return explained.select("_profile.*", *explained.columns[1:])

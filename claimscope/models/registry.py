@@ -10,12 +10,13 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import all_of
 from claimscope.models.holdout import Errors
-from claimscope.models.severity import REGRESSORS, FittedModel
+from claimscope.models.severity import Coefficients, FittedModel
 from claimscope.models.signature import Signature
 from claimscope.operators.features import Encoding
 from claimscope.sources import files
@@ -28,14 +29,17 @@ RUN_COLUMNS = {
     **SCHEMAS["model_runs"],
     "test_rows": "bigint",
     "baseline_rmse": "double",
+    "validation_rmse": "double",
     "model_version": "int",
     "signature_inputs": "array<string>",
     "artifact": "string",
     "run_key": "string",
 }
 
+UNTESTED = Errors(0, None, None, None)
+
 # The fields of a model that are stored as they are.
-_MODEL_FACTS = ("kind", "train_rows", "baseline", "is_mirrored", "idle_slots")
+_MODEL_FACTS = ("kind", "train_rows", "baseline")
 
 
 def now() -> datetime:
@@ -45,7 +49,7 @@ def now() -> datetime:
 
 @dataclass(frozen=True)
 class Run:
-    """What is recorded about one training run."""
+    """What is recorded about one training run. ``errors`` are always on test claims, so that runs compare."""
 
     name: str
     started_at: datetime
@@ -54,12 +58,12 @@ class Run:
     max_depth: int | None
     train_rows: int
     errors: Errors
+    validation_rmse: float | None = None
 
     @classmethod
     def of(cls, name: str, started_at: datetime, model: FittedModel, errors: Errors | None = None) -> "Run":
         """Without ``errors``, the run of a model that was fitted on all claims and so has no holdout."""
-        errors = errors or Errors(0, None, None, None)
-        return cls(name, started_at, model.kind, model.max_iter, model.max_depth, model.train_rows, errors)
+        return cls(name, started_at, model.kind, model.max_iter, model.max_depth, model.train_rows, errors or UNTESTED)
 
 
 @dataclass(frozen=True)
@@ -77,11 +81,15 @@ class StoredModel:
 
 
 def save_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
-    """Writes regressor, encoding and signature to a new folder."""
+    """Writes a new folder that ``PipelineModel.load`` reads in any Spark session, without this library.
+
+    ``model.json`` beside the stages has the signature, the slot names and what else is known of the model.
+    """
     model = stored.model
-    model.regressor.write().session(spark).save(f"{path}/regressor")
+    model.pipeline().write().session(spark).save(path)
     description = {
         "model": {name: getattr(model, name) for name in _MODEL_FACTS},
+        "coefficients": model.regressor._asdict() if model.kind == "glm" else None,
         "encoding": model.encoding.to_json(),
         "signature": asdict(stored.signature),
         "settings": stored.settings,
@@ -91,7 +99,11 @@ def save_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> StoredModel:
     description = files.read_json(spark, f"{path}/model.json")
-    regressor = REGRESSORS[description["model"]["kind"]].read().session(spark).load(f"{path}/regressor")
+    if description["coefficients"]:
+        regressor = Coefficients(**description["coefficients"])
+    else:
+        (trees,) = files.matching(spark, f"{path}/stages/*GBT*")
+        regressor = GBTRegressionModel.read().session(spark).load(trees)
     encoding = Encoding.from_json(description["encoding"])
     model = FittedModel(encoding=encoding, regressor=regressor, **description["model"])
     return StoredModel(model, Signature(**description["signature"]), description["settings"])
@@ -193,4 +205,5 @@ class ModelRegistry:
             "metrics": {"rmse": run.errors.rmse, "mae": run.errors.mae},
             "test_rows": run.errors.test_rows,
             "baseline_rmse": run.errors.baseline_rmse,
+            "validation_rmse": run.validation_rmse,
         }

@@ -1,51 +1,52 @@
 """The two kinds of model: a penalised GLM, the actuarial standard, and gradient-boosted trees."""
 
-import math
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import (
-    GBTRegressionModel,
-    GBTRegressor,
-    GeneralizedLinearRegression,
-    GeneralizedLinearRegressionModel,
-)
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
-from claimscope.models.cells import LABEL, VECTOR, WEIGHT, TrainingSet
-from claimscope.operators.features import FEATURES, Encoding, calendar_features
+from claimscope.models.cells import LABEL, WEIGHT, TrainingSet
+from claimscope.models.newton import FAMILIES, MAX_STEPS, fit_linear
+from claimscope.operators.features import VECTOR, Encoding, calendar_features, calendar_stage
 from claimscope.operators.rating import INTERCEPT, Term
 
-REGRESSORS = {"glm": GeneralizedLinearRegressionModel, "gbt": GBTRegressionModel}
+_TREE_SUM = "_tree_sum"
 
-_PREDICTION = "_prediction"
-_COLUMNS = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _PREDICTION}
+# A share of exactly 0 or 1 throughout would send the intercept to infinity.
+_SHARE_MARGIN = 1e-9
+
+
+class Coefficients(NamedTuple):
+    """A GLM's intercept and then a coefficient for each slot, and the Newton steps that it took to find them."""
+
+    family: str
+    values: Sequence[float]
+    steps: int
 
 
 @dataclass(frozen=True)
 class FittedModel:
     """A regressor together with its encoding, so that it can score raw claims.
 
-    ``baseline`` is the mean training label, the prediction that any useful model has to beat. A regressor
-    that ``is_mirrored`` predicts the baseline over the label instead of the label, and it never sees the
-    ``idle_slots``. ``fit_glm`` tells why.
+    ``baseline`` is the mean training label, the prediction that any useful model has to beat.
     """
 
     kind: str
     encoding: Encoding
-    regressor: GeneralizedLinearRegressionModel | GBTRegressionModel
+    regressor: Coefficients | GBTRegressionModel
     train_rows: int
     baseline: float
-    is_mirrored: bool = False
-    idle_slots: Sequence[int] = ()
 
     @property
     def max_iter(self) -> int:
-        return self.regressor.getMaxIter()
+        return self.regressor.getMaxIter() if self.kind == "gbt" else self.regressor.steps
 
     @property
     def max_depth(self) -> int | None:
@@ -53,61 +54,58 @@ class FittedModel:
 
     def terms(self) -> list[Term]:
         """A GLM's intercept and then the coefficient of each slot, on the scale of its link."""
-        sign, offset = (-1, math.log(self.baseline)) if self.is_mirrored else (1, 0.0)
-        fitted = [slot for at, slot in enumerate(self.encoding.slots) if at not in self.idle_slots]
-        slopes = dict(zip(fitted, (sign * self.regressor.coefficients.toArray()).tolist()))
-        intercept = Term(INTERCEPT, None, offset + sign * self.regressor.intercept)
-        return [intercept, *(Term(*slot, slopes.get(slot, 0.0)) for slot in self.encoding.slots)]
-
-    def predict(self, encoded: DataFrame, output: str = "prediction") -> DataFrame:
-        """Adds the prediction for rows that have ``features``; null where those are null."""
-        features = F.coalesce(FEATURES, F.array_repeat(F.lit(0.0), len(self.encoding.slots)))
-        predicted = self.regressor.transform(encoded.withColumn(VECTOR, _vector(features, self.idle_slots)))
-        prediction = self.baseline / F.col(_PREDICTION) if self.is_mirrored else F.col(_PREDICTION)
-        return predicted.select(*encoded.columns, F.when(F.isnotnull(FEATURES), prediction).alias(output))
+        slots = [(INTERCEPT, None), *self.encoding.slots]
+        return [Term(*slot, value) for slot, value in zip(slots, self.regressor.values)]
+
+    def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
+        """Adds the prediction for rows that have the predictors; null where one of the numbers is."""
+        return PipelineModel(self._stages(output)).transform(frame).select(*frame.columns, output)
 
     def score(self, claims: DataFrame, output: str = "prediction") -> DataFrame:
         """Adds the prediction for raw claims, in a batch or a stream; null without a store age."""
-        encoded = self.encoding.transform(calendar_features(claims))
-        return self.predict(encoded, output).select(*claims.columns, output)
-
-
-def _vector(features: Column, without: Sequence[int]) -> Column:
-    return array_to_vector(F.filter(features, lambda _, at: ~at.isin(*without)) if without else features)
+        return self.predict(calendar_features(claims), output).select(*claims.columns, output)
+
+    def pipeline(self) -> PipelineModel:
+        """``score`` in Spark's own stages alone. It also adds the calendar flags and ``feature_vector``."""
+        return PipelineModel([calendar_stage(), *self._stages("prediction")])
+
+    def _stages(self, output: str) -> list[Transformer]:
+        stages, working = list(self.encoding.stages), self.encoding.working_columns
+        if self.kind == "gbt":
+            stages, working, value = [*stages, self.regressor], [*working, _TREE_SUM], _TREE_SUM
+        else:
+            value = FAMILIES[self.regressor.family].mean.format(self._linear_sql())
+        has_numbers = " AND ".join(f"{name} IS NOT NULL" for name in self.encoding.numbers) or "true"
+        statement = f"SELECT * EXCEPT ({', '.join(working)}), if({has_numbers}, {value}, NULL) AS {output} FROM __THIS__"
+        return [*stages, SQLTransformer(statement=statement)]
+
+    def _linear_sql(self) -> str:
+        """A category's coefficient is looked up by its index. The index after the last adds nothing."""
+        intercept, *slopes = self.regressor.values
+        parts = [f"{intercept!r}D"]
+        for name, values in self.encoding.vocabularies.items():
+            own, slopes = slopes[: len(values)], slopes[len(values) :]
+            if own:
+                parts.append(f"from_json('{json.dumps([*own, 0.0])}', 'array<double>')[int(_{name}_index)]")
+        return " + ".join([*parts, *(f"{slope!r}D * {name}" for name, slope in zip(self.encoding.numbers, slopes))])
 
 
 def fit_glm(
-    training: TrainingSet,
-    family: str = "gamma",
-    link: str = "log",
-    max_iter: int = policy.GLM_MAX_ITER,
-    penalty: float = policy.GLM_PENALTY,
-    tolerance: float = 1e-6,
+    training: TrainingSet, family: str = "gamma", penalty: float = policy.GLM_PENALTY, max_iter: int = MAX_STEPS
 ) -> FittedModel:
-    """A GLM with an intercept and a ridge penalty on the unscaled coefficients.
-
-    MLlib fits the Gamma family by Fisher scoring, which is slow to settle and can swing for ever on rare,
-    costly categories. But with a log link the objective is also that of a Poisson model for ``1 / cost``,
-    weighted by cost, with all signs reversed. There MLlib takes true Newton steps, so that is fitted instead.
+    """A 'gamma', 'poisson' or 'binomial' GLM with an intercept and a ridge penalty on the unscaled coefficients.
 
-    A slot that never varies, such as the only brand, has a coefficient of 0 but upsets MLlib's solver, so
-    it is left out.
+    An ordinary book takes well under ten steps. One with wild costs takes more, and a fit that has not
+    converged after ``max_iter`` raises an ``ArithmeticError`` rather than giving coefficients.
     """
-    rows, is_mirrored = training.rows, (family, link) == ("gamma", "log")
-    lowest, highest = rows.select(Summarizer.min(rows[VECTOR]), Summarizer.max(rows[VECTOR])).first()
-    idle_slots = [at for at in range(len(lowest)) if lowest[at] == highest[at]]
-    if idle_slots:
-        rows = rows.withColumn(VECTOR, _vector(vector_to_array(VECTOR), idle_slots))
-    if is_mirrored:
-        relative_cost = F.col(LABEL) / training.mean_label
-        rows = rows.select(VECTOR, (1 / relative_cost).alias(LABEL), (F.col(WEIGHT) * relative_cost).alias(WEIGHT))
-        family = "poisson"
-    regressor = GeneralizedLinearRegression(
-        family=family, link=link, maxIter=max_iter, regParam=penalty, tol=tolerance, **_COLUMNS
-    ).fit(rows)
-    return FittedModel(
-        "glm", training.encoding, regressor, training.claims, training.mean_label, is_mirrored, idle_slots
-    )
+    encoding, label = training.encoding, F.col(LABEL)
+    if family == "binomial":
+        label = _SHARE_MARGIN + (1 - 2 * _SHARE_MARGIN) * label
+    columns = list(encoding.vocabularies), encoding.numbers
+    fit = fit_linear(training.cells, family, label, F.col(WEIGHT), *columns, penalty, max_steps=max_iter)
+    fitted = {term[:2]: term.coefficient for term in fit.require_convergence().terms[None]}
+    values = [fitted.get(slot, 0.0) for slot in [(INTERCEPT, None), *encoding.slots]]
+    return FittedModel("glm", encoding, Coefficients(family, values, fit.steps), training.claims, training.mean_label)
 
 
 def fit_gbt(
@@ -117,8 +115,9 @@ def fit_gbt(
     seed: int = policy.SEED,
 ) -> FittedModel:
     """``max_iter`` boosted regression trees with squared loss. Nothing keeps their predictions positive."""
-    estimator = GBTRegressor(maxIter=max_iter, maxDepth=max_depth, seed=seed, **_COLUMNS)
-    return FittedModel("gbt", training.encoding, estimator.fit(training.rows), training.claims, training.mean_label)
+    columns = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _TREE_SUM}
+    trees = GBTRegressor(maxIter=max_iter, maxDepth=max_depth, seed=seed, **columns).fit(training.rows)
+    return FittedModel("gbt", training.encoding, trees, training.claims, training.mean_label)
 
 
 # The standard settings of each kind. The GLM comes first, as the incumbent that keeps a tie.

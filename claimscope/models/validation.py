@@ -36,7 +36,7 @@ def held_out_errors(
     def predict_part(test: int) -> DataFrame:
         training = TrainingSet.of(cells.where(F.col(PART).isin(teachers[test])))
         models = concurrently(spark, lambda kind: STANDARD_FITS[kind](training), kinds)
-        predicted = training.encoding.transform(cells.where(F.col(PART) == test))
+        predicted = cells.where(F.col(PART) == test)
         for model in models:
             predicted = model.predict(predicted, model.kind)
         facts = [F.lit(training.claims).alias("train_rows"), F.lit(training.mean_label).alias("baseline")]

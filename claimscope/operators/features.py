@@ -2,9 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope import policy
@@ -12,10 +15,12 @@ from claimscope.functions.columns import all_of, any_of, array_literal
 from claimscope.functions.dates import weekend_flag, winter_flag
 from claimscope.operators.ordered import with_rank
 
+# The slots as a plain array, for tables that SQL users read, and as a sparse MLlib vector, for models.
 FEATURES = "features"
+VECTOR = "feature_vector"
 
-# Every row carries one number per category, so a wider encoding is a sign of a column that needs cleaning.
-MAX_CATEGORIES = 100_000
+# MLlib names slots after their categories and takes no empty name, so it sees every category behind this.
+_MARK = "="
 
 
 def calendar_features(
@@ -35,6 +40,13 @@ def calendar_features(
     )
 
 
+def calendar_stage(date: str = "incident_date") -> Transformer:
+    """The two flags of ``calendar_features`` as a stage of a pipeline."""
+    flags = {"is_weekend": ("dayofweek", policy.WEEKEND_DAYS), "is_winter": ("month", policy.WINTER_MONTHS)}
+    columns = (f"if({part}({date}) IN {values}, 1, 0) AS {name}" for name, (part, values) in flags.items())
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+
+
 def count_categories(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """The ``claims`` that hold each non-null ``category`` of each ``feature``, in one pass over the rows."""
     weighted = frame.select(*columns, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
@@ -46,17 +58,12 @@ def count_categories(frame: DataFrame, columns: Sequence[str], weight: str | Non
     )
 
 
-def _vocabulary_order() -> list[Column]:
-    """Most frequent first, ties in code point order."""
-    return [F.desc("claims"), F.asc("category")]
-
-
 def index_categories(frame: DataFrame, columns: Sequence[str] = policy.CATEGORIES) -> DataFrame:
-    """Numbers the values of each column from 0, as a table that may be of any size.
+    """Numbers the values of each column from 0, most frequent first and ties by code point, as a table.
 
     ``unknown_index``, one past the last, is the number that stands for null and unseen values.
     """
-    ranked = with_rank(count_categories(frame, columns), _vocabulary_order(), by=["feature"])
+    ranked = with_rank(count_categories(frame, columns), [F.desc("claims"), F.asc("category")], by=["feature"])
     return ranked.select(
         "feature",
         "category",
@@ -77,8 +84,8 @@ class Slot(NamedTuple):
 class Encoding:
     """A fixed layout of feature vectors: a block of indicators per category column, then the numbers.
 
-    No known value loses its slot, and a null or unseen value gives a block of zeros. Applying it is a plain
-    projection, so it needs no shuffle and works on streams.
+    No known value loses its slot, and a null or unseen value gives a block of zeros. Categories are looked up
+    by hash within a projection, so their number costs a row nothing, there is no shuffle, and streams work.
     """
 
     vocabularies: Mapping[str, Sequence[str]]
@@ -89,18 +96,40 @@ class Encoding:
         indicators = [Slot(name, value) for name, values in self.vocabularies.items() for value in values]
         return indicators + [Slot(name, None) for name in self.numbers]
 
+    @cached_property
+    def stages(self) -> list[Transformer]:
+        """Spark's own stages that add ``feature_vector`` and the ``working_columns``. A null number counts as 0."""
+        blocks = [f"_{name}_block" for name in self._known]
+        assembler = VectorAssembler(inputCols=[*blocks, *(f"_{name}_value" for name in self.numbers)], outputCol=VECTOR)
+        if not blocks:
+            return [*self._indexers, assembler]
+        # The encoder reads its widths from the indexers' metadata, so fitting it runs no job.
+        columns = [f"string(NULL) AS {name}" for name in (*self._known, *self.numbers)]
+        indexed = PipelineModel(self._indexers).transform(SparkSession.active().range(0).selectExpr(*columns))
+        encoder = OneHotEncoder(inputCols=[f"_{name}_index" for name in self._known], outputCols=blocks)
+        return [*self._indexers, encoder.fit(indexed), assembler]
+
+    @property
+    def working_columns(self) -> list[str]:
+        categorical = [f"_{name}_{part}" for name in self._known for part in ("marked", "index", "block")]
+        return categorical + [f"_{name}_value" for name in self.numbers]
+
+    def vectors(self, frame: DataFrame) -> DataFrame:
+        """Adds the sparse ``feature_vector``."""
+        return PipelineModel(self.stages).transform(frame).drop(*self.working_columns)
+
+    def indexed(self, frame: DataFrame) -> DataFrame:
+        """Adds the working columns that ``index``, ``one_hot`` and ``has_unseen`` read."""
+        marked = frame.withColumns({f"_{name}_marked": F.concat(F.lit(_MARK), name) for name in self._known})
+        return PipelineModel(self._indexers[1:]).transform(marked)
+
     def index(self, column: str) -> Column:
         """The value's number, or the size of the vocabulary if it is null or unseen."""
-        values = self.vocabularies[column]
-        # Positions count from 1 and are 0 for an absent value, which the modulus turns into the last index.
-        position = F.coalesce(F.array_position(array_literal(values, "string"), F.col(column)), F.lit(0))
-        return F.pmod(position - 1, F.lit(len(values) + 1)).cast("int")
+        return F.col(f"_{column}_index").cast("int") if column in self._known else F.lit(0)
 
     def one_hot(self, column: str) -> Column:
-        """The column's block of indicators, cut from a constant array of zeros with a one in the middle."""
-        width = len(self.vocabularies[column])
-        pattern = array_literal([0.0] * width + [1.0] + [0.0] * width, "double")
-        return F.slice(pattern, width + 1 - self.index(column), width)
+        """The column's block of indicators as ``array<double>``."""
+        return F.concat(*self._runs(column))
 
     def has_unseen(self) -> Column:
         """Whether any category column holds a value, other than null, that the vocabulary lacks."""
@@ -109,14 +138,43 @@ class Encoding:
             for name, values in self.vocabularies.items()
         )
 
-    def assemble(self) -> Column:
-        """The whole feature vector as ``array<double>``; null if one of the numbers is null."""
+    def transform(self, frame: DataFrame) -> DataFrame:
+        """Adds ``features``, all slots as ``array<double>``; null if one of the numbers is null."""
         numbers = F.array(*(F.col(name).cast("double") for name in self.numbers)).cast("array<double>")
-        vector = F.concat(*(self.one_hot(name) for name in self.vocabularies), numbers)
-        return F.when(all_of(F.col(name).isNotNull() for name in self.numbers), vector)
+        dense = F.concat(*(run for name in self.vocabularies for run in self._runs(name)), numbers)
+        features = F.when(all_of(F.col(name).isNotNull() for name in self.numbers), dense)
+        return self.indexed(frame).withColumn(FEATURES, features).drop(*self.working_columns)
+
+    def decode(self, frame: DataFrame) -> DataFrame:
+        """Replaces ``features`` by the predictors behind it. A block of zeros gives null."""
+        predictors, start = {}, 0
+        for name, values in self.vocabularies.items():
+            place = F.array_position(F.slice(FEATURES, start + 1, len(values)), 1.0).cast("int")
+            predictors[name], start = F.get(array_literal(values, "string"), place - 1), start + len(values)
+        predictors |= {name: F.col(FEATURES)[at] for at, name in enumerate(self.numbers, start)}
+        return frame.withColumns(predictors).drop(FEATURES)
 
-    def transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumn(FEATURES, self.assemble())
+    @property
+    def _known(self) -> list[str]:
+        return [name for name, values in self.vocabularies.items() if values]
+
+    @cached_property
+    def _indexers(self) -> list[Transformer]:
+        columns = [f"concat('{_MARK}', {name}) AS _{name}_marked" for name in self._known]
+        columns += [f"coalesce(double({name}), 0D) AS _{name}_value" for name in self.numbers]
+        indexers = [
+            StringIndexerModel.from_labels(
+                [_MARK + value for value in self.vocabularies[name]], f"_{name}_marked", f"_{name}_index", "keep"
+            )
+            for name in self._known
+        ]
+        return [SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"), *indexers]
+
+    def _runs(self, column: str) -> list[Column]:
+        """The zeros before the column's one, the one if there is any, and the zeros after it."""
+        index, width = self.index(column), len(self.vocabularies[column])
+        runs = (0.0, index), (1.0, (index < width).cast("int")), (0.0, width - index - 1)
+        return [F.array_repeat(F.lit(value), count) for value, count in runs]
 
     def to_json(self) -> dict[str, Any]:
         return {"categories": list(self.vocabularies), "slots": [slot._asdict() for slot in self.slots]}
@@ -135,13 +193,9 @@ def fit_features(
     categories: Sequence[str] = policy.CATEGORIES,
     numbers: Sequence[str] = policy.NUMBERS,
     weight: str | None = None,
-    max_categories: int = MAX_CATEGORIES,
 ) -> Encoding:
     """Learns the vocabularies of ``categories``. ``weight`` counts the claims behind pre-aggregated rows."""
-    counts = count_categories(frame, categories, weight)
-    found = counts.orderBy(*_vocabulary_order()).limit(max_categories + 1).collect()
-    if len(found) > max_categories:
-        raise ValueError(f"{', '.join(categories)} hold over {max_categories} values, too many to encode")
+    found = sorted(count_categories(frame, categories, weight).collect(), key=lambda row: (-row.claims, row.category))
     vocabularies = {name: [row.category for row in found if row.feature == name] for name in categories}
     return Encoding(vocabularies, list(numbers))
 

@@ -32,7 +32,7 @@ def encode_new_claims(spark: SparkSession, source: str) -> DataFrame:
     """
     encoding = features.fit_features(load(spark, source, "claims"))
     notices = load(spark, source, "claim_notices").select("notice_id", *policy.CATEGORIES).distinct()
-    return notices.select(
+    return encoding.indexed(notices).select(
         "notice_id",
         *(encoding.index(name).alias(f"{name}_idx") for name in policy.CATEGORIES),
         *(encoding.one_hot(name).alias(f"{name}_vec") for name in policy.CATEGORIES),

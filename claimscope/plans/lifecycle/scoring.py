@@ -45,8 +45,9 @@ def score_new_claims(
     stored = registry.load(model_name, version)
     stored.signature.require(notices)
     scored = stored.score(notices.select("notice_id", "claim_id", *stored.signature.inputs).distinct())
-    has_unseen = stored.model.encoding.has_unseen().alias("has_unseen")
-    predictions = scored.select("notice_id", "claim_id", has_unseen, "prediction")
+    encoding = stored.model.encoding
+    has_unseen = encoding.has_unseen().alias("has_unseen")
+    predictions = encoding.indexed(scored).select("notice_id", "claim_id", has_unseen, "prediction")
     return warehouse.table("notice_predictions").replace(predictions)
 
 
@@ -64,7 +65,7 @@ def explain_claim_predictions(spark: SparkSession, source: str) -> DataFrame:
 
     notices = calendar_features(load(spark, source, "claim_notices"))
     notices = notices.select("claim_id", "received_at", "notice_id", *policy.PREDICTORS)
-    latest = model.encoding.transform(latest_per_key(notices, ["claim_id"], ["received_at", "notice_id"]))
+    latest = latest_per_key(notices, ["claim_id"], ["received_at", "notice_id"])
     flagged = flag_high_exposure(model.predict(latest), cutoff).where("is_high_exposure")
     flagged = materialize(flagged.select("claim_id", "notice_id", "prediction", "cutoff", *policy.PREDICTORS))
 

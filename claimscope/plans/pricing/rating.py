@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.functions.numeric import is_positive
+from claimscope.models.balancing import balance_factors, with_fitted_cost
 from claimscope.operators import portfolio
-from claimscope.operators.balancing import balance_factors, with_fitted_cost
 from claimscope.operators.rating import rate_claims
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
@@ -48,9 +48,9 @@ def balanced_rating_factors(spark: SparkSession, source: str, output_dir: str |
     balance = balance_factors(totals, policy.CATEGORIES)
     factors = {name: warehouse.table(f"{name}_factors").replace(table) for name, table in balance.factors.items()}
 
-    fit = (balance.converged, balance.sweeps, balance.imbalance)
-    log.log(logging.INFO if balance.converged else logging.WARNING, "Converged: %s after %d sweeps, within %g", *fit)
-    report = small_table(spark, [fit], "converged boolean, sweeps int, imbalance double")
+    fit = (balance.converged, balance.steps, balance.imbalance)
+    log.log(logging.INFO if balance.converged else logging.WARNING, "Converged: %s after %d steps, within %g", *fit)
+    report = small_table(spark, [fit], "converged boolean, steps int, imbalance double")
     warehouse.table("rating_factor_fit").replace(report)
 
     cells = totals.select(*policy.CATEGORIES, "claims", (F.col("total_cost") / F.col("claims")).alias("mean_cost"))

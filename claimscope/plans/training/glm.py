@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.execution import concurrently
-from claimscope.functions.columns import array_literal
 from claimscope.functions.metrics import mae, rmse
-from claimscope.models.cells import WEIGHT, summarise, usable_claims
-from claimscope.models.gamma import fit_gamma_per_group, fit_gamma_terms
+from claimscope.models.cells import LABEL, WEIGHT, summarise, usable_claims
 from claimscope.models.holdout import Holdout, subset, with_subset
+from claimscope.models.newton import fit_linear
 from claimscope.models.severity import fit_glm
 from claimscope.operators.features import count_categories
 from claimscope.operators.joins import join_groups
@@ -52,18 +51,19 @@ def glm_penalty_path(spark: SparkSession, source: str, penalties: Sequence[float
     well below 1: reserves set from such a model would fall short. All fits are tested in one pass.
     """
     holdout = Holdout.of_claims(load(spark, source, "claims"))
-    fits = dict(zip(penalties, concurrently(spark, lambda each: fit_gamma_terms(holdout.training, each), penalties)))
-    rows = [(penalty, *term) for penalty, terms in fits.items() for term in terms]
-    norms = [(penalty, math.hypot(*(term.coefficient for term in terms[1:]))) for penalty, terms in fits.items()]
-
-    under_each = holdout.test_claims.withColumn("penalty", F.explode(array_literal(fits, "double")))
-    rated = rate_claims(under_each, small_table(spark, rows, f"penalty double, {TERM_SCHEMA}"), by=["penalty"])
-    errors = rated.groupBy("penalty").agg(
-        rmse(policy.COST, "rated_cost").alias("rmse"),
-        mae(policy.COST, "rated_cost").alias("mae"),
-        (F.sum("rated_cost") / F.sum(policy.COST)).alias("predicted_to_actual"),
-    )
-    return errors.join(small_table(spark, norms, "penalty double, coefficient_norm double"), "penalty", "right")
+    fits = concurrently(spark, lambda penalty: fit_glm(holdout.training, penalty=penalty), penalties)
+    models = {f"model_{place}": model for place, model in enumerate(fits)}
+    reports = [
+        F.struct(
+            F.lit(float(penalty)).alias("penalty"),
+            rmse(policy.COST, name).alias("rmse"),
+            mae(policy.COST, name).alias("mae"),
+            (F.sum(name) / F.sum(policy.COST)).alias("predicted_to_actual"),
+            F.lit(math.hypot(*model.regressor.values[1:])).alias("coefficient_norm"),
+        )
+        for penalty, (name, model) in zip(penalties, models.items())
+    ]
+    return holdout.test_predictions(models).agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
 def glm_per_brand(
@@ -71,15 +71,18 @@ def glm_per_brand(
 ) -> DataFrame:
     """Fits a separate Gamma model for every brand with enough training claims, and tests each on its own.
 
-    This shows whether region and claim type act differently from brand to brand. Replaces
-    ``brand_coefficients`` with all the models' terms.
+    This shows whether region and claim type act differently from brand to brand. All brands are fitted in
+    the same passes. Replaces ``brand_coefficients`` with all the models' terms.
     """
     claims = with_subset(usable_claims(load(spark, source, "claims")).where(F.col("brand").isNotNull()))
     cells = summarise(subset(claims, "train"))
     sizes = cells.groupBy("brand").agg(F.sum(WEIGHT).alias("train_rows"))
     brands = materialize(sizes.where(F.col("train_rows") >= min_train_rows))
     categories = [name for name in policy.CATEGORIES if name != "brand"]
-    fitted = fit_gamma_per_group(cells.join(brands, "brand", "semi"), "brand", categories)
+    cells = cells.join(brands, "brand", "semi")
+    fit = fit_linear(cells, "gamma", F.col(LABEL), F.col(WEIGHT), categories, policy.NUMBERS, policy.GLM_PENALTY, "brand")
+    rows = [(brand, *term) for brand, own in fit.require_convergence().terms.items() for term in own]
+    fitted = small_table(spark, rows, f"brand string, {TERM_SCHEMA}")
     terms = Warehouse.at(spark, output_dir).table("brand_coefficients").replace(fitted)
 
     errors = rate_claims(subset(claims, "test"), terms, ["brand"], categories).groupBy("brand").agg(

@@ -22,5 +22,5 @@ def predict_litigation(spark: SparkSession, source: str, penalty: float = LITIGA
     labelled = F.col("is_litigated").isin(0, 1) & F.col("store_age_years").isNotNull()
     claims = with_subset(load(spark, source, "claims").where(labelled))
     cells = summarise(calendar_features(subset(claims, "train")), label="is_litigated")
-    model = fit_glm(TrainingSet.of(cells), "binomial", "logit", max_iter=25, penalty=penalty)
+    model = fit_glm(TrainingSet.of(cells), "binomial", penalty)
     return model.score(subset(claims, "test"), "probability").select("claim_id", "is_litigated", "probability")

@@ -9,9 +9,9 @@ from claimscope import policy
 from claimscope.execution import concurrently
 from claimscope.functions.numeric import weighted_mean
 from claimscope.models.cells import LABEL, WEIGHT, TrainingSet, cell_rmse, summarise, usable_claims
-from claimscope.models.holdout import Errors, Holdout, subset
+from claimscope.models.holdout import Holdout, subset
 from claimscope.models.inspection import feature_importance, partial_dependence, rmse_by_trees
-from claimscope.models.registry import ModelRegistry, Run, now
+from claimscope.models.registry import UNTESTED, ModelRegistry, Run, now
 from claimscope.models.severity import fit_gbt
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
@@ -48,8 +48,8 @@ def tune_gbt(
     """Chooses tree depth and tree count on a validation set, and tests only the choice on the test set.
 
     Ties go to the simpler model. Fewer trees are a prefix of more trees, so each depth is fitted once. Every
-    candidate is logged in ``model_runs`` with its validation error, and the best one is registered as a new
-    version of ``model_name`` without being promoted.
+    candidate is logged in ``model_runs`` with its ``validation_rmse``. The best one alone has test ``metrics``,
+    and is registered as a new version of ``model_name`` without being promoted.
     """
     started_at = now()
     holdout = Holdout.of_claims(load(spark, source, "claims"), TUNING_SHARES)
@@ -63,7 +63,7 @@ def tune_gbt(
     errors = {(depth, trees): curves[depth][trees - 1] for depth in sorted(depths) for trees in sorted(tree_counts)}
     best = best_depth, best_trees = min(errors, key=errors.get)
     chosen = models[best_depth] if best_trees == max(tree_counts) else fit_gbt(training, best_trees, best_depth)
-    test_rmse = chosen.predict(subset(holdout.cells, "test")).agg(cell_rmse("prediction")).first()[0]
+    (tested,) = holdout.test_errors(chosen)
 
     runs = {
         (depth, trees): Run(
@@ -73,7 +73,8 @@ def tune_gbt(
             trees,
             depth,
             training.claims,
-            Errors(validation_rows, error, None, baseline),
+            tested if (depth, trees) == best else UNTESTED,
+            error,
         )
         for (depth, trees), error in errors.items()
     }
@@ -84,7 +85,7 @@ def tune_gbt(
     return small_table(
         spark,
         [
-            (*candidate, *sizes, error, baseline, candidate == best, test_rmse if candidate == best else None)
+            (*candidate, *sizes, error, baseline, candidate == best, tested.rmse if candidate == best else None)
             for candidate, error in errors.items()
         ],
         "max_depth int, max_iter int, train_rows bigint, validation_rows bigint, validation_rmse double, "

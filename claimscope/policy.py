@@ -50,7 +50,6 @@ COST = "total_claim_cost"
 # The standard holdout and the settings of the two cost models.
 SEED = 42
 HOLDOUT_SHARES = {"train": 0.8, "test": 0.2}
-GLM_MAX_ITER = 10
 GLM_PENALTY = 0.3
 GBT_MAX_ITER = 20
 GBT_MAX_DEPTH = 5

@@ -112,7 +112,7 @@ def test_contributions_are_shapley_values_of_the_flagged_claims(spark, planted_b
 def shapley_by_definition(spark, model, own, typical):
     """Each predictor's mean effect over every order of replacing the typical values by the claim's own."""
     schema = "brand string, region string, claim_type string, store_age_years int, is_weekend int, is_winter int"
-    mixtures = model.encoding.transform(small_table(spark, set(product(*zip(own, typical))), schema))
+    mixtures = small_table(spark, set(product(*zip(own, typical))), schema)
     predicted = {row[:-1]: row[-1] for row in rows_of(model.predict(mixtures), *policy.PREDICTORS, "prediction")}
     effects = [[] for _ in own]
     for order in permutations(range(len(own))):

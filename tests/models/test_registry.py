@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
 from claimscope.models import registry as registry_module
 from claimscope.models.registry import ModelRegistry, Run, now
@@ -30,6 +31,15 @@ def test_a_reloaded_model_scores_raw_notices_exactly_as_before(spark, registry,
         stored.score(load(spark, planted_book, "claim_notices").drop("incident_date"))
 
 
+@pytest.mark.parametrize("kind", ["glm", "gbt"])
+def test_spark_alone_loads_a_registered_model_and_scores_raw_notices(spark, registry, warehouse, models, planted_book, kind):
+    artifact = registry.run_of("cost", register(registry, "cost", models[kind])).first().artifact
+    pipeline, notices = PipelineModel.load(warehouse.folder(artifact)), load(spark, planted_book, "claim_notices")
+    assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
+    columns = "notice_id", "prediction"
+    assert rows_of(pipeline.transform(notices), *columns) == rows_of(models[kind].score(notices), *columns)
+
+
 def test_versions_count_per_name_and_only_promotion_changes_the_champion(registry, models):
     assert [register(registry, name, models["glm"]) for name in ("a", "b", "a")] == [1, 1, 2]
     assert rows_of(registry.runs(), "run_id", "model_name", "model_version") == [(1, "a", 1), (2, "b", 1), (3, "a", 2)]

@@ -30,7 +30,8 @@ def test_null_and_unseen_values_give_zeros_and_a_null_number_no_vector(spark):
     encoding = Encoding({"brand": ["b", "", "a"], "region": []}, ["age"])
     rows = [(0, "a", None, 3), (1, "", None, 0), (2, "A", None, -1), (3, None, "new", 1), (4, "b", None, None)]
     claims = small_table(spark, rows, "at int, brand string, region string, age int")
-    encoded = encoding.transform(claims).select("at", "features", encoding.index("brand"), encoding.has_unseen())
+    encoded = encoding.indexed(encoding.transform(claims))
+    encoded = encoded.select("at", "features", encoding.index("brand"), encoding.has_unseen())
     assert [tuple(row)[1:] for row in sorted(encoded.collect(), key=lambda row: row.at)] == [
         ([0.0, 0.0, 1.0, 3.0], 2, False),
         ([0.0, 1.0, 0.0, 0.0], 1, False),
@@ -45,8 +46,16 @@ def test_an_encoding_survives_being_stored():
     assert Encoding.from_json(encoding.to_json()) == encoding
 
 
-def test_too_many_categories_are_refused_rather_than_cut_off(spark):
-    claims = spark.range(6).select(F.col("id").cast("string").alias("brand"))
-    assert len(fit_features(claims, ["brand"], [], max_categories=6).slots) == 6
-    with pytest.raises(ValueError, match="too many"):
-        fit_features(claims, ["brand"], [], max_categories=5)
+def test_any_number_of_categories_gives_sparse_vectors(spark):
+    claims = spark.range(20_000).select(F.format_string("b%05d", "id").alias("brand"), F.lit(7).alias("age"))
+    vector = fit_features(claims, ["brand"], ["age"]).vectors(claims.where("brand = 'b12345'")).first().feature_vector
+    assert (vector.size, vector.indices.tolist(), vector.values.tolist()) == (20_001, [12_345, 20_000], [1.0, 7.0])
+
+
+def test_dense_features_equal_the_sparse_vector_and_decode_to_the_known_predictors(spark):
+    encoding = Encoding({"brand": ["b", "", "a"], "region": [], "kind": ["x"]}, ["age"])
+    rows = [("a", None, "x", 3), ("", None, None, 0), ("new", "new", "x", 1)]
+    claims = small_table(spark, rows, "brand string, region string, kind string, age int")
+    both = encoding.vectors(encoding.transform(claims))
+    assert all(row.features == row.feature_vector.toArray().tolist() for row in both.collect())
+    assert list(map(tuple, encoding.decode(both.select("features")).collect())) == [*rows[:2], (None, None, "x", 1)]

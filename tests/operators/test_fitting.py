@@ -1,4 +1,4 @@
-"""Calibration, balanced factors and model comparison, on both their small-table and large-table paths."""
+"""Calibration, balanced factors and model comparison."""
 
 import random
 from collections import defaultdict
@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimscope.operators.balancing import balance_factors, with_fitted_cost
+from claimscope.models.balancing import balance_factors, with_fitted_cost
 from claimscope.operators.comparison import bootstrap_means, compare_models
 from claimscope.operators.isotonic import calibrate, fit_isotonic
 from claimscope.sources.tables import small_table
@@ -45,10 +45,9 @@ CELLS = [("a", "x", 10, 900.0), ("a", None, 9, 2000.0), (None, "x", 8, 400.0), (
 CELL_SCHEMA = "brand string, region string, claims bigint, total_cost double"
 
 
-@pytest.mark.parametrize("max_cells_in_memory", [100, 0])
-def test_factors_reproduce_every_marginal_total(spark, max_cells_in_memory):
+def test_factors_reproduce_every_marginal_total(spark):
     totals = small_table(spark, CELLS, CELL_SCHEMA)
-    balance = balance_factors(totals, ["brand", "region"], 1e-7, max_cells_in_memory=max_cells_in_memory)
+    balance = balance_factors(totals, ["brand", "region"])
     assert balance.converged
     gaps = defaultdict(float)
     for cell in with_fitted_cost(totals, balance.factors).collect():
@@ -57,9 +56,24 @@ def test_factors_reproduce_every_marginal_total(spark, max_cells_in_memory):
     assert list(gaps.values()) == pytest.approx([0.0] * 4, abs=1e-3)
 
 
-def test_a_fit_that_runs_out_of_sweeps_says_so(spark):
-    balance = balance_factors(small_table(spark, CELLS, CELL_SCHEMA), ["brand", "region"], max_sweeps=1)
-    assert (balance.converged, balance.sweeps) == (False, 1)
+def test_factors_balance_over_a_hundred_thousand_uneven_cells(spark):
+    levels = {"brand": 11, "region": 101, "claim_type": 6_007}
+    cells = spark.range(120_000).select(
+        *((F.col("id") % count).cast("string").alias(name) for name, count in levels.items()),
+        (F.col("id") % 7 + 1).alias("claims"),
+        F.exp(F.col("id") % 6_007 % 19 + F.abs(F.hash("id") % 100) / 25).alias("total_cost"),
+    )
+    balance = balance_factors(cells, list(levels))
+    assert balance.converged and balance.steps < 40
+    fitted = with_fitted_cost(cells, balance.factors)
+    for name in levels:
+        gaps = fitted.groupBy(name).agg(F.expr("abs(sum(claims * fitted_cost) / sum(total_cost) - 1) AS gap"))
+        assert gaps.agg(F.max("gap")).first()[0] < 1e-8
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(spark):
+    balance = balance_factors(small_table(spark, CELLS, CELL_SCHEMA), ["brand", "region"], max_steps=1)
+    assert (balance.converged, balance.steps) == (False, 1)
 
 
 @pytest.mark.parametrize(
