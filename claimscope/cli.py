@@ -12,7 +12,8 @@ from typing import Any, get_args, get_origin
 from pyspark.sql import SparkSession
 
 from claimscope.jobs import AREAS, JOBS, Job, summary
-from claimscope.sources.tables import is_path, write_table
+from claimscope.sources.catalog import is_path
+from claimscope.sources.tables import write_table
 from claimscope.streaming.runtime import Pace
 
 

@@ -53,8 +53,9 @@ class Holdout:
         return cls._of(with_subset(usable_claims(claims), shares))
 
     @classmethod
-    def of_features(cls, feature_table: DataFrame, encoding: Encoding) -> "Holdout":
-        """From a stored feature table and the encoding that it was made with."""
+    def of_features(cls, feature_table: DataFrame) -> "Holdout":
+        """From a stored feature table, keeping the encoding that it was made with."""
+        encoding = Encoding.of(feature_table)
         usable = feature_table.where(is_positive(policy.COST) & F.isnotnull(FEATURES))
         return cls._of(with_subset(encoding.decode(usable)), encoding)
 

@@ -175,7 +175,11 @@ class ModelRegistry:
         version = self.champion(name) if version is None else version
         if version is None:
             raise LookupError(f"No version of {name} has been promoted")
-        return load_model(self._spark, self._warehouse.folder(self._registration(name, version).artifact))
+        return load_model(self._spark, self.folder_of(name, version))
+
+    def folder_of(self, name: str, version: int) -> str:
+        """Where a version is, as a pipeline that Spark can load on its own."""
+        return self._warehouse.folder(self._registration(name, version).artifact)
 
     def _registration(self, name: str, version: int) -> Row:
         registration = self.run_of(name, version).first()

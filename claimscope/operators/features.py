@@ -1,5 +1,6 @@
 """Calendar features, category vocabularies and the numeric encoding that models take."""
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -139,11 +140,20 @@ class Encoding:
         )
 
     def transform(self, frame: DataFrame) -> DataFrame:
-        """Adds ``features``, all slots as ``array<double>``; null if one of the numbers is null."""
+        """Adds ``features``, all slots as ``array<double>``; null if one of the numbers is null.
+
+        The column's metadata names the slots. It stays with the rows when they are stored, for ``Encoding.of``.
+        """
         numbers = F.array(*(F.col(name).cast("double") for name in self.numbers)).cast("array<double>")
         dense = F.concat(*(run for name in self.vocabularies for run in self._runs(name)), numbers)
         features = F.when(all_of(F.col(name).isNotNull() for name in self.numbers), dense)
-        return self.indexed(frame).withColumn(FEATURES, features).drop(*self.working_columns)
+        described = features.alias(FEATURES, metadata={"encoding": json.dumps(self.to_json())})
+        return self.indexed(frame.drop(FEATURES)).select("*", described).drop(*self.working_columns)
+
+    @classmethod
+    def of(cls, encoded: DataFrame) -> "Encoding":
+        """The encoding that made a table's ``features``."""
+        return cls.from_json(json.loads(encoded.schema[FEATURES].metadata["encoding"]))
 
     def decode(self, frame: DataFrame) -> DataFrame:
         """Replaces ``features`` by the predictors behind it. A block of zeros gives null."""

@@ -28,6 +28,7 @@ def rate_claims(
     terms: DataFrame,
     by: Sequence[str] = (),
     categories: Sequence[str] = policy.CATEGORIES,
+    numbers: Sequence[str] = policy.NUMBERS,
 ) -> DataFrame:
     """Adds ``rated_cost``, the exponential of the terms that apply, and ``unrated_columns``.
 
@@ -36,18 +37,18 @@ def rate_claims(
     age gives a null cost. With ``by``, the table holds one model for each value of those columns, and only
     claims that have a model are kept. ``claims`` may be a stream.
     """
-    feature, numbers = F.col("feature"), (INTERCEPT, *policy.NUMBERS)
+    feature, plain = F.col("feature"), (INTERCEPT, *numbers)
     finite = terms.where(is_finite("coefficient"))
     plan = materialize(finite.groupBy(*by, "feature", "category").agg(F.sum("coefficient").alias("coefficient")))
     slopes = plan.groupBy(*by).agg(
-        *(sum_or_zero(F.when(feature == name, F.col("coefficient"))).alias(f"_{name}_term") for name in numbers)
+        *(sum_or_zero(F.when(feature == name, F.col("coefficient"))).alias(f"_{name}_term") for name in plain)
     )
-    rated = calendar_features(claims)
+    rated = calendar_features(claims) if numbers else claims
     if by:
         rated = rated.join(materialize(slopes), list(by))
     else:
         rated = rated.withColumns({name: F.lit(slope) for name, slope in slopes.first().asDict().items()})
-    linear = F.col(f"_{INTERCEPT}_term") + sum(F.col(name) * F.col(f"_{name}_term") for name in policy.NUMBERS)
+    linear = F.col(f"_{INTERCEPT}_term") + sum(F.col(name) * F.col(f"_{name}_term") for name in numbers)
 
     unrated = F.lit(0)
     for name in categories:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from claimscope.operators.features import Encoding, calendar_features, fit_features, modeling_table
 from claimscope.operators.revisions import VERSION, unapplied_revisions
-from claimscope.sources.stored import StoredTable, Warehouse
+from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load
 
 FEATURE_TABLE = "claim_features"
@@ -15,7 +15,7 @@ def build_feature_table(spark: SparkSession, source: str, output_dir: str | None
     """Encodes the claims as the stored table of key, cost, litigation flag and ``features``.
 
     The vector holds indicators for brand, region and claim type, then store age and the weekend and winter
-    flags. Replaces ``claim_features``, which keeps its encoding and slot names in the same commit, and
+    flags. Replaces ``claim_features``, whose column metadata names the slots, and
     ``rejected_claims`` with the claims that have no store age and so no vector.
     """
     return store_features(load(spark, source, "claims"), Warehouse.at(spark, output_dir))
@@ -26,13 +26,7 @@ def store_features(claims: DataFrame, warehouse: Warehouse) -> DataFrame:
     has_age = F.col("store_age_years").isNotNull()
     warehouse.table("rejected_claims").replace(claims.where(~has_age).withColumn("reason", F.lit("no_store_age")))
     kept = calendar_features(claims.where(has_age))
-    encoding = fit_features(kept)
-    features = modeling_table(encoding.transform(kept))
-    return warehouse.table(FEATURE_TABLE).replace(features, properties={"encoding": encoding.to_json()})
-
-
-def stored_encoding(feature_table: StoredTable) -> Encoding:
-    return Encoding.from_json(feature_table.properties()["encoding"])
+    return warehouse.table(FEATURE_TABLE).replace(modeling_table(fit_features(kept).transform(kept)))
 
 
 def refresh_feature_table(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +43,7 @@ def refresh_feature_table(spark: SparkSession, source: str, output_dir: str | No
         store_features(load(spark, source, "claims"), warehouse)
 
     changed = unapplied_revisions(revisions, table.read(with_deleted=True))
-    encoded = stored_encoding(table).transform(calendar_features(changed))
+    encoded = Encoding.of(table.read()).transform(calendar_features(changed))
     encoded = encoded.withColumn("is_deleted", F.col("is_deleted") | F.col("store_age_years").isNull())
     table.upsert(modeling_table(encoded, keep=[*VERSION, "is_deleted"]), ["claim_id"])
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimscope.operators.revisions import unapplied_revisions
 from claimscope.sources.schemas import SCHEMAS
 from claimscope.sources.stored import Warehouse
-from claimscope.sources.tables import load, write_table
+from claimscope.sources.tables import load, publish_table
 
 
 def merge_claim_revisions(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
@@ -34,8 +34,8 @@ def publish_claims_table(
 ) -> DataFrame:
     """Copies the claims to a catalog table, where SQL users and dashboards find them, and reads it back.
 
-    Each run writes a new folder and the name then stands for that one, so nothing is doubled. With
-    ``buckets``, the table is laid out for joins on the claim's number.
+    The name moves to the new rows only once they are complete, so a stop leaves the earlier ones. Any installed
+    ``format`` will do, and with ``buckets`` the table is laid out for joins on the claim's number.
     """
     published = Warehouse.at(spark, output_dir).folder("published")
-    return write_table(load(spark, source, "claims"), table, format, within=published, buckets=buckets)
+    return publish_table(load(spark, source, "claims"), table, published, format=format, buckets=buckets)

@@ -20,8 +20,12 @@ def build_claims_table(spark: SparkSession, source: str, output_dir: str | None
     a litigation flag. An incident that was sent several times counts once. Replaces ``claims``, and
     ``rejected_incidents`` with the incidents that cannot be dated or costed and their ``reasons``.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    incidents = load(spark, source, "incidents")
+    return store_claims(source, Warehouse.at(spark, output_dir))
+
+
+def store_claims(source: str, warehouse: Warehouse) -> DataFrame:
+    """The work of ``build_claims_table`` in a given warehouse."""
+    incidents = load(warehouse.spark, source, "incidents")
     faults = _incident_faults()
     is_rejected = any_of(faults.values())
 

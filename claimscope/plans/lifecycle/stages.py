@@ -11,8 +11,8 @@ from claimscope import policy
 from claimscope.models.holdout import Holdout
 from claimscope.models.registry import ModelRegistry, Run, now
 from claimscope.models.severity import FittedModel, fit_gbt
-from claimscope.plans.features.tables import FEATURE_TABLE, store_features, stored_encoding
-from claimscope.plans.intake.incidents import build_claims_table
+from claimscope.plans.features.tables import FEATURE_TABLE, store_features
+from claimscope.plans.intake.incidents import store_claims
 from claimscope.plans.training.bakeoff import run_bakeoff
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import small_table
@@ -63,7 +63,7 @@ class _Chain:
         self._models: dict[str, FittedModel] = {}
 
     def claims(self) -> _Outcome:
-        accepted = build_claims_table(self._warehouse.spark, self._source, self._warehouse.root).count()
+        accepted = store_claims(self._source, self._warehouse).count()
         return _Outcome(accepted + self._warehouse.table("rejected_incidents").read().count(), accepted)
 
     def features(self) -> _Outcome:
@@ -92,5 +92,4 @@ class _Chain:
 
     @cached_property
     def _holdout(self) -> Holdout:
-        table = self._warehouse.table(FEATURE_TABLE)
-        return Holdout.of_features(table.read(), stored_encoding(table))
+        return Holdout.of_features(self._warehouse.table(FEATURE_TABLE).read())

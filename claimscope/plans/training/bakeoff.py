@@ -19,6 +19,7 @@ from claimscope.sources.tables import load, small_table
 
 log = logging.getLogger(__name__)
 
+LIFT_TABLE = "bakeoff_lift"
 SUMMARY_TABLE = "bakeoff_summary"
 
 
@@ -65,7 +66,7 @@ def run_bakeoff(
         F.lit(winner).alias("winner"),
         *(F.lit(row[metric]).alias(f"{row.model}_{metric}") for row in results for metric in ("rmse", "mae")),
     )
-    return warehouse.table("bakeoff_lift").replace(lift.orderBy("decile")).orderBy("decile")
+    return warehouse.table(LIFT_TABLE).replace(lift.orderBy("decile")).orderBy("decile")
 
 
 def holdout_predictions(spark: SparkSession, source: str) -> DataFrame:

@@ -11,6 +11,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, so that it means the same in every session."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, hadoop_path = _resolve(spark, path)
     return file_system.isFile(hadoop_path)
@@ -32,16 +38,19 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
-    """Creates a new small file. It appears under its name only once it is complete."""
+    """Writes a small file. It takes its name, from any earlier file, in one step and only once it is complete."""
     file_system, hadoop_path = _resolve(spark, path)
     pending = hadoop_path.suffix(".pending")
-    stream = file_system.create(pending, False)
+    stream = file_system.create(pending, True)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if not file_system.rename(pending, hadoop_path):
-        raise OSError(f"Could not create {path}")
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext")
+    context.getFileContext(file_system.getUri(), file_system.getConf()).rename(pending, hadoop_path, options)
 
 
 def remove_own_folder(spark: SparkSession, path: str, at_exit: bool = False) -> None:

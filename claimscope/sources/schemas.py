@@ -56,6 +56,14 @@ SCHEMAS: dict[str, Schema] = {
         "params": "struct<model_type:string,max_iter:int,max_depth:int,train_rows:bigint>",
         "metrics": "struct<rmse:double,mae:double>",
     },
+    "claim_dates": {"claim_id": "bigint", "reported_on": "date", "settled_on": "date"},
+    "store_exposure": {
+        "exposure_id": "bigint",
+        "store_id": "bigint",
+        "exposure_year": "int",
+        "open_days": "int",
+        "sales": "double",
+    },
     "claim_rules": {
         "rule_id": "bigint",
         "priority": "int",

@@ -1,200 +1,177 @@
-"""Result tables that are safe to rewrite on plain Parquet.
+"""Named result tables that are safe to replace on plain Parquet.
 
-Overwriting Parquet in place deletes the old files first, so a job that stops midway destroys the table,
-and a job cannot read the table it writes. Here every write goes to a new numbered folder instead and
-counts only once its manifest is there. Nothing is ever deleted. A table has one writer at a time.
-
-    claims/commit=00000000-replace-9f2c41d0/    the whole table
-    claims/commit=00000001-upsert-07be5a13/     rows that take the place of those with the same key
+Overwriting Parquet in place deletes the old files first, so a job that stops midway destroys the table. Here
+the name is a view in the catalog, and the files have two folders that take turns. A replacement overwrites the
+idle one, and only then is the view pointed at it. Added and changed rows are written beside the live copy, and
+the view merges them in. A small note repeats what the view says, for sessions whose catalog does not last.
 """
 
+import hashlib
 import logging
-import uuid
-from collections.abc import Iterator, Mapping, Sequence
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimscope.operators.joins import join_groups
-from claimscope.operators.keys import latest_per_key
-from claimscope.sources import files, scratch
+from claimscope.sources import catalog, files, scratch
 
 log = logging.getLogger(__name__)
 
 DELETED = "is_deleted"
 
-_MANIFEST = "_manifest.json"
-_COMMIT = "commit"
-
 # Upserts make reading dearer. After this many, the next one rewrites the table.
 MAX_PENDING_UPSERTS = 64
 
 
-class _Commit(NamedTuple):
+class _Note(NamedTuple):
+    """The last write's ``number``, the live ``copy`` and its columns, and the ``changes`` that go with it."""
+
     number: int
-    kind: str
-    folder: str
+    schema: dict
+    copy: str = "a"
+    copied: Sequence[str] = ()
+    changes: int = 0
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in a folder. Beside ``replace``, it takes either ``append`` or ``upsert``, not both.
+    """The view ``name`` and its files. Beside ``replace``, it takes either ``append`` or ``upsert``, not both.
 
-    Every write takes an optional ``number``. A write whose number is already committed does nothing, so a
-    stream that passes its batch number can replay a batch without doubling rows.
+    A write whose ``number`` has been used does nothing, so a stream that passes its batch number can replay a
+    batch. There is one writer at a time, and a frame that was read stays valid until the second replacement.
     """
 
     spark: SparkSession
+    name: str
     path: str
 
     def exists(self) -> bool:
-        return self._latest() is not None
+        return self._note() is not None
 
     def create(self, ddl: str) -> "StoredTable":
-        """Starts an empty table with these columns as commit 0, unless the table is there already."""
+        """Starts an empty table with these columns as write 0, unless the table is there already."""
         if not self.exists():
-            self._seal(self._new_folder("create", 0), StructType.fromDDL(ddl))
+            self._switch(_Note(0, StructType.fromDDL(ddl).jsonValue()))
         return self
 
     def read(self, with_deleted: bool = False) -> DataFrame:
-        """The current rows. Later writes don't change the frame.
-
-        A row whose ``is_deleted`` is true only marks a deletion. Such rows, and that column, are hidden
-        unless ``with_deleted`` asks for them.
-        """
-        rows = self._merge(self._live_commits())
-        if with_deleted or DELETED not in rows.columns:
-            return rows
-        return rows.where(~F.col(DELETED).eqNullSafe(True)).drop(DELETED)
-
-    def properties(self) -> dict[str, Any]:
-        """What was stored along with the rows by ``replace``, such as the meaning of feature slots."""
-        return self._manifest(self._live_commits())["properties"]
-
-    def replace(
-        self, frame: DataFrame, number: int | None = None, properties: Mapping[str, Any] | None = None
-    ) -> DataFrame:
+        """The view's rows. ``with_deleted`` adds those that only mark a deletion, and their ``is_deleted``."""
+        if not (note := self._note()):
+            raise FileNotFoundError(f"No table has been stored at {self.path}")
+        self._publish(note)
+        schema = StructType.fromJson(note.schema)
+        sources = {"base": self.spark.read.schema(schema).parquet(self._folder(note))} if note.copied else {}
+        if note.changes:
+            sources["changes"] = self.spark.read.schema(schema.add("change", "integer")).parquet(self._changes(note))
+        return self.spark.sql(_statement(note, "{base}", "{changes}", with_deleted), **sources)
+
+    def replace(self, frame: DataFrame, number: int | None = None) -> DataFrame:
         """Makes ``frame`` the whole table and returns the stored rows."""
-        self._write("replace", frame, number, properties=properties)
+        if note := self._note():
+            # A stop within the last switch may have left the view on the folder that is about to be overwritten.
+            self._publish(note)
+        note = note or _Note(-1, {}, "b")
+        if (number := note.number + 1 if number is None else number) > note.number:
+            note = _Note(number, frame.schema.jsonValue(), "a" if note.copy == "b" else "b", frame.columns)
+            frame.write.parquet(self._folder(note), mode="overwrite")
+            self._switch(note)
         return self.read()
 
     def append(self, frame: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
-        self._write("append", frame, number, partition_by=partition_by)
+        self._change(frame, number, (), partition_by)
 
     def upsert(self, frame: DataFrame, key: Sequence[str], number: int | None = None) -> None:
-        """Adds rows, or replaces those with the same key. Only these rows are written, one for each key.
-
-        A column that earlier rows lack is null in them.
-        """
-        commits = self._live_commits() if self.exists() else []
-        properties = self._manifest(commits)["properties"] if commits else None
-        if len(commits) <= MAX_PENDING_UPSERTS:
-            self._write("upsert", frame, number, key=key, properties=properties)
+        """Adds rows, one for each key, or replaces those with the same key. Earlier rows get null in new columns."""
+        note = self._note()
+        if note and note.changes and (note.changes >= MAX_PENDING_UPSERTS or set(frame.columns) != set(_columns(note))):
+            kept = join_groups(self.read(with_deleted=True), frame.select(*key), key, "anti")
+            self.replace(frame.unionByName(kept, allowMissingColumns=True), number)
         else:
-            kept = join_groups(self._merge(commits), frame.select(*key), key, "anti")
-            whole = frame.unionByName(kept, allowMissingColumns=True)
-            self._write("replace", whole, number, properties=properties)
-
-    def obsolete_folders(self) -> list[str]:
-        """Replaced and unfinished commits, which a retention job may delete while no job is running."""
-        live = {commit.folder for commit in self._live_commits()} if self.exists() else set()
-        return [folder for folder in self._folders() if folder not in live]
-
-    def _folders(self) -> list[str]:
-        return files.matching(self.spark, f"{self.path}/{_COMMIT}=*")
-
-    def _newest_first(self) -> Iterator[_Commit]:
-        """The finished commits. Each is checked only when it is reached, so a long history costs little."""
-        for folder in reversed(self._folders()):
-            if files.is_file(self.spark, f"{folder}/{_MANIFEST}"):
-                number, kind, _ = folder.rpartition("=")[2].split("-")
-                yield _Commit(int(number), kind, folder)
-
-    def _latest(self) -> _Commit | None:
-        return next(self._newest_first(), None)
-
-    def _live_commits(self) -> list[_Commit]:
-        """The last replacement and everything after it."""
-        live = []
-        for commit in self._newest_first():
-            live.append(commit)
-            if commit.kind == "replace":
-                break
-        if not live:
-            raise FileNotFoundError(f"No table has been stored at {self.path}")
-        return live[::-1]
-
-    def _merge(self, commits: Sequence[_Commit]) -> DataFrame:
-        manifest = self._manifest(commits)
-        schema, key = StructType.fromJson(manifest["schema"]), manifest["key"]
-        upserts = [commit for commit in commits if commit.kind == "upsert"]
-        settled = [commit for commit in commits if commit.kind in ("replace", "append")]
-        if not upserts:
-            return self._scan(commits, schema).select(schema.names)
-        rows = self._scan(upserts, schema)
-        if len(upserts) > 1:
-            rows = latest_per_key(rows, key, [_COMMIT])
-        if settled:
-            upserted_keys = self._scan(upserts, schema).select(key)
-            rows = join_groups(self._scan(settled, schema), upserted_keys, key, "anti").unionByName(rows)
-        return rows.select(schema.names)
-
-    def _manifest(self, commits: Sequence[_Commit]) -> dict[str, Any]:
-        return files.read_json(self.spark, f"{commits[-1].folder}/{_MANIFEST}")
-
-    def _scan(self, commits: Sequence[_Commit], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(StructType(list(schema)).add(_COMMIT, "string"))
-        return reader.option("basePath", self.path).parquet(*(commit.folder for commit in commits))
-
-    def _write(
-        self,
-        kind: str,
-        frame: DataFrame,
-        number: int | None,
-        key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
-        properties: Mapping[str, Any] | None = None,
-    ) -> None:
-        latest = self._latest()
-        next_number = latest.number + 1 if latest else 0
-        if number is None:
-            number = next_number
-        elif number < next_number:
-            return
-        folder = self._new_folder(kind, number)
-        frame.write.parquet(folder, partitionBy=list(partition_by) or None)
-        self._seal(folder, frame.schema, key, properties)
+            self._change(frame, number, key, ())
 
-    def _new_folder(self, kind: str, number: int) -> str:
-        return f"{self.path}/{_COMMIT}={number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-
-    def _seal(
-        self, folder: str, schema: StructType, key: Sequence[str] = (), properties: Mapping[str, Any] | None = None
-    ) -> None:
-        manifest = {"schema": schema.jsonValue(), "key": list(key), "properties": properties or {}}
-        files.write_json(self.spark, f"{folder}/{_MANIFEST}", manifest)
+    def _change(self, frame: DataFrame, number: int | None, key: Sequence[str], partition_by: Sequence[str]) -> None:
+        note = self._note() or _Note(-1, {"type": "struct", "fields": []})
+        if (number := note.number + 1 if number is None else number) <= note.number:
+            return
+        folder = f"{self._changes(note)}/change={note.changes + 1}"
+        frame.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+        has_rows = not self.spark.read.schema(frame.schema).parquet(folder).isEmpty()
+        if has_rows or set(frame.columns) != set(_columns(note)):
+            changes = note.changes + has_rows
+            self._switch(note._replace(number=number, schema=frame.schema.jsonValue(), changes=changes, key=key))
+
+    def _note(self) -> _Note | None:
+        path = f"{self.path}/current.json"
+        return _Note(**files.read_json(self.spark, path)) if files.is_file(self.spark, path) else None
+
+    def _switch(self, note: _Note) -> None:
+        files.write_json(self.spark, f"{self.path}/current.json", note._asdict())
+        self._publish(note)
+
+    def _publish(self, note: _Note) -> None:
+        base, changes = (f"parquet.`{path}`" for path in (self._folder(note), self._changes(note)))
+        catalog.point_view(self.spark, self.name, _statement(note, base, changes))
+
+    def _folder(self, note: _Note) -> str:
+        return f"{self.path}/{note.copy}"
+
+    def _changes(self, note: _Note) -> str:
+        return f"{self._folder(note)}/_since/changes"
+
+
+def _columns(note: _Note) -> dict[str, str]:
+    return {field.name: field.dataType.simpleString() for field in StructType.fromJson(note.schema)}
+
+
+def _statement(note: _Note, base: str, changes: str, with_deleted: bool = False) -> str:
+    """The current rows in plain SQL: the copy's, less those whose key has changed, and each key's last change."""
+    types = _columns(note)
+    names = ", ".join(f"`{name}`" for name in types)
+    padded = ", ".join(f"`{name}`" if name in note.copied else f"cast(NULL AS {types[name]}) `{name}`" for name in types)
+    rows = f"SELECT {padded} " + (f"FROM {base}" if note.copied else "WHERE false")
+    changed = f"SELECT {names} FROM {changes} WHERE change <= {note.changes}"
+    if note.changes and note.key:
+        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in note.key)
+        rows = f"SELECT * FROM ({rows}) old ANTI JOIN ({changed}) new ON {same_key}"
+    if note.changes > 1 and note.key:
+        latest = changed.replace(names, f"max_by(struct({names}), change) AS latest", 1)
+        changed = f"SELECT latest.* FROM ({latest} GROUP BY {', '.join(note.key)})"
+    rows = f"{rows} UNION ALL {changed}" if note.changes else rows
+    hides = DELETED in types and not with_deleted
+    return f"SELECT * EXCEPT ({DELETED}) FROM ({rows}) WHERE {DELETED} IS NOT TRUE" if hides else rows
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The folder in which jobs keep their named tables, their models and the progress of their streams."""
+    """The catalog ``database`` of the jobs' tables, and the folder with their files, models and stream progress."""
 
     spark: SparkSession
     root: str
+    database: str
 
     @classmethod
-    def at(cls, spark: SparkSession, root: str | None) -> "Warehouse":
-        """The warehouse in ``root``, or a new and empty one in the shared folder if that is None."""
-        if not root:
-            root = scratch.new_folder(spark, "warehouse")
-            log.info("No output folder was given, so tables are stored in %s", root)
-        return cls(spark, str(root).rstrip("/"))
+    def at(cls, spark: SparkSession, location: str | None) -> "Warehouse":
+        """The warehouse in a database or a folder, or for None a new one. A folder's database is named after it."""
+        if location and not catalog.is_path(str(location)):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {location}")
+            return cls(spark, spark.catalog.getDatabase(location).locationUri, location)
+        root = str(location or scratch.new_folder(spark, "warehouse")).rstrip("/")
+        full = files.qualified(spark, root)
+        label = re.sub("[^a-z0-9]", "_", full.rpartition("/")[2].lower())[:20]
+        database = f"{label}_{hashlib.sha256(full.encode()).hexdigest()[:8]}"
+        if not location:
+            log.info("No output folder was given, so tables are stored in %s, as the database %s", root, database)
+        return cls(spark, root, database)
 
     def table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, self.folder(name))
+        path = files.qualified(self.spark, self.folder(f"_tables/{name}"))
+        return StoredTable(self.spark, f"{self.database}.{name}", path)
 
     def folder(self, name: str) -> str:
         return f"{self.root}/{name}"

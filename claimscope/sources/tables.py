@@ -8,16 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimscope.sources.catalog import is_path, point_view, shows
 from claimscope.sources.schemas import SCHEMAS, require_columns
-from claimscope.sources.scratch import new_folder
 from claimscope.sources.stored import Warehouse
 
 
-def is_path(location: str) -> bool:
-    """Anything with a slash is a path (write ``./data`` for a relative one); the rest are catalog names."""
-    return "/" in location
-
-
 def locate(source: str, name: str) -> str:
     """Where the table ``name`` is in ``source``, which is a folder or a catalog database."""
     source = str(source)
@@ -34,22 +29,34 @@ def write_table(
     name: str,
     format: str = "parquet",
     mode: str = "overwrite",
-    within: str | None = None,
+    path: str | None = None,
     buckets: int | None = None,
     key: str = "claim_id",
 ) -> DataFrame:
     """Saves a catalog table in any installed format and returns it. By default a rerun replaces it.
 
-    The catalog manages the table's files, unless they are to go to a new folder ``within`` a given one.
+    The catalog manages the table's files, unless they are to go to ``path``.
     Tables with the same number of ``buckets`` are joined on ``key`` without a shuffle.
     """
     spark = frame.sparkSession
     writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key) if buckets else frame.write
-    options = {"path": new_folder(spark, name, within)} if within else {}
+    options = {"path": path} if path else {}
     writer.saveAsTable(name, format=format, mode=mode, **options)
     return spark.table(name)
 
 
+def publish_table(frame: DataFrame, name: str, folder: str, **options: Any) -> DataFrame:
+    """Like ``write_table``, but readers of ``name`` keep the earlier rows until the new ones are complete.
+
+    ``name`` is a view of the table ``<name>_a`` or ``<name>_b``, and the one that it doesn't show is overwritten.
+    """
+    spark = frame.sparkSession
+    idle = f"{name}_b" if shows(spark, name, f"SELECT * FROM {name}_a") else f"{name}_a"
+    write_table(frame, idle, path=f"{folder}/{idle}", **options)
+    point_view(spark, name, f"SELECT * FROM {idle}")
+    return spark.table(name)
+
+
 def open_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """A table of a source as it is. What a job has stored in the folder goes before a Parquet file there."""
     if is_path(str(source)) and (stored := Warehouse.at(spark, source).table(name)).exists():

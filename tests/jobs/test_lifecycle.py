@@ -125,7 +125,7 @@ def shapley_by_definition(spark, model, own, typical):
 
 
 def test_the_chain_goes_on_after_a_stop_at_the_end_of_every_stage(spark, planted_book, warehouse, monkeypatch):
-    append, stopped_at = StoredTable.append, []
+    append, replace, stopped_at, replaced = StoredTable.append, StoredTable.replace, [], []
 
     def stop_once_before_recording_a_stage(table, frame, *arguments, **options):
         if table.path.endswith("stage_progress") and (stage := frame.first().stage) not in stopped_at:
@@ -133,7 +133,12 @@ def test_the_chain_goes_on_after_a_stop_at_the_end_of_every_stage(spark, planted
             raise InterruptedError
         append(table, frame, *arguments, **options)
 
+    def note_replacement(table, *arguments):
+        replaced.append(table.name)
+        return replace(table, *arguments)
+
     monkeypatch.setattr(StoredTable, "append", stop_once_before_recording_a_stage)
+    monkeypatch.setattr(StoredTable, "replace", note_replacement)
     for _ in range(4):
         with pytest.raises(InterruptedError):
             stages.run_all_stages(spark, planted_book, warehouse.root)
@@ -151,4 +156,4 @@ def test_the_chain_goes_on_after_a_stop_at_the_end_of_every_stage(spark, planted
     assert report[2].rmse <= report[3].rmse * (1 + 1e-9)
     assert rows_of(ModelRegistry(warehouse).runs(), "model_version", "metrics.rmse") == [(1, report[3].rmse)]
     # The first stage was done twice, as it was stopped once, and never again after it had been recorded.
-    assert len(warehouse.table("claims").obsolete_folders()) == 1
+    assert sum(name.endswith(".claims") for name in replaced) == 2

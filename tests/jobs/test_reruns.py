@@ -3,9 +3,12 @@
 from collections import Counter
 
 import pytest
+from pyspark.errors import PySparkException
 
 from claimscope.jobs import JOBS, equivalent_sql
-from claimscope.plans.features.tables import FEATURE_TABLE, stored_encoding
+from claimscope.operators.features import Encoding
+from claimscope.plans.features.tables import FEATURE_TABLE
+from claimscope.sources.tables import publish_table
 from tests import brute_force
 from tests.support import assert_matches_sql, read_rows, rows_of, write_rows
 
@@ -37,7 +40,7 @@ def test_the_feature_table_keeps_its_slot_names_and_sets_ageless_claims_aside(sp
     JOBS["build_feature_table"](spark, awkward_book, warehouse.root)
     claims = read_rows(awkward_book, "claims")
     kept = [claim for claim in claims if claim["store_age_years"] is not None]
-    assert stored_encoding(warehouse.table(FEATURE_TABLE)).slots == brute_force.slots(kept)
+    assert Encoding.of(spark.table(warehouse.table(FEATURE_TABLE).name)).slots == brute_force.slots(kept)
     assert warehouse.table("rejected_claims").read().count() == len(claims) - len(kept)
 
 
@@ -71,7 +74,10 @@ def test_export_files_may_be_loaded_one_by_one_and_again(spark, awkward_book, wa
     assert warehouse.table("exported_claims").read().count() == Counter(status.values())["loaded"]
 
 
-def test_publishing_again_replaces_the_catalog_table(spark, awkward_book, small_book):
+def test_publishing_again_replaces_the_catalog_table_and_a_stop_leaves_it(spark, awkward_book, small_book, tmp_path):
     for source in (small_book, awkward_book):
         JOBS["publish_claims_table"](spark, source, table="default.republished")
     assert spark.table("default.republished").count() == len(read_rows(awkward_book, "claims"))
+    with pytest.raises(PySparkException):
+        publish_table(spark.range(1).selectExpr("string(raise_error('made-up stop')) x"), "default.republished", str(tmp_path))
+    assert spark.table("default.republished").count() == len(read_rows(awkward_book, "claims"))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from claimscope.sources import stored
+from claimscope.sources import files, stored
 from claimscope.sources.tables import small_table
 from tests.support import rows_of
 
@@ -32,22 +32,60 @@ def test_a_created_table_is_empty_and_creating_it_again_keeps_its_rows(table, ro
 
 
 def test_a_table_can_be_replaced_by_a_function_of_itself(table, rows):
-    before = table.replace(rows((1, "a")), properties={"slots": ["x"]})
-    assert table.properties() == {"slots": ["x"]}
+    before = table.replace(rows((1, "a")))
     after = table.replace(before.withColumn("value", F.upper("value")))
     assert (rows_of(before), rows_of(after)) == ([(1, "a")], [(1, "A")])
-    assert len(table.obsolete_folders()) == 1
 
 
-def test_a_write_that_fails_leaves_the_earlier_table(table, rows):
+def test_reruns_double_no_row_and_pile_up_no_files(spark, table, rows, tmp_path):
+    for value in "abcde":
+        table.replace(rows((1, "old")).coalesce(1))
+        table.upsert(rows((1, value)).coalesce(1), ["key"])
+        assert rows_of(spark.table(table.name)) == [(1, value)]
+    assert len(list(tmp_path.rglob("*.parquet"))) == 4
+
+
+@pytest.mark.parametrize("write", ["replace", "append"])
+def test_a_write_that_fails_leaves_the_earlier_table(spark, table, rows, write):
     table.replace(rows((1, "a")))
     with pytest.raises(PySparkException):
-        table.replace(rows((2, "b")).withColumn("value", F.raise_error("value").cast("string")))
-    assert rows_of(table.read()) == [(1, "a")]
+        getattr(table, write)(rows((2, "b")).withColumn("value", F.raise_error("value").cast("string")))
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(1, "a")]
     assert rows_of(table.replace(rows((3, "c")))) == [(3, "c")]
 
 
-def test_a_replayed_commit_number_adds_nothing(table, rows):
+def test_a_view_that_is_lost_or_behind_is_put_right(spark, table, rows, monkeypatch):
+    table.replace(rows((1, "a")))
+    write_json = files.write_json
+
+    def write_and_stop(*arguments):
+        write_json(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_json", write_and_stop)
+        table.replace(rows((2, "b")))
+    assert rows_of(spark.table(table.name)) == [(1, "a")]
+    with pytest.raises(PySparkException):
+        table.replace(rows((3, "c")).withColumn("value", F.raise_error("value").cast("string")))
+    assert rows_of(spark.table(table.name)) == [(2, "b")]
+    spark.sql(f"DROP VIEW {table.name}")
+    assert rows_of(table.read()) == rows_of(spark.table(table.name)) == [(2, "b")]
+
+
+def test_a_warehouse_can_be_a_database_of_the_callers_choice(spark, rows):
+    stored.Warehouse.at(spark, "chosen").table("claims").append(rows((1, "a")), partition_by=["value"])
+    assert rows_of(spark.sql("SELECT key, value FROM chosen.claims")) == [(1, "a")]
+
+
+def test_an_empty_upsert_changes_nothing(spark, table, rows):
+    table.replace(rows((1, "a")))
+    before = spark.sql(f"SHOW CREATE TABLE {table.name}").collect()
+    table.upsert(rows(), ["key"])
+    assert spark.sql(f"SHOW CREATE TABLE {table.name}").collect() == before
+
+
+def test_a_replayed_write_number_adds_nothing(table, rows):
     for number, key in [(1, 1), (1, 1), (2, 2), (1, 1), (2, 2)]:
         table.append(rows((key, "a")), number)
     assert rows_of(table.read()) == [(1, "a"), (2, "a")]
@@ -56,13 +94,13 @@ def test_a_replayed_commit_number_adds_nothing(table, rows):
 @pytest.mark.parametrize("max_pending", [64, 1])
 def test_the_last_upsert_of_a_key_wins_with_or_without_compaction(table, rows, monkeypatch, max_pending):
     monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", max_pending)
-    table.replace(rows((1, "kept"), (2, "old"), (None, "old")), properties={"slots": 3})
+    table.replace(rows((1, "kept"), (2, "old"), (None, "old")))
     table.upsert(rows((2, "second"), (3, "new")), ["key"])
     table.upsert(rows((2, "first"), (None, None)), ["key"])
     table.upsert(rows(), ["key"])
     assert dict(table.read().collect()) == {1: "kept", 2: "first", 3: "new", None: None}
     assert table.read().count() == 4
-    assert table.properties() == {"slots": 3}
+    assert rows_of(table.spark.table(table.name)) == rows_of(table.read())
 
 
 @pytest.mark.parametrize("max_pending", [64, 1])
@@ -71,5 +109,5 @@ def test_deleted_rows_are_hidden_but_remembered(table, rows, monkeypatch, max_pe
     table.replace(rows((1, "kept"), (2, "old"), (3, "old")))
     table.upsert(rows((2, None), (3, None)).withColumn("is_deleted", F.lit(True)), ["key"])
     table.upsert(rows((3, "back")).withColumn("is_deleted", F.lit(False)), ["key"])
-    assert rows_of(table.read()) == [(1, "kept"), (3, "back")]
+    assert rows_of(table.read()) == rows_of(table.spark.table(table.name)) == [(1, "kept"), (3, "back")]
     assert rows_of(table.read(with_deleted=True), "key", "is_deleted") == [(1, None), (2, True), (3, False)]
