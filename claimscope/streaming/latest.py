@@ -1,0 +1,45 @@
+"""Keyed state that turns a stream of row versions into the changes they make."""
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from claimscope.execution import ship_with_tasks
+from claimscope.functions.numeric import quotient
+
+ship_with_tasks(__name__)
+
+SIGN = "sign"
+
+# Neighbouring keys share one entry of the state, so Python is called for a block and not for every key.
+KEYS_PER_BLOCK = 4_096
+
+
+def latest_row_changes(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each row that becomes its key's latest with a ``sign`` of 1, and the row that it displaces with -1.
+
+    A repeated or outdated row gives nothing. A batch reads only the blocks of its own keys, and a block never
+    has more than one row per key, however many versions arrive. ``key`` is a whole number, and only text
+    columns may be null.
+    """
+    columns = versions.columns
+
+    def update(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = [pa.ipc.deserialize_pandas(state.get[0]).assign(is_new=False)] if state.exists else []
+        latest = before
+        for part in parts:
+            rows = pd.concat([*latest, part[columns].assign(is_new=True)], ignore_index=True)
+            latest = [rows.sort_values(list(order), ascending=False, kind="stable").drop_duplicates(key)]
+        state.update((pa.ipc.serialize_pandas(latest[0][columns], preserve_index=False).to_pybytes(),))
+        new = latest[0][latest[0]["is_new"]]
+        yield new[columns].assign(**{SIGN: 1})
+        yield from (old[old[key].isin(new[key])][columns].assign(**{SIGN: -1}) for old in before)
+
+    blocks = versions.withColumn("_block", quotient(F.col(key), KEYS_PER_BLOCK)).groupBy("_block")
+    changes = StructType(list(versions.schema)).add(SIGN, "integer")
+    return blocks.applyInPandasWithState(update, changes, "rows binary", "append", GroupStateTimeout.NoTimeout)

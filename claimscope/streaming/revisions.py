@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from claimscope import policy
 from claimscope.functions.columns import all_of
 from claimscope.functions.dates import week_start
+from claimscope.functions.exact import from_units, magnitude, units
 from claimscope.functions.metrics import absolute_error, squared_error
 from claimscope.functions.numeric import finite_or_null, is_finite, positive_or_null, sum_or_zero
 from claimscope.operators.ordered import as_of_join
-from claimscope.operators.revisions import VERSION, current_rows, unapplied_revisions
+from claimscope.operators.revisions import VERSION
 from claimscope.plans.scored import LOGGED_MODELS
-from claimscope.sources.schemas import SCHEMAS, as_ddl
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
-from claimscope.sources.tables import load
+from claimscope.streaming.latest import SIGN, latest_row_changes
 from claimscope.streaming.runtime import Pace, first_deliveries, read_feed, run_batches
 
 # A valuation gives early feedback on a notice's reserve if it comes at most this long after the report.
 FIRST_VALUATION_WITHIN = timedelta(days=30)
 
-_INCURRED_COLUMNS = ["claim_id", "brand", "initial_reserve", policy.COST]
+# Earlier than any revision.
+_BOOKED_AT = -(2**63)
+
+_SUM_KEY = ["brand", "is_open", "magnitude"]
 
 
 def stream_incurred_totals(
@@ -30,57 +33,57 @@ def stream_incurred_totals(
 ) -> DataFrame:
     """Keeps ``incurred_totals``, each brand's settled cost and open reserves, current as claims change.
 
-    The book is summed once. After that, a revision takes back what its claim contributed and adds what it
-    contributes now. ``incurred_revisions`` remembers the latest revision of each claim, so repeats and late,
-    older revisions change nothing. The source's ``claims`` must stay as it was on the first run.
+    The book is read once, into the stream's state. After that, a revision takes back what its claim contributed
+    and adds what it contributes now, while repeats and late, older revisions change nothing. The running sums in
+    ``incurred_sums`` are exact, so a keying error leaves no trace once it is corrected.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    book = load(spark, source, "claims").select(_INCURRED_COLUMNS)
-    tracked = {name: SCHEMAS["claim_revisions"][name] for name in (*_INCURRED_COLUMNS, *VERSION, "is_deleted")}
-    applied = warehouse.table("incurred_revisions").create(as_ddl(tracked))
-    totals = warehouse.table("incurred_totals")
-    totals.replace(_add_up(_contributions(book, 1)), number=0)
-
-    def apply_revisions(revisions: DataFrame, number: int) -> None:
-        known = applied.read(with_deleted=True)
-        fresh = materialize(unapplied_revisions(revisions, known))
-        revised_before = known.join(fresh, "claim_id", "semi")
-        as_booked = book.join(fresh, "claim_id", "semi").join(revised_before, "claim_id", "anti")
-        changes = (
-            _contributions(current_rows(fresh), 1)
-            .unionByName(_contributions(current_rows(revised_before), -1))
-            .unionByName(_contributions(as_booked, -1))
-        )
-        # The totals go first: should the job stop in between, the same changes are found again and skipped.
-        totals.replace(_add_up(totals.read().unionByName(changes)), number)
-        applied.upsert(fresh, ["claim_id"], number)
+    sums = warehouse.table("incurred_sums").create(
+        "brand string, is_open boolean, magnitude int, claims bigint, units decimal(38,0)"
+    )
+    totals = warehouse.table("incurred_totals").create(
+        "brand string, claims bigint, open_claims bigint, settled_cost double, open_reserve double"
+    )
 
-    revisions = read_feed(spark, source, "claim_revisions", pace).select(*tracked)
-    run_batches(revisions, warehouse, "incurred_totals", apply_revisions, pace)
-    return totals.read().select("brand", "claims", "open_claims", "settled_cost", "open_reserve")
+    def apply_changes(changes: DataFrame, number: int) -> None:
+        amount, sign = F.col("amount"), F.col(SIGN)
+        terms = changes.where("NOT is_deleted").select("brand", "is_open", magnitude(amount), sign, units(amount * sign))
+        merged = sums.read().union(terms).groupBy(*_SUM_KEY)
+        merged = merged.agg(F.sum("claims").alias("claims"), F.sum("units").alias("units")).where("claims > 0")
+        totals.replace(_incurred_totals(sums.replace(merged, number)), number)
+
+    book = read_feed(spark, source, "claims", Pace())
+    revisions = read_feed(spark, source, "claim_revisions", pace)
+    changed_at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', changed_at)")
+    versions = _incurred(book, F.lit(_BOOKED_AT), F.lit(0), F.lit(False)).union(
+        _incurred(revisions, changed_at, F.col("revision_id"), F.col("is_deleted"))
+    )
+    run_batches(latest_row_changes(versions, "claim_id", VERSION), warehouse, "incurred_totals", apply_changes, pace)
+    return totals.read()
 
 
-def _contributions(claims: DataFrame, sign: int) -> DataFrame:
-    """What each claim adds to its brand's totals, or takes from them."""
-    is_open = F.col(policy.COST).isNull()
-    cost, reserve = finite_or_null(policy.COST), F.when(is_open, finite_or_null("initial_reserve"))
-    counts = {"claims": F.lit(True), "open_claims": is_open, "costs": cost.isNotNull(), "reserves": reserve.isNotNull()}
+def _incurred(claims: DataFrame, changed_at: Column, revision_id: Column, is_deleted: Column) -> DataFrame:
+    """What a claim contributes in one version: its reserve while it is open, and then its cost."""
+    amount = F.coalesce(finite_or_null(F.coalesce(policy.COST, "initial_reserve")), F.lit(0.0))
     return claims.select(
+        "claim_id",
+        changed_at.alias("changed_at"),
+        revision_id.cast("bigint").alias("revision_id"),
+        is_deleted.alias("is_deleted"),
         "brand",
-        *((counted.cast("bigint") * sign).alias(name) for name, counted in counts.items()),
-        (cost * sign).alias("settled_cost"),
-        (reserve * sign).alias("open_reserve"),
+        F.col(policy.COST).isNull().alias("is_open"),
+        amount.alias("amount"),
     )
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    def amount(name: str, terms: str) -> Column:
-        """Exactly 0 once every term has been taken back, whatever floating-point residue that leaves."""
-        return F.when(F.sum(terms) > 0, sum_or_zero(name)).otherwise(0.0).alias(name)
-
-    counts = [F.sum(name).alias(name) for name in ("claims", "open_claims", "costs", "reserves")]
-    amounts = [amount("settled_cost", "costs"), amount("open_reserve", "reserves")]
-    return contributions.groupBy("brand").agg(*counts, *amounts).where(F.col("claims") > 0)
+def _incurred_totals(sums: DataFrame) -> DataFrame:
+    is_open, amount = F.col("is_open"), from_units(F.col("units"), F.col("magnitude"))
+    return sums.groupBy("brand").agg(
+        F.sum("claims").alias("claims"),
+        F.sum(F.when(is_open, F.col("claims")).otherwise(0)).alias("open_claims"),
+        sum_or_zero(F.when(~is_open, amount)).alias("settled_cost"),
+        sum_or_zero(F.when(is_open, amount)).alias("open_reserve"),
+    )
 
 
 def _valuations(revisions: DataFrame) -> DataFrame:
@@ -96,9 +99,10 @@ def stream_model_error_monitor(
 
     It shows a model going wrong long before the claims are settled. Every valuation of a claim with two
     scores counts once, in the week in which it took effect, even if it arrives late or is revised again.
+    The scores are a stream too, so each is read once and then looked up by claim in the state of the join.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    scores = load(spark, source, "claim_scores").where(all_of(is_finite(score) for score in LOGGED_MODELS.values()))
+    scores = read_feed(spark, source, "claim_scores", Pace()).where(all_of(map(is_finite, LOGGED_MODELS.values())))
     sums = {
         f"{model}_{kind}": error(policy.COST, score)
         for model, score in LOGGED_MODELS.items()
@@ -107,7 +111,7 @@ def stream_model_error_monitor(
     table = warehouse.table("weekly_model_errors")
 
     def weekly_errors(valuations: DataFrame, earlier: DataFrame | None) -> DataFrame:
-        terms = valuations.join(scores, "claim_id").select(
+        terms = valuations.select(
             week_start(F.col("changed_at").cast("date")).alias("week_start"),
             F.lit(1).alias("valuations"),
             *(term.alias(name) for name, term in sums.items()),
@@ -125,6 +129,7 @@ def stream_model_error_monitor(
         return weeks.withColumn("leader", F.when(challenger_leads, "challenger").otherwise("incumbent"))
 
     valuations = first_deliveries(_valuations(read_feed(spark, source, "claim_revisions", pace)), "revision_id")
+    valuations = valuations.join(scores, "claim_id")
     table.create(weekly_errors(spark.createDataFrame([], valuations.schema), None).schema.toDDL())
 
     def add_valuations(batch: DataFrame, number: int) -> None:

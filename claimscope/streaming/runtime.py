@@ -4,15 +4,14 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimscope.sources import files, scratch
+from claimscope.sources.catalog import is_path
 from claimscope.sources.schemas import SCHEMAS, as_ddl, require_columns
 from claimscope.sources.stored import Warehouse
-from claimscope.sources.tables import is_path, locate
+from claimscope.sources.tables import locate
 
 # State grows with the feed, so it belongs on disk, and each batch should upload only what it changed.
 STATE_SETTINGS = {
@@ -49,17 +48,8 @@ def read_feed(spark: SparkSession, source: str, name: str, pace: Pace) -> DataFr
 
 
 def first_deliveries(feed: DataFrame, key: str) -> DataFrame:
-    """Each row of a feed once, however long after the original a copy arrives. Only the keys are kept as state.
-
-    A stream's ``dropDuplicates`` has no step before the shuffle, so a flood of copies of one row would all
-    go to one task. Copies are therefore first dropped within each Arrow batch.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch.column(key).to_numpy(), return_index=True)[1])
-
-    return feed.mapInArrow(thin_out, feed.schema).dropDuplicates([key])
+    """Each row of a feed once, however long after the original a copy arrives. Only the keys are kept as state."""
+    return feed.dropDuplicates([key])
 
 
 def run_batches(
@@ -72,7 +62,7 @@ def run_batches(
 ) -> None:
     """Calls ``apply(rows, number)`` for each batch. After a stop, the last one may come again.
 
-    Numbers count from 1 and are meant as commit numbers of stored tables, which ignore a repeat. The rows
+    Numbers count from 1 and are meant as write numbers of stored tables, which ignore a repeat. The rows
     are staged in the shared folder first. So the stream's state is updated once however often they are used,
     and they are joined as an ordinary table of known size, with adaptive execution splitting hot keys.
     All of a batch's scratch files are removed when it ends.
