@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 
 from claimscope.plans.evaluation import calibration, errors, ranking, triage
 from claimscope.plans.features import encoding, profiles, samples, tables
-from claimscope.plans.intake import book, exports, incidents, quality
-from claimscope.plans.lifecycle import registration, run_log, scoring, stages
-from claimscope.plans.pricing import losses, rating, stores
-from claimscope.plans.reserving import audits, movements, projections
+from claimscope.plans.intake import book, exports, history, incidents, quality
+from claimscope.plans.lifecycle import handoff, portable, registration, run_log, scoring, stages
+from claimscope.plans.pricing import frequency, losses, rating, stores
+from claimscope.plans.reserving import audits, development, movements, projections
 from claimscope.plans.risk import hazards, portfolio, sketches
 from claimscope.plans.training import bakeoff, glm, litigation, trees, validation
 from claimscope.streaming import bursts, notices, revisions
@@ -27,6 +27,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         quality.preview_claims,
         quality.spelling_variants,
         book.merge_claim_revisions,
+        history.claim_version_history,
         book.publish_claims_table,
     ),
     "Features": (
@@ -58,8 +59,10 @@ AREAS: dict[str, tuple[Job, ...]] = {
     ),
     "Model lifecycle": (
         stages.run_all_stages,
+        handoff.hand_off_named_tables,
         registration.train_and_register_model,
         registration.retrain_and_promote,
+        portable.export_portable_models,
         scoring.score_new_claims,
         scoring.explain_claim_predictions,
         scoring.check_model_signature,
@@ -92,6 +95,9 @@ AREAS: dict[str, tuple[Job, ...]] = {
         projections.reserve_risk_margin,
         projections.recommend_reserves,
         movements.incurred_movements,
+        development.development_triangles,
+        development.reserve_unreported_claims,
+        development.time_to_settlement,
     ),
     "Pricing": (
         rating.score_with_rating_terms,
@@ -99,6 +105,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         rating.balanced_rating_factors,
         stores.allocate_cost_to_stores,
         stores.store_experience_rating,
+        frequency.price_store_years,
         losses.severity_trend,
         losses.cost_by_layer,
     ),

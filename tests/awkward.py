@@ -204,4 +204,19 @@ def _tables(pick: random.Random) -> dict[str, list[dict]]:
         "claim_rules": [rule(rule_id) for rule_id in range(1, 20)],
         "rating_terms": [dict(zip(SCHEMAS["rating_terms"], (at, *term))) for at, term in enumerate(terms)],
         "model_signatures": [dict(zip(SCHEMAS["model_signatures"], (at, *field))) for at, field in enumerate(fields)],
+        "claim_dates": [
+            {"claim_id": claim_id, "reported_on": pick.choice(DAYS), "settled_on": pick.choice(DAYS)}
+            for claim_id in [*booked_ids[5:], *new_ids[:3]]
+        ],
+        "store_exposure": with_copies(
+            [
+                {
+                    "exposure_id": exposure_id,
+                    "store_id": pick.choice([1, 2, 3, 4, 5, 6, 77, 999]),
+                    "exposure_year": pick.randrange(2021, 2026),
+                    "sales": pick.choice([None, NAN, 0.0, -5.0, 1.0, 4e5, 8e5, 2e6, 3e6, 9e6]),
+                }
+                for exposure_id in range(90)
+            ]
+        ),
     }
