@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.sources.scratch import materialize
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return materialize(components)
 
 
-def _end(node: str, neighbour: str):
+def _end(node: str, neighbour: str) -> Column:
     return F.struct(F.col(node).alias("node"), F.col(neighbour).alias("neighbour"))
 
 

@@ -91,7 +91,7 @@ def mix_sources(
     )
     own = F.col(plan)
     copies = own.whole + F.when(quotient <= own.cutoff, 1).otherwise(0)
-    fields = F.struct(own.source_size.alias("source_size"), own.target.alias("target"), copies.cast("int").alias("copies"))
+    fields = own.dropFields("whole", "cutoff").withField("copies", copies.cast("int"))
     joined = docs.join(materialize(plans), F.col(source).eqNullSafe(F.col(planned)))
     return with_fields(joined, fields).drop(plan, planned)
 

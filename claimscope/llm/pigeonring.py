@@ -77,7 +77,8 @@ def near_links(fingerprints: DataFrame, ring: Ring = Ring(), block_size: int = 5
     shared = materialize(shared.select("table", "key", F.ceil(F.col("count") / block_size).alias("blocks")))
 
     own, other = F.pmod(F.xxhash64("fingerprint"), "blocks"), F.col("other")
-    tiled = keyed.join(shared, ["table", "key"]).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tiled = keyed.join(shared, ["table", "key"]).withColumn("other", every_block)
     groups = tiled.groupBy("table", "key", F.least(own, other), F.greatest(own, other))
     groups = groups.agg(F.collect_list("fingerprint").alias("members"))
 

@@ -61,7 +61,7 @@ def learn_rules(
     key: str = "doc_id",
     text: str = "text",
 ) -> list[Rule]:
-    """Learns the ordered rules that reject documents labelled 0, from at most ``max_examples`` of them and the rest.
+    """Learns the ordered rules that reject what is labelled 0, from at most ``max_examples`` labelled documents.
 
     Covering stops at the first rule that catches fewer than ``min_cover`` bad examples or is right less often
     than ``min_precision``. With no bad or no good example, there are no rules.

@@ -7,8 +7,19 @@ quality, toxic) for some of them, and ``embeddings`` (vec_id, embedding).
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.llm import context_mixing, language, licenses, mixing, neighbours, pieces, quality, sharding
-from claimscope.llm import simhash, toxicity, unigrams
+from claimscope.llm import (
+    context_mixing,
+    language,
+    licenses,
+    mixing,
+    neighbours,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+    unigrams,
+)
 from claimscope.llm.columns import in_fold, or_empty, word_count
 from claimscope.sources.scratch import materialize
 from claimscope.sources.tables import locate, read_table
@@ -58,8 +69,9 @@ def sentencepiece_tokens(spark: SparkSession, source: str, model_path: str | Non
 
 def stratified_shards(spark: SparkSession, source: str, n_shards: int = 16) -> DataFrame:
     """Assigns every document to a shard, so that all shards have equal rows and the same mixture of sources."""
-    size, checksum = F.octet_length(or_empty("text")).cast("long") + 1, F.crc32(or_empty("text").cast("binary"))
-    docs = table(spark, source, "documents").select("doc_id", "source", size.alias("size"), checksum.alias("text_crc32"))
+    encoded = or_empty("text").cast("binary")
+    size, checksum = (F.length(encoded).cast("long") + 1).alias("size"), F.crc32(encoded).alias("text_crc32")
+    docs = table(spark, source, "documents").select("doc_id", "source", size, checksum)
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     sharded = sharding.assign_shards(docs, n_shards)
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")

@@ -1,5 +1,7 @@
 """The counts by which junk differs from prose, computed inside each row with SQL functions alone."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,7 +71,7 @@ def _repeat_words(tokens: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(covered)))
 
 
-def _with_twin(items: Column, key) -> Column:
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
     """The items that share their key with another. Sorting them must bring equal keys together."""
 
     def beside_twin(ordered: Column) -> Column:

@@ -110,8 +110,9 @@ def fit_toxicity(
     describe = batches.text_udf(docs.sparkSession, _bags, "struct<features:array<long>,counts:array<int>,n_words:long>")
     sample = labelled_sample(docs, labels, categories, describe, max_examples, seed, key, text)
     # Copies of a text would be in several folds at once, so one of them stands for all.
-    sample = sample.groupBy(F.xxhash64("description"), "labels").agg(F.min(F.struct("draw", "description")).alias("one"))
-    sample = sample.select("one.draw", "one.description.*", "labels")
+    first = F.min(F.struct("draw", "description")).alias("first")
+    sample = sample.groupBy(F.xxhash64("description"), "labels").agg(first)
+    sample = sample.select("first.draw", "first.description.*", "labels")
     is_toxic = F.element_at("labels", -1) > 0
     seeded = [(F.arrays_overlap("features", _seed_features(words)) & is_toxic).cast("int") for words in seeds.values()]
     sample = materialize(sample.withColumn("labels", F.concat(F.array(*seeded).cast("array<int>"), "labels")))
@@ -128,7 +129,9 @@ def fit_toxicity(
     return _fit_chain(names, features, columns, _damped(examples["n_words"].to_numpy()), truth, folds, penalty)
 
 
-def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD, text: str = "text"
+) -> DataFrame:
     """Adds ``p_<category>`` for each category, ``score`` for the last, and ``is_toxic`` for one above ``threshold``.
 
     Every word of a text counts, however long it is. A null text, or one without words, scores 0.

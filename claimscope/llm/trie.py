@@ -36,7 +36,9 @@ def build_trie(values: Mapping[bytes, int]) -> np.ndarray:
     return trie
 
 
-def prefix_matches(trie: np.ndarray, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def prefix_matches(
+    trie: np.ndarray, data: np.ndarray, limits: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each length from 1: the positions at which a key of that length starts, and its values.
 
     A key that starts at position i must end by ``limits[i]``.

@@ -30,9 +30,9 @@ def test_posteriors_equal_naive_bayes_on_unhashed_ngrams(spark, model):
     seen, priors = set().union(*counts.values()), Counter(lang for _, lang in TRAINING)
     texts = ["e", "U", "au", "g", "n t", "qq"]
     for text, row in zip(texts, by_id(identify_languages(numbered(spark, texts), model))):
+        grams = [gram for gram in ngrams_by_hand(text) if gram in seen]
         joint = {
-            lang: priors[lang]
-            * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in ngrams_by_hand(text) if gram in seen)
+            lang: priors[lang] * math.prod((own[gram] + 0.1) / (own.total() + 0.1 * len(seen)) for gram in grams)
             for lang, own in counts.items()
         }
         assert row.lang_pred == max(joint, key=joint.get)

@@ -78,4 +78,5 @@ def test_the_job_finds_nine_tenths_with_exact_distances(spark, book):
     found = found_by_query(queries.nearest_neighbours(spark, book))
     assert list(found) == list(range(0, len(rows), 100)) and recall(found, vectors) >= 0.9
     for query, own in found.items():
-        assert [score for _, score in own] == pytest.approx([np.linalg.norm(vectors[query] - vectors[at]) for at, _ in own])
+        neighbours, scores = map(list, zip(*own))
+        assert scores == pytest.approx(np.linalg.norm(vectors[neighbours] - vectors[query], axis=1), rel=1e-14)

@@ -106,5 +106,6 @@ def test_the_job_encodes_every_document(spark, small_book):
 
 def test_repeated_rows_null_keys_clashing_columns_and_empty_tables(spark, model):
     docs = with_clashes(documents(spark, [(1, "the"), (1, "the"), (None, None)])).withColumnRenamed("size", "n_tokens")
-    assert [(row.n_tokens, row.score) for row in by_id(encode_documents(docs, model))] == [(1, "own")] * 2 + [(0, "own")]
+    rows = by_id(encode_documents(docs, model))
+    assert [(row.n_tokens, row.score) for row in rows] == [(1, "own"), (1, "own"), (0, "own")]
     assert encode_documents(docs.limit(0), model).isEmpty()

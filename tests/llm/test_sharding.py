@@ -21,7 +21,8 @@ def assert_even_and_gapless(rows, n_shards):
     counts = Counter(row.shard for row in rows)
     sizes = [counts[shard] for shard in range(n_shards)]
     assert sum(sizes) == len(rows) and max(sizes) - min(sizes) <= 1
-    assert {(row.shard, row.slot) for row in rows} == {(shard, slot) for shard in counts for slot in range(counts[shard])}
+    places = {(shard, slot) for shard, size in counts.items() for slot in range(size)}
+    assert {(row.shard, row.slot) for row in rows} == places
 
 
 def test_every_shard_and_every_half_of_one_has_the_mixture(docs, many_slices):
@@ -50,7 +51,8 @@ def test_repeated_rows_null_keys_and_clashing_columns_each_get_a_slot(spark):
     docs = with_clashes(documents(spark, [(1, "same")] * 4 + [(None, None)] * 3))
     rows = assign_shards(docs, 16).collect()
     assert_even_and_gapless(rows, 16)
-    assert Counter((row.doc_id, row.rank, row["a.b"]) for row in rows) == {(1, "own", "own"): 4, (None, "own", "own"): 3}
+    assert Counter(row.doc_id for row in rows) == {1: 4, None: 3}
+    assert {(row.rank, row["a.b"]) for row in rows} == {("own", "own")}
 
 
 def test_an_empty_table_has_no_shards(spark):
