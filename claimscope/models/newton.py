@@ -155,7 +155,7 @@ def _slots(
 def _design(
     rows: DataFrame, keys: list[tuple], totals: dict, categories: Sequence[str], numbers: Sequence[str]
 ) -> DataFrame:
-    """The rows with their ``share`` of their model's weight, and ``slot_0`` on: the intercept's, then each category's."""
+    """The rows with their ``share`` of their model's weight, ``slot_0`` for its intercept and one per category."""
 
     def slots_of(feature: str, schema: str, describe: Callable) -> DataFrame:
         own = [(name, describe(name, value), at) for at, (name, own, value) in enumerate(keys) if own == feature]

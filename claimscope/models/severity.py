@@ -76,8 +76,8 @@ class FittedModel:
         else:
             value = FAMILIES[self.regressor.family].mean.format(self._linear_sql())
         has_numbers = " AND ".join(f"{name} IS NOT NULL" for name in self.encoding.numbers) or "true"
-        statement = f"SELECT * EXCEPT ({', '.join(working)}), if({has_numbers}, {value}, NULL) AS {output} FROM __THIS__"
-        return [*stages, SQLTransformer(statement=statement)]
+        columns = f"* EXCEPT ({', '.join(working)}), if({has_numbers}, {value}, NULL) AS {output}"
+        return [*stages, SQLTransformer(statement=f"SELECT {columns} FROM __THIS__")]
 
     def _linear_sql(self) -> str:
         """A category's coefficient is looked up by its index. The index after the last adds nothing."""

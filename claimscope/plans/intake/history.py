@@ -35,12 +35,13 @@ def claim_version_history(spark: SparkSession, source: str, output_dir: str | No
 def _versions(booked: DataFrame, revisions: DataFrame, revised: DataFrame) -> DataFrame:
     """Looks back from each event by running aggregates, so a claim with very many revisions is spread over tasks."""
     state, order = F.struct(*_ATTRIBUTES), ["phase", "changed_at"]
-    counted = latest_per_key(revisions, ["claim_id", "changed_at"], ["revision_id"]).select(
-        "claim_id", F.lit(_REVISED).alias("phase"), "changed_at", "revision_id", F.when(~F.col("is_deleted"), state).alias("state")
+    counted = latest_per_key(revisions, ["claim_id", "changed_at"], ["revision_id"])
+    counted = counted.withColumns({"phase": F.lit(_REVISED), "state": F.when(~F.col("is_deleted"), state)})
+    events = (
+        counted.select("claim_id", *order, "revision_id", "state")
+        .unionByName(booked.select("claim_id", F.lit(_BOOKED).alias("phase"), state.alias("state")), True)
+        .unionByName(revised.withColumn("phase", F.lit(_END)), True)
     )
-    events = counted.unionByName(
-        booked.select("claim_id", F.lit(_BOOKED).alias("phase"), state.alias("state")), allowMissingColumns=True
-    ).unionByName(revised.withColumn("phase", F.lit(_END)), allowMissingColumns=True)
 
     previous = running_max(F.struct(*order, "revision_id", "state"))
     events = with_running(materialize(events), order, {"before": previous}, ["claim_id"], include_current=False)

@@ -30,11 +30,13 @@ def export_portable_models(spark: SparkSession, source: str, output_dir: str | N
     models, folders = holdout.fit_standard_models(), []
     for model, errors in zip(models.values(), holdout.test_errors(*models.values())):
         name = f"portable_{model.kind}"
-        folders.append(registry.folder_of(name, registry.register(name, model, Run.of(name, started_at, model, errors))))
+        version = registry.register(name, model, Run.of(name, started_at, model, errors))
+        folders.append(registry.folder_of(name, version))
         log.info("%s is in %s", name, folders[-1])
 
     inputs = Signature.of(holdout.training.encoding).inputs
-    priced = load(spark, source, "claim_notices").select("notice_id", *inputs).dropna(subset=["store_age_years"]).distinct()
+    notices = load(spark, source, "claim_notices").where(F.col("store_age_years").isNotNull())
+    priced = notices.select("notice_id", *inputs).distinct()
     for model, reloaded in zip(models.values(), concurrently(spark, PipelineModel.read().session(spark).load, folders)):
         kept = [name for name in priced.columns if name != VECTOR]
         both = reloaded.transform(model.score(priced.select(kept), "fitted"))

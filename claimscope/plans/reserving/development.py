@@ -59,7 +59,8 @@ def reserve_unreported_claims(
     unreported = F.greatest(F.col("ultimate_claims") - F.col("reported_claims"), F.lit(0.0))
     unreported_cost = F.try_divide(unreported * F.col("ultimate_cost"), "ultimate_claims")
     projected = latest.select(*_COHORT, "reported_claims", "paid", "incurred", *ultimates)
-    projected = materialize(projected.withColumns({"unreported_claims": unreported, "unreported_cost": unreported_cost}))
+    projected = projected.withColumns({"unreported_claims": unreported, "unreported_cost": unreported_cost})
+    projected = materialize(projected)
 
     totals = projected.agg(
         sum_or_zero(F.col("ultimate_cost") - F.col("paid")).alias("total_reserve"),

@@ -80,7 +80,8 @@ def glm_per_brand(
     brands = materialize(sizes.where(F.col("train_rows") >= min_train_rows))
     categories = [name for name in policy.CATEGORIES if name != "brand"]
     cells = cells.join(brands, "brand", "semi")
-    fit = fit_linear(cells, "gamma", F.col(LABEL), F.col(WEIGHT), categories, policy.NUMBERS, policy.GLM_PENALTY, "brand")
+    settings = {"numbers": policy.NUMBERS, "penalty": policy.GLM_PENALTY, "by": "brand"}
+    fit = fit_linear(cells, "gamma", F.col(LABEL), F.col(WEIGHT), categories, **settings)
     rows = [(brand, *term) for brand, own in fit.require_convergence().terms.items() for term in own]
     fitted = small_table(spark, rows, f"brand string, {TERM_SCHEMA}")
     terms = Warehouse.at(spark, output_dir).table("brand_coefficients").replace(fitted)

@@ -133,7 +133,8 @@ def _statement(note: _Note, base: str, changes: str, with_deleted: bool = False)
     """The current rows in plain SQL: the copy's, less those whose key has changed, and each key's last change."""
     types = _columns(note)
     names = ", ".join(f"`{name}`" for name in types)
-    padded = ", ".join(f"`{name}`" if name in note.copied else f"cast(NULL AS {types[name]}) `{name}`" for name in types)
+    lacking = {name: f"cast(NULL AS {kind}) AS " for name, kind in types.items() if name not in note.copied}
+    padded = ", ".join(f"{lacking.get(name, '')}`{name}`" for name in types)
     rows = f"SELECT {padded} " + (f"FROM {base}" if note.copied else "WHERE false")
     changed = f"SELECT {names} FROM {changes} WHERE change <= {note.changes}"
     if note.changes and note.key:

@@ -46,8 +46,8 @@ def stream_incurred_totals(
     )
 
     def apply_changes(changes: DataFrame, number: int) -> None:
-        amount, sign = F.col("amount"), F.col(SIGN)
-        terms = changes.where("NOT is_deleted").select("brand", "is_open", magnitude(amount), sign, units(amount * sign))
+        amount = F.col("amount") * F.col(SIGN)
+        terms = changes.where("NOT is_deleted").select("brand", "is_open", magnitude(amount), SIGN, units(amount))
         merged = sums.read().union(terms).groupBy(*_SUM_KEY)
         merged = merged.agg(F.sum("claims").alias("claims"), F.sum("units").alias("units")).where("claims > 0")
         totals.replace(_incurred_totals(sums.replace(merged, number)), number)

@@ -18,9 +18,11 @@ from tests.support import assert_same_rows, read_rows, rows_of
 
 def test_named_tables_show_each_load_whole_to_plain_sql(spark, planted_book, warehouse):
     claims, expected = read_rows(planted_book, "claims"), []
-    for load_no, book in enumerate([claims, brute_force.revised(claims, read_rows(planted_book, "claim_revisions"))], 1):
+    revised = brute_force.revised(claims, read_rows(planted_book, "claim_revisions"))
+    for load_no, book in enumerate([claims, revised], 1):
         with_age = [claim for claim in book if claim["store_age_years"] is not None]
-        for stage, rows in {"claims": book, "features": with_age, "lift": brute_force.split(brute_force.usable(book))[1]}.items():
+        _, test = brute_force.split(brute_force.usable(book))
+        for stage, rows in {"claims": book, "features": with_age, "lift": test}.items():
             cost = sum(row[policy.COST] for row in rows if is_finite(row[policy.COST]))
             expected.append((load_no, stage, 10 if stage == "lift" else len(rows), len(rows), cost))
     assert_same_rows(JOBS["hand_off_named_tables"](spark, planted_book, warehouse.root).collect(), expected)
@@ -53,21 +55,27 @@ def test_store_years_are_priced_by_the_penalised_poisson_fit(spark, request, sou
     filings = sorted(read_rows(source, "store_exposure"), key=lambda row: row["exposure_id"])
     sales = {(row["store_id"], row["exposure_year"]): row["sales"] for row in filings}
     sales = {key: amount for key, amount in sales.items() if is_finite(amount) and amount > 0 and key[0] in stores}
-    claims = [((row["store_id"], row["incident_date"] and row["incident_date"].year), row[policy.COST]) for row in read_rows(source, "claims")]
-    counts, costs = Counter(key for key, _ in claims), [(key, cost) for key, cost in claims if key in sales and is_finite(cost)]
+    claims = [
+        ((row["store_id"], row["incident_date"] and row["incident_date"].year), row[policy.COST])
+        for row in read_rows(source, "claims")
+    ]
+    counts = Counter(key for key, _ in claims)
+    costs = [(key, cost) for key, cost in claims if key in sales and is_finite(cost)]
 
     rows = JOBS["price_store_years"](spark, source, warehouse.root).collect()
     assert sorted(row[:4] for row in rows) == sorted((*key, amount, counts[key]) for key, amount in sales.items())
     terms = {row[:2]: row.coefficient for row in warehouse.table("frequency_coefficients").read().collect()}
     slopes = Counter()
     for row in rows:
-        own = [("intercept", None), *((name, value) for name, value in zip(("brand", "region"), stores[row.store_id]) if value is not None)]
+        segment = zip(("brand", "region"), stores[row.store_id])
+        own = [("intercept", None), *((name, value) for name, value in segment if value is not None)]
         assert row.expected_claims == pytest.approx(row.sales / 1e6 * math.exp(sum(terms[slot] for slot in own)))
         slopes.update(dict.fromkeys(own, (row.claims - row.expected_claims) / len(rows)))
         alike = [cost for key, cost in costs if stores[key[0]] == stores[row.store_id]]
         assert row.severity == pytest.approx(np.mean(alike or [cost for _, cost in costs]))
         assert row.pure_premium == pytest.approx(row.expected_claims * row.severity)
-    assert slopes == pytest.approx({slot: 0.3 * value * (slot[0] != "intercept") for slot, value in terms.items()}, abs=1e-7)
+    pulls = {slot: 0.3 * value * (slot[0] != "intercept") for slot, value in terms.items()}
+    assert slopes == pytest.approx(pulls, abs=1e-7)
 
     unpriced = [cost for key, cost in claims if key not in sales]
     report = rows_of(warehouse.table("frequency_fit").read().drop("steps"))

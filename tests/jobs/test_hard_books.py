@@ -50,7 +50,7 @@ def test_trees_fit_and_score_with_thousands_of_categories(spark, hard_books):
 
 
 @pytest.mark.parametrize("files_per_batch", [None, 1])
-def test_a_corrected_keying_error_leaves_no_trace_and_the_book_is_read_once(spark, tmp_path, warehouse, files_per_batch):
+def test_a_corrected_error_leaves_no_trace_and_the_book_is_read_once(spark, tmp_path, warehouse, files_per_batch):
     def revise(number, claim_id, cost):
         revision = {"revision_id": number, "changed_at": datetime(2026, 1, number), "is_deleted": False}
         row = revision | {"claim_id": claim_id, "brand": "a", policy.COST: cost}

@@ -78,6 +78,7 @@ def test_publishing_again_replaces_the_catalog_table_and_a_stop_leaves_it(spark,
     for source in (small_book, awkward_book):
         JOBS["publish_claims_table"](spark, source, table="default.republished")
     assert spark.table("default.republished").count() == len(read_rows(awkward_book, "claims"))
+    failing = spark.range(1).selectExpr("string(raise_error('made-up stop')) AS claim_id")
     with pytest.raises(PySparkException):
-        publish_table(spark.range(1).selectExpr("string(raise_error('made-up stop')) x"), "default.republished", str(tmp_path))
+        publish_table(failing, "default.republished", str(tmp_path))
     assert spark.table("default.republished").count() == len(read_rows(awkward_book, "claims"))

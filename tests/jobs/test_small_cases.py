@@ -1,13 +1,15 @@
 """Cases small enough to work out by hand."""
 
+import math
 from datetime import date, datetime, timedelta
 
 import pytest
 
+from claimscope.jobs import JOBS
 from claimscope.plans.intake.quality import spelling_variants
 from claimscope.plans.pricing.losses import cost_by_layer, severity_trend
 from claimscope.plans.reserving.movements import incurred_movements
-from tests.support import assert_same_rows, write_rows
+from tests.support import assert_same_rows, rows_of, write_rows
 
 
 def test_variants_differ_in_case_space_or_unicode_form_but_not_in_accents(spark, tmp_path, many_slices):
@@ -53,3 +55,89 @@ def test_each_revision_moves_a_claim_from_where_the_one_before_left_it(spark, tm
         (4, "withdrawn", 1, 0.0, 100.0),
         (5, "added", 1, 30.0, 0.0),
     ]
+
+
+def test_the_first_matching_rule_wins_and_unknown_values_meet_no_condition(spark, tmp_path):
+    rules = [
+        {"rule_id": 9, "priority": 0, "brands": [], "claim_type": "never"},
+        {"rule_id": 3, "priority": 1, "brands": [None, "a"], "claim_type": "second of a tie"},
+        {"rule_id": 2, "priority": 1, "incident_months": [2], "claim_type": "first of a tie"},
+        {"rule_id": 1, "priority": 2, "min_store_age": 5, "claim_type": "old store"},
+    ]
+    write_rows(tmp_path, "claim_rules", [rule | {"reserve_base": 100.0, "reserve_span": 10.0} for rule in rules])
+    usual = {"reported_on": date(2025, 3, 1), "days_before": 1, "reserve_position": 0.5}
+    incidents = [
+        {"brand": "a"},
+        {"brand": "a", "days_before": 0},
+        {"brand": "a ", "days_before": 1827, "store_age_years": 5, "reserve_position": 1.0},
+        {"days_before": None, "store_age_years": 4},
+    ]
+    source = write_rows(tmp_path, "incidents", [usual | own | {"claim_id": at} for at, own in enumerate(incidents)] * 2)
+    assert rows_of(JOBS["classify_by_rule_book"](spark, source)) == [
+        (0, 2, "first of a tie", 105.0),
+        (1, 3, "second of a tie", 105.0),
+        (2, 1, "old store", None),
+        (3, None, "Other Liability", 3000.0),
+    ]
+
+
+def test_a_type_needs_thirty_settled_claims_for_margins_of_its_own(spark, tmp_path):
+    costs = [("thirty", float(cost)) for cost in range(1, 31)] + [(None, 100.0)] * 29 + [("thirty", None), (None, None)]
+    claims = [{"claim_id": at, "claim_type": kind, "total_claim_cost": cost} for at, (kind, cost) in enumerate(costs)]
+    write_rows(tmp_path, "claims", claims)
+    scores = [{"claim_id": at, "challenger_score": 1.0 if at < 59 else 2.0} for at in range(61)]
+    margins = JOBS["reserve_risk_margin"](spark, write_rows(tmp_path, "claim_scores", scores))
+    assert rows_of(margins) == [(59, "type", 2 * 23.0, 2 * 27.0), (60, "portfolio", 200.0, 200.0)]
+
+
+def test_a_champion_keeps_a_tie_and_survives_runs_without_a_usable_error(spark, tmp_path):
+    errors = [None, 5.0, 5.0, math.nan, 4.0]
+    finished = {"model_name": "m", "status": "FINISHED"}
+    runs = [
+        finished | {"run_id": 10 - at, "started_at": datetime(2025, 1, at + 1), "metrics": {"rmse": rmse}}
+        for at, rmse in enumerate(errors)
+    ]
+    runs.append(runs[-1] | {"run_id": 20, "status": "FAILED", "metrics": {"rmse": 1.0}})
+    history = JOBS["registry_history"](spark, write_rows(tmp_path, "model_runs", runs))
+    assert rows_of(history, "model_version", "is_promoted", "champion_run_id", "champion_rmse") == [
+        (1, False, None, None),
+        (2, True, 9, 5.0),
+        (3, False, 9, 5.0),
+        (4, False, 9, 5.0),
+        (5, True, 6, 4.0),
+    ]
+
+
+def test_a_revision_that_changes_nothing_starts_no_version_and_a_withdrawal_ends_one(spark, tmp_path):
+    write_rows(tmp_path, "claims", [{"claim_id": 1, "total_claim_cost": math.nan}, {"claim_id": 2}])
+    days = [datetime(2026, 1, day) for day in range(1, 5)]
+    changes = [(days[0], math.nan, False), (days[1], 9.0, False), (days[1], 7.0, False), (days[2], 7.0, True)]
+    revisions = [
+        {"revision_id": at, "claim_id": 1, "changed_at": day, "total_claim_cost": cost, "is_deleted": is_deleted}
+        for at, (day, cost, is_deleted) in enumerate([*changes, (days[3], 7.0, False)])
+    ]
+    history = JOBS["claim_version_history"](spark, write_rows(tmp_path, "claim_revisions", revisions * 2))
+    assert rows_of(history, "claim_id", "version_no", "revision_id", "valid_from", "valid_to") == [
+        (1, 1, None, None, days[1]),
+        (1, 2, 2, days[1], days[2]),
+        (1, 3, 4, days[3], None),
+        (2, 1, None, None, None),
+    ]
+
+
+def test_chain_ladder_and_settlement_times_of_three_claims(spark, tmp_path, warehouse):
+    summer, autumn = date(2025, 7, 1), date(2025, 10, 1)
+    claims = [(summer, summer, autumn, 30.0), (summer, autumn, None, None), (autumn, autumn, None, None)]
+    booked = [
+        {"claim_id": at, "incident_date": day, "initial_reserve": 10.0, "total_claim_cost": cost}
+        for at, (day, _, _, cost) in enumerate(claims)
+    ]
+    write_rows(tmp_path, "claims", booked)
+    dates = [{"claim_id": at, "reported_on": own[1], "settled_on": own[2]} for at, own in enumerate(claims)]
+    source = write_rows(tmp_path, "claim_dates", dates)
+    assert rows_of(JOBS["reserve_unreported_claims"](spark, source, warehouse.root).drop("claim_type")) == [
+        (autumn, 1, 0.0, 10.0, 2.0, 40.0, 1.0, 20.0),
+        (summer, 2, 30.0, 40.0, 2.0, 40.0, 0.0, 0.0),
+    ]
+    assert rows_of(warehouse.table("development_reserve").read()) == [(50.0, 20.0)]
+    assert rows_of(JOBS["time_to_settlement"](spark, source)) == [(None, 92, 1, 1, 0.0)]

@@ -114,6 +114,8 @@ def test_tuning_stores_the_candidate_with_the_least_validation_error(spark, plan
     registry = ModelRegistry(warehouse)
     model = registry.load("claims_predictor", 1).model
     assert (model.max_depth, model.max_iter, registry.runs().count()) == (4, best.max_iter, 4)
+    logged = {(run.validation_rmse, run.metrics.rmse) for run in registry.runs().collect()}
+    assert logged == {(row.validation_rmse, row.test_rmse) for row in grid}
     for reported, buckets in [(best.validation_rmse, range(6000, 8000)), (best.test_rmse, range(8000, 10000))]:
         claims = [claim for claim in usable if brute_force.bucket(claim["claim_id"]) in buckets]
         assert reported == pytest.approx(rmse(costs(claims), predictions(spark, model, claims)))

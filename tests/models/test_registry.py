@@ -32,9 +32,9 @@ def test_a_reloaded_model_scores_raw_notices_exactly_as_before(spark, registry,
 
 
 @pytest.mark.parametrize("kind", ["glm", "gbt"])
-def test_spark_alone_loads_a_registered_model_and_scores_raw_notices(spark, registry, warehouse, models, planted_book, kind):
-    artifact = registry.run_of("cost", register(registry, "cost", models[kind])).first().artifact
-    pipeline, notices = PipelineModel.load(warehouse.folder(artifact)), load(spark, planted_book, "claim_notices")
+def test_spark_alone_loads_a_registered_model_and_scores_raw_notices(spark, registry, models, planted_book, kind):
+    folder = registry.folder_of("cost", register(registry, "cost", models[kind]))
+    pipeline, notices = PipelineModel.load(folder), load(spark, planted_book, "claim_notices")
     assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
     columns = "notice_id", "prediction"
     assert rows_of(pipeline.transform(notices), *columns) == rows_of(models[kind].score(notices), *columns)
