@@ -25,7 +25,7 @@ from claimscope.sources.scratch import materialize
 CATEGORY_SEEDS = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "jerk", "loser", "moron", "stupid"),
     "contempt": ("disgusting", "filth", "garbage", "pathetic", "scum", "trash", "vermin", "worthless"),
-    "threat": ("destroy", "die", "hurt", "kill", "murder", "shoot", "stab"),
+    "threat": ("destroy", "hurt", "kill", "murder", "shoot", "stab"),
 }
 
 # The beginnings of a word count as features too, so that an unseen form of a known word is recognised.
