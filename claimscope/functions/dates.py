@@ -1,4 +1,4 @@
-"""Calendar expressions. They work on dates, so no time zone affects them."""
+"""Calendar expressions. They work on dates and on timestamps without a zone, so no time zone affects them."""
 
 from collections.abc import Sequence
 from datetime import date, timedelta
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.functions.columns import ColumnOrName, as_column
+from claimscope.functions.numeric import quotient
+
+_ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
 def weekend_flag(day: ColumnOrName, weekend: Sequence[int] = policy.WEEKEND_DAYS) -> Column:
@@ -43,3 +46,12 @@ def days_earlier(day: ColumnOrName, days_back: ColumnOrName, limit: int = policy
     """``day`` moved back by a per-row count; null unless the count is from 0 to ``limit - 1``."""
     days_back = as_column(days_back)
     return F.when(days_back.between(0, limit - 1), F.date_sub(day, days_back))
+
+
+def microseconds(time: ColumnOrName) -> Column:
+    """A timestamp without a zone as the microseconds since the year 1, whatever the session's zone."""
+    return quotient(as_column(time) - F.expr(_ORIGIN), F.lit(timedelta(microseconds=1)))
+
+
+def from_microseconds(count: Column) -> Column:
+    return F.expr(_ORIGIN) + F.lit(timedelta(microseconds=1)) * count

@@ -1,17 +1,25 @@
-"""Watching for several claims from one store in quick succession."""
+"""Watching for several claims from one store in quick succession.
+
+Time is cut into periods as long as the largest gap within a burst, so the notices of one store and period are
+certain to share a burst. A batch adds its sums per period to the bursts that they reach. No notice is counted
+twice, so a burst that never ends costs a batch no more than a short one.
+"""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimscope.operators.bursts import find_bursts
-from claimscope.operators.keys import latest_per_key
+from claimscope.functions.dates import from_microseconds, microseconds
+from claimscope.functions.numeric import quotient
+from claimscope.operators.joins import overall
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
+from claimscope.streaming.keyed import burst_terms
 from claimscope.streaming.runtime import Pace, first_deliveries, read_feed, run_batches
 
-_KEY = ["store_id", "first_reported_at"]
+_BURST = ["store_id", "first_reported_at"]
+_TERM = ["store_id", "period", "until"]
 
 
 def stream_store_bursts(
@@ -24,41 +32,81 @@ def stream_store_bursts(
     """Finds runs of notices from one store, each within an hour of the last, that concern several claims.
 
     Such a burst points to one event with several claimants, or to a hazard that is still there.
-    ``store_bursts`` holds all runs, since a late notice can lengthen any of them or join two into one, and
-    ``burst_notices`` holds the store, claim and time of each notice, from which they are counted.
+    ``store_bursts`` holds all runs, since a late notice can lengthen any of them or join two into one.
+    ``burst_overlaps`` holds the claims that two runs share, which count only once should the runs be joined.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    gap = timedelta(minutes=gap_minutes)
-    history = warehouse.table("burst_notices").create("store_id bigint, claim_id bigint, reported_at timestamp_ntz")
+    warehouse, gap = Warehouse.at(spark, output_dir), timedelta(minutes=gap_minutes)
     bursts = warehouse.table("store_bursts").create(
         "store_id bigint, first_reported_at timestamp_ntz, last_reported_at timestamp_ntz, "
         "notices bigint, claims bigint, is_deleted boolean"
     )
+    overlaps = warehouse.table("burst_overlaps").create(
+        "store_id bigint, period bigint, until bigint, claims bigint, is_deleted boolean"
+    )
+
+    def period(time: str) -> Column:
+        return quotient(microseconds(time), gap // timedelta(microseconds=1))
+
+    def update_bursts(terms: DataFrame, number: int) -> None:
+        arrived = terms.where("notices > 0").groupBy("store_id", "period").agg(
+            from_microseconds(F.min("first_at")).alias("first_reported_at"),
+            from_microseconds(F.max("last_at")).alias("last_reported_at"),
+            *_sums("notices", "claims"),
+        )
+        arrived = materialize(arrived)
+        reachable = bursts.read().where(F.col("last_reported_at") >= overall(arrived, F.min(_BURST[1]) - F.lit(gap)))
+        runs = materialize(_joined(reachable.join(arrived, "store_id", "semi"), arrived.drop("period"), gap))
+
+        # An overlap can end up inside one run only through a notice that lies within it.
+        waiting = overlaps.read().where(F.col("until") >= overall(arrived, F.min("period")))
+        shared = terms.where("notices = 0").select(waiting.columns).withColumn("is_new", F.lit(True))
+        shared = shared.unionByName(waiting.join(arrived, "store_id", "semi"), allowMissingColumns=True)
+        shared = shared.groupBy(*_TERM).agg(*_sums("claims"), F.max("is_new").alias("is_new"))
+        spans = runs.select(F.col("store_id").alias("store"), "first_reported_at", "last_reported_at")
+        is_inside = (period("first_reported_at") <= F.col("period")) & (F.col("until") <= period("last_reported_at"))
+        shared = materialize(shared.join(spans, (F.col("store") == F.col("store_id")) & is_inside, "left"))
 
-    def update_bursts(notices: DataFrame, number: int) -> None:
-        history.append(notices, number)
-        bursts.upsert(_changed_bursts(notices, history.read(), bursts.read(), gap), _KEY, number)
+        # The bursts go first. After a stop in between, the same runs are found again and settle the same overlaps.
+        is_settled = F.col("store").isNotNull()
+        bursts.upsert(_changed_bursts(runs, shared.where(is_settled)), _BURST, number)
+        is_deleted = (is_settled | (F.col("claims") == 0)).alias("is_deleted")
+        changed = shared.where(F.col("is_new") | is_settled).select(*_TERM, "claims", is_deleted)
+        overlaps.upsert(changed, _TERM, number)
 
     feed = read_feed(spark, source, "claim_notices", pace).select("notice_id", "store_id", "claim_id", "reported_at")
-    notices = first_deliveries(feed.dropna(), "notice_id").drop("notice_id")
-    run_batches(notices, warehouse, "store_bursts", update_bursts, pace)
+    notices = first_deliveries(feed.dropna(), "notice_id")
+    notices = notices.withColumns({"period": period("reported_at"), "at": microseconds("reported_at")})
+    run_batches(burst_terms(notices), warehouse, "store_bursts", update_bursts, pace)
     return bursts.read().where(F.col("claims") >= 2)
 
 
-def _changed_bursts(arrived: DataFrame, history: DataFrame, known: DataFrame, gap: timedelta) -> DataFrame:
-    """Recounts each store that has new notices, from the first burst that they can reach.
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
-    A burst that was there and is not found again has been absorbed by another, and is marked as deleted.
+
+def _joined(known: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
+    """The runs that have new notices, each with the starts of the ``known`` runs that it takes the place of.
+
+    A store has no more known runs and new periods than the calendar has periods, so its window is small.
     """
-    earliest_new = arrived.groupBy("store_id").agg(F.min("reported_at").alias("since"))
-    reopened = known.join(earliest_new, "store_id").where(F.col("last_reported_at") + F.lit(gap) >= F.col("since"))
-    starts = earliest_new.unionByName(reopened.select("store_id", F.col("first_reported_at").alias("since")))
-    starts = materialize(starts.groupBy("store_id").agg(F.min("since").alias("since")))
-
-    # The earliest start of all reaches the scan as a filter and skips the files of older batches.
-    recent = history.where(F.col("reported_at") >= starts.agg(F.min("since")).scalar())
-    recent = materialize(recent.join(starts, "store_id").where(F.col("reported_at") >= F.col("since")).drop("since"))
-    both = find_bursts(recent, gap).withColumn("is_found", F.lit(True)).unionByName(
-        reopened.select(*_KEY, F.lit(False).alias("is_found")), allowMissingColumns=True
+    spans = arrived.unionByName(known.withColumn("replaces", F.col("first_reported_at")), allowMissingColumns=True)
+    in_time = Window.partitionBy("store_id").orderBy("first_reported_at")
+    reach = F.max("last_reported_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)) + F.lit(gap)
+    opens = F.when(reach.isNull() | (F.col("first_reported_at") > reach), F.col("first_reported_at"))
+    chained = spans.withColumn("opens", opens).withColumn("first_reported_at", F.max("opens").over(in_time))
+    runs = chained.groupBy(*_BURST).agg(
+        F.max("last_reported_at").alias("last_reported_at"),
+        *_sums("notices", "claims"),
+        F.collect_list("replaces").alias("replaces"),
+        F.bool_or(F.col("replaces").isNull()).alias("has_grown"),
     )
-    return latest_per_key(both, _KEY, ["is_found"]).withColumn("is_deleted", ~F.col("is_found")).drop("is_found")
+    return runs.where("has_grown").drop("has_grown")
+
+
+def _changed_bursts(runs: DataFrame, settled: DataFrame) -> DataFrame:
+    """The runs less the claims that they would count twice, and a deletion for each run that they absorbed."""
+    twice = settled.groupBy(*_BURST).agg(F.sum("claims").alias("overlap"))
+    counted = runs.join(twice, _BURST, "left").withColumn("claims", F.expr("claims + coalesce(overlap, 0)"))
+    absorbed = F.explode(F.array_remove("replaces", F.col("first_reported_at"))).alias("first_reported_at")
+    deletions = runs.select("store_id", absorbed, F.lit(True).alias("is_deleted"))
+    return counted.drop("replaces", "overlap").withColumn("is_deleted", F.lit(False)).unionByName(deletions, True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.functions.columns import all_of
-from claimscope.functions.dates import week_start
+from claimscope.functions.dates import microseconds, week_start
 from claimscope.functions.exact import from_units, magnitude, units
 from claimscope.functions.metrics import absolute_error, squared_error
 from claimscope.functions.numeric import finite_or_null, is_finite, positive_or_null, sum_or_zero
@@ -16,7 +16,7 @@ from claimscope.operators.revisions import VERSION
 from claimscope.plans.scored import LOGGED_MODELS
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
-from claimscope.streaming.latest import SIGN, latest_row_changes
+from claimscope.streaming.keyed import SIGN, latest_row_changes
 from claimscope.streaming.runtime import Pace, first_deliveries, read_feed, run_batches
 
 # A valuation gives early feedback on a notice's reserve if it comes at most this long after the report.
@@ -54,9 +54,8 @@ def stream_incurred_totals(
 
     book = read_feed(spark, source, "claims", Pace())
     revisions = read_feed(spark, source, "claim_revisions", pace)
-    changed_at = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', changed_at)")
     versions = _incurred(book, F.lit(_BOOKED_AT), F.lit(0), F.lit(False)).union(
-        _incurred(revisions, changed_at, F.col("revision_id"), F.col("is_deleted"))
+        _incurred(revisions, microseconds("changed_at"), F.col("revision_id"), F.col("is_deleted"))
     )
     run_batches(latest_row_changes(versions, "claim_id", VERSION), warehouse, "incurred_totals", apply_changes, pace)
     return totals.read()

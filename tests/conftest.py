@@ -92,16 +92,19 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture
 def configure(spark):
     """Changes session settings for the length of one test."""
-    changed = []
+    earlier = {}
 
     def change(settings):
         for name, value in settings.items():
+            earlier.setdefault(name, spark.conf.get(name, None))
             spark.conf.set(name, value)
-            changed.append(name)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

@@ -1,12 +1,15 @@
 """Streams give the same tables however their input is cut up, ordered and interrupted."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -14,6 +17,7 @@ from claimscope.jobs import AREAS, equivalent_sql
 from claimscope.models.registry import ModelRegistry
 from claimscope.plans.lifecycle.registration import TRIAGE_MODEL
 from claimscope.sources.stored import StoredTable
+from claimscope.streaming.bursts import stream_store_bursts
 from claimscope.streaming.notices import stream_daily_notice_totals, stream_land_notices, stream_triage_notices
 from claimscope.streaming.runtime import Pace
 from tests import brute_force
@@ -101,6 +105,28 @@ def test_a_stream_over_a_catalog_table_keeps_running_until_it_is_stopped(spark,
     assert_matches_sql(running.result(), awkward_book, equivalent_sql(stream_daily_notice_totals))
 
 
+def test_an_endless_burst_costs_each_batch_the_same(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    draw, start = random.Random(5), datetime(2026, 1, 1)
+    times = [start + timedelta(minutes=20 * at, microseconds=at) for at in range(600)]
+    notices = [
+        {"notice_id": at, "claim_id": draw.randint(at // 2, at), "store_id": 1000, "reported_at": reported_at}
+        for at, reported_at in enumerate(times)
+    ]
+    # Every sixth stretch of two hours is late, which splits the burst until it arrives.
+    notices.sort(key=lambda notice: notice["notice_id"] + 70 * (notice["notice_id"] // 6 % 6 == 0))
+    for part in range(20):
+        source = write_rows(tmp_path, "claim_notices", notices[30 * part : 30 * part + 30], f"part-{part:02}")
+        os.utime(tmp_path / "claim_notices.parquet" / f"part-{part:02}.parquet", (time.time() + part,) * 2)
+    result = stream_store_bursts(spark, source, warehouse.root, Pace(files_per_batch=1))
+    assert rows_of(result) == [(1000, times[0], times[-1], 600, len({notice["claim_id"] for notice in notices}))]
+
+    # A batch can read only what earlier ones stored. A notice adds at most two overlaps and takes back one.
+    changes = list((tmp_path / "warehouse" / "_tables").rglob("change=*"))
+    assert len(changes) >= 20 and all(pq.read_table(folder).num_rows <= 3 * 30 for folder in changes)
+    assert warehouse.table("burst_overlaps").read().isEmpty()
+
+
 def test_notices_land_whole_in_folders_by_day(spark, awkward_book, warehouse):
     stream_land_notices(spark, awkward_book, warehouse.root)
     accepted, quarantined = (warehouse.table(f"{name}_notices").read() for name in ("accepted", "quarantined"))
