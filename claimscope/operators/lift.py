@@ -44,6 +44,11 @@ def lift_table(
     )
 
 
+def in_decile_order(lift: DataFrame, *by: str) -> DataFrame:
+    """Sorts the few rows of a lift table in one task. ``orderBy`` would first compute them once to sample them."""
+    return lift.coalesce(1).sortWithinPartitions("decile", *by)
+
+
 def lift_ratio(lift: DataFrame, by: Sequence[str] = (), n: int = DECILES) -> DataFrame:
     """The top decile's mean cost over the bottom decile's, for each lift table that has all ``n`` deciles.
 

@@ -33,8 +33,8 @@ def lift_table(spark: SparkSession, source: str, output_dir: str | None = None)
     """
     claims = judged_claims(spark, source).select("claim_id", policy.COST, *LOGGED_MODELS.values())
     deciles = lift.lift_table(by_model(claims, LOGGED_MODELS), by=["model"])
-    stored = Warehouse.at(spark, output_dir).table("lift_table").replace(deciles.orderBy("decile", "model"))
-    return stored.orderBy("decile", "model")
+    stored = Warehouse.at(spark, output_dir).table("lift_table").replace(lift.in_decile_order(deciles, "model"))
+    return lift.in_decile_order(stored, "model")
 
 
 def lift_ratio(spark: SparkSession, source: str) -> DataFrame:

@@ -12,7 +12,7 @@ from claimscope.models.cells import LABEL, WEIGHT, cell_rmse
 from claimscope.models.holdout import Holdout, subset
 from claimscope.models.severity import FittedModel
 from claimscope.operators.comparison import compare_models
-from claimscope.operators.lift import lift_table
+from claimscope.operators.lift import in_decile_order, lift_table
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
@@ -66,7 +66,7 @@ def run_bakeoff(
         F.lit(winner).alias("winner"),
         *(F.lit(row[metric]).alias(f"{row.model}_{metric}") for row in results for metric in ("rmse", "mae")),
     )
-    return warehouse.table(LIFT_TABLE).replace(lift.orderBy("decile")).orderBy("decile")
+    return in_decile_order(warehouse.table(LIFT_TABLE).replace(in_decile_order(lift)))
 
 
 def holdout_predictions(spark: SparkSession, source: str) -> DataFrame:
