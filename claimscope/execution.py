@@ -20,7 +20,9 @@ def concurrently(
     A model fit is a long chain of short jobs that leaves most of a cluster idle.
     """
     with ThreadPoolExecutor(at_once) as pool:
-        return list(pool.map(inheritable_thread_target(spark)(work), items))
+        # Each wrapping copies the caller's properties. Threads that shared a copy would clear each other's query ids.
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [each.result() for each in running]
 
 
 def ship_with_tasks(module_name: str) -> None:
