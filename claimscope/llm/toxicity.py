@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import array_literal
+from claimscope.functions.columns import any_of, array_literal
 from claimscope.llm import batches
 from claimscope.llm.columns import with_fields
 from claimscope.llm.labelled import labelled_sample
@@ -102,10 +102,10 @@ def fit_toxicity(
     """Fits the chain on at most ``max_examples`` labelled documents.
 
     ``categories`` are 0/1 columns of ``labels`` in the order of the chain, the overall verdict last. Where
-    labels don't tell kinds of abuse apart, ``seeds`` puts further categories in front: an example is in one
-    if it is toxic and has one of its words. The models choose among the ``max_features`` words and stems that
-    are most associated with a category. Without examples of both kinds, there is nothing to learn, and the
-    chain finds nothing toxic.
+    labels don't tell kinds of abuse apart, ``seeds`` puts further categories in front: a toxic example is in
+    those whose words it has, and in 'other' if it has none, as in another language. The models choose among the
+    ``max_features`` words and stems that are most associated with a category. Without examples of both kinds,
+    there is nothing to learn, and the chain finds nothing toxic.
     """
     describe = batches.text_udf(docs.sparkSession, _bags, "struct<features:array<long>,counts:array<int>,n_words:long>")
     sample = labelled_sample(docs, labels, categories, describe, max_examples, seed, key, text)
@@ -113,10 +113,10 @@ def fit_toxicity(
     first = F.min(F.struct("draw", "description")).alias("first")
     sample = sample.groupBy(F.xxhash64("description"), "labels").agg(first)
     sample = sample.select("first.draw", "first.description.*", "labels")
-    is_toxic = F.element_at("labels", -1) > 0
-    seeded = [(F.arrays_overlap("features", _seed_features(words)) & is_toxic).cast("int") for words in seeds.values()]
-    sample = materialize(sample.withColumn("labels", F.concat(F.array(*seeded).cast("array<int>"), "labels")))
-    names = [*seeds, *categories]
+    seeded = _seeded_categories(seeds)
+    flags = F.array(*seeded.values()).cast("array<int>")
+    sample = materialize(sample.withColumn("labels", F.concat(flags, "labels")))
+    names = [*seeded, *categories]
 
     features = _most_telling(sample, len(names), max_features)
     is_telling = F.expr(f"filter(arrays_zip(features, counts), own -> own.features IN ({_listed(features)}))")
@@ -170,6 +170,13 @@ def _bags(texts: pa.Array) -> pa.Array:
     return batches.struct_array(features=features, counts=counts, n_words=n_words)
 
 
+def _seeded_categories(seeds: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """Whether an example is in each category. Every toxic one is in some, so each kind of abuse has a model."""
+    has_seed = {name: F.arrays_overlap("features", _seed_features(words)) for name, words in seeds.items()}
+    rest = {"other": ~any_of(has_seed.values())} if seeds else {}
+    return {name: holds & (F.element_at("labels", -1) > 0) for name, holds in (has_seed | rest).items()}
+
+
 def _seed_features(words: Sequence[str]) -> Column:
     return array_literal(word_features(pa.array(words, pa.string()))[1][: len(words)].tolist(), "long")
 
