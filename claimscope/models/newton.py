@@ -2,7 +2,7 @@
 
 A row has one slot for the intercept, one per category column and one per number, however many categories
 there are. Each pass sums the loss, the gradient and the Hessian's non-zero entries in Spark. Only these sums
-reach the driver, which finds the step by conjugate gradients. A step that raises the loss is halved, and a fit
+are collected, to find the step by conjugate gradients. A step that raises the loss is halved, and a fit
 counts as converged only once its gradient has been measured to vanish. Separate models share the passes.
 """
 

@@ -1,6 +1,5 @@
 """The encoding, against MLlib's own feature stages and on values that it has never met."""
 
-import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
