@@ -1,7 +1,9 @@
 """Keyed state that turns arriving rows into the changes they make, so that a batch never rereads history."""
 
 from collections.abc import Callable, Iterator, Sequence
+from datetime import timedelta
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,9 +68,43 @@ def burst_terms(notices: DataFrame) -> DataFrame:
     return _with_state(notices.select(*presence, "at"), "claim_id", update, StructType.fromDDL(schema))
 
 
-def _with_state(rows: DataFrame, key: str, update: Update, output: StructType) -> DataFrame:
-    """Calls ``update`` for the blocks that a batch touches. ``key`` is a whole number; only text may be null."""
-    columns = rows.columns
+def next_answer_changes(events: DataFrame, key: str, within: timedelta) -> DataFrame:
+    """Pairs each question with its key's first answer at most ``within`` later, and tells when that pair changes.
+
+    Besides the key, ``events`` has ``at`` in microseconds, ``is_answer``, ``id`` and ``amount``. Of answers at
+    the same time the lowest id is first. A question is passed on when it arrives and whenever an earlier answer
+    turns up, with ``is_answered``, ``answer_at``, ``answer_id`` and ``answer_amount``. Repeats give nothing.
+
+    The state is cut into periods as long as ``within``, and an answer is held in its own period and the one
+    before. So a row meets two periods of its block at most, however late it is and however old its key.
+    """
+    length = within // timedelta(microseconds=1)
+
+    def update(held: pd.DataFrame, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+        rows = pd.concat([held, arrived], ignore_index=True).drop_duplicates(["is_answer", "id"])
+        rows = rows.sort_values([key, "at", "is_answer", "id"])
+        asked_at, answered_at = np.flatnonzero(~rows["is_answer"]), np.flatnonzero(rows["is_answer"])
+        # Where no answer follows, the last row stands in, and that is a question.
+        following = np.append(answered_at, -1)[np.searchsorted(answered_at, asked_at)]
+        asked, answer = rows.iloc[asked_at], {name: rows[name].to_numpy()[following] for name in rows}
+        found = answer["is_answer"] & (answer[key] == asked[key]) & (answer["at"] - asked["at"] <= length)
+        pairs = asked.assign(is_answered=found, **{f"answer_{name}": answer[name] for name in ("at", "id", "amount")})
+        is_new = rows.index >= len(held)
+        return rows, pairs[is_new[asked_at] | (found & is_new[following])]
+
+    start = F.col("at") - F.pmod("at", F.lit(length))
+    periods = F.when(F.col("is_answer"), F.array(start, start - length)).otherwise(F.array(start))
+    pairs = "id long, amount double, is_answered boolean, answer_at long, answer_id long, answer_amount double"
+    output = StructType.fromDDL(f"{key} long, {pairs}")
+    return _with_state(events.withColumn("period", F.explode(periods)), key, update, output, by=["period"])
+
+
+def _with_state(rows: DataFrame, key: str, update: Update, output: StructType, by: Sequence[str] = ()) -> DataFrame:
+    """Calls ``update`` for the blocks that a batch touches, which the columns ``by`` divide further.
+
+    ``key`` is a whole number. Only text and doubles may be null.
+    """
+    columns = [name for name in rows.columns if name not in by]
 
     def on_block(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         held = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
@@ -77,5 +113,5 @@ def _with_state(rows: DataFrame, key: str, update: Update, output: StructType) -
             yield changes[output.names]
         state.update((pa.ipc.serialize_pandas(held, preserve_index=False).to_pybytes(),))
 
-    blocks = rows.withColumn("_block", quotient(F.col(key), KEYS_PER_BLOCK)).groupBy("_block")
+    blocks = rows.withColumn("_block", quotient(F.col(key), KEYS_PER_BLOCK)).groupBy("_block", *by)
     return blocks.applyInPandasWithState(on_block, output, "rows binary", "append", GroupStateTimeout.NoTimeout)

@@ -11,12 +11,10 @@ from claimscope.functions.dates import microseconds, week_start
 from claimscope.functions.exact import from_units, magnitude, units
 from claimscope.functions.metrics import absolute_error, squared_error
 from claimscope.functions.numeric import finite_or_null, is_finite, positive_or_null, sum_or_zero
-from claimscope.operators.ordered import as_of_join
 from claimscope.operators.revisions import VERSION
 from claimscope.plans.scored import LOGGED_MODELS
-from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
-from claimscope.streaming.keyed import SIGN, latest_row_changes
+from claimscope.streaming.keyed import SIGN, latest_row_changes, next_answer_changes
 from claimscope.streaming.runtime import Pace, first_deliveries, read_feed, run_batches
 
 # A valuation gives early feedback on a notice's reserve if it comes at most this long after the report.
@@ -144,46 +142,38 @@ def stream_first_valuation(
     """Keeps ``first_valuations``, each notice with its claim's first valuation in the 30 days after it.
 
     ``development_factor``, that cost over the notice's reserve, is the earliest feedback on an adjuster's
-    estimate. Either feed may deliver first, so both are kept in ``valuation_events``, and a batch pairs the
-    notices of the claims it touches afresh. A join of the two streams would instead form every pair of a
-    claim's notices and revisions, and would need a watermark to give up on a notice.
+    estimate. Either feed may deliver first, so both are kept in the stream's state, and a batch stores only the
+    notices that are new or have found an earlier valuation. A join of the two streams would instead form every
+    pair of a claim's notices and revisions, and would need a watermark to give up on a notice.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    notices = read_feed(spark, source, "claim_notices", pace).where(F.col("reported_at").isNotNull())
-    notices = notices.select("notice_id", "claim_id", F.col("reported_at").alias("at"), "initial_reserve")
-    valuations = _valuations(read_feed(spark, source, "claim_revisions", pace)).withColumnRenamed("changed_at", "at")
-    events = notices.unionByName(valuations, allowMissingColumns=True)
-
-    history = warehouse.table("valuation_events").create(events.schema.toDDL())
     pairs = warehouse.table("first_valuations").create(
         "notice_id bigint, claim_id bigint, revision_id bigint, total_claim_cost double, development_factor double"
     )
 
-    def pair_up(arrived: DataFrame, number: int) -> None:
-        history.append(arrived.distinct(), number)
-        within = F.lit(FIRST_VALUATION_WITHIN)
-        recent = history.read().where(F.col("at") >= arrived.agg(F.min("at") - within).scalar())
-        touched = recent.join(materialize(arrived.select("claim_id").distinct()), "claim_id", "semi")
-        pairs.upsert(_first_valuations(materialize(touched)), ["notice_id"], number)
+    def events(feed: DataFrame, at: str, key: str, amount: str, is_answer: bool) -> DataFrame:
+        fields = {"at": microseconds(at), "is_answer": F.lit(is_answer), "id": F.col(key), "amount": F.col(amount)}
+        return feed.where(F.col(at).isNotNull()).withColumns(fields).select("claim_id", *fields)
+
+    def store(changes: DataFrame, number: int) -> None:
+        pairs.upsert(_first_valuations(changes), ["notice_id"], number)
 
-    run_batches(events, warehouse, "first_valuation", pair_up, pace)
+    notices, revisions = (read_feed(spark, source, name, pace) for name in ("claim_notices", "claim_revisions"))
+    both = events(notices, "reported_at", "notice_id", "initial_reserve", is_answer=False).union(
+        events(_valuations(revisions), "changed_at", "revision_id", policy.COST, is_answer=True)
+    )
+    run_batches(next_answer_changes(both, "claim_id", FIRST_VALUATION_WITHIN), warehouse, "valued_notices", store, pace)
     return pairs.read()
 
 
-def _first_valuations(events: DataFrame) -> DataFrame:
-    notices = events.where(F.col("notice_id").isNotNull()).select("notice_id", "claim_id", "at", "initial_reserve")
-    valuations = events.where(F.col("revision_id").isNotNull()).select(
-        "claim_id", F.col("at").alias("valued_at"), "revision_id", policy.COST
-    )
-    paired = as_of_join(
-        notices.distinct(), valuations, "at", "valued_at", by=["claim_id"], forward=True, tie_break=["notice_id"]
-    )
-    in_time = F.col("valued_at") <= F.col("at") + F.lit(FIRST_VALUATION_WITHIN)
-    cost = F.when(in_time, F.col(policy.COST))
+def _first_valuations(changes: DataFrame) -> DataFrame:
+    """One row per notice. Its pair can change more than once within a batch, and only ever to an earlier valuation."""
+    valuation = F.when(F.col("is_answered"), F.struct("answer_at", "answer_id", "answer_amount"))
+    paired = changes.groupBy("id", "claim_id", "amount").agg(F.min(valuation).alias("first"))
     return paired.select(
-        "notice_id",
+        F.col("id").alias("notice_id"),
         "claim_id",
-        F.when(in_time, F.col("revision_id")).alias("revision_id"),
-        cost.alias(policy.COST),
-        (cost / positive_or_null("initial_reserve")).alias("development_factor"),
+        F.col("first.answer_id").alias("revision_id"),
+        F.col("first.answer_amount").alias(policy.COST),
+        (F.col("first.answer_amount") / positive_or_null("amount")).alias("development_factor"),
     )

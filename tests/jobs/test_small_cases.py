@@ -141,3 +141,39 @@ def test_chain_ladder_and_settlement_times_of_three_claims(spark, tmp_path, ware
     ]
     assert rows_of(warehouse.table("development_reserve").read()) == [(50.0, 20.0)]
     assert rows_of(JOBS["time_to_settlement"](spark, source)) == [(None, 92, 1, 1, 0.0)]
+
+
+def test_each_exported_line_gets_the_first_status_that_applies(spark, tmp_path, warehouse):
+    # Made-up lines, most of them corrupted on purpose.
+    statuses = [
+        (None, "blank"),
+        ("", "blank"),
+        (" ", "field_count"),
+        ("claim_id|brand", "header"),
+        ("CLAIM_ID||||||||", "bad_value"),
+        ("1|||||||||", "field_count"),
+        ("||||||||", "bad_value"),
+        (f"{'9' * 19}||||||||", "bad_value"),
+        ("\u0661||||||||", "bad_value"),
+        ("2|||1000|||||", "bad_value"),
+        ("2||||2025-02-29||||", "bad_value"),
+        ("2||||1899-12-31||||", "bad_value"),
+        ("2||||||1.234||", "bad_value"),
+        ("2|||||||1e3|", "bad_value"),
+        ("2||||||||1\n", "bad_value"),
+        ("7|||||||10|", "superseded"),
+        ("007| Grill ||-1|2024-02-29|Slip|-0.5|20.25|1", "loaded"),
+        ("7||||||||2", "bad_value"),
+        (f"{'9' * 18}||||||||", "loaded"),
+    ]
+    lines = [{"line_id": at, "file_name": "north.txt", "line_text": text} for at, (text, _) in enumerate(statuses)]
+    source = write_rows(tmp_path, "claim_exports", lines)
+    for _ in range(2):
+        rows = sorted(JOBS["ingest_claim_exports"](spark, source, warehouse.root).collect())
+        assert [row.status for row in rows] == [status for _, status in statuses]
+    assert rows[15][2:] == (7, None, None, None, None, None, None, 10.0, None)
+    assert rows[16][2:] == (7, " Grill ", None, -1, date(2024, 2, 29), "Slip", -0.5, 20.25, 1)
+    assert {value for row in rows[:15] for value in row[2:]} == {None}
+    assert sorted(rows_of(warehouse.table("exported_claims").read(), "claim_id")) == [(7,), (10**18 - 1,)]
+    quarantined = rows_of(warehouse.table("quarantined_lines").read(), "line_text", "reason")
+    assert_same_rows(quarantined, [line for line in statuses if line[1] not in ("loaded", "superseded")])

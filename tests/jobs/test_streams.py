@@ -19,6 +19,7 @@ from claimscope.plans.lifecycle.registration import TRIAGE_MODEL
 from claimscope.sources.stored import StoredTable
 from claimscope.streaming.bursts import stream_store_bursts
 from claimscope.streaming.notices import stream_daily_notice_totals, stream_land_notices, stream_triage_notices
+from claimscope.streaming.revisions import stream_first_valuation
 from claimscope.streaming.runtime import Pace
 from tests import brute_force
 from tests.planted import FRYER
@@ -127,6 +128,32 @@ def test_an_endless_burst_costs_each_batch_the_same(spark, warehouse, tmp_path,
     assert warehouse.table("burst_overlaps").read().isEmpty()
 
 
+def test_a_batch_stores_only_the_notices_whose_first_valuation_changes(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2", "spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    start, month, tick, large = datetime(2026, 1, 1), timedelta(days=30), timedelta(microseconds=1), 2**60 + 1
+    notices = [
+        {"notice_id": at, "claim_id": 7, "reported_at": start + 2 * at * month, "initial_reserve": 100.0}
+        for at in range(6)
+    ]
+
+    def valuation(revision_id, notice, after):
+        changed = {"changed_at": notices[notice]["reported_at"] + after, "total_claim_cost": 250.0}
+        return {"revision_id": revision_id, "claim_id": 7, "is_deleted": False, **changed}
+
+    def deliver(part, revisions):
+        write_rows(tmp_path, "claim_notices", notices, f"part-{part}")
+        source = write_rows(tmp_path, "claim_revisions", revisions, f"part-{part}")
+        return dict(rows_of(stream_first_valuation(spark, source, warehouse.root), "notice_id", "revision_id"))
+
+    on_the_edges = [valuation(1, 0, month), valuation(2, 1, month + tick), valuation(3, 2, -tick)]
+    tied = [valuation(5, 3, 0 * tick), valuation(4, 3, 0 * tick), valuation(6, 4, 9 * tick)]
+    assert deliver(0, on_the_edges + tied) == {0: 1, 1: None, 2: None, 3: 4, 4: 6, 5: None}
+    late = [valuation(7, 4, 8 * tick), valuation(8, 3, tick), *tied, valuation(large, 4, 7 * tick)]
+    assert deliver(1, late) == {0: 1, 1: None, 2: None, 3: 4, 4: large, 5: None}
+    changes = sorted((tmp_path / "warehouse" / "_tables").rglob("change=*"))
+    assert [pq.read_table(folder).num_rows for folder in changes] == [6, 1]
+
+
 def test_notices_land_whole_in_folders_by_day(spark, awkward_book, warehouse):
     stream_land_notices(spark, awkward_book, warehouse.root)
     accepted, quarantined = (warehouse.table(f"{name}_notices").read() for name in ("accepted", "quarantined"))
