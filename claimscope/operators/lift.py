@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.operators.ordered import ntile, running_sum, with_rank, with_running
-from claimscope.operators.percentiles import order_statistics, top_bucket_position
+from claimscope.operators.percentiles import value_at
 
 DECILES = 10
 
@@ -85,7 +85,7 @@ def top_decile_cutoff(
     holdout: DataFrame, score: str = "prediction", n: int = DECILES, weight: str | None = None
 ) -> float | None:
     """The lowest score in the top decile, or None if there are fewer than ``n`` claims."""
-    return order_statistics(holdout, score, {"cutoff": top_bucket_position(n)}, weight=weight).first().cutoff
+    return value_at(holdout, score, lambda size: size - size // n + 1, weight)
 
 
 def flag_high_exposure(scored: DataFrame, cutoff: float | None, score: str = "prediction") -> DataFrame:

@@ -75,7 +75,8 @@ def with_rank(frame: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str]
         (rows_before + 1 - F.col("_first")).alias("_shift"),
         F.sum("_rows").over(Window.partitionBy(*group)).alias("group_size"),
     )
-    ranked = join_groups(rows, materialize(shifts), [*group, _SLICE])
+    # A single group has one row per slice. Several may be any number, so Spark is given their real size.
+    ranked = join_groups(rows, materialize(shifts) if by else F.broadcast(shifts), [*group, _SLICE])
     return ranked.select(*frame.columns, (F.col(_ROW) + F.col("_shift")).alias("rank"), "group_size")
 
 
@@ -100,7 +101,7 @@ def with_running(
     )
     # Only a group that crosses a boundary carries anything, so at most one row per slice is left.
     carried = carried.withColumn("_previous", F.max(_SLICE).over(earlier)).where("_previous IS NOT NULL")
-    carried = materialize(carried.select(*group, _SLICE, *(f"_carried_{name}" for name in aggregates)))
+    carried = F.broadcast(carried.select(*group, _SLICE, *(f"_carried_{name}" for name in aggregates)))
 
     # Hashing would put several slices in one task and leave others idle, so each gets its own by number.
     by_slice = rows.repartitionById(max(len(rows.inputFiles()), 1), _SLICE)

@@ -7,6 +7,7 @@ the table, it is ordered across many tasks like any other large group.
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +23,37 @@ Position = Callable[[Column], Column]
 # Bands are 0.4% wide. All doubles together fill fewer than 400,000, which bounds the window over them.
 BANDS_PER_LOG_UNIT = 256
 
+# ``value_at`` cuts the range that is left into this many parts in each further pass.
+PARTS_PER_PASS = 2**16
+
 
 def percentile_position(percent: int) -> Position:
     """The nearest-rank percentile: position ceil(percent * n / 100), without interpolation."""
     return lambda size: quotient(size * percent + 99, 100)
 
 
-def top_bucket_position(buckets: int = 10) -> Position:
-    """The first position in the last of ``buckets`` equal-count buckets; past the end if that is empty."""
-    return lambda size: size - quotient(size, buckets) + 1
+def value_at(frame: DataFrame, value: str, position: Callable[[int], int], weight: str | None = None) -> float | None:
+    """The value at one position of the whole table, counted from 1; None if there is no such position.
+
+    Nothing is sorted or written. Each pass counts the rows in parts of the range that holds the position, until
+    that range is a single value. Only the counts are collected. Two or three passes are usual, so materialize a
+    frame that is costly to compute. ``value`` must not be null or NaN.
+    """
+    number = F.col(value).cast("double")
+    sums = F.min(number).alias("lowest"), F.max(number).alias("highest"), F.sum(weight or F.lit(1)).alias("rows")
+    inside, part, wanted = frame, _band(number), None
+    while True:
+        parts = inside.groupBy(part).agg(*sums).toArrow().sort_by("lowest")
+        before = np.append(0, np.cumsum(parts["rows"].to_numpy()))
+        wanted = position(int(before[-1])) if wanted is None else wanted
+        if not 1 <= wanted <= before[-1]:
+            return None
+        at = np.searchsorted(before, wanted) - 1
+        lowest, highest = parts["lowest"][at].as_py(), parts["highest"][at].as_py()
+        if lowest == highest:
+            return lowest
+        inside, wanted = frame.where(number.between(lowest, highest)), wanted - before[at]
+        part = F.floor((number - lowest) / (highest - lowest) * PARTS_PER_PASS)
 
 
 def order_statistics(
@@ -46,7 +69,7 @@ def order_statistics(
     pre-aggregated ones. The frame is read twice, so materialize one that is costly to compute.
     """
     rows = F.sum(weight or F.lit(1)).alias("_rows")
-    banded = frame.withColumn("_band", F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT))
+    banded = frame.withColumn("_band", _band(F.col(value)))
     band = [*by, "_band"]
     wanted = materialize(_bands_holding(banded.groupBy(*band).agg(rows), positions.values(), by))
 
@@ -59,6 +82,10 @@ def order_statistics(
     )
 
 
+def _band(value: Column) -> Column:
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+
+
 def _bands_holding(bands: DataFrame, positions: Iterable[Position], by: Sequence[str]) -> DataFrame:
     """The bands that the positions fall in, with the rows ``_before`` each and the ``_size`` of its group.
 
