@@ -64,11 +64,7 @@ class StoredTable:
         if not (note := self._note()):
             raise FileNotFoundError(f"No table has been stored at {self.path}")
         self._publish(note)
-        schema = StructType.fromJson(note.schema)
-        sources = {"base": self.spark.read.schema(schema).parquet(self._folder(note))} if note.copied else {}
-        if note.changes:
-            sources["changes"] = self.spark.read.schema(schema.add("change", "integer")).parquet(self._changes(note))
-        return self.spark.sql(_statement(note, "{base}", "{changes}", with_deleted), **sources)
+        return self._rows(note, with_deleted)
 
     def replace(self, frame: DataFrame, number: int | None = None) -> DataFrame:
         """Makes ``frame`` the whole table and returns the stored rows."""
@@ -80,7 +76,7 @@ class StoredTable:
             note = _Note(number, frame.schema.jsonValue(), "a" if note.copy == "b" else "b", frame.columns)
             frame.write.parquet(self._folder(note), mode="overwrite")
             self._switch(note)
-        return self.read()
+        return self._rows(note)
 
     def append(self, frame: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
         self._change(frame, number, (), partition_by)
@@ -105,6 +101,13 @@ class StoredTable:
             changes = note.changes + has_rows
             self._switch(note._replace(number=number, schema=frame.schema.jsonValue(), changes=changes, key=key))
 
+    def _rows(self, note: _Note, with_deleted: bool = False) -> DataFrame:
+        schema = StructType.fromJson(note.schema)
+        sources = {"base": self.spark.read.schema(schema).parquet(self._folder(note))} if note.copied else {}
+        if note.changes:
+            sources["changes"] = self.spark.read.schema(schema.add("change", "integer")).parquet(self._changes(note))
+        return self.spark.sql(_statement(note, "{base}", "{changes}", with_deleted), **sources)
+
     def _note(self) -> _Note | None:
         path = f"{self.path}/current.json"
         return _Note(**files.read_json(self.spark, path)) if files.is_file(self.spark, path) else None
