@@ -49,6 +49,27 @@ def test_trees_fit_and_score_with_thousands_of_categories(spark, hard_books):
     assert errors.test_rows > 1_000 and errors.rmse < errors.baseline_rmse
 
 
+def in_one_off_regions(rows):
+    return [row | {"region": f"one-off {row['claim_id']}"} for row in rows]
+
+
+def test_all_stages_run_with_thousands_of_categories(spark, book, tmp_path, warehouse):
+    source = write_rows(tmp_path, "incidents", in_one_off_regions(read_rows(book, "incidents")[:3_000]))
+    stages = JOBS["run_all_stages"](spark, source, warehouse.root).collect()
+    assert [row.stage for row in stages] == ["claims", "features", "bakeoff", "register"]
+    assert stages[1].rows_out > 2_000 and all(row.rmse > 0 for row in stages[2:])
+
+
+def test_notices_are_scored_with_thousands_of_categories(spark, book, tmp_path):
+    claims = in_one_off_regions(brute_force.usable(read_rows(book, "claims"))[:3_000])
+    write_rows(tmp_path, "claims", claims)
+    known = next(claim for claim in reversed(claims) if claim["brand"] and claim["claim_type"])
+    notices = [known | {"notice_id": 1}, known | {"notice_id": 2, "region": "never met"}]
+    scored = sorted(JOBS["score_new_claims"](spark, write_rows(tmp_path, "claim_notices", notices)).collect())
+    assert [row.has_unseen for row in scored] == [False, True]
+    assert np.isfinite([row.prediction for row in scored]).all()
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_a_corrected_error_leaves_no_trace_and_the_book_is_read_once(spark, tmp_path, warehouse, files_per_batch):
     def revise(number, claim_id, cost):
