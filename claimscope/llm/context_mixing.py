@@ -11,7 +11,7 @@ results are averaged. Scoring leaves them as they are, so a score depends neithe
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -33,9 +33,11 @@ _SETS = 8 * (ORDERS + 1)
 _LIMIT = 12.0
 _KNOTS = np.linspace(-_LIMIT, _LIMIT, 25, dtype=np.float32)
 _BLOCK = 2048
-_PADDING = 7
 _CONTEXT_BITS = 8 * (ORDERS - 1)
 
+# Windows are hashed this many at a time, so that the working arrays stay in the processor's cache.
+_CHUNK = 2**16
+
 # A count takes one byte: it is exact up to 32, and within 6% from there to over 10**13.
 _EXACT, _STEPS = 32, 8
 COUNT_LEVELS = np.append(np.arange(_EXACT), _EXACT * np.exp(np.arange(256 - _EXACT) / _STEPS)).astype(np.float32)
@@ -90,11 +92,45 @@ class ContextModel(NamedTuple):
         return costs
 
     def score(self, texts: pa.Array) -> pa.Array:
-        windows, offsets = byte_windows(texts)
-        distinct = pa.array(windows).dictionary_encode()
-        costs = self.cost(distinct.dictionary.to_numpy())[distinct.indices.to_numpy()]
-        bits, n_bytes = batches.segment_sums(costs, offsets), np.diff(offsets)
-        return batches.struct_array(score=-bits * math.log10(2), n_bytes=n_bytes, bits_per_byte=bits / n_bytes)
+        return score_texts(texts, self.cost)
+
+
+class RecentCosts:
+    """A model's costs of the windows that a task met last, one at each of ``2**bits`` places of 16 bytes.
+
+    Most windows of a text occurred in earlier ones, and looking one up is far cheaper than predicting its bits.
+    A window that is not at its place is predicted again, so the size changes the speed and never a cost.
+    """
+
+    def __init__(self, model: ContextModel, bits: int = 21) -> None:
+        self._model, self._shift = model, np.uint64(64 - bits)
+        self._entries = np.full(2**bits, np.array((-1, 0), [("window", np.int64), ("cost", np.float64)]))
+
+    def cost(self, windows: np.ndarray) -> np.ndarray:
+        """The same as ``ContextModel.cost``."""
+        costs = np.empty(len(windows))
+        for start in range(0, len(windows), _CHUNK):
+            costs[start : start + _CHUNK] = self._look_up(windows[start : start + _CHUNK])
+        return costs
+
+    def _look_up(self, windows: np.ndarray) -> np.ndarray:
+        found = self._entries.take(self._places(windows))
+        missed = np.flatnonzero(found["window"] != windows)
+        distinct, numbers = np.unique(windows[missed], return_inverse=True)
+        fresh = np.rec.fromarrays([distinct, self._model.cost(distinct)], dtype=self._entries.dtype)
+        self._entries[self._places(distinct)] = fresh
+        found["cost"][missed] = fresh["cost"][numbers]
+        return found["cost"]
+
+    def _places(self, windows: np.ndarray) -> np.ndarray:
+        return (windows.view(np.uint64) * batches.GOLDEN >> self._shift).view(np.int64)
+
+
+def score_texts(texts: pa.Array, cost: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
+    """Each text's ``score``, ``n_bytes`` and ``bits_per_byte``, given the ``cost`` of windows in bits."""
+    windows, offsets = byte_windows(texts)
+    bits, n_bytes = batches.segment_sums(cost(windows), offsets), np.diff(offsets)
+    return batches.struct_array(score=-bits * math.log10(2), n_bytes=n_bytes, bits_per_byte=bits / n_bytes)
 
 
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,12 +139,16 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     What is predicted is a text's words with A to Z lower-cased, one space between them, and ``END``.
     """
     words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null(""))))
-    data, offsets = batches.text_bytes(pc.binary_join_element_wise(END * _PADDING, pc.binary_join(words, " "), END, ""))
-    predicted = np.ones(len(data), bool)
-    predicted[offsets[:-1, None] + np.arange(_PADDING)] = False
-    windows = batches.eight_bytes_from(data)[predicted[_PADDING:]]
-    windows >>= np.uint64(8 * (8 - ORDERS))
-    return windows.view(np.int64), offsets - _PADDING * np.arange(len(offsets))
+    data, offsets = batches.text_bytes(pc.binary_join_element_wise(pc.binary_join(words, " "), END, ""))
+    padded = np.concatenate([np.zeros(7, np.uint8), data])
+    windows = (batches.eight_bytes_from(padded) >> np.uint64(8 * (8 - ORDERS))).view(np.int64)
+
+    # The first windows of a text reach back into the text before it. Those bytes become ``END``.
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    for at in range(ORDERS - 1):
+        reach, rows = ORDERS - 1 - at, starts[lengths > at] + at
+        windows[rows] = windows[rows] >> 8 * reach << 8 * reach | int.from_bytes(END.encode() * reach)
+    return windows, offsets
 
 
 def locate_bits(windows: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,8 +170,7 @@ def fit_context_model(
     at ``max_slots``, and contexts then share slots. Each online stream has about ``stream_windows`` windows.
     """
     spark = docs.sparkSession
-    windows = batches.count_values(docs.select(text), lambda texts: pa.array(byte_windows(texts)[0]), "long")
-    windows = materialize(windows)
+    windows = materialize(batches.sum_counts(docs.select(text), _count_windows, "long"))
     n_windows = windows.count()
     untrained = ContextModel(
         _count_bits(windows, max(min(32 * n_windows, max_slots), 1024)),
@@ -189,8 +228,9 @@ def text_score(spark: SparkSession, model: ContextModel, text: ColumnOrName = "t
     A null or empty text is just the one byte that ends it.
     """
     fetch = batches.share(spark, model)
+    recent = batches.per_task(lambda: RecentCosts(fetch()))
     returns = "struct<score:double,n_bytes:long,bits_per_byte:double>"
-    return batches.text_udf(spark, lambda texts: fetch().score(texts), returns)(text)
+    return batches.text_udf(spark, lambda texts: score_texts(texts, recent().cost), returns)(text)
 
 
 def score_documents(docs: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
@@ -198,6 +238,12 @@ def score_documents(docs: DataFrame, model: ContextModel, text: str = "text") ->
     return with_fields(docs, text_score(docs.sparkSession, model, text))
 
 
+def _count_windows(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    """The distinct windows of each part of a batch of texts, and how often they occur there."""
+    for texts in batches.slices(batch.column(0)):
+        yield list(np.unique(byte_windows(texts)[0], return_counts=True))
+
+
 def _count_bits(windows: DataFrame, n_slots: int) -> np.ndarray:
     """How often each slot saw a 0 and a 1 over all windows, as places in ``COUNT_LEVELS``."""
 

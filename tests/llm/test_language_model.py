@@ -10,6 +10,7 @@ from claimscope.llm import queries
 from claimscope.llm.context_mixing import (
     COUNT_LEVELS,
     ORDERS,
+    RecentCosts,
     byte_windows,
     fit_context_model,
     locate_bits,
@@ -93,6 +94,14 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
     assert (2.0 ** -model.cost(windows)).sum() == pytest.approx(1, abs=1e-4)
 
 
+@pytest.mark.parametrize("bits", [1, 8, 21])
+def test_remembered_costs_equal_predicted_ones_however_few_fit(model, bits):
+    recent = RecentCosts(model, bits)
+    for texts in ([prose(1, 20_000), *ODD_TEXTS], [], [prose(1, 300), prose(2, 300, "de"), "\0" * 9]):
+        windows = byte_windows(pa.array(texts, pa.string()))[0]
+        assert np.array_equal(recent.cost(windows), model.cost(windows))
+
+
 def test_learning_online_pays_on_unseen_text_and_foreign_text_costs_more(model):
     unseen = [prose(seed, 300) for seed in range(100, 120)]
     unrefined = model._replace(shifts=np.zeros_like(model.shifts))
