@@ -81,6 +81,13 @@ def test_a_window_is_a_byte_with_the_five_before_it_in_its_own_text():
     assert offsets.tolist() == [0, 9, 10, 13]
 
 
+def test_no_window_reaches_into_another_text_however_short_they_are():
+    texts = [*ODD_TEXTS, *("abcdefg"[:length] for length in range(8)), "", "é", "\0", None, "last"]
+    padded = [b"\n" * 5 + " ".join(split_words(ascii_lower(text))).encode() + b"\n" for text in texts]
+    expected = [int.from_bytes(text[at : at + ORDERS], "little") for text in padded for at in range(len(text) - 5)]
+    assert byte_windows(pa.array(texts))[0].tolist() == expected
+
+
 def test_every_bit_of_the_corpus_is_counted_in_every_context(model):
     slots, _, bits = locate_bits(byte_windows(pa.array(TRAINING))[0], len(model.counts))
     expected = np.bincount((2 * slots + bits.astype(int)).ravel(), minlength=model.counts.size)
