@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 Model = TypeVar("Model", bound=tuple)
-State = TypeVar("State")
 
 # Working arrays take tens of bytes for each byte of text, so a task handles this much text at a time.
 SLICE_BYTES = 2 << 20
@@ -34,18 +33,6 @@ def share(spark: SparkSession, model: Model) -> Callable[[], Model]:
     return lambda: kind(*fields.value)
 
 
-def per_task(make: Callable[[], State]) -> Callable[[], State]:
-    """The function by which a task fetches its own working memory, which ``make`` sets up on first use."""
-    made: list[State] = []
-
-    def fetch() -> State:
-        if not made:
-            made.append(make())
-        return made[0]
-
-    return fetch
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several consecutive segments starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

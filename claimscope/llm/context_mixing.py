@@ -1,28 +1,33 @@
 """Language-model scoring by logistic context mixing, as in PAQ (Mahoney, 2005).
 
-A text is predicted bit by bit. For each context of 0 to 5 preceding bytes, a hashed table tells how often the
-bit was 0 and 1. A mixer adds up their log odds, with weights from one of several sets; a gate picks the set by
-the bit's place and by how many contexts are known. An adaptive probability map then refines the result.
+A text is predicted bit by bit. For each context of 0 to 5 preceding bytes, exact counts tell how often the bit
+was 0 and 1. A mixer adds up their log odds, with weights from one of several sets; a gate picks the set by the
+bit's place and by how many contexts are known. An adaptive probability map then refines the result.
 
 All that a prediction sees is a window of six bytes. So the corpus is first reduced to its distinct windows and
-their counts, and all bit-level work is done once per window. The tables are counted from all windows. The mixer
-and the map learn online, predicting each window before they are corrected by it, in parallel streams whose
-results are averaged. Scoring leaves them as they are, so a score depends neither on other texts nor on order.
+their counts, in a table that grows with it. Contexts of up to two bytes are few by arithmetic, and are broadcast.
+The table is cut into parts by the last three bytes of context, so a part has all counts of its longer contexts.
+
+The mixer and the map learn online, predicting each window before they are corrected by it, in a stream per part,
+and the results are averaged. Scoring leaves them as they are, so a score depends neither on other texts nor on
+order. The costs of the commonest windows are broadcast. Every other window is sent to its part and costed there.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import ColumnOrName
 from claimscope.llm import batches
-from claimscope.llm.columns import with_fields
+from claimscope.llm.columns import or_empty, private_name, with_fields
 from claimscope.llm.logistic import sigmoid
 from claimscope.sources.scratch import materialize
 
@@ -35,12 +40,17 @@ _KNOTS = np.linspace(-_LIMIT, _LIMIT, 25, dtype=np.float32)
 _BLOCK = 2048
 _CONTEXT_BITS = 8 * (ORDERS - 1)
 
-# Windows are hashed this many at a time, so that the working arrays stay in the processor's cache.
-_CHUNK = 2**16
+# The lowest orders, which are broadcast. They have at most 2**8 + 2**16 + 2**24 pairs of context and byte.
+_SHORT_ORDERS = 3
+
+# Windows are looked up this many at a time, so that the working arrays stay small.
+_CHUNK = 2**14
+
+# Costs are whole multiples of this many bits, so they add up the same in any order.
+_COST_UNIT = 2.0**-16
 
-# A count takes one byte: it is exact up to 32, and within 6% from there to over 10**13.
-_EXACT, _STEPS = 32, 8
-COUNT_LEVELS = np.append(np.arange(_EXACT), _EXACT * np.exp(np.arange(256 - _EXACT) / _STEPS)).astype(np.float32)
+# Windows of one part, each with its count in training or with the number of the row that asks for its cost.
+_PACKED = "part int, is_asked boolean, windows binary, numbers binary"
 
 # For each byte value, its bits from the highest, and before each bit the node 1 to 255 of the earlier ones.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
@@ -59,19 +69,60 @@ class Step(NamedTuple):
 
 
 class ContextModel(NamedTuple):
-    """``counts`` has each slot's levels of zeros and ones, ``weights`` a column per gate, ``shifts`` the map."""
+    """The counts of some contexts, ``weights`` with a column per gate, and ``shifts``, the map.
 
-    counts: np.ndarray
+    ``keys`` are sorted pairs of context and byte, and ``totals`` has the sum of the counts before each.
+    """
+
+    keys: np.ndarray
+    totals: np.ndarray
     weights: np.ndarray
     shifts: np.ndarray
 
-    def predict(self, windows: np.ndarray, seen: bool = False) -> tuple[np.ndarray, Step]:
-        """The bits of each window's last byte, and the log odds that they are 1.
+    def with_counts(self, keys: np.ndarray, counts: np.ndarray) -> "ContextModel":
+        """Adds the counts of higher orders than it has. Keys may repeat."""
+        keys, counts = _sum_by(keys, counts)
+        totals = np.append(self.totals, self.totals[-1] + np.cumsum(counts))
+        return self._replace(keys=np.append(self.keys, keys), totals=totals)
+
+    def with_windows(self, windows: np.ndarray, counts: np.ndarray) -> "ContextModel":
+        """Adds the long contexts of counted windows to the short ones."""
+        for order in range(_SHORT_ORDERS, ORDERS):
+            self = self.with_counts(_context_keys(windows, order), counts)
+        return self
+
+    def bit_counts(self, windows: np.ndarray) -> np.ndarray:
+        """How often a 0 and a 1 stood in the place of each bit, indexed by that value, order, window and bit."""
+        counts = np.empty((2, ORDERS, len(windows), 8), np.float32)
+        for order in range(ORDERS):
+            keys, numbers = np.unique(_context_keys(windows, order), return_inverse=True)
+            own = np.empty((2, len(keys), 8), np.float32)
+            # The bytes that agree up to a bit are a run of keys, and those with a 1 there are its upper end.
+            low, high = (self.totals[self.keys.searchsorted((keys >> 8) + end << 8)] for end in (0, 1))
+            for at, shift in enumerate(range(7, -1, -1)):
+                middle = self.totals[self.keys.searchsorted((keys >> shift | 1) << shift)]
+                own[0, :, at], own[1, :, at] = middle - low, high - middle
+                is_one = keys >> shift & 1 == 1
+                low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            counts[:, order] = own.take(numbers, axis=1)
+        return counts
+
+    def blocks(self, windows: np.ndarray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """Consecutive runs of at most ``size`` windows, with their ``bit_counts``."""
+        for first in range(0, len(windows), _CHUNK):
+            counts = self.bit_counts(windows[first : first + _CHUNK])
+            for start in range(0, counts.shape[2], size):
+                own = counts[:, :, start : start + size]
+                yield slice(first + start, first + start + own.shape[2]), own
+
+    def predict(self, windows: np.ndarray, counts: np.ndarray, seen: bool = False) -> tuple[np.ndarray, Step]:
+        """The bits of each window's last byte, and the log odds that they are 1, given their ``bit_counts``.
 
         Windows that were ``seen`` in counting have one occurrence taken out, so they look like new text.
         """
-        slots, nodes, bits = locate_bits(windows, len(self.counts))
-        zeros, ones = COUNT_LEVELS.take(np.moveaxis(self.counts.take(slots, axis=0), -1, 0))
+        last = windows >> _CONTEXT_BITS
+        nodes, bits = _NODES[last].ravel(), _BITS[last].ravel()
+        zeros, ones = counts.reshape(2, ORDERS, -1)
         if seen:
             zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
         inputs = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2))).clip(-_LIMIT, _LIMIT)
@@ -85,52 +136,41 @@ class ContextModel(NamedTuple):
     def cost(self, windows: np.ndarray) -> np.ndarray:
         """The bits that it takes to code each window's last byte."""
         costs = np.empty(len(windows))
-        for start in range(0, len(windows), _BLOCK):
-            bits, step = self.predict(windows[start : start + _BLOCK])
+        for block, counts in self.blocks(windows, _BLOCK):
+            bits, step = self.predict(windows[block], counts)
             nats = np.log1p(np.exp(step.refined * (1 - 2 * bits)))
-            costs[start : start + _BLOCK] = nats.reshape(-1, 8).sum(axis=1, dtype=np.float64) / math.log(2)
-        return costs
-
-    def score(self, texts: pa.Array) -> pa.Array:
-        return score_texts(texts, self.cost)
+            costs[block] = nats.reshape(-1, 8).sum(axis=1, dtype=np.float64) / math.log(2)
+        return (np.rint(costs / _COST_UNIT) * _COST_UNIT).astype(np.float32)
 
 
-class RecentCosts:
-    """A model's costs of the windows that a task met last, one at each of ``2**bits`` places of 16 bytes.
+class CorpusModel(NamedTuple):
+    """``shared`` has the short contexts, the mixer and the map, and ``parts`` every window with its count.
 
-    Most windows of a text occurred in earlier ones, and looking one up is far cheaper than predicting its bits.
-    A window that is not at its place is predicted again, so the size changes the speed and never a cost.
+    ``spectrum`` has a row for each count, highest first, with the number of windows that have it.
     """
 
-    def __init__(self, model: ContextModel, bits: int = 21) -> None:
-        self._model, self._shift = model, np.uint64(64 - bits)
-        self._entries = np.full(2**bits, np.array((-1, 0), [("window", np.int64), ("cost", np.float64)]))
+    shared: ContextModel
+    parts: DataFrame
+    n_parts: int
+    spectrum: np.ndarray
 
-    def cost(self, windows: np.ndarray) -> np.ndarray:
-        """The same as ``ContextModel.cost``."""
-        costs = np.empty(len(windows))
-        for start in range(0, len(windows), _CHUNK):
-            costs[start : start + _CHUNK] = self._look_up(windows[start : start + _CHUNK])
-        return costs
-
-    def _look_up(self, windows: np.ndarray) -> np.ndarray:
-        found = self._entries.take(self._places(windows))
-        missed = np.flatnonzero(found["window"] != windows)
-        distinct, numbers = np.unique(windows[missed], return_inverse=True)
-        fresh = np.rec.fromarrays([distinct, self._model.cost(distinct)], dtype=self._entries.dtype)
-        self._entries[self._places(distinct)] = fresh
-        found["cost"][missed] = fresh["cost"][numbers]
-        return found["cost"]
 
-    def _places(self, windows: np.ndarray) -> np.ndarray:
-        return (windows.view(np.uint64) * batches.GOLDEN >> self._shift).view(np.int64)
+class CommonCosts(NamedTuple):
+    """``costs`` ends in a 0, for windows that are not among ``windows``."""
 
+    windows: pd.Index
+    costs: np.ndarray
 
-def score_texts(texts: pa.Array, cost: Callable[[np.ndarray], np.ndarray]) -> pa.Array:
-    """Each text's ``score``, ``n_bytes`` and ``bits_per_byte``, given the ``cost`` of windows in bits."""
-    windows, offsets = byte_windows(texts)
-    bits, n_bytes = batches.segment_sums(cost(windows), offsets), np.diff(offsets)
-    return batches.struct_array(score=-bits * math.log10(2), n_bytes=n_bytes, bits_per_byte=bits / n_bytes)
+    def settle(self, texts: pa.Array) -> pa.Array:
+        """Each text's number of bytes, the bits of its common windows, and the other windows."""
+        windows, offsets = byte_windows(texts)
+        found = self.windows.get_indexer(windows)
+        rare = np.flatnonzero(found < 0)
+        return batches.struct_array(
+            n_bytes=np.diff(offsets),
+            bits=batches.segment_sums(self.costs[found], offsets),
+            rare=_as_binary(windows[rare], rare.searchsorted(offsets)),
+        )
 
 
 def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -151,49 +191,42 @@ def byte_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows, offsets
 
 
-def locate_bits(windows: np.ndarray, n_slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the eight bits of each window in turn: their slots with a row per order, their nodes, and themselves."""
-    last, context = windows >> _CONTEXT_BITS, (windows % 2**_CONTEXT_BITS).view(np.uint64)
-    orders = np.arange(ORDERS, dtype=np.uint64)[:, None]
-    hashes = ((context >> (_CONTEXT_BITS - 8 * orders)) * 8 + orders + 1) * batches.GOLDEN
-    hashes = (hashes ^ (hashes >> 29)) * batches.GOLDEN
-    firsts = ((hashes >> 32) * np.uint64(n_slots - 255) >> 32).view(np.int64)
-    return (firsts[:, :, None] + _NODES[last]).reshape(ORDERS, -1), _NODES[last].ravel(), _BITS[last].ravel()
-
-
-def fit_context_model(
-    docs: DataFrame, max_slots: int = 2**23, stream_windows: int = 250_000, text: str = "text"
-) -> ContextModel:
+def fit_context_model(docs: DataFrame, stream_windows: int = 250_000, text: str = "text") -> CorpusModel:
     """Learns from every byte of all documents. With none, every bit has even odds.
 
-    The hash table grows with the number of distinct windows. It is broadcast, at two bytes a slot, so it stops
-    at ``max_slots``, and contexts then share slots. Each online stream has about ``stream_windows`` windows.
+    No two contexts share a count, however many there are. Each part has about ``stream_windows`` windows.
     """
-    spark = docs.sparkSession
     windows = materialize(batches.sum_counts(docs.select(text), _count_windows, "long"))
-    n_windows = windows.count()
+    spectrum = windows.groupBy("count").agg(F.count("*").alias("n")).toArrow().sort_by([("count", "descending")])
+    spectrum = np.column_stack([column.to_numpy() for column in spectrum.columns])
+    n_parts = max(math.ceil(spectrum[:, 1].sum() / stream_windows), 1)
+    short = batches.sum_counts(windows, _count_short_contexts, "long").toArrow()
     untrained = ContextModel(
-        _count_bits(windows, max(min(32 * n_windows, max_slots), 1024)),
+        np.zeros(0, np.int64),
+        np.zeros(1, np.int64),
         np.full((ORDERS, _SETS), 1.5 / ORDERS, np.float32),
         np.zeros(256 * len(_KNOTS), np.float32),
-    )
-    fetch = batches.share(spark, untrained)
+    ).with_counts(short["value"].to_numpy(), short["count"].to_numpy())
+    fetch = batches.share(docs.sparkSession, untrained)
+
+    def pack(counted: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_pack(own["value"].to_numpy(), own["count"].to_numpy(), n_parts, False) for own in counted)
 
-    def learn(stream: pa.Table) -> pa.Table:
-        stream = stream.sort_by("draw")
-        learned = learn_online(fetch(), stream["value"].to_numpy(), stream["count"].to_numpy())
+    def learn(part: pa.Table) -> pa.Table:
+        values, counts = _unpack(part)
+        draws = np.argsort(_scrambled(values))
+        learned = learn_online(fetch().with_windows(values, counts), values[draws], counts[draws])
         values = np.concatenate([learned.weights.ravel(), learned.shifts]).astype(float)
         return pa.table({"place": np.arange(len(values)), "value": values})
 
-    if not n_windows:
-        return untrained
-    draws = windows.withColumn("draw", F.xxhash64("value"))
-    streams = draws.groupBy(F.pmod("draw", F.lit(math.ceil(n_windows / stream_windows))))
+    model = CorpusModel(untrained, windows.mapInArrow(pack, _PACKED), n_parts, spectrum)
+    if not len(spectrum):
+        return model
     # Decimals add up the same in any order, so reruns agree to the last bit.
-    means = streams.applyInArrow(learn, "place long, value double").groupBy("place")
+    means = model.parts.groupBy("part").applyInArrow(learn, "place long, value double").groupBy("place")
     means = means.agg(F.avg(F.col("value").cast("decimal(18,9)")).cast("float").alias("value"))
     weights, shifts = np.split(means.toArrow().sort_by("place")["value"].to_numpy(), [ORDERS * _SETS])
-    return untrained._replace(weights=weights.reshape(ORDERS, _SETS), shifts=shifts)
+    return model._replace(shared=untrained._replace(weights=weights.reshape(ORDERS, _SETS), shifts=shifts))
 
 
 def learn_online(
@@ -205,9 +238,9 @@ def learn_online(
     """
     model = model._replace(weights=model.weights.copy(), shifts=model.shifts.copy())
     weight_energy, shift_energy = np.ones(model.weights.shape), np.ones(model.shifts.shape)
-    for start in range(0, len(windows), block):
-        bits, step = model.predict(windows[start : start + block], seen=True)
-        times = np.repeat(counts[start : start + block], 8)
+    for run, bit_counts in model.blocks(windows, block):
+        bits, step = model.predict(windows[run], bit_counts, seen=True)
+        times = np.repeat(counts[run], 8)
 
         error = (bits - sigmoid(step.mixed)) * times
         gradient = np.array([np.bincount(step.gates, error * own, _SETS) for own in step.inputs])
@@ -222,20 +255,129 @@ def learn_online(
     return model
 
 
-def text_score(spark: SparkSession, model: ContextModel, text: ColumnOrName = "text") -> Column:
-    """A struct of ``score``, the log10 probability of the whole text, ``n_bytes`` and ``bits_per_byte``.
+def text_digest(text: ColumnOrName = "text") -> Column:
+    """The key by which a document finds its row of ``score_texts``."""
+    return F.unhex(F.sha2(or_empty(text).cast("binary"), 256))
+
 
-    A null or empty text is just the one byte that ends it.
+def score_texts(docs: DataFrame, model: CorpusModel, max_broadcast: int = 2**21, text: str = "text") -> DataFrame:
+    """A row per distinct text: ``digest``, ``score``, its log10 probability, ``n_bytes`` and ``bits_per_byte``.
+
+    A null or empty text is just the one byte that ends it. The costs of at most ``max_broadcast`` windows are
+    broadcast, which changes how much is shuffled and never a score.
     """
-    fetch = batches.share(spark, model)
-    recent = batches.per_task(lambda: RecentCosts(fetch()))
-    returns = "struct<score:double,n_bytes:long,bits_per_byte:double>"
-    return batches.text_udf(spark, lambda texts: score_texts(texts, recent().cost), returns)(text)
+    spark, n_parts = docs.sparkSession, model.n_parts
+    fetch_common = batches.share(spark, _common_costs(model, max_broadcast))
+    returns = "struct<n_bytes:long,bits:double,rare:binary>"
+    settle = batches.text_udf(spark, lambda texts: fetch_common().settle(texts), returns)
+
+    # The row numbers hold because the rows are written out with them.
+    rows = docs.select(text_digest(text).alias("digest"), settle(text).alias("own"))
+    rows = materialize(rows.select("digest", "own.*", F.monotonically_increasing_id().alias("row")))
+
+    def ask(unsettled: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in unsettled:
+            data, offsets = batches.text_bytes(batch["rare"])
+            yield _pack(data.view(np.int64), np.repeat(batch["row"].to_numpy(), np.diff(offsets) // 8), n_parts, True)
+
+    rest = _cost_in_parts(model, rows.select("row", "rare").mapInArrow(ask, _PACKED))
+    summed = rows.drop("rare").unionByName(rest, allowMissingColumns=True).groupBy("row")
+    summed = summed.agg(F.max("digest").alias("digest"), F.max("n_bytes").alias("n_bytes"), F.sum("bits").alias("bits"))
+    score, per_byte = -F.col("bits") * math.log10(2), F.col("bits") / F.col("n_bytes")
+    scores = summed.select("digest", score.alias("score"), "n_bytes", per_byte.alias("bits_per_byte"))
+    return materialize(scores.dropDuplicates(["digest"]))
+
+
+def score_documents(docs: DataFrame, model: CorpusModel, max_broadcast: int = 2**21, text: str = "text") -> DataFrame:
+    """Adds ``score``, ``n_bytes`` and ``bits_per_byte``, as in ``score_texts``."""
+    digest, own = map(private_name, ("digest", "own"))
+    fields = F.struct("score", "n_bytes", "bits_per_byte").alias(own)
+    scores = score_texts(docs, model, max_broadcast, text).select(F.col("digest").alias(digest), fields)
+    joined = docs.withColumn(digest, text_digest(text)).join(scores, digest, "left")
+    return with_fields(joined, F.col(own)).drop(digest, own)
+
+
+def _common_costs(model: CorpusModel, max_broadcast: int) -> CommonCosts:
+    """The costs of the commonest windows, down to the lowest count at which they are at most ``max_broadcast``."""
+    fitting = model.spectrum[np.cumsum(model.spectrum[:, 1]) <= max_broadcast, 0]
+    if not len(fitting):
+        return CommonCosts(pd.Index(np.zeros(0, np.int64)), np.zeros(1, np.float32))
+    fetch, least = batches.share(model.parts.sparkSession, model.shared), fitting[-1]
 
+    def cost(part: pa.Table) -> pa.Table:
+        windows, counts = _unpack(part)
+        common = np.sort(windows[counts >= least])
+        return pa.table({"window": common, "cost": fetch().with_windows(windows, counts).cost(common)})
 
-def score_documents(docs: DataFrame, model: ContextModel, text: str = "text") -> DataFrame:
-    """Adds the fields of ``text_score``."""
-    return with_fields(docs, text_score(docs.sparkSession, model, text))
+    found = model.parts.groupBy("part").applyInArrow(cost, "window long, cost float").toArrow()
+    return CommonCosts(pd.Index(found["window"].to_numpy()), np.append(found["cost"].to_numpy(), np.float32(0)))
+
+
+def _cost_in_parts(model: CorpusModel, asked: DataFrame) -> DataFrame:
+    """Partial sums of ``bits`` for each ``row``. A task holds one part's counts, and streams what is asked of it."""
+    fetch = batches.share(asked.sparkSession, model.shared)
+
+    def answer(packed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_runs(packed), lambda run: run["part"][0].as_py()):
+            counted, local = [], None
+            for run in runs:
+                if not run["is_asked"][0].as_py():
+                    counted.append(run)
+                    continue
+                if local is None:
+                    local = fetch().with_windows(*_unpack(pa.Table.from_batches(counted, run.schema)))
+                windows, rows = _unpack(pa.table(run))
+                distinct, numbers = np.unique(windows, return_inverse=True)
+                yield pa.record_batch(list(_sum_by(rows, local.cost(distinct).astype(float)[numbers])), ["row", "bits"])
+
+    in_order = model.parts.union(asked).repartition("part").sortWithinPartitions("part", "is_asked")
+    return in_order.mapInArrow(answer, "row long, bits double")
+
+
+def _runs(packed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cuts batches wherever ``part`` or ``is_asked`` changes."""
+    for batch in packed:
+        kinds = 2 * batch["part"].to_numpy().astype(np.int64) + batch["is_asked"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(np.diff(kinds, prepend=-1)).tolist()
+        yield from (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)]))
+
+
+def _pack(windows: np.ndarray, numbers: np.ndarray, n_parts: int, is_asked: bool) -> pa.RecordBatch:
+    """A row for each part that has any of the windows."""
+    parts = (_scrambled(_context_keys(windows, _SHORT_ORDERS) >> 8) >> 32) * np.uint64(n_parts) >> 32
+    order = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
+    sizes = np.bincount(parts.view(np.int64))
+    found = np.flatnonzero(sizes)
+    blobs = (_as_binary(values[order], batches.offsets_of(sizes[found])) for values in (windows, numbers))
+    columns = [found.astype(np.int32), np.full(len(found), is_asked), *blobs]
+    return pa.record_batch(columns, ["part", "is_asked", "windows", "numbers"])
+
+
+def _unpack(packed: pa.Table) -> list[np.ndarray]:
+    return [batches.text_bytes(packed[name].combine_chunks())[0].view(np.int64) for name in ("windows", "numbers")]
+
+
+def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return batches.binary_array(values.view(np.uint8), 8 * offsets).cast(pa.binary())
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """A hash that no two values share."""
+    hashes = values.view(np.uint64) * batches.GOLDEN
+    return (hashes ^ (hashes >> 29)) * batches.GOLDEN
+
+
+def _context_keys(windows: np.ndarray, order: int) -> np.ndarray:
+    """Numbers that spell out the order, that many bytes of context, and the last byte."""
+    context = (windows & 2**_CONTEXT_BITS - 1) >> _CONTEXT_BITS - 8 * order
+    return order << 8 * ORDERS | context << 8 | windows >> _CONTEXT_BITS
+
+
+def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of each one's values. No key is negative."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=-1))
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
 
 
 def _count_windows(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
@@ -244,20 +386,6 @@ def _count_windows(batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
         yield list(np.unique(byte_windows(texts)[0], return_counts=True))
 
 
-def _count_bits(windows: DataFrame, n_slots: int) -> np.ndarray:
-    """How often each slot saw a 0 and a 1 over all windows, as places in ``COUNT_LEVELS``."""
-
-    def counts_of(part: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
-        slots, _, bits = locate_bits(part["value"].to_numpy(), n_slots)
-        yield [(2 * slots + bits.astype(np.intp)).ravel(), np.tile(np.repeat(part["count"].to_numpy(), 8), ORDERS)]
-
-    # In this order equal contexts are neighbours, and their counts merge before they leave the task.
-    by_context = windows.sortWithinPartitions(F.col("value") % 2**_CONTEXT_BITS)
-    count = F.col("count")
-    beyond = F.least(F.round(_EXACT + _STEPS * F.log(count / _EXACT)), F.lit(255))
-    level = F.when(count <= _EXACT, count).otherwise(beyond).cast("smallint")
-    cells = batches.sum_counts(by_context, counts_of, "long").select(F.col("value").cast("int"), level.alias("level"))
-    levels = np.zeros(2 * n_slots, np.uint8)
-    for part in cells.toArrow().to_batches():
-        levels[part["value"].to_numpy()] = part["level"].to_numpy()
-    return levels.reshape(-1, 2)
+def _count_short_contexts(counted: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+    for order in range(_SHORT_ORDERS):
+        yield list(_sum_by(_context_keys(counted["value"].to_numpy(), order), counted["count"].to_numpy()))

@@ -88,8 +88,10 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     docs = table(spark, source, "documents").select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
     counts, model = unigrams.count_tokens(training), context_mixing.fit_context_model(training)
-    scored = unigrams.score_unigrams(docs.withColumn("mixed", context_mixing.text_score(spark, model)), counts)
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "mixed.*")
+    scored = unigrams.score_unigrams(docs.withColumn("digest", context_mixing.text_digest()), counts)
+    scored = scored.join(context_mixing.score_texts(docs, model), "digest", "left")
+    baseline = "n_tokens", "n_known", "train_tokens", "base_score"
+    return scored.select("doc_id", "held_out", *baseline, "score", "n_bytes", "bits_per_byte")
 
 
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:

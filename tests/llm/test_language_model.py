@@ -7,15 +7,7 @@ import pyarrow as pa
 import pytest
 
 from claimscope.llm import queries
-from claimscope.llm.context_mixing import (
-    COUNT_LEVELS,
-    ORDERS,
-    RecentCosts,
-    byte_windows,
-    fit_context_model,
-    locate_bits,
-    score_documents,
-)
+from claimscope.llm.context_mixing import ORDERS, byte_windows, fit_context_model, score_documents
 from claimscope.llm.unigrams import count_tokens, score_unigrams
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -38,6 +30,32 @@ def model(spark):
     return fit_context_model(numbered(spark, TRAINING), stream_windows=3_000)
 
 
+@pytest.fixture(scope="module")
+def whole(model):
+    return in_memory(model)
+
+
+def in_memory(model):
+    """The model with the counts of all its parts."""
+    rows = model.parts.collect()
+    columns = (b"".join(row[name] for row in rows) for name in ("windows", "numbers"))
+    return model.shared.with_windows(*(np.frombuffer(column, np.int64) for column in columns))
+
+
+def bit_counts_by_hand(windows, training):
+    def places(window):
+        *context, last = int(window).to_bytes(ORDERS, "little")
+        return [[(bytes(context[5 - order :]), f"{last:08b}"[:at]) for at in range(8)] for order in range(ORDERS)]
+
+    counts = Counter()
+    for window, times in Counter(byte_windows(pa.array(training))[0].tolist()).items():
+        for own in places(window):
+            for place, bit in zip(own, f"{window >> 40:08b}"):
+                counts[place, bit] += times
+    found = [[[[counts[place, bit] for bit in "01"] for place in own] for own in places(each)] for each in windows]
+    return np.array(found).transpose(3, 1, 0, 2)
+
+
 def tokens_by_hand(text):
     return [*split_words(ascii_lower(text)), None]
 
@@ -62,7 +80,7 @@ def unigrams_of(frame):
 
 
 def bits_per_byte(model, texts):
-    return model.score(pa.array(texts)).field("bits_per_byte").to_numpy().mean()
+    return np.mean([model.cost(byte_windows(pa.array([text]))[0]).mean(dtype=float) for text in texts])
 
 
 @pytest.mark.parametrize("max_broadcast", [1, 200, 2**20])
@@ -88,38 +106,46 @@ def test_no_window_reaches_into_another_text_however_short_they_are():
     assert byte_windows(pa.array(texts))[0].tolist() == expected
 
 
-def test_every_bit_of_the_corpus_is_counted_in_every_context(model):
-    slots, _, bits = locate_bits(byte_windows(pa.array(TRAINING))[0], len(model.counts))
-    expected = np.bincount((2 * slots + bits.astype(int)).ravel(), minlength=model.counts.size)
-    counted = COUNT_LEVELS[model.counts.ravel()]
-    assert np.array_equal(counted[expected <= 32], expected[expected <= 32]) and np.allclose(counted, expected, 0.065)
+def test_every_bit_of_the_corpus_is_counted_in_every_context(whole):
+    windows = np.unique(byte_windows(pa.array(TRAINING))[0])
+    assert np.array_equal(whole.bit_counts(windows), bit_counts_by_hand(windows, TRAINING))
+
+
+def test_unseen_contexts_read_no_counts_of_others_in_a_varied_corpus(spark):
+    # Made-up noise, in which nearly every window is new. Only the scored text has digits.
+    draw = np.random.default_rng(0)
+    noise = [draw.integers(97, 123, 10_000, np.uint8).tobytes().decode() for _ in range(40)]
+    varied = fit_context_model(numbered(spark, noise))
+    assert varied.n_parts > 1 and varied.spectrum[:, 1].sum() > 2**18
+    digits = "".join(map(str, draw.integers(0, 10, 2_000)))
+    assert not in_memory(varied).bit_counts(byte_windows(pa.array([digits]))[0][1:])[:, 1:].any()
 
 
 @pytest.mark.parametrize("context", [b"ering", b"\n\n\n\n\n", b"\xff\x00zq#"])
-def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
+def test_the_probabilities_of_the_next_byte_add_up_to_one(whole, context):
     windows = np.array([int.from_bytes(context + bytes([byte]), "little") for byte in range(256)])
-    assert (2.0 ** -model.cost(windows)).sum() == pytest.approx(1, abs=1e-4)
+    assert (2.0 ** -whole.cost(windows)).sum() == pytest.approx(1, abs=1e-4)
 
 
-@pytest.mark.parametrize("bits", [1, 8, 21])
-def test_remembered_costs_equal_predicted_ones_however_few_fit(model, bits):
-    recent = RecentCosts(model, bits)
-    for texts in ([prose(1, 20_000), *ODD_TEXTS], [], [prose(1, 300), prose(2, 300, "de"), "\0" * 9]):
-        windows = byte_windows(pa.array(texts, pa.string()))[0]
-        assert np.array_equal(recent.cost(windows), model.cost(windows))
+@pytest.mark.parametrize("max_broadcast", [1, 256, 2**21])
+def test_scores_equal_predicted_ones_however_few_costs_are_broadcast(spark, model, whole, max_broadcast):
+    texts = [prose(1, 20_000), *ODD_TEXTS, prose(1, 300), prose(2, 300, "de"), "\0" * 9]
+    bits = [whole.cost(byte_windows(pa.array([text], pa.string()))[0]).sum(dtype=float) for text in texts]
+    rows = by_id(score_documents(numbered(spark, texts), model, max_broadcast))
+    assert [row.score for row in rows] == [-own * math.log10(2) for own in bits]
 
 
-def test_learning_online_pays_on_unseen_text_and_foreign_text_costs_more(model):
+def test_learning_online_pays_on_unseen_text_and_foreign_text_costs_more(whole):
     unseen = [prose(seed, 300) for seed in range(100, 120)]
-    unrefined = model._replace(shifts=np.zeros_like(model.shifts))
-    unlearned = unrefined._replace(weights=np.full_like(model.weights, 1.5 / ORDERS))
-    assert bits_per_byte(model, unseen) < bits_per_byte(unrefined, unseen) < bits_per_byte(unlearned, unseen) < 2.5
-    assert bits_per_byte(model, [prose(1, 300, "de")]) > 2 * bits_per_byte(model, unseen)
+    unrefined = whole._replace(shifts=np.zeros_like(whole.shifts))
+    unlearned = unrefined._replace(weights=np.full_like(whole.weights, 1.5 / ORDERS))
+    assert bits_per_byte(whole, unseen) < bits_per_byte(unrefined, unseen) < bits_per_byte(unlearned, unseen) < 2.5
+    assert bits_per_byte(whole, [prose(1, 300, "de")]) > 2 * bits_per_byte(whole, unseen)
 
 
 def test_the_fit_does_not_depend_on_the_partitioning(spark, model):
     again = fit_context_model(numbered(spark, TRAINING).repartition(5), stream_windows=3_000)
-    assert all(np.array_equal(first, second) for first, second in zip(model, again))
+    assert all(np.array_equal(first, second) for first, second in zip(in_memory(model), in_memory(again)))
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, model):
