@@ -1,9 +1,10 @@
 """One solver for all generalised linear models: damped Newton steps on a sparse design.
 
 A row has one slot for the intercept, one per category column and one per number, however many categories
-there are. Each pass sums the loss, the gradient and the Hessian's non-zero entries in Spark. Only these sums
-are collected, to find the step by conjugate gradients. A step that raises the loss is halved, and a fit
-counts as converged only once its gradient has been measured to vanish. Separate models share the passes.
+there are. Each pass sums the loss, the gradient and the Hessian's non-zero entries in Spark. The step is found
+by conjugate gradients. Where the entries are many they stay in a table, and only one value per slot is collected.
+A step that raises the loss is halved, and a fit counts as converged only once its gradient has been measured to
+vanish. Separate models share the passes.
 """
 
 import math
@@ -12,18 +13,22 @@ from itertools import combinations_with_replacement
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import array_literal
 from claimscope.operators.joins import join_groups
 from claimscope.operators.rating import INTERCEPT, Term
-from claimscope.sources.scratch import materialize
+from claimscope.sources.scratch import materialize, short_lived
 from claimscope.sources.tables import small_table
 
 MAX_STEPS = 200
 TOLERANCE = 1e-10
 
+# Up to this many pairs of slots are collected, which saves a job for each product. More are multiplied in Spark.
+MAX_COLLECTED_PAIRS = 2**20
+
 # No coefficient moves further in one step. Far from the optimum, Newton's method overshoots an exponential.
 _LONGEST_STEP = 3.0
 
@@ -72,14 +77,12 @@ class Fit(NamedTuple):
 
 
 class _Sums(NamedTuple):
-    """The Hessian is given by the entries of one triangle."""
+    """``pairs`` has ``i``, ``j`` and ``entry`` for one triangle of the Hessian, without its diagonal."""
 
     losses: np.ndarray
     gradient: np.ndarray
     diagonal: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    entries: np.ndarray
+    pairs: pa.Table | DataFrame
 
 
 def fit_linear(
@@ -107,25 +110,27 @@ def fit_linear(
         return Fit({}, 0, 0.0, True)
     is_intercept = np.array([feature == INTERCEPT for _, feature, _ in keys])
     model_of, ridge = np.cumsum(is_intercept) - 1, penalty * ~is_intercept
-    add_up = _summer(_design(rows, keys, totals, categories, numbers), FAMILIES[family], 1 + len(categories), numbers)
+    design = _design(rows, keys, totals, categories, numbers)
+    add_up = _summer(design, FAMILIES[family], 1 + len(categories), numbers, len(keys))
 
     beta, step = np.zeros(len(keys)), np.zeros(len(keys))
     beta[is_intercept] = [FAMILIES[family].link(total / weight) for weight, total in totals.values()]
     lowest = np.full(len(totals), np.inf)
     for steps in range(max_steps + 1):
         trial = beta + step
-        sums = add_up(trial)
-        losses = np.bincount(model_of, sums.losses + ridge * trial**2 / 2)
-        better = losses <= lowest + 1e-12 * (1 + np.abs(losses)) if steps else np.isfinite(losses)
-        better &= np.isfinite(np.bincount(model_of, sums.diagonal + sums.gradient + sums.losses))
-        taken, lowest = better[model_of], np.where(better, losses, lowest)
-        beta = np.where(taken, trial, beta)
-        gradient = np.where(taken, sums.gradient + ridge * beta, 0.0)
-        diagonal = np.where(taken, np.maximum(sums.diagonal + ridge, np.finfo(float).tiny), 1.0)
-        imbalance = float(np.abs(gradient / diagonal).max()) if better.all() else math.inf
-        if imbalance <= tolerance:
-            break
-        newton = _solve(sums._replace(entries=np.where(taken[sums.left], sums.entries, 0.0)), diagonal, -gradient)
+        with short_lived(rows.sparkSession):
+            sums = add_up(trial)
+            losses = np.bincount(model_of, sums.losses + ridge * trial**2 / 2)
+            better = losses <= lowest + 1e-12 * (1 + np.abs(losses)) if steps else np.isfinite(losses)
+            better &= np.isfinite(np.bincount(model_of, sums.diagonal + sums.gradient + sums.losses))
+            taken, lowest = better[model_of], np.where(better, losses, lowest)
+            beta = np.where(taken, trial, beta)
+            gradient = np.where(taken, sums.gradient + ridge * beta, 0.0)
+            diagonal = np.where(taken, np.maximum(sums.diagonal + ridge, np.finfo(float).tiny), 1.0)
+            imbalance = float(np.abs(gradient / diagonal).max()) if better.all() else math.inf
+            if imbalance <= tolerance:
+                break
+            newton = _solve(sums.pairs, taken, diagonal, -gradient)
         longest = np.maximum.reduceat(np.abs(newton), np.flatnonzero(is_intercept))
         step = np.where(taken, newton / np.maximum(longest / _LONGEST_STEP, 1)[model_of], step / 2)
 
@@ -170,7 +175,7 @@ def _design(
     return materialize(rows.select("label", F.expr("weight / total").alias("share"), *slots, *numbers))
 
 
-def _summer(design: DataFrame, family: Family, indicators: int, numbers: Sequence[str]) -> Callable:
+def _summer(design: DataFrame, family: Family, indicators: int, numbers: Sequence[str], n_slots: int) -> Callable:
     """The function that makes one pass at given coefficients. The slots of the numbers follow the intercept's."""
     inputs = [(f"slot_{at}", "1D") for at in range(indicators)]
     inputs += [(f"slot_0 + {at}", f"double({name})") for at, name in enumerate(numbers, 1)]
@@ -183,31 +188,60 @@ def _summer(design: DataFrame, family: Family, indicators: int, numbers: Sequenc
         for first, second in combinations_with_replacement(inputs, 2)
     )
 
-    def add_up(beta: np.ndarray) -> _Sums:
+    def by_pair(beta: np.ndarray) -> DataFrame:
         rows = design.withColumn("beta", array_literal(beta.tolist(), "double"))
         rows = rows.selectExpr(*design.columns, f"{linear} AS linear").selectExpr(*design.columns, *parts)
         terms = rows.selectExpr(f"inline(array({pairs}))").where("i IS NOT NULL AND j IS NOT NULL")
-        sums = terms.groupBy("i", "j").sum("entry", "gradient", "loss").toArrow()
-        left, right, entries, gradient, losses = (column.to_numpy() for column in sums.columns)
-        own = left == right
-        by_slot = (np.bincount(left[own], values[own], len(beta)) for values in (losses, gradient, entries))
-        return _Sums(*by_slot, left[~own], right[~own], entries[~own])
+        return terms.groupBy("i", "j").agg(*(F.sum(name).alias(name) for name in ("entry", "gradient", "loss")))
+
+    are_few = math.comb(n_slots, 2) <= MAX_COLLECTED_PAIRS
+    are_few = are_few or by_pair(np.zeros(n_slots)).where("i != j").count() <= MAX_COLLECTED_PAIRS
+
+    def add_up(beta: np.ndarray) -> _Sums:
+        if are_few:
+            sums = by_pair(beta).toArrow()
+            is_own = sums["i"].to_numpy() == sums["j"].to_numpy()
+            own, others = sums.filter(is_own), sums.filter(~is_own)
+        else:
+            sums = materialize(by_pair(beta))
+            own, others = sums.where("i = j").toArrow(), sums.where("i != j")
+        slots, _, entries, gradient, losses = (column.to_numpy() for column in own.columns)
+        return _Sums(*(np.bincount(slots, values, n_slots) for values in (losses, gradient, entries)), others)
 
     return add_up
 
 
-def _solve(sums: _Sums, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _multiplier(pairs: pa.Table | DataFrame, taken: np.ndarray, scale: np.ndarray) -> Callable:
+    """The function that multiplies by the scaled Hessian without its diagonal. Slots not ``taken`` get 0."""
+    size = len(scale)
+    if isinstance(pairs, pa.Table):
+        left, right, entries = (pairs[name].to_numpy() for name in ("i", "j", "entry"))
+        entries = np.where(taken[left], entries, 0.0) * scale[left] * scale[right]
+        return lambda vector: (
+            np.bincount(left, entries * vector[right], size) + np.bincount(right, entries * vector[left], size)
+        )
+    both_ways = pairs.selectExpr("stack(2, i, j, j, i) AS (i, j)", "entry")
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        values = pa.table({"j": np.flatnonzero(taken).astype(np.int32), "value": (scale * vector)[taken]})
+        products = both_ways.join(F.broadcast(pairs.sparkSession.createDataFrame(values)), "j")
+        sums = products.groupBy("i").agg(F.expr("sum(entry * value)")).toArrow()
+        return scale * np.bincount(*(column.to_numpy() for column in sums.columns), size)
+
+    return multiply
+
+
+def _solve(pairs: pa.Table | DataFrame, taken: np.ndarray, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Conjugate gradients on the Hessian scaled to a unit diagonal. A trace more on it settles collinear slots."""
     scale, size = diagonal**-0.5, len(target)
-    entries = sums.entries * scale[sums.left] * scale[sums.right]
+    multiply = _multiplier(pairs, taken, scale)
     solution, residual = np.zeros(size), target * scale
     direction, error = residual, residual @ residual
     goal = 1e-20 * error
     for _ in range(10 * size):
         if error <= goal:
             break
-        image = (1 + 1e-9) * direction + np.bincount(sums.left, entries * direction[sums.right], size)
-        image += np.bincount(sums.right, entries * direction[sums.left], size)
+        image = (1 + 1e-9) * direction + multiply(direction)
         length = error / (direction @ image)
         solution, residual = solution + length * direction, residual - length * image
         error, earlier = residual @ residual, error
