@@ -1,7 +1,8 @@
 """The corpus operators with their standard settings, each applied to a whole table of a source.
 
 A source is a folder or a catalog database with ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
-quality, toxic) for some of them, and ``embeddings`` (vec_id, embedding).
+quality, toxic) for some of them, ``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html) and
+``conversations`` (conv_id, turn, role, text).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,9 +10,12 @@ from pyspark.sql import functions as F
 
 from claimscope.llm import (
     context_mixing,
+    conversations,
+    extraction,
     language,
     licenses,
     mixing,
+    negatives,
     neighbours,
     pieces,
     quality,
@@ -107,3 +111,19 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
     mixed = mixing.mix_sources(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), "size", length_odds(F.col("size")))
     taken = (F.col("copies") * F.col("size")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
+
+
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """Extracts the article of every page, by the template that the pages of its host have in common."""
+    extracted = extraction.extract_main_text(table(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def hard_negatives(spark: SparkSession, source: str, every: int = 100) -> DataFrame:
+    """Mines training triples for the embeddings whose id is divisible by ``every``."""
+    return negatives.mine_hard_negatives(table(spark, source, "embeddings"), lambda key: key % every == 0)
+
+
+def conversation_repairs(spark: SparkSession, source: str) -> DataFrame:
+    """Counts the faults of every conversation, and tells the cheapest edits that mend it."""
+    return conversations.summarise_repairs(conversations.repair_conversations(table(spark, source, "conversations")))
