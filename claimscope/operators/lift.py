@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
-from claimscope.operators.ordered import ntile, running_sum, with_rank, with_running
+from claimscope.operators.bands import count_bands, rank_by_bands, rank_in_bands, with_band
+from claimscope.operators.ordered import ntile, running_sum, with_running
 from claimscope.operators.percentiles import value_at
 
 DECILES = 10
@@ -18,9 +19,13 @@ def assign_deciles(
     """Adds ``rank``, ``group_size`` and ``decile``: exactly ``ntile(n)`` by rising score, then key.
 
     Decile 1 is the lowest risk. A row whose score is null or NaN has no place in the order and is left out.
+    The frame is read several times and never copied, so materialize one that is costly to compute.
     """
-    scored = frame.where(F.col(score).isNotNull() & ~F.isnan(score))
-    return with_rank(scored, [score, key], by).withColumn("decile", ntile(n))
+    return rank_by_bands(_rankable(frame, score), [score, key], by).withColumn("decile", ntile(n))
+
+
+def _rankable(frame: DataFrame, score: str) -> DataFrame:
+    return frame.where(F.col(score).isNotNull() & ~F.isnan(score))
 
 
 def lift_table(
@@ -31,16 +36,33 @@ def lift_table(
     n: int = DECILES,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The claims, the range of predictions, and the mean predicted and actual cost in each decile."""
-    deciles = assign_deciles(scored.select(*by, key, score, label), score, key, n, by)
+    """The claims, the range of predictions, and the mean predicted and actual cost in each decile.
+
+    The deciles are those of ``assign_deciles``, and the frame is read as often. A band of score and key that lies
+    within one decile enters by its sums. Only the bands that a boundary runs through, ``n - 1`` at most in each
+    group, are sorted.
+    """
+    banded = with_band(_rankable(scored, score).select(*by, key, score, label), [*by, score, key])
+    sums = [
+        F.min(score).alias("_lowest"),
+        F.max(score).alias("_highest"),
+        F.sum(F.col(score).cast("double")).alias("_predicted"),
+        F.sum(F.col(label).cast("double")).alias("_actual"),
+        F.count(label).alias("_labelled"),
+    ]
+    first, last = (ntile(n, F.col("_before") + rows) for rows in (1, F.col("_rows")))
+    bands = count_bands(banded, by, *sums)
+    divided = rank_in_bands(banded, bands.where(first != last), [score, key], by)
+    parts = divided.groupBy(*by, ntile(n).alias("decile")).agg(F.count("*").alias("_rows"), *sums)
+    parts = parts.union(bands.where(first == last).withColumn("decile", first).select(parts.columns))
     # Held within its range, the mean cannot fall from one decile to the next through summation error.
-    mean_score = F.least(F.greatest(F.avg(score), F.min(score)), F.max(score))
-    return deciles.groupBy(*by, "decile").agg(
-        F.count("*").alias("claims"),
-        F.min(score).alias("min_prediction"),
-        F.max(score).alias("max_prediction"),
+    mean_score = F.least(F.greatest(F.sum("_predicted") / F.sum("_rows"), F.min("_lowest")), F.max("_highest"))
+    return parts.groupBy(*by, "decile").agg(
+        F.sum("_rows").alias("claims"),
+        F.min("_lowest").alias("min_prediction"),
+        F.max("_highest").alias("max_prediction"),
         mean_score.alias("avg_predicted_cost"),
-        F.avg(label).alias("avg_actual_cost"),
+        F.try_divide(F.sum("_actual"), F.sum("_labelled")).alias("avg_actual_cost"),
     )
 
 

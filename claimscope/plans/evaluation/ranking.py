@@ -12,6 +12,7 @@ from claimscope.functions.numeric import finite_or_null, is_finite
 from claimscope.operators import lift
 from claimscope.operators.comparison import by_model
 from claimscope.plans.scored import CHALLENGER, INCUMBENT, LOGGED_MODELS, judged_claims
+from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
 
@@ -31,7 +32,7 @@ def lift_table(spark: SparkSession, source: str, output_dir: str | None = None)
 
     Actual cost should rise steeply from decile to decile, and predicted cost should stay close to it.
     """
-    claims = judged_claims(spark, source).select("claim_id", policy.COST, *LOGGED_MODELS.values())
+    claims = materialize(judged_claims(spark, source).select("claim_id", policy.COST, *LOGGED_MODELS.values()))
     deciles = lift.lift_table(by_model(claims, LOGGED_MODELS), by=["model"])
     stored = Warehouse.at(spark, output_dir).table("lift_table").replace(lift.in_decile_order(deciles, "model"))
     return lift.in_decile_order(stored, "model")
@@ -43,7 +44,8 @@ def lift_ratio(spark: SparkSession, source: str) -> DataFrame:
     It does so for the whole book and within each brand, where the model can't lean on differences between
     brands. A group needs at least ten claims.
     """
-    claims = judged_claims(spark, source).withColumn("scope", F.explode(F.array(F.lit("all"), F.lit("brand"))))
+    claims = materialize(judged_claims(spark, source).select("claim_id", "brand", policy.COST, CHALLENGER))
+    claims = claims.withColumn("scope", F.explode(F.array(F.lit("all"), F.lit("brand"))))
     claims = claims.withColumn("brand", F.when(F.col("scope") == "brand", F.col("brand")))
     group = ["scope", "brand"]
     return lift.lift_ratio(lift.lift_table(claims, score=CHALLENGER, by=group), group)
@@ -57,8 +59,8 @@ def double_lift_chart(spark: SparkSession, source: str) -> DataFrame:
     """
     claims = judged_claims(spark, source).where((F.col(INCUMBENT) > 0) & (F.col(CHALLENGER) > 0))
     ratio = (F.col(CHALLENGER) / F.col(INCUMBENT)).alias("ratio")
-    deciles = lift.assign_deciles(claims.select("claim_id", ratio, policy.COST, INCUMBENT, CHALLENGER), "ratio")
-    means = deciles.groupBy("decile").agg(
+    claims = materialize(claims.select("claim_id", ratio, policy.COST, INCUMBENT, CHALLENGER))
+    means = lift.assign_deciles(claims, "ratio").groupBy("decile").agg(
         F.count("*").alias("claims"),
         *(F.avg(score).alias(f"avg_{model}") for model, score in LOGGED_MODELS.items()),
         F.avg(policy.COST).alias("avg_actual_cost"),
@@ -76,7 +78,8 @@ def decile_migration(spark: SparkSession, source: str) -> DataFrame:
     claims = judged_claims(spark, source).select("claim_id", policy.COST, *LOGGED_MODELS.values())
     for model, score in LOGGED_MODELS.items():
         kept = [name for name in claims.columns if name != score]
-        claims = lift.assign_deciles(claims, score).select(*kept, F.col("decile").alias(f"{model}_decile"))
+        ranked = lift.assign_deciles(materialize(claims), score)
+        claims = ranked.select(*kept, F.col("decile").alias(f"{model}_decile"))
     moves = claims.groupBy("incumbent_decile", "challenger_decile").agg(
         F.count("*").alias("claims"), F.avg(policy.COST).alias("avg_actual_cost")
     )
