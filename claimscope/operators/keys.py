@@ -22,11 +22,9 @@ def latest_per_key(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -
 def newer_than_stored(incoming: DataFrame, stored: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's latest incoming row, unless ``stored`` already holds that or a later one.
 
-    A stored row without the ``order`` columns, or with nulls in them, is older than any incoming row.
+    A stored row with nulls in the ``order`` columns is older than any incoming row.
     """
     latest = latest_per_key(incoming, [key], order)
-    if not set(order) <= set(stored.columns):
-        return latest
     known = stored.dropna(subset=list(order)).select(F.col(key).alias("_key"), F.struct(*order).alias("_order"))
     return latest.join(known, (F.col(key) == F.col("_key")) & (F.struct(*order) <= F.col("_order")), "anti")
 

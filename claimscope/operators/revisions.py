@@ -13,6 +13,12 @@ from claimscope.operators.keys import latest_per_key, newer_than_stored
 VERSION = ("changed_at", "revision_id")
 
 
+def unrevised(rows: DataFrame) -> DataFrame:
+    """Gives rows that have had no revision the columns in which a stored table keeps track of them."""
+    kinds = zip(VERSION, ("timestamp_ntz", "bigint"))
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in kinds} | {"is_deleted": F.lit(False)})
+
+
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     return latest_per_key(revisions, ["claim_id"], VERSION)
 

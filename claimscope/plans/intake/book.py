@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators.revisions import unapplied_revisions
+from claimscope.operators.revisions import unapplied_revisions, unrevised
 from claimscope.sources.schemas import SCHEMAS
-from claimscope.sources.stored import Warehouse
+from claimscope.sources.stored import StoredTable, Warehouse
 from claimscope.sources.tables import load, publish_table
 
 
@@ -19,11 +19,17 @@ def merge_claim_revisions(spark: SparkSession, source: str, output_dir: str | No
     table = Warehouse.at(spark, output_dir).table("claims")
     revisions = load(spark, source, "claim_revisions")
     if not table.exists():
-        table.replace(load(spark, source, "claims"))
-    table.upsert(unapplied_revisions(revisions, table.read(with_deleted=True)), ["claim_id"])
+        table.replace(unrevised(load(spark, source, "claims")))
+    table.upsert(unapplied_revisions(revisions, tracked_rows(table)), ["claim_id"])
     return table.read().select(*SCHEMAS["claims"], F.col("revision_id").alias("last_revision_id"))
 
 
+def tracked_rows(table: StoredTable) -> DataFrame:
+    """A table's rows with their versions and withdrawals. One that was built without them is rewritten once."""
+    rows = table.read(with_deleted=True)
+    return rows if "revision_id" in rows.columns else table.replace(unrevised(rows))
+
+
 def publish_claims_table(
     spark: SparkSession,
     source: str,

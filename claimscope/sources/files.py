@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import json
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,6 +29,16 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(hadoop_path) or ())
 
 
+def newest(spark: SparkSession, paths: Iterable[str]) -> str | None:
+    """The one of some files that was written last, or None if none exists."""
+    written = {}
+    for path in paths:
+        file_system, hadoop_path = _resolve(spark, path)
+        if file_system.isFile(hadoop_path):
+            written[path] = file_system.getFileStatus(hadoop_path).getModificationTime()
+    return max(written, key=written.get, default=None)
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     file_system, hadoop_path = _resolve(spark, path)
     stream = file_system.open(hadoop_path)
@@ -37,13 +48,13 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, content: Any) -> None:
+def write_json(spark: SparkSession, path: str, content: Any, indent: int | None = 1) -> None:
     """Writes a small file. It takes its name, from any earlier file, in one step and only once it is complete."""
     file_system, hadoop_path = _resolve(spark, path)
     pending = hadoop_path.suffix(".pending")
     stream = file_system.create(pending, True)
     try:
-        stream.write(json.dumps(content, indent=1).encode())
+        stream.write(json.dumps(content, indent=indent).encode())
     finally:
         stream.close()
     rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")

@@ -2,8 +2,8 @@
 
 Overwriting Parquet in place deletes the old files first, so a job that stops midway destroys the table. Here
 the name is a view in the catalog, and the files have two folders that take turns. A replacement overwrites the
-idle one, and only then is the view pointed at it. Added and changed rows are written beside the live copy, and
-the view merges them in. A small note repeats what the view says, for sessions whose catalog does not last.
+idle one, and only then is the view pointed at it. Later rows go to a plain table partitioned by ``batch``, which
+the view takes in. Nothing else is recorded: a folder counts once Spark has marked it with ``_SUCCESS``.
 """
 
 import hashlib
@@ -11,39 +11,26 @@ import logging
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from claimscope.operators.joins import join_groups
 from claimscope.sources import catalog, files, scratch
 
 log = logging.getLogger(__name__)
 
 DELETED = "is_deleted"
 
-# Upserts make reading dearer. After this many, the next one rewrites the table.
-MAX_PENDING_UPSERTS = 64
-
-
-class _Note(NamedTuple):
-    """The last write's ``number``, the live ``copy`` and its columns, and the ``changes`` that go with it."""
-
-    number: int
-    schema: dict
-    copy: str = "a"
-    copied: Sequence[str] = ()
-    changes: int = 0
-    key: Sequence[str] = ()
+# The folder of a table's batches is called this, followed by the columns of its key if it has one.
+_BATCHES = "_since/batches"
 
 
 @dataclass(frozen=True)
 class StoredTable:
     """The view ``name`` and its files. Beside ``replace``, it takes either ``append`` or ``upsert``, not both.
 
-    A write whose ``number`` has been used does nothing, so a stream that passes its batch number can replay a
-    batch. There is one writer at a time, and a frame that was read stays valid until the second replacement.
+    A ``batch`` that has been written is not written again, so a stream that passes its number can replay one.
+    There is one writer at a time, and a frame that was read stays valid until the second replacement.
     """
 
     spark: SparkSession
@@ -51,103 +38,88 @@ class StoredTable:
     path: str
 
     def exists(self) -> bool:
-        return self._note() is not None
+        return self._live_copy() is not None
 
     def create(self, ddl: str) -> "StoredTable":
-        """Starts an empty table with these columns as write 0, unless the table is there already."""
+        """Starts an empty table with these columns, unless the table is there already."""
         if not self.exists():
-            self._switch(_Note(0, StructType.fromDDL(ddl).jsonValue()))
+            self.replace(self.spark.range(0).select().to(StructType.fromDDL(ddl)))
         return self
 
     def read(self, with_deleted: bool = False) -> DataFrame:
         """The view's rows. ``with_deleted`` adds those that only mark a deletion, and their ``is_deleted``."""
-        if not (note := self._note()):
+        if not (copy := self._live_copy()):
             raise FileNotFoundError(f"No table has been stored at {self.path}")
-        self._publish(note)
-        return self._rows(note, with_deleted)
-
-    def replace(self, frame: DataFrame, number: int | None = None) -> DataFrame:
-        """Makes ``frame`` the whole table and returns the stored rows."""
-        if note := self._note():
-            # A stop within the last switch may have left the view on the folder that is about to be overwritten.
-            self._publish(note)
-        note = note or _Note(-1, {}, "b")
-        if (number := note.number + 1 if number is None else number) > note.number:
-            note = _Note(number, frame.schema.jsonValue(), "a" if note.copy == "b" else "b", frame.columns)
-            frame.write.parquet(self._folder(note), mode="overwrite")
-            self._switch(note)
-        return self._rows(note)
-
-    def append(self, frame: DataFrame, number: int | None = None, partition_by: Sequence[str] = ()) -> None:
-        self._change(frame, number, (), partition_by)
-
-    def upsert(self, frame: DataFrame, key: Sequence[str], number: int | None = None) -> None:
-        """Adds rows, one for each key, or replaces those with the same key. Earlier rows get null in new columns."""
-        note = self._note()
-        if note and note.changes and (note.changes >= MAX_PENDING_UPSERTS or set(frame.columns) != set(_columns(note))):
-            kept = join_groups(self.read(with_deleted=True), frame.select(*key), key, "anti")
-            self.replace(frame.unionByName(kept, allowMissingColumns=True), number)
-        else:
-            self._change(frame, number, key, ())
-
-    def _change(self, frame: DataFrame, number: int | None, key: Sequence[str], partition_by: Sequence[str]) -> None:
-        note = self._note() or _Note(-1, {"type": "struct", "fields": []})
-        if (number := note.number + 1 if number is None else number) <= note.number:
-            return
-        folder = f"{self._changes(note)}/change={note.changes + 1}"
-        frame.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
-        has_rows = not self.spark.read.schema(frame.schema).parquet(folder).isEmpty()
-        if has_rows or set(frame.columns) != set(_columns(note)):
-            changes = note.changes + has_rows
-            self._switch(note._replace(number=number, schema=frame.schema.jsonValue(), changes=changes, key=key))
-
-    def _rows(self, note: _Note, with_deleted: bool = False) -> DataFrame:
-        schema = StructType.fromJson(note.schema)
-        sources = {"base": self.spark.read.schema(schema).parquet(self._folder(note))} if note.copied else {}
-        if note.changes:
-            sources["changes"] = self.spark.read.schema(schema.add("change", "integer")).parquet(self._changes(note))
-        return self.spark.sql(_statement(note, "{base}", "{changes}", with_deleted), **sources)
-
-    def _note(self) -> _Note | None:
-        path = f"{self.path}/current.json"
-        return _Note(**files.read_json(self.spark, path)) if files.is_file(self.spark, path) else None
-
-    def _switch(self, note: _Note) -> None:
-        files.write_json(self.spark, f"{self.path}/current.json", note._asdict())
-        self._publish(note)
-
-    def _publish(self, note: _Note) -> None:
-        base, changes = (f"parquet.`{path}`" for path in (self._folder(note), self._changes(note)))
-        catalog.point_view(self.spark, self.name, _statement(note, base, changes))
-
-    def _folder(self, note: _Note) -> str:
-        return f"{self.path}/{note.copy}"
-
-    def _changes(self, note: _Note) -> str:
-        return f"{self._folder(note)}/_since/changes"
-
-
-def _columns(note: _Note) -> dict[str, str]:
-    return {field.name: field.dataType.simpleString() for field in StructType.fromJson(note.schema)}
-
-
-def _statement(note: _Note, base: str, changes: str, with_deleted: bool = False) -> str:
-    """The current rows in plain SQL: the copy's, less those whose key has changed, and each key's last change."""
-    types = _columns(note)
-    names = ", ".join(f"`{name}`" for name in types)
-    lacking = {name: f"cast(NULL AS {kind}) AS " for name, kind in types.items() if name not in note.copied}
-    padded = ", ".join(f"{lacking.get(name, '')}`{name}`" for name in types)
-    rows = f"SELECT {padded} " + (f"FROM {base}" if note.copied else "WHERE false")
-    changed = f"SELECT {names} FROM {changes} WHERE change <= {note.changes}"
-    if note.changes and note.key:
-        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in note.key)
-        rows = f"SELECT * FROM ({rows}) old ANTI JOIN ({changed}) new ON {same_key}"
-    if note.changes > 1 and note.key:
-        latest = changed.replace(names, f"max_by(struct({names}), change) AS latest", 1)
-        changed = f"SELECT latest.* FROM ({latest} GROUP BY {', '.join(note.key)})"
-    rows = f"{rows} UNION ALL {changed}" if note.changes else rows
-    hides = DELETED in types and not with_deleted
-    return f"SELECT * EXCEPT ({DELETED}) FROM ({rows}) WHERE {DELETED} IS NOT TRUE" if hides else rows
+        columns = self.spark.read.parquet(copy).columns
+        if with_deleted:
+            return self.spark.sql(self._statement(copy, columns))
+        self._point_view(copy, columns)
+        return self.spark.table(self.name)
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Makes ``frame`` the whole table and returns it as it was stored."""
+        if live := self._live_copy():
+            # A stop within the last replacement may have left the view on the folder that is about to be overwritten.
+            self._point_view(live, self.spark.read.parquet(live).columns)
+        idle = f"{self.path}/b" if live and live.endswith("/a") else f"{self.path}/a"
+        frame.write.parquet(idle, mode="overwrite")
+        self._point_view(idle, frame.columns)
+        return self.spark.read.schema(frame.schema).parquet(idle)
+
+    def append(self, frame: DataFrame, batch: int | None = None, partition_by: Sequence[str] = ()) -> None:
+        """Adds rows with the table's columns."""
+        self._add(frame, (), batch, partition_by)
+
+    def upsert(self, frame: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
+        """Adds rows with the table's columns, one for each key. The view shows only a key's latest."""
+        self._add(frame, key, batch, ())
+
+    def _add(self, frame: DataFrame, key: Sequence[str], batch: int | None, partition_by: Sequence[str]) -> None:
+        if not self.exists():
+            is_whole = batch is None and not partition_by
+            self.replace(frame if is_whole else frame.limit(0))
+            if is_whole:
+                return
+        copy = self._live_copy()
+        columns, last = self.spark.read.parquet(copy).columns, max(self._batches(copy, "_SUCCESS"), default=0)
+        if set(frame.columns) != set(columns):
+            raise ValueError(f"{self.name} has the columns {columns}, not {frame.columns}; replace it to change them")
+        if (batch := last + 1 if batch is None else batch) > last:
+            folder = f"{copy}/{'-'.join([_BATCHES, *key])}/batch={batch}"
+            frame.write.parquet(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+            if not self.spark.read.schema(frame.schema).parquet(folder).isEmpty():
+                self._point_view(copy, columns)
+
+    def _live_copy(self) -> str | None:
+        """The folder that was completed last. A session with a new catalog finds the table this way too."""
+        marker = files.newest(self.spark, [f"{self.path}/{copy}/_SUCCESS" for copy in "ab"])
+        return marker and marker.rpartition("/")[0]
+
+    def _batches(self, copy: str, holding: str) -> dict[int, str]:
+        """The batches that hold a file matching a pattern, each with the folder that it is a partition of."""
+        paths = (path.rsplit("/", 2) for path in files.matching(self.spark, f"{copy}/{_BATCHES}*/batch=*/{holding}"))
+        return {int(partition.removeprefix("batch=")): folder for folder, partition, _ in paths}
+
+    def _point_view(self, copy: str, columns: Sequence[str]) -> None:
+        rows = self._statement(copy, columns)
+        current = f"SELECT * EXCEPT ({DELETED}) FROM ({rows}) WHERE {DELETED} IS NOT TRUE"
+        catalog.point_view(self.spark, self.name, current if DELETED in columns else rows)
+
+    def _statement(self, copy: str, columns: Sequence[str]) -> str:
+        """The rows of the copy and of its complete batches in plain SQL; with a key, only each key's latest."""
+        names = ", ".join(f"`{name}`" for name in columns)
+        rows, filled = f"SELECT {names} FROM parquet.`{copy}`", self._batches(copy, "[^_.]*")
+        if not (last := max(filled.keys() & self._batches(copy, "_SUCCESS"), default=0)):
+            return rows
+        batches, key = f"parquet.`{filled[last]}` WHERE batch <= {last}", filled[last].rpartition("/")[2].split("-")[1:]
+        if not key:
+            return f"{rows} UNION ALL SELECT {names} FROM {batches}"
+        same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in key)
+        age = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY batch DESC)"
+        return (
+            f"WITH new AS (SELECT * FROM {batches}) {rows} old ANTI JOIN new ON {same_key} "
+            f"UNION ALL SELECT {names} FROM (SELECT *, {age} AS _age FROM new) WHERE _age = 1"
+        )
 
 
 @dataclass(frozen=True)

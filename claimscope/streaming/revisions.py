@@ -15,7 +15,7 @@ from claimscope.operators.revisions import VERSION
 from claimscope.plans.scored import LOGGED_MODELS
 from claimscope.sources.stored import Warehouse
 from claimscope.streaming.keyed import SIGN, latest_row_changes, next_answer_changes
-from claimscope.streaming.runtime import Pace, first_deliveries, read_feed, run_batches
+from claimscope.streaming.runtime import Pace, advance, first_deliveries, read_feed, run_batches
 
 # A valuation gives early feedback on a notice's reserve if it comes at most this long after the report.
 FIRST_VALUATION_WITHIN = timedelta(days=30)
@@ -37,7 +37,7 @@ def stream_incurred_totals(
     """
     warehouse = Warehouse.at(spark, output_dir)
     sums = warehouse.table("incurred_sums").create(
-        "brand string, is_open boolean, magnitude int, claims bigint, units decimal(38,0)"
+        "brand string, is_open boolean, magnitude int, claims bigint, units decimal(38,0), batch bigint"
     )
     totals = warehouse.table("incurred_totals").create(
         "brand string, claims bigint, open_claims bigint, settled_cost double, open_reserve double"
@@ -46,9 +46,12 @@ def stream_incurred_totals(
     def apply_changes(changes: DataFrame, number: int) -> None:
         amount = F.col("amount") * F.col(SIGN)
         terms = changes.where("NOT is_deleted").select("brand", "is_open", magnitude(amount), SIGN, units(amount))
-        merged = sums.read().union(terms).groupBy(*_SUM_KEY)
-        merged = merged.agg(F.sum("claims").alias("claims"), F.sum("units").alias("units")).where("claims > 0")
-        totals.replace(_incurred_totals(sums.replace(merged, number)), number)
+
+        def add_terms(earlier: DataFrame) -> DataFrame:
+            merged = earlier.union(terms).groupBy(*_SUM_KEY)
+            return merged.agg(F.sum("claims").alias("claims"), F.sum("units").alias("units")).where("claims > 0")
+
+        totals.replace(_incurred_totals(advance(sums, number, add_terms)))
 
     book = read_feed(spark, source, "claims", Pace())
     revisions = read_feed(spark, source, "claim_revisions", pace)
@@ -127,13 +130,13 @@ def stream_model_error_monitor(
 
     valuations = first_deliveries(_valuations(read_feed(spark, source, "claim_revisions", pace)), "revision_id")
     valuations = valuations.join(scores, "claim_id")
-    table.create(weekly_errors(spark.createDataFrame([], valuations.schema), None).schema.toDDL())
+    table.create(weekly_errors(spark.createDataFrame([], valuations.schema), None).schema.toDDL() + ", batch bigint")
 
     def add_valuations(batch: DataFrame, number: int) -> None:
-        table.replace(weekly_errors(batch, table.read()), number)
+        advance(table, number, lambda earlier: weekly_errors(batch, earlier))
 
     run_batches(valuations, warehouse, "model_error_monitor", add_valuations, pace)
-    return table.read().drop(*sums)
+    return table.read().drop("batch", *sums)
 
 
 def stream_first_valuation(

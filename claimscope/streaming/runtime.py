@@ -5,12 +5,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from claimscope.sources import files, scratch
 from claimscope.sources.catalog import is_path
 from claimscope.sources.schemas import SCHEMAS, as_ddl, require_columns
-from claimscope.sources.stored import Warehouse
+from claimscope.sources.stored import StoredTable, Warehouse
 from claimscope.sources.tables import locate
 
 # State grows with the feed, so it belongs on disk, and each batch should upload only what it changed.
@@ -62,7 +63,7 @@ def run_batches(
 ) -> None:
     """Calls ``apply(rows, number)`` for each batch. After a stop, the last one may come again.
 
-    Numbers count from 1 and are meant as write numbers of stored tables, which ignore a repeat. The rows
+    Numbers count from 1 and are meant as batch numbers of stored tables, which ignore a repeat. The rows
     are staged in the shared folder first. So the stream's state is updated once however often they are used,
     and they are joined as an ordinary table of known size, with adaptive execution splitting hot keys.
     All of a batch's scratch files are removed when it ends.
@@ -76,6 +77,14 @@ def run_batches(
     run(stream.writeStream.outputMode(output_mode).foreachBatch(stage_and_apply), warehouse, name, pace)
 
 
+def advance(totals: StoredTable, number: int, update: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Replaces running totals by their ``update``, unless their column ``batch`` shows that this one is in them."""
+    rows = totals.read()
+    if rows.where(F.col("batch") >= number).isEmpty():
+        rows = totals.replace(update(rows.drop("batch")).withColumn("batch", F.lit(number).cast("bigint")))
+    return rows.drop("batch")
+
+
 def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -> None:
     """Runs a stream at its pace, keeping its progress in the warehouse beside the tables that it writes."""
     writer = writer.option("checkpointLocation", warehouse.folder(f"_streams/{name}"))

@@ -47,7 +47,7 @@ class Outage:
     def _failing_once(self, write):
         def write_and_fail(table, *arguments, **options):
             written = write(table, *arguments, **options)
-            if table.path not in self.failed and options.get("number") != 0:
+            if table.path not in self.failed:
                 self.failed.add(table.path)
                 raise InterruptedError("made-up outage")
             return written
@@ -123,7 +123,7 @@ def test_an_endless_burst_costs_each_batch_the_same(spark, warehouse, tmp_path,
     assert rows_of(result) == [(1000, times[0], times[-1], 600, len({notice["claim_id"] for notice in notices}))]
 
     # A batch can read only what earlier ones stored. A notice adds at most two overlaps and takes back one.
-    changes = list((tmp_path / "warehouse" / "_tables").rglob("change=*"))
+    changes = list((tmp_path / "warehouse" / "_tables").rglob("batch=*"))
     assert len(changes) >= 20 and all(pq.read_table(folder).num_rows <= 3 * 30 for folder in changes)
     assert warehouse.table("burst_overlaps").read().isEmpty()
 
@@ -150,7 +150,7 @@ def test_a_batch_stores_only_the_notices_whose_first_valuation_changes(spark, wa
     assert deliver(0, on_the_edges + tied) == {0: 1, 1: None, 2: None, 3: 4, 4: 6, 5: None}
     late = [valuation(7, 4, 8 * tick), valuation(8, 3, tick), *tied, valuation(large, 4, 7 * tick)]
     assert deliver(1, late) == {0: 1, 1: None, 2: None, 3: 4, 4: large, 5: None}
-    changes = sorted((tmp_path / "warehouse" / "_tables").rglob("change=*"))
+    changes = sorted((tmp_path / "warehouse" / "_tables").rglob("batch=*"))
     assert [pq.read_table(folder).num_rows for folder in changes] == [6, 1]
 
 

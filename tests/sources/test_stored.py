@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from claimscope.sources import files, stored
+from claimscope.sources import catalog, stored
 from claimscope.sources.tables import small_table
 from tests.support import rows_of
 
@@ -56,14 +56,15 @@ def test_a_write_that_fails_leaves_the_earlier_table(spark, table, rows, write):
 
 def test_a_view_that_is_lost_or_behind_is_put_right(spark, table, rows, monkeypatch):
     table.replace(rows((1, "a")))
-    write_json = files.write_json
+    point_view = catalog.point_view
 
-    def write_and_stop(*arguments):
-        write_json(*arguments)
-        raise InterruptedError
+    def stop_before_the_switch(session, name, statement):
+        if "/b`" in statement:
+            raise InterruptedError
+        point_view(session, name, statement)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(files, "write_json", write_and_stop)
+        patch.setattr(catalog, "point_view", stop_before_the_switch)
         table.replace(rows((2, "b")))
     assert rows_of(spark.table(table.name)) == [(1, "a")]
     with pytest.raises(PySparkException):
@@ -85,29 +86,49 @@ def test_an_empty_upsert_changes_nothing(spark, table, rows):
     assert spark.sql(f"SHOW CREATE TABLE {table.name}").collect() == before
 
 
-def test_a_replayed_write_number_adds_nothing(table, rows):
+def test_a_replayed_batch_adds_nothing(table, rows):
     for number, key in [(1, 1), (1, 1), (2, 2), (1, 1), (2, 2)]:
         table.append(rows((key, "a")), number)
     assert rows_of(table.read()) == [(1, "a"), (2, "a")]
 
 
-@pytest.mark.parametrize("max_pending", [64, 1])
-def test_the_last_upsert_of_a_key_wins_with_or_without_compaction(table, rows, monkeypatch, max_pending):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", max_pending)
+def compact(table):
+    table.replace(table.read(with_deleted=True))
+
+
+@pytest.mark.parametrize("between", [lambda table: None, compact], ids=["as_written", "compacted"])
+def test_the_last_upsert_of_a_key_wins_with_or_without_compaction(table, rows, between):
     table.replace(rows((1, "kept"), (2, "old"), (None, "old")))
     table.upsert(rows((2, "second"), (3, "new")), ["key"])
+    between(table)
     table.upsert(rows((2, "first"), (None, None)), ["key"])
     table.upsert(rows(), ["key"])
+    table.spark.sql(f"DROP VIEW {table.name}")
     assert dict(table.read().collect()) == {1: "kept", 2: "first", 3: "new", None: None}
     assert table.read().count() == 4
     assert rows_of(table.spark.table(table.name)) == rows_of(table.read())
 
 
-@pytest.mark.parametrize("max_pending", [64, 1])
-def test_deleted_rows_are_hidden_but_remembered(table, rows, monkeypatch, max_pending):
-    monkeypatch.setattr(stored, "MAX_PENDING_UPSERTS", max_pending)
-    table.replace(rows((1, "kept"), (2, "old"), (3, "old")))
+@pytest.mark.parametrize("between", [lambda table: None, compact], ids=["as_written", "compacted"])
+def test_deleted_rows_are_hidden_but_remembered(table, rows, between):
+    table.replace(rows((1, "kept"), (2, "old"), (3, "old")).withColumn("is_deleted", F.lit(None).cast("boolean")))
     table.upsert(rows((2, None), (3, None)).withColumn("is_deleted", F.lit(True)), ["key"])
+    between(table)
     table.upsert(rows((3, "back")).withColumn("is_deleted", F.lit(False)), ["key"])
     assert rows_of(table.read()) == rows_of(table.spark.table(table.name)) == [(1, "kept"), (3, "back")]
     assert rows_of(table.read(with_deleted=True), "key", "is_deleted") == [(1, None), (2, True), (3, False)]
+
+
+def test_a_batch_that_was_not_completed_is_not_seen_and_is_written_again(table, rows):
+    table.create("key int, value string").append(rows((1, "a")), 1)
+    unmarked = rows((2, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{table.path}/a/_since/batches/batch=2")
+    assert rows_of(table.read()) == [(1, "a")]
+    table.append(rows((2, "whole")), 2)
+    assert rows_of(table.read()) == [(1, "a"), (2, "whole")]
+
+
+def test_rows_with_other_columns_are_refused(table, rows):
+    table.replace(rows((1, "a")))
+    with pytest.raises(ValueError, match="replace it"):
+        table.append(rows((2, "b")).drop("value"))
