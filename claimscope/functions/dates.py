@@ -13,14 +13,18 @@ from claimscope.functions.numeric import quotient
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 
-def weekend_flag(day: ColumnOrName, weekend: Sequence[int] = policy.WEEKEND_DAYS) -> Column:
-    """1 on a weekend day, else 0, also for a null date."""
-    return F.when(F.dayofweek(day).isin(*weekend), 1).otherwise(0)
+def weekend_flag_sql(day: str, weekend: Sequence[int] = policy.WEEKEND_DAYS) -> str:
+    """1 on a weekend day, else 0, also for a null date. It is SQL so that a model can store it."""
+    return _flag_sql(f"dayofweek(`{day}`)", weekend)
 
 
-def winter_flag(day: ColumnOrName, winter: Sequence[int] = policy.WINTER_MONTHS) -> Column:
+def winter_flag_sql(day: str, winter: Sequence[int] = policy.WINTER_MONTHS) -> str:
     """1 in a winter month, else 0, also for a null date."""
-    return F.when(F.month(day).isin(*winter), 1).otherwise(0)
+    return _flag_sql(f"month(`{day}`)", winter)
+
+
+def _flag_sql(part: str, values: Sequence[int]) -> str:
+    return f"if({part} IN ({', '.join(map(str, values)) or 'NULL'}), 1, 0)"
 
 
 def week_start(day: ColumnOrName) -> Column:

@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from claimscope.plans.evaluation import calibration, errors, ranking, triage
 from claimscope.plans.features import encoding, profiles, samples, tables
 from claimscope.plans.intake import book, exports, history, incidents, quality
-from claimscope.plans.lifecycle import handoff, portable, registration, run_log, scoring, stages
-from claimscope.plans.pricing import frequency, losses, rating, stores
+from claimscope.plans.lifecycle import handoff, inputs, portable, registration, run_log, scoring, stages
+from claimscope.plans.pricing import frequency, losses, rating, severity, stores
 from claimscope.plans.reserving import audits, development, movements, projections
 from claimscope.plans.risk import hazards, portfolio, sketches
-from claimscope.plans.training import bakeoff, glm, litigation, trees, validation
+from claimscope.plans.training import bakeoff, experiments, glm, litigation, trees, validation
 from claimscope.streaming import bursts, notices, revisions
 
 Job = Callable[..., DataFrame]
@@ -46,12 +46,14 @@ AREAS: dict[str, tuple[Job, ...]] = {
         bakeoff.model_bakeoff_lift,
         bakeoff.holdout_predictions,
         bakeoff.bakeoff_by_segment,
+        experiments.run_model_experiment,
         glm.fit_gamma_glm,
         glm.glm_penalty_path,
         glm.glm_per_brand,
         trees.gbt_learning_curve,
         trees.tune_gbt,
         trees.gbt_feature_importance,
+        trees.publish_gbt_trees,
         trees.store_age_effects,
         validation.cross_validate_models,
         validation.out_of_time_backtest,
@@ -61,6 +63,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         stages.run_all_stages,
         handoff.hand_off_named_tables,
         registration.train_and_register_model,
+        inputs.register_with_inferred_signature,
         registration.retrain_and_promote,
         portable.export_portable_models,
         scoring.score_new_claims,
@@ -106,6 +109,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         stores.allocate_cost_to_stores,
         stores.store_experience_rating,
         frequency.price_store_years,
+        severity.store_level_severity,
         losses.severity_trend,
         losses.cost_by_layer,
     ),

@@ -11,9 +11,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.models.newton import MAX_STEPS, TOLERANCE, fit_linear
-from claimscope.operators.joins import join_groups
-from claimscope.sources.tables import small_table
+from claimscope.models.linear import fit_linear
+from claimscope.models.newton import MAX_STEPS, TOLERANCE
+from claimscope.operators.joins import join_groups, overall
+from claimscope.operators.rating import INTERCEPT
+from claimscope.sources.scratch import materialize
 
 
 class Balance(NamedTuple):
@@ -37,13 +39,16 @@ def balance_factors(
     """
     claims = F.col("claims")
     limits = {"max_steps": max_steps, "tolerance": tolerance}
-    fit = fit_linear(totals, "poisson", F.col("total_cost") / claims, claims, columns, null_is_category=True, **limits)
-    terms = fit.terms.get(None, [])
+    # Every value goes behind a mark, so that the empty text is free to stand for null.
+    marked = totals.withColumns({name: F.coalesce(F.concat(F.lit("="), name), F.lit("")) for name in columns})
+    fit = fit_linear(marked, "poisson", F.col("total_cost") / claims, claims, columns, **limits)
+    terms = materialize(fit.coefficients)
 
     def table(column: str) -> DataFrame:
-        level = terms[0].coefficient if terms and column == columns[0] else 0.0
-        rows = [(term.category, math.exp(level + term.coefficient)) for term in terms if term.feature == column]
-        return small_table(totals.sparkSession, rows, f"{column} string, {column}_factor double")
+        level = overall(terms.where(F.col("feature") == INTERCEPT), F.sum("coefficient"))
+        factor = F.exp(F.col("coefficient") + (level if column == columns[0] else 0.0)).alias(f"{column}_factor")
+        value = F.when(F.col("category") != "", F.substr("category", F.lit(2))).alias(column)
+        return terms.where(F.col("feature") == column).select(value, factor)
 
     return Balance({column: table(column) for column in columns}, fit.steps, fit.imbalance, fit.converged)
 

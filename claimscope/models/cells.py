@@ -6,7 +6,6 @@ The claims are read once, by an aggregate that combines before the shuffle, and
 of a fit run over the cells, whose number depends on the predictors and not on the size of the book.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,23 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
+from claimscope.estimators.base import LABEL, WEIGHT
 from claimscope.functions.metrics import squared_error
 from claimscope.functions.numeric import is_positive, weighted_mean
-from claimscope.operators.features import VECTOR, Encoding, calendar_features, fit_features
-from claimscope.sources.scratch import checkpoint, materialize
+from claimscope.operators.features import Encoding, calendar_features, fit_features
+from claimscope.operators.layout import FEATURES
+from claimscope.sources.scratch import materialize
 
-WEIGHT = "claims"
-LABEL = "mean_label"
 
-CELLS_PER_TASK = 10_000
+def is_usable() -> Column:
+    """A Gamma model needs a cost above zero, and a feature vector needs a store age."""
+    return is_positive(policy.COST) & F.col("store_age_years").isNotNull()
 
 
 def usable_claims(claims: DataFrame) -> DataFrame:
-    """The claims a cost model can learn from, with their calendar features.
-
-    A Gamma model needs a cost above zero, and a feature vector needs a store age.
-    """
-    return calendar_features(claims.where(is_positive(policy.COST) & F.col("store_age_years").isNotNull()))
+    """The claims a cost model can learn from, with their calendar features."""
+    return calendar_features(claims.where(is_usable()))
 
 
 def summarise(claims: DataFrame, by: Sequence[str] = policy.PREDICTORS, label: str = policy.COST) -> DataFrame:
@@ -62,29 +60,14 @@ class TrainingSet:
 
     @classmethod
     def of(cls, cells: DataFrame, encoding: Encoding | None = None) -> "TrainingSet":
-        """Learns the encoding from these cells alone, unless one is given."""
-        count, claims, mean_label = cells.agg(F.count("*"), F.sum(WEIGHT), weighted_mean(LABEL, WEIGHT)).first()
-        if not count:
+        """Learns the standard encoding from these cells alone, unless one is given. Cells may be encoded already."""
+        claims, mean_label = cells.agg(F.sum(WEIGHT), weighted_mean(LABEL, WEIGHT)).first()
+        if not claims:
             raise ValueError("There are no usable claims to train on")
-        encoding = encoding or fit_features(cells, weight=WEIGHT)
-        predictors = [*encoding.vocabularies, *encoding.numbers]
-        # Trees pick their thresholds from a seeded sample, so a repeatable fit needs a repeatable layout.
-        laid_out = cells.repartition(math.ceil(count / CELLS_PER_TASK), *predictors).groupBy(*predictors)
-        merged = laid_out.agg(F.sum(WEIGHT).alias(WEIGHT), weighted_mean(LABEL, WEIGHT).alias(LABEL))
-        vectors = encoding.vectors(merged.sortWithinPartitions(*predictors))
-        vectors = vectors.withMetadata(VECTOR, _slot_kinds(encoding, indicators_split=count > 1))
-        return cls(encoding, checkpoint(vectors), claims, mean_label)
+        return cls(encoding or fit_features(cells, weight=WEIGHT), cells, claims, mean_label)
 
     @property
     def rows(self) -> DataFrame:
-        """The cells as MLlib takes them."""
-        return self.cells.select(VECTOR, LABEL, WEIGHT)
-
-
-def _slot_kinds(encoding: Encoding, indicators_split: bool) -> dict:
-    """MLlib's description of a vector. Declared as binary, even the rarest indicator can be split on."""
-    kinds = {"binary": [], "numeric": []}
-    for index, slot in enumerate(encoding.slots):
-        kinds["binary" if indicators_split and slot.category is not None else "numeric"].append({"idx": index})
-    attributes = {kind: slots for kind, slots in kinds.items() if slots}
-    return {"ml_attr": {"attrs": attributes, "num_attrs": len(encoding.slots)}}
+        """The cells as an estimator takes them."""
+        encoded = self.cells if self.encoding.has_encoded(self.cells) else self.encoding.vectors(self.cells)
+        return encoded.select(FEATURES, LABEL, WEIGHT)

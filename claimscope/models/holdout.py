@@ -1,6 +1,6 @@
 """Usable claims divided into training and held-out sets."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -11,10 +11,11 @@ from claimscope import policy
 from claimscope.execution import concurrently
 from claimscope.functions.metrics import mae, rmse
 from claimscope.functions.numeric import is_positive
-from claimscope.models.cells import TrainingSet, summarise, usable_claims
+from claimscope.models.cells import WEIGHT, TrainingSet, summarise, usable_claims
 from claimscope.models.severity import STANDARD_FITS, FittedModel
-from claimscope.operators.features import FEATURES, Encoding
+from claimscope.operators.features import Encoding, fit_features
 from claimscope.operators.joins import join_groups
+from claimscope.operators.layout import FEATURES
 from claimscope.operators.sampling import assign_cohort
 from claimscope.sources.scratch import materialize
 
@@ -41,28 +42,41 @@ def subset(frame: DataFrame, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Holdout:
-    """``claims`` and their ``cells``, each with a ``subset``, and the 'train' cells ready for fitting."""
+    """``claims`` and their ``cells``, each with a ``subset``, and the 'train' cells ready for fitting.
+
+    Claims are in one cell if they agree in the columns ``predictors``.
+    """
 
     claims: DataFrame
     cells: DataFrame
+    predictors: Sequence[str]
     training: TrainingSet
 
     @classmethod
     def of_claims(cls, claims: DataFrame, shares: Mapping[str, float] = policy.HOLDOUT_SHARES) -> "Holdout":
-        """From raw claims. Only training claims shape the encoding."""
-        return cls._of(with_subset(usable_claims(claims), shares))
+        """From raw claims, with the standard predictors."""
+        return cls.of_predictors(usable_claims(claims), policy.CATEGORIES, policy.NUMBERS, shares)
 
     @classmethod
-    def of_features(cls, feature_table: DataFrame) -> "Holdout":
-        """From a stored feature table, keeping the encoding that it was made with."""
-        encoding = Encoding.of(feature_table)
-        usable = feature_table.where(is_positive(policy.COST) & F.isnotnull(FEATURES))
-        return cls._of(with_subset(encoding.decode(usable)), encoding)
+    def of_predictors(
+        cls,
+        usable: DataFrame,
+        categories: Sequence[str],
+        numbers: Sequence[str],
+        shares: Mapping[str, float] = policy.HOLDOUT_SHARES,
+    ) -> "Holdout":
+        """From usable claims with any predictors. Only training claims shape the encoding."""
+        labelled, predictors = with_subset(usable, shares), [*categories, *numbers]
+        cells = summarise(labelled, [SUBSET, *predictors])
+        encoding = fit_features(subset(cells, "train"), categories, numbers, WEIGHT)
+        return cls(labelled, cells, predictors, TrainingSet.of(subset(cells, "train"), encoding))
 
     @classmethod
-    def _of(cls, labelled: DataFrame, encoding: Encoding | None = None) -> "Holdout":
-        cells = summarise(labelled, [SUBSET, *policy.PREDICTORS])
-        return cls(labelled, cells, TrainingSet.of(subset(cells, "train"), encoding))
+    def of_features(cls, vectors: DataFrame, encoding: Encoding) -> "Holdout":
+        """From a stored feature table and its encoding. The models learn from the vectors as they are."""
+        labelled = with_subset(vectors.where(is_positive(policy.COST) & F.isnotnull(FEATURES)))
+        cells = summarise(labelled, [SUBSET, FEATURES])
+        return cls(labelled, cells, [FEATURES], TrainingSet.of(subset(cells, "train"), encoding))
 
     @property
     def test_claims(self) -> DataFrame:
@@ -77,10 +91,10 @@ class Holdout:
 
         The models score the cells, each with its own encoding, and the claims look their predictions up.
         """
-        cells = subset(self.cells, "test").select(*policy.PREDICTORS)
+        cells = subset(self.cells, "test").select(*self.predictors)
         for name, model in models.items():
             cells = model.predict(cells, name)
-        predicted = join_groups(self.test_claims, materialize(cells), policy.PREDICTORS)
+        predicted = join_groups(self.test_claims, materialize(cells), self.predictors)
         return predicted.select("claim_id", policy.COST, *models)
 
     def test_errors(self, *models: FittedModel) -> list[Errors]:

@@ -14,7 +14,6 @@ from claimscope.functions.metrics import squared_error
 from claimscope.functions.numeric import weighted_mean
 from claimscope.models.cells import LABEL, WEIGHT, TrainingSet
 from claimscope.models.severity import FittedModel
-from claimscope.operators.features import VECTOR
 
 
 def rmse_by_trees(model: FittedModel, cells: DataFrame) -> list[float | None]:
@@ -22,8 +21,7 @@ def rmse_by_trees(model: FittedModel, cells: DataFrame) -> list[float | None]:
     within_cells = cells.agg(weighted_mean("variance", WEIGHT)).first()[0]
     if within_cells is None:
         return [None] * model.max_iter
-    rows = model.encoding.vectors(cells).select(VECTOR, LABEL, WEIGHT)
-    return [sqrt(within_cells + missed) for missed in model.regressor.evaluateEachIteration(rows, "squared")]
+    return [sqrt(within_cells + missed) for missed in model.regressor.errors_by_trees(model.encoding.vectors(cells))]
 
 
 def feature_importance(model: FittedModel, training: TrainingSet) -> dict[str, float]:
@@ -32,13 +30,13 @@ def feature_importance(model: FittedModel, training: TrainingSet) -> dict[str, f
     MLlib's own figure overrates later trees, which are grown on doubled residuals and then shrunk. Here
     each tree counts by how much it really lowers the training error.
     """
-    at_start = training.rows.agg(weighted_mean(squared_error(LABEL, F.lit(model.baseline)), WEIGHT)).first()[0]
-    errors = [at_start, *model.regressor.evaluateEachIteration(training.rows, "squared")]
+    at_start = training.cells.agg(weighted_mean(squared_error(LABEL, F.lit(model.baseline)), WEIGHT)).first()[0]
+    errors = [at_start, *model.regressor.errors_by_trees(training.rows)]
     removed = np.maximum(-np.diff(errors), 0.0)
-    by_slot = removed @ np.array([tree.featureImportances.toArray() for tree in model.regressor.trees])
-    shares = dict.fromkeys([*model.encoding.vocabularies, *model.encoding.numbers], 0.0)
-    for slot, amount in zip(model.encoding.slots, by_slot):
-        shares[slot.feature] += float(amount / by_slot.sum()) if amount else 0.0
+    by_input = removed @ np.array([tree.featureImportances.toArray() for tree in model.regressor.booster.trees])
+    shares = dict.fromkeys(model.encoding.layout.predictors, 0.0)
+    for own, amount in zip(model.regressor.inputs, by_input):
+        shares[own.feature] += float(amount / by_input.sum()) if amount else 0.0
     return shares
 
 

@@ -1,71 +1,59 @@
-"""One solver for all generalised linear models: damped Newton steps on a sparse design.
+"""One solver for all generalised linear models: damped Newton steps on a Schur complement that Spark sums.
 
-A row has one slot for the intercept, one per category column and one per number, however many categories
-there are. Each pass sums the loss, the gradient and the Hessian's non-zero entries in Spark. The step is found
-by conjugate gradients. Where the entries are many they stay in a table, and only one value per slot is collected.
-A step that raises the loss is halved, and a fit counts as converged only once its gradient has been measured to
-vanish. Separate models share the passes.
+The rows are shuffled once, so that each category of the widest block is in one task. That block's coefficients never
+leave the tasks (see ``elimination``), and a step for the shared ones is one pass that shuffles nothing but sums. A
+category with too many rows for one task is shared too, and its rows are spread over all of them.
+
+The complement is summed in full for the ``DENSE_SLOTS`` commonest shared slots, and by its diagonal for any others.
+Its inverse preconditions conjugate gradients. So with no others the first direction is the exact step, and a model
+with a second very wide block takes a further pass for each refinement. A step that raises the loss is halved, and a
+fit has converged only once its gradient has been measured to vanish. Separate models share the passes.
 """
 
 import math
-from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement
-from typing import Any, NamedTuple
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import array_literal
-from claimscope.operators.joins import join_groups
-from claimscope.operators.rating import INTERCEPT, Term
-from claimscope.sources.scratch import materialize, short_lived
+from claimscope.models.elimination import Part, Problem, Sums
+from claimscope.models.families import Family
+from claimscope.sources.scratch import checkpoint, materialize
 from claimscope.sources.tables import small_table
 
 MAX_STEPS = 200
 TOLERANCE = 1e-10
 
-# Up to this many pairs of slots are collected, which saves a job for each product. More are multiplied in Spark.
-MAX_COLLECTED_PAIRS = 2**20
-
-# No coefficient moves further in one step. Far from the optimum, Newton's method overshoots an exponential.
-_LONGEST_STEP = 3.0
+INTERCEPT_SLOT = -1
+COEFFICIENT_SCHEMA = "model bigint, slot int, coefficient double, weight double"
 
+# A task holds about this many rows in memory, and is not worth starting for fewer than a tenth of that.
+ROWS_PER_TASK = 200_000
 
-class Family(NamedTuple):
-    """A row's loss and its two derivatives, as SQL over ``linear`` and ``label``; the link and its inverse."""
+# The summed matrix has at most this many rows and columns, which is 32 MB.
+DENSE_SLOTS = 2_048
 
-    loss: str
-    slope: str
-    curvature: str
-    link: Callable[[float], float]
-    mean: str
+# Every task gets the shared coefficients with their keys, 100 MB at most.
+MAX_SHARED_SLOTS = 2**22
 
+# On a unit diagonal, less curvature than this is rounding error: the slots are collinear, and no step goes that way.
+_FLAT = 1e-12
 
-FAMILIES = {
-    "gamma": Family(
-        "label * exp(-linear) + linear", "1 - label * exp(-linear)", "label * exp(-linear)", math.log, "exp({})"
-    ),
-    "poisson": Family("exp(linear) - label * linear", "exp(linear) - label", "exp(linear)", math.log, "exp({})"),
-    "binomial": Family(
-        "log1p(exp(linear)) - label * linear",
-        "1 / (1 + exp(-linear)) - label",
-        "1 / (2 + exp(linear) + exp(-linear))",
-        lambda share: math.log(share / (1 - share)),
-        "1 / (1 + exp(-({})))",
-    ),
-}
+# Refining a step ends once its residual has fallen to this share, or after this many passes.
+_RESIDUAL, _MAX_REFINEMENTS = 1e-3, 50
 
 
 class Fit(NamedTuple):
-    """The ``terms`` of each model, intercept first.
+    """``coefficients`` has a row for each slot that a model's rows use, with the ``weight`` of those rows.
 
     ``imbalance`` is the most that any one coefficient would still move on its own. In a Poisson model without
     a penalty, that is the largest relative gap between a category's fitted and actual total.
     """
 
-    terms: dict[Any, list[Term]]
+    coefficients: DataFrame
     steps: int
     imbalance: float
     converged: bool
@@ -76,174 +64,170 @@ class Fit(NamedTuple):
         return self
 
 
-class _Sums(NamedTuple):
-    """``pairs`` has ``i``, ``j`` and ``entry`` for one triangle of the Hessian, without its diagonal."""
-
-    losses: np.ndarray
-    gradient: np.ndarray
-    diagonal: np.ndarray
-    pairs: pa.Table | DataFrame
-
-
-def fit_linear(
+def fit_sparse(
     rows: DataFrame,
-    family: str,
-    label: Column,
-    weight: Column,
-    categories: Sequence[str],
-    numbers: Sequence[str] = (),
+    family: Family,
+    widest: range,
     penalty: float = 0.0,
-    by: str | None = None,
-    null_is_category: bool = False,
     max_steps: int = MAX_STEPS,
     tolerance: float = TOLERANCE,
 ) -> Fit:
-    """Minimises the weighted mean loss plus ``penalty / 2`` times the squared coefficients, intercept aside.
+    """Minimises each model's weighted mean loss plus ``penalty / 2`` times its squared coefficients, intercept aside.
 
-    There is a model for each value of the text column ``by``, or a single one under the key None. A null
-    category adds nothing unless ``null_is_category``. Without rows there are no models.
+    ``rows`` has a ``model`` numbered from 0, a ``label``, a positive ``weight``, and the rising ``indices`` and the
+    ``values`` of its non-zero slots. At most one of those is in ``widest``, with a value of 1. The rows are read
+    twice. Without any there are no coefficients, and labels that the family cannot have raise a ``ValueError``.
     """
-    model = (F.col(by) if by else F.lit(None)).cast("string").alias("_model")
-    rows = rows.select(model, label.alias("label"), weight.cast("double").alias("weight"), *categories, *numbers)
-    keys, totals = _slots(rows, categories, numbers, null_is_category)
-    if not keys:
-        return Fit({}, 0, 0.0, True)
-    is_intercept = np.array([feature == INTERCEPT for _, feature, _ in keys])
-    model_of, ridge = np.cumsum(is_intercept) - 1, penalty * ~is_intercept
-    design = _design(rows, keys, totals, categories, numbers)
-    add_up = _summer(design, FAMILIES[family], 1 + len(categories), numbers, len(keys))
-
-    beta, step = np.zeros(len(keys)), np.zeros(len(keys))
-    beta[is_intercept] = [FAMILIES[family].link(total / weight) for weight, total in totals.values()]
-    lowest = np.full(len(totals), np.inf)
+    rows = rows.select(
+        F.col("model").cast("long"),
+        *(F.col(name).cast("double") for name in ("label", "weight")),
+        F.array_prepend("indices", INTERCEPT_SLOT).alias("indices"),
+        F.array_prepend("values", 1.0).alias("values"),
+    )
+    shared = _shared_slots(rows, family, widest)
+    if not len(shared["slot"]):
+        return Fit(small_table(rows.sparkSession, [], COEFFICIENT_SCHEMA), 0, 0.0, True)
+    is_intercept, model = shared["slot"] == INTERCEPT_SLOT, shared["model"]
+    beta, step, ridge = np.zeros(len(model)), np.zeros(len(model)), penalty * ~is_intercept
+    beta[is_intercept] = family.link(shared["mean_label"][is_intercept])
+    units = beta[is_intercept] if family.is_positive else np.ones(is_intercept.sum())
+    design, lowest = _Design(rows, shared, family, widest, penalty, units), np.full(len(units), np.inf)
+
     for steps in range(max_steps + 1):
         trial = beta + step
-        with short_lived(rows.sparkSession):
-            sums = add_up(trial)
-            losses = np.bincount(model_of, sums.losses + ridge * trial**2 / 2)
-            better = losses <= lowest + 1e-12 * (1 + np.abs(losses)) if steps else np.isfinite(losses)
-            better &= np.isfinite(np.bincount(model_of, sums.diagonal + sums.gradient + sums.losses))
-            taken, lowest = better[model_of], np.where(better, losses, lowest)
-            beta = np.where(taken, trial, beta)
-            gradient = np.where(taken, sums.gradient + ridge * beta, 0.0)
-            diagonal = np.where(taken, np.maximum(sums.diagonal + ridge, np.finfo(float).tiny), 1.0)
-            imbalance = float(np.abs(gradient / diagonal).max()) if better.all() else math.inf
-            if imbalance <= tolerance:
-                break
-            newton = _solve(sums.pairs, taken, diagonal, -gradient)
+        sums = design.sums(trial)
+        losses = sums.losses + np.bincount(model, ridge * trial**2 / 2)
+        better = np.isfinite(losses) & (losses <= lowest + 1e-12 * (1 + np.abs(lowest)))
+        taken, lowest = better[model], np.where(better, losses, lowest)
+        beta = np.where(taken, trial, beta)
+        gradient = np.where(taken, sums.gradient + ridge * beta, 0.0)
+        diagonal = np.where(taken, np.maximum(sums.diagonal + ridge, np.finfo(float).tiny), np.inf)
+        left = max(np.abs(gradient / diagonal / units[model]).max(), sums.drift.max())
+        imbalance = float(left) if better.all() else math.inf
+        if imbalance <= tolerance or steps == max_steps:
+            break
+        newton = design.solve(beta, sums, ridge, diagonal, -gradient)
         longest = np.maximum.reduceat(np.abs(newton), np.flatnonzero(is_intercept))
-        step = np.where(taken, newton / np.maximum(longest / _LONGEST_STEP, 1)[model_of], step / 2)
-
-    terms = {name: [] for name in totals}
-    for (name, *slot), coefficient in zip(keys, beta.tolist()):
-        terms[name].append(Term(*slot, coefficient))
-    return Fit(terms, steps, imbalance, imbalance <= tolerance)
-
-
-def _slots(
-    rows: DataFrame, categories: Sequence[str], numbers: Sequence[str], null_is_category: bool
-) -> tuple[list[tuple], dict[Any, tuple[float, float]]]:
-    """Each slot's model, feature and category, and each model's total weight and weighted label."""
-    levels = rows.withColumn(INTERCEPT, F.lit(None).cast("string"))
-    levels = levels.unpivot(["_model", "label", "weight"], [INTERCEPT, *categories], "feature", "category")
-    levels = levels.groupBy("_model", "feature", "category").agg(F.sum("weight"), F.expr("sum(weight * label)"))
-    found, totals = {}, {}
-    for name, feature, category, *sums in sorted(levels.collect(), key=lambda row: repr(row[:3])):
-        if feature == INTERCEPT:
-            totals[name] = tuple(sums)
-        elif category is not None or null_is_category:
-            found.setdefault(name, []).append((name, feature, category))
-    plain = (INTERCEPT, *numbers)
-    return [key for name in totals for key in (*((name, own, None) for own in plain), *found.get(name, ()))], totals
-
-
-def _design(
-    rows: DataFrame, keys: list[tuple], totals: dict, categories: Sequence[str], numbers: Sequence[str]
-) -> DataFrame:
-    """The rows with their ``share`` of their model's weight, ``slot_0`` for its intercept and one per category."""
-
-    def slots_of(feature: str, schema: str, describe: Callable) -> DataFrame:
-        own = [(name, describe(name, value), at) for at, (name, own, value) in enumerate(keys) if own == feature]
-        return small_table(rows.sparkSession, own, f"_model string, {schema}")
-
-    intercepts = slots_of(INTERCEPT, "total double, slot_0 int", lambda name, _: totals[name][0])
-    rows = join_groups(rows, intercepts, ["_model"])
-    for at, name in enumerate(categories, 1):
-        own = slots_of(name, f"{name} string, slot_{at} int", lambda _, value: value)
-        rows = join_groups(rows, own, ["_model", name], "left")
-    slots = [f"slot_{at}" for at in range(1 + len(categories))]
-    return materialize(rows.select("label", F.expr("weight / total").alias("share"), *slots, *numbers))
-
-
-def _summer(design: DataFrame, family: Family, indicators: int, numbers: Sequence[str], n_slots: int) -> Callable:
-    """The function that makes one pass at given coefficients. The slots of the numbers follow the intercept's."""
-    inputs = [(f"slot_{at}", "1D") for at in range(indicators)]
-    inputs += [(f"slot_0 + {at}", f"double({name})") for at, name in enumerate(numbers, 1)]
-    linear = " + ".join(f"coalesce(beta[{slot}] * {value}, 0D)" for slot, value in inputs)
-    parts = [f"share * ({part}) AS {name}" for name, part in zip(("loss", "slope", "curvature"), family)]
-    pairs = ", ".join(
-        f"named_struct('i', {first[0]}, 'j', {second[0]}, 'entry', curvature * {first[1]} * {second[1]}, "
-        f"'gradient', {f'slope * {first[1]}' if first is second else '0D'}, "
-        f"'loss', {'loss' if second is inputs[0] else '0D'})"
-        for first, second in combinations_with_replacement(inputs, 2)
+        step = np.where(taken, newton / np.maximum(longest / family.longest_step, 1)[model], step / 2)
+    return Fit(design.coefficients(beta), steps, imbalance, imbalance <= tolerance)
+
+
+def _shared_slots(rows: DataFrame, family: Family, widest: range) -> dict[str, np.ndarray]:
+    """The ``model``, ``slot``, ``rows``, ``weight`` and ``mean_label`` of each slot that is not eliminated."""
+    is_valid = F.expr(f"{family.labels} AND label < double('inf') AND weight > 0").eqNullSafe(True)
+    usage = rows.select("model", "label", "weight", F.explode("indices").alias("slot")).groupBy("model", "slot")
+    usage = usage.agg(
+        F.count("*").alias("rows"),
+        F.sum("weight").alias("weight"),
+        F.expr("try_divide(sum(weight * label), sum(weight))").alias("mean_label"),
+        F.count_if(~is_valid).alias("invalid"),
     )
+    shared = usage.where(~_is_among(F.col("slot"), widest) | (F.col("rows") > ROWS_PER_TASK // 2))
+    shared = shared.limit(MAX_SHARED_SLOTS + 1).toArrow().sort_by([("model", "ascending"), ("slot", "ascending")])
+    if len(shared) > MAX_SHARED_SLOTS:
+        raise ValueError(f"Beside its widest block of indicators, a fit can have at most {MAX_SHARED_SLOTS} slots")
+    shared = {name: shared[name].to_numpy() for name in shared.column_names}
+    if invalid := shared["invalid"][shared["slot"] == INTERCEPT_SLOT].sum():
+        raise ValueError(f"{invalid} distinct rows lack a finite {family.labels} or a positive weight")
+    return shared
+
+
+def _is_among(slot: Column, slots: range) -> Column:
+    return slot.between(slots.start, slots.stop - 1)
+
+
+class _Design:
+    """The rows in their tasks, and the passes over them."""
+
+    def __init__(
+        self, rows: DataFrame, shared: dict, family: Family, widest: range, penalty: float, units: np.ndarray
+    ) -> None:
+        slots, self._shared = shared["slot"], shared
+        is_intercept, is_dense = slots == INTERCEPT_SLOT, np.zeros(len(slots), bool)
+        is_dense[np.argsort(-shared["rows"], kind="stable")[:DENSE_SLOTS]] = True
+        stride, dense = max(int(slots.max()), widest.stop) + 2, np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        keys = shared["model"] * stride + slots + 1
+        self._problem = Problem(family, penalty, stride, keys, dense, shared["weight"][is_intercept], units)
+
+        level = F.col("model") * stride + F.get(F.filter("indices", lambda slot: _is_among(slot, widest)), 0) + 1
+        crowded = keys[(slots >= widest.start) & (slots < widest.stop)].tolist()
+        home = F.coalesce(F.when(~level.isin(crowded), level), F.xxhash64(*rows.columns))
+        full_tasks = shared["rows"][is_intercept].sum() / ROWS_PER_TASK
+        tasks = max(full_tasks, min(10 * full_tasks, rows.sparkSession.sparkContext.defaultParallelism))
+        self._rows = checkpoint(rows.repartition(math.ceil(tasks), home))
+
+    def sums(self, beta: np.ndarray) -> Sums:
+        ends = np.cumsum(Sums.lengths(self._problem))
+        return Sums(*np.split(self._add_up(beta, lambda part: np.concatenate(part.sums()), ends[-1]), ends[:-1]))
+
+    def solve(
+        self, beta: np.ndarray, sums: Sums, ridge: np.ndarray, diagonal: np.ndarray, target: np.ndarray
+    ) -> np.ndarray:
+        """The Newton step by preconditioned conjugate gradients. Slots with an infinite ``diagonal`` stay put."""
+        is_dense = self._problem.dense >= 0
+        inverse = _approximate_inverse(sums, ridge, diagonal, is_dense)
+        direction = inverse(target)
+        if is_dense.all():
+            return direction
+        solution, residual = np.zeros(len(target)), target
+        error = first_error = residual @ direction
+        for _ in range(_MAX_REFINEMENTS):
+            image = ridge * direction + self._add_up(beta, lambda part: part.product(direction), len(target))
+            if not direction @ image > 0:
+                break
+            length = error / (direction @ image)
+            solution, residual = solution + length * direction, residual - length * image
+            improved, earlier = inverse(residual), error
+            if (error := residual @ improved) <= _RESIDUAL**2 * first_error:
+                break
+            direction = improved + error / earlier * direction
+        return solution
 
-    def by_pair(beta: np.ndarray) -> DataFrame:
-        rows = design.withColumn("beta", array_literal(beta.tolist(), "double"))
-        rows = rows.selectExpr(*design.columns, f"{linear} AS linear").selectExpr(*design.columns, *parts)
-        terms = rows.selectExpr(f"inline(array({pairs}))").where("i IS NOT NULL AND j IS NOT NULL")
-        return terms.groupBy("i", "j").agg(*(F.sum(name).alias(name) for name in ("entry", "gradient", "loss")))
-
-    are_few = math.comb(n_slots, 2) <= MAX_COLLECTED_PAIRS
-    are_few = are_few or by_pair(np.zeros(n_slots)).where("i != j").count() <= MAX_COLLECTED_PAIRS
-
-    def add_up(beta: np.ndarray) -> _Sums:
-        if are_few:
-            sums = by_pair(beta).toArrow()
-            is_own = sums["i"].to_numpy() == sums["j"].to_numpy()
-            own, others = sums.filter(is_own), sums.filter(~is_own)
-        else:
-            sums = materialize(by_pair(beta))
-            own, others = sums.where("i = j").toArrow(), sums.where("i != j")
-        slots, _, entries, gradient, losses = (column.to_numpy() for column in own.columns)
-        return _Sums(*(np.bincount(slots, values, n_slots) for values in (losses, gradient, entries)), others)
-
-    return add_up
-
-
-def _multiplier(pairs: pa.Table | DataFrame, taken: np.ndarray, scale: np.ndarray) -> Callable:
-    """The function that multiplies by the scaled Hessian without its diagonal. Slots not ``taken`` get 0."""
-    size = len(scale)
-    if isinstance(pairs, pa.Table):
-        left, right, entries = (pairs[name].to_numpy() for name in ("i", "j", "entry"))
-        entries = np.where(taken[left], entries, 0.0) * scale[left] * scale[right]
-        return lambda vector: (
-            np.bincount(left, entries * vector[right], size) + np.bincount(right, entries * vector[left], size)
-        )
-    both_ways = pairs.selectExpr("stack(2, i, j, j, i) AS (i, j)", "entry")
-
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        values = pa.table({"j": np.flatnonzero(taken).astype(np.int32), "value": (scale * vector)[taken]})
-        products = both_ways.join(F.broadcast(pairs.sparkSession.createDataFrame(values)), "j")
-        sums = products.groupBy("i").agg(F.expr("sum(entry * value)")).toArrow()
-        return scale * np.bincount(*(column.to_numpy() for column in sums.columns), size)
-
-    return multiply
-
-
-def _solve(pairs: pa.Table | DataFrame, taken: np.ndarray, diagonal: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Conjugate gradients on the Hessian scaled to a unit diagonal. A trace more on it settles collinear slots."""
-    scale, size = diagonal**-0.5, len(target)
-    multiply = _multiplier(pairs, taken, scale)
-    solution, residual = np.zeros(size), target * scale
-    direction, error = residual, residual @ residual
-    goal = 1e-20 * error
-    for _ in range(10 * size):
-        if error <= goal:
-            break
-        image = (1 + 1e-9) * direction + multiply(direction)
-        length = error / (direction @ image)
-        solution, residual = solution + length * direction, residual - length * image
-        error, earlier = residual @ residual, error
-        direction = residual + error / earlier * direction
-    return solution * scale
+    def coefficients(self, beta: np.ndarray) -> DataFrame:
+        stride = self._problem.stride
+
+        def of_levels(part: Part) -> dict[str, np.ndarray]:
+            model, place = np.divmod(part.levels, stride)
+            slot = (place - 1).astype(np.int32)
+            return {"model": model, "slot": slot, "coefficient": part.coefficients, "weight": part.level_weights}
+
+        levels = self._on_parts(beta, of_levels, COEFFICIENT_SCHEMA)
+        shared = pa.table({**self._shared, "coefficient": beta}).select(levels.columns)
+        return materialize(levels.union(levels.sparkSession.createDataFrame(shared).coalesce(1)))
+
+    def _add_up(self, beta: np.ndarray, measure: Callable[[Part], np.ndarray], length: int) -> np.ndarray:
+        def entries(part: Part) -> dict[str, np.ndarray]:
+            values = measure(part)
+            return {"at": np.flatnonzero(values), "value": values[values != 0]}
+
+        sums = self._on_parts(beta, entries, "at bigint, value double").groupBy("at").sum("value").toArrow()
+        return np.bincount(*(column.to_numpy() for column in sums.columns), length).astype(float, copy=False)
+
+    def _on_parts(self, beta: np.ndarray, describe: Callable[[Part], dict], schema: str) -> DataFrame:
+        problem = self._problem
+
+        def on_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if rows := list(batches):
+                with np.errstate(all="ignore"):
+                    columns = describe(Part(pa.concat_batches(rows), problem, beta))
+                yield pa.record_batch(columns)
+
+        return self._rows.mapInArrow(on_part, schema)
+
+
+def _approximate_inverse(sums: Sums, ridge: np.ndarray, diagonal: np.ndarray, is_dense: np.ndarray) -> Callable:
+    """The function that solves with the part of the Schur complement that was summed."""
+    scale = diagonal**-0.5
+    own = np.nan_to_num(sums.reduced + ridge) / diagonal
+    pairs = np.nan_to_num(sums.pairs).reshape(is_dense.sum(), -1) * np.outer(scale[is_dense], scale[is_dense])
+    own[is_dense], axes = np.linalg.eigh(pairs + np.diag(own[is_dense]), "U")
+    reciprocals = np.where(own > _FLAT, 1 / np.maximum(own, _FLAT), 0.0)
+
+    def inverse(vector: np.ndarray) -> np.ndarray:
+        turned = scale * vector
+        turned[is_dense] = axes.T @ turned[is_dense]
+        turned *= reciprocals
+        turned[is_dense] = axes @ turned[is_dense]
+        return scale * turned
+
+    return inverse

@@ -4,30 +4,39 @@ A model's files are written first, under a name of their own. The model is regis
 added to ``model_runs``, in a single commit, so a job that stops earlier registers nothing.
 """
 
+import operator
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import UTC, datetime
 from typing import Any
 
-from pyspark.ml.regression import GBTRegressionModel
+from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.estimators.base import parameters_of
+from claimscope.execution import concurrently
 from claimscope.functions.columns import all_of
 from claimscope.models.holdout import Errors
-from claimscope.models.severity import Coefficients, FittedModel
+from claimscope.models.portable import portable_pipeline
+from claimscope.models.severity import FittedModel
 from claimscope.models.signature import Signature
 from claimscope.operators.features import Encoding
+from claimscope.operators.layout import Layout
 from claimscope.sources import files
 from claimscope.sources.schemas import SCHEMAS, as_ddl
+from claimscope.sources.scratch import new_folder
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import small_table
 
 # The usual run log, so that reports on runs can read it, and what the registry adds.
 RUN_COLUMNS = {
     **SCHEMAS["model_runs"],
+    "parameters": "map<string,string>",
+    "converged": "boolean",
     "test_rows": "bigint",
+    "unscored_rows": "bigint",
     "baseline_rmse": "double",
     "validation_rmse": "double",
     "model_version": "int",
@@ -39,7 +48,7 @@ RUN_COLUMNS = {
 UNTESTED = Errors(0, None, None, None)
 
 # The fields of a model that are stored as they are.
-_MODEL_FACTS = ("kind", "train_rows", "baseline")
+_MODEL_FACTS = ("train_rows", "baseline")
 
 
 def now() -> datetime:
@@ -54,16 +63,20 @@ class Run:
     name: str
     started_at: datetime
     model_type: str
-    max_iter: int
+    max_iter: int | None
     max_depth: int | None
     train_rows: int
     errors: Errors
     validation_rmse: float | None = None
+    parameters: Mapping[str, str] | None = None
+    converged: bool | None = None
+    unscored_rows: int = 0
 
     @classmethod
     def of(cls, name: str, started_at: datetime, model: FittedModel, errors: Errors | None = None) -> "Run":
         """Without ``errors``, the run of a model that was fitted on all claims and so has no holdout."""
-        return cls(name, started_at, model.kind, model.max_iter, model.max_depth, model.train_rows, errors or UNTESTED)
+        facts = model.kind, model.max_iter, model.max_depth, model.train_rows, errors or UNTESTED
+        return cls(name, started_at, *facts, parameters=parameters_of(model.regressor), converged=model.converged)
 
 
 @dataclass(frozen=True)
@@ -81,16 +94,16 @@ class StoredModel:
 
 
 def save_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
-    """Writes a new folder that ``PipelineModel.load`` reads in any Spark session, without this library.
-
-    ``model.json`` beside the stages has the signature, the slot names and what else is known of the model.
-    """
+    """Writes a new folder with the ``vocabulary`` table, the ``regressor``, and the signature in ``model.json``."""
     model = stored.model
-    model.pipeline().write().session(spark).save(path)
+    writes = [
+        lambda: model.encoding.vocabulary.write.parquet(f"{path}/vocabulary"),
+        lambda: model.regressor.write().session(spark).save(f"{path}/regressor"),
+    ]
+    concurrently(spark, operator.call, writes)
     description = {
         "model": {name: getattr(model, name) for name in _MODEL_FACTS},
-        "coefficients": model.regressor._asdict() if model.kind == "glm" else None,
-        "encoding": model.encoding.to_json(),
+        "layout": model.encoding.layout.to_json(),
         "signature": asdict(stored.signature),
         "settings": stored.settings,
     }
@@ -99,16 +112,18 @@ def save_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
 
 def load_model(spark: SparkSession, path: str) -> StoredModel:
     description = files.read_json(spark, f"{path}/model.json")
-    if description["coefficients"]:
-        regressor = Coefficients(**description["coefficients"])
-    else:
-        (trees,) = files.matching(spark, f"{path}/stages/*GBT*")
-        regressor = GBTRegressionModel.read().session(spark).load(trees)
-    encoding = Encoding.from_json(description["encoding"])
-    model = FittedModel(encoding=encoding, regressor=regressor, **description["model"])
+    encoding = Encoding.load(spark, Layout.from_json(description["layout"]), f"{path}/vocabulary")
+    regressor = DefaultParamsReader.loadParamsInstance(f"{path}/regressor", spark)
+    model = FittedModel(encoding, regressor, **description["model"])
     return StoredModel(model, Signature(**description["signature"]), description["settings"])
 
 
+def export_model(spark: SparkSession, stored: StoredModel, path: str) -> None:
+    """Writes a new folder that ``PipelineModel.load`` reads without this library, with ``signature.json`` in it."""
+    portable_pipeline(stored.model).write().session(spark).save(path)
+    files.write_json(spark, f"{path}/signature.json", asdict(stored.signature))
+
+
 class ModelRegistry:
     """Numbered versions of named models, the runs behind them, and the version of each that is in use."""
 
@@ -137,7 +152,7 @@ class ModelRegistry:
 
         ``run_key`` lets a restarted job ask ``version_for`` whether it got this far before.
         """
-        stored = StoredModel(model, Signature.of(model.encoding), settings or {})
+        stored = StoredModel(model, Signature.of(model), settings or {})
         artifact = f"models/{uuid.uuid4().hex}"
         save_model(self._spark, stored, self._warehouse.folder(artifact))
         version = (self._highest("model_version", model_name=name) or 0) + 1
@@ -178,9 +193,17 @@ class ModelRegistry:
         return load_model(self._spark, self.folder_of(name, version))
 
     def folder_of(self, name: str, version: int) -> str:
-        """Where a version is, as a pipeline that Spark can load on its own."""
         return self._warehouse.folder(self._registration(name, version).artifact)
 
+    def export(self, name: str, version: int) -> str:
+        """The folder of a version as a pipeline that Spark can load on its own. It is written when first asked for."""
+        folder = self.folder_of(name, version)
+        if complete := files.matching(self._spark, f"{folder}/portable-*/signature.json"):
+            return complete[0].rpartition("/")[0]
+        exported = new_folder(self._spark, "portable", within=folder)
+        export_model(self._spark, load_model(self._spark, folder), exported)
+        return files.qualified(self._spark, exported)
+
     def _registration(self, name: str, version: int) -> Row:
         registration = self.run_of(name, version).first()
         if registration is None:
@@ -209,5 +232,5 @@ class ModelRegistry:
             "metrics": {"rmse": run.errors.rmse, "mae": run.errors.mae},
             "test_rows": run.errors.test_rows,
             "baseline_rmse": run.errors.baseline_rmse,
-            "validation_rmse": run.validation_rmse,
+            **{name: getattr(run, name) for name in ("validation_rmse", "parameters", "converged", "unscored_rows")},
         }

@@ -1,111 +1,98 @@
 """The two kinds of model: a penalised GLM, the actuarial standard, and gradient-boosted trees."""
 
-import json
-from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
+from claimscope.estimators import BundledTrees, BundledTreesModel, RidgeGLM, RidgeGLMModel
 from claimscope.models.cells import LABEL, WEIGHT, TrainingSet
-from claimscope.models.newton import FAMILIES, MAX_STEPS, fit_linear
-from claimscope.operators.features import VECTOR, Encoding, calendar_features, calendar_stage
-from claimscope.operators.rating import INTERCEPT, Term
+from claimscope.models.linear import named_terms
+from claimscope.models.newton import MAX_STEPS
+from claimscope.operators.features import Encoding
+from claimscope.operators.layout import FEATURES
 
-_TREE_SUM = "_tree_sum"
+PREDICTION = "prediction"
 
-# A share of exactly 0 or 1 throughout would send the intercept to infinity.
-_SHARE_MARGIN = 1e-9
-
-
-class Coefficients(NamedTuple):
-    """A GLM's intercept and then a coefficient for each slot, and the Newton steps that it took to find them."""
-
-    family: str
-    values: Sequence[float]
-    steps: int
+_KINDS = {RidgeGLMModel: "glm", BundledTreesModel: "gbt"}
 
 
 @dataclass(frozen=True)
 class FittedModel:
     """A regressor together with its encoding, so that it can score raw claims.
 
+    The regressor is any fitted stage, Spark's or this library's, that goes from ``features`` to ``prediction``.
     ``baseline`` is the mean training label, the prediction that any useful model has to beat.
     """
 
-    kind: str
     encoding: Encoding
-    regressor: Coefficients | GBTRegressionModel
+    regressor: Transformer
     train_rows: int
     baseline: float
 
     @property
-    def max_iter(self) -> int:
-        return self.regressor.getMaxIter() if self.kind == "gbt" else self.regressor.steps
+    def kind(self) -> str:
+        return _KINDS.get(type(self.regressor), type(self.regressor).__name__)
 
     @property
-    def max_depth(self) -> int | None:
-        return self.regressor.getMaxDepth() if self.kind == "gbt" else None
+    def max_iter(self) -> int | None:
+        return self.regressor.solution.steps if self.kind == "glm" else self._setting("maxIter")
 
-    def terms(self) -> list[Term]:
-        """A GLM's intercept and then the coefficient of each slot, on the scale of its link."""
-        slots = [(INTERCEPT, None), *self.encoding.slots]
-        return [Term(*slot, value) for slot, value in zip(slots, self.regressor.values)]
+    @property
+    def max_depth(self) -> int | None:
+        return self._setting("maxDepth")
 
-    def predict(self, frame: DataFrame, output: str = "prediction") -> DataFrame:
-        """Adds the prediction for rows that have the predictors; null where one of the numbers is."""
-        return PipelineModel(self._stages(output)).transform(frame).select(*frame.columns, output)
+    @property
+    def converged(self) -> bool | None:
+        """None for a regressor that does not tell."""
+        return self.regressor.solution.converged if self.kind == "glm" else None
+
+    def terms(self) -> DataFrame:
+        """A GLM's coefficients as a rating plan on the scale of its link, each with the ``weight`` of its claims."""
+        return named_terms(self.regressor.solution.coefficients, self.encoding)
+
+    def predict(self, frame: DataFrame, output: str = PREDICTION) -> DataFrame:
+        """Adds the prediction for rows with the predictors, or with vectors of this encoding.
+
+        It is null where one of the numbers is not finite.
+        """
+        frame = frame.drop(output)
+        rows = frame.withColumnRenamed(PREDICTION, "_own_prediction")
+        if self.encoding.has_encoded(frame):
+            predicted, value = self.regressor.transform(rows), F.col(PREDICTION)
+        else:
+            rows = rows.withColumnRenamed(FEATURES, "_own_features")
+            predicted = self.regressor.transform(self.encoding.vectors(rows, missing_as_zero=True))
+            value = F.when(self.encoding.has_numbers, F.col(PREDICTION))
+        return predicted.select(*rows.columns, value).toDF(*frame.columns, output)
 
-    def score(self, claims: DataFrame, output: str = "prediction") -> DataFrame:
+    def score(self, claims: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Adds the prediction for raw claims, in a batch or a stream; null without a store age."""
-        return self.predict(calendar_features(claims), output).select(*claims.columns, output)
+        derived = {name: F.expr(sql) for name, sql in self.encoding.layout.derived.items()}
+        return self.predict(claims.withColumns(derived), output).select(*claims.drop(output).columns, output)
 
-    def pipeline(self) -> PipelineModel:
-        """``score`` in Spark's own stages alone. It also adds the calendar flags and ``feature_vector``."""
-        return PipelineModel([calendar_stage(), *self._stages("prediction")])
-
-    def _stages(self, output: str) -> list[Transformer]:
-        stages, working = list(self.encoding.stages), self.encoding.working_columns
-        if self.kind == "gbt":
-            stages, working, value = [*stages, self.regressor], [*working, _TREE_SUM], _TREE_SUM
-        else:
-            value = FAMILIES[self.regressor.family].mean.format(self._linear_sql())
-        has_numbers = " AND ".join(f"{name} IS NOT NULL" for name in self.encoding.numbers) or "true"
-        columns = f"* EXCEPT ({', '.join(working)}), if({has_numbers}, {value}, NULL) AS {output}"
-        return [*stages, SQLTransformer(statement=f"SELECT {columns} FROM __THIS__")]
-
-    def _linear_sql(self) -> str:
-        """A category's coefficient is looked up by its index. The index after the last adds nothing."""
-        intercept, *slopes = self.regressor.values
-        parts = [f"{intercept!r}D"]
-        for name, values in self.encoding.vocabularies.items():
-            own, slopes = slopes[: len(values)], slopes[len(values) :]
-            if own:
-                parts.append(f"from_json('{json.dumps([*own, 0.0])}', 'array<double>')[int(_{name}_index)]")
-        return " + ".join([*parts, *(f"{slope!r}D * {name}" for name, slope in zip(self.encoding.numbers, slopes))])
+    def _setting(self, name: str) -> int | None:
+        return self.regressor.getOrDefault(name) if self.regressor.hasParam(name) else None
 
 
 def fit_glm(
-    training: TrainingSet, family: str = "gamma", penalty: float = policy.GLM_PENALTY, max_iter: int = MAX_STEPS
+    training: TrainingSet,
+    family: str = "gamma",
+    penalty: float = policy.GLM_PENALTY,
+    max_iter: int = MAX_STEPS,
+    link: str | None = None,
 ) -> FittedModel:
     """A 'gamma', 'poisson' or 'binomial' GLM with an intercept and a ridge penalty on the unscaled coefficients.
 
     An ordinary book takes well under ten steps. One with wild costs takes more, and a fit that has not
     converged after ``max_iter`` raises an ``ArithmeticError`` rather than giving coefficients.
     """
-    encoding, label = training.encoding, F.col(LABEL)
-    if family == "binomial":
-        label = _SHARE_MARGIN + (1 - 2 * _SHARE_MARGIN) * label
-    columns = list(encoding.vocabularies), encoding.numbers
-    fit = fit_linear(training.cells, family, label, F.col(WEIGHT), *columns, penalty, max_steps=max_iter)
-    fitted = {term[:2]: term.coefficient for term in fit.require_convergence().terms[None]}
-    values = [fitted.get(slot, 0.0) for slot in [(INTERCEPT, None), *encoding.slots]]
-    return FittedModel("glm", encoding, Coefficients(family, values, fit.steps), training.claims, training.mean_label)
+    glm = RidgeGLM(family=family, regParam=penalty, maxIter=max_iter, labelCol=LABEL, weightCol=WEIGHT)
+    regressor = glm.fit(training.rows, {glm.link: link} if link else None)
+    regressor.solution.require_convergence()
+    return FittedModel(training.encoding, regressor, training.claims, training.mean_label)
 
 
 def fit_gbt(
@@ -115,9 +102,8 @@ def fit_gbt(
     seed: int = policy.SEED,
 ) -> FittedModel:
     """``max_iter`` boosted regression trees with squared loss. Nothing keeps their predictions positive."""
-    columns = {"featuresCol": VECTOR, "labelCol": LABEL, "weightCol": WEIGHT, "predictionCol": _TREE_SUM}
-    trees = GBTRegressor(maxIter=max_iter, maxDepth=max_depth, seed=seed, **columns).fit(training.rows)
-    return FittedModel("gbt", training.encoding, trees, training.claims, training.mean_label)
+    trees = BundledTrees(maxIter=max_iter, maxDepth=max_depth, seed=seed, labelCol=LABEL, weightCol=WEIGHT)
+    return FittedModel(training.encoding, trees.fit(training.rows), training.claims, training.mean_label)
 
 
 # The standard settings of each kind. The GLM comes first, as the incumbent that keeps a tie.

@@ -1,19 +1,15 @@
 """Signatures: the columns that a model takes and gives."""
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import first_match
-from claimscope.operators.features import Encoding
-from claimscope.sources.schemas import SCHEMAS, Schema, require_columns
+from claimscope.models.severity import FittedModel
+from claimscope.sources.schemas import Schema, as_ddl, require_columns
 from claimscope.sources.tables import small_table
 
-# The raw column behind each derived predictor.
-_DERIVED_FROM = {"is_weekend": "incident_date", "is_winter": "incident_date"}
-
 
 @dataclass(frozen=True)
 class Signature:
@@ -23,10 +19,21 @@ class Signature:
     outputs: Schema
 
     @classmethod
-    def of(cls, encoding: Encoding, claims: Mapping[str, str] = SCHEMAS["claims"]) -> "Signature":
-        """The raw claim columns that an encoding reads, in alphabetical order. The label is never one."""
-        raw = {_DERIVED_FROM.get(name, name) for name in (*encoding.vocabularies, *encoding.numbers)}
-        return cls({name: claims[name] for name in sorted(raw)}, {"prediction": "double"})
+    def infer(cls, inputs: DataFrame, scored: DataFrame) -> "Signature":
+        """The columns of a model's input, in alphabetical order, and those that scoring it has added."""
+        return cls(dict(sorted(inputs.dtypes)), dict(scored.drop(*inputs.columns).dtypes))
+
+    @classmethod
+    def of(cls, model: FittedModel) -> "Signature":
+        """The raw columns behind a model's predictors as they were in training. The label is never one."""
+        inputs = small_table(model.encoding.vocabulary.sparkSession, [], as_ddl(model.encoding.layout.inputs))
+        return cls.infer(inputs, model.score(inputs))
+
+    def faults(self, frame: DataFrame) -> dict[str, str]:
+        """The inputs that are 'missing' from a frame or have the 'wrong_type'. Nulls and other columns are fine."""
+        actual = dict(frame.dtypes)
+        failing = (name for name, data_type in self.inputs.items() if actual.get(name) != data_type)
+        return {name: "wrong_type" if name in actual else "missing" for name in failing}
 
     def require(self, frame: DataFrame) -> None:
         """Raises a ``SchemaError`` unless the frame, a batch or a stream, has every input with its type."""

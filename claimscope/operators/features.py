@@ -1,201 +1,156 @@
 """Calendar features, category vocabularies and the numeric encoding that models take."""
 
-import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
-from typing import Any, NamedTuple
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from claimscope import policy
-from claimscope.functions.columns import all_of, any_of, array_literal
-from claimscope.functions.dates import weekend_flag, winter_flag
-from claimscope.operators.ordered import with_rank
+from claimscope.functions.columns import all_of, any_of, first_match
+from claimscope.functions.dates import weekend_flag_sql, winter_flag_sql
+from claimscope.functions.numeric import finite_or_null, is_finite
+from claimscope.functions.vectors import sparse_vector
+from claimscope.operators.bands import rank_by_bands
+from claimscope.operators.joins import look_up
+from claimscope.operators.layout import FEATURES, Block, Layout
+from claimscope.sources.scratch import materialize
+from claimscope.sources.tables import small_table
 
-# The slots as a plain array, for tables that SQL users read, and as a sparse MLlib vector, for models.
-FEATURES = "features"
-VECTOR = "feature_vector"
+VOCABULARY_SCHEMA = "slot int, feature string, category string, claims bigint"
 
-# MLlib names slots after their categories and takes no empty name, so it sees every category behind this.
-_MARK = "="
 
+def derive(frame: DataFrame, predictors: Mapping[str, str], inputs: Sequence[str]) -> DataFrame:
+    """Adds predictors that are SQL expressions over ``inputs``, and notes that in their metadata.
 
-def calendar_features(
+    A model that is fitted on them asks for the inputs in its signature, and computes the predictors when it scores.
+    """
+    types = {name: frame.schema[name].dataType.simpleString() for name in inputs}
+    added = (F.expr(sql).alias(name, metadata={"sql": sql, "inputs": types}) for name, sql in predictors.items())
+    return frame.drop(*predictors).select("*", *added)
+
+
+def calendar_flags(
     frame: DataFrame,
     date: str = "incident_date",
     weekend: Sequence[int] = policy.WEEKEND_DAYS,
     winter: Sequence[int] = policy.WINTER_MONTHS,
+    names: Sequence[str] = ("is_weekend", "is_winter"),
 ) -> DataFrame:
-    """Adds ``incident_month``, ``day_of_week`` (1 is Sunday), ``is_weekend`` and ``is_winter``."""
-    return frame.withColumns(
-        {
-            "incident_month": F.month(date),
-            "day_of_week": F.dayofweek(date),
-            "is_weekend": weekend_flag(date, weekend),
-            "is_winter": winter_flag(date, winter),
-        }
-    )
+    """Adds the weekend flag and the winter flag. Each is 1 or 0, and 0 for a null date."""
+    return derive(frame, dict(zip(names, (weekend_flag_sql(date, weekend), winter_flag_sql(date, winter)))), [date])
 
 
-def calendar_stage(date: str = "incident_date") -> Transformer:
-    """The two flags of ``calendar_features`` as a stage of a pipeline."""
-    flags = {"is_weekend": ("dayofweek", policy.WEEKEND_DAYS), "is_winter": ("month", policy.WINTER_MONTHS)}
-    columns = (f"if({part}({date}) IN {values}, 1, 0) AS {name}" for name, (part, values) in flags.items())
-    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
+def calendar_features(
+    frame: DataFrame,
+    date: str = "incident_date",
+    weekend: Sequence[int] = policy.WEEKEND_DAYS,
+    winter: Sequence[int] = policy.WINTER_MONTHS,
+) -> DataFrame:
+    """Adds ``incident_month``, ``day_of_week`` (1 is Sunday), ``is_weekend`` and ``is_winter``."""
+    parts = {"incident_month": f"month(`{date}`)", "day_of_week": f"dayofweek(`{date}`)"}
+    return calendar_flags(derive(frame, parts, [date]), date, weekend, winter)
 
 
 def count_categories(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
-    """The ``claims`` that hold each non-null ``category`` of each ``feature``, in one pass over the rows."""
-    weighted = frame.select(*columns, (F.col(weight) if weight else F.lit(1)).alias("_weight"))
+    """The ``claims`` that hold each non-null ``category``, as text, of each ``feature``, in one pass over the rows."""
+    pairs = F.array(*(F.struct(F.lit(name), F.col(name).cast("string").alias("category")) for name in columns))
+    values = F.inline(pairs.cast("array<struct<feature:string,category:string>>"))
     return (
-        weighted.unpivot("_weight", list(columns), "feature", "category")
+        frame.select(values, (F.col(weight) if weight else F.lit(1)).alias("claims"))
         .where(F.col("category").isNotNull())
         .groupBy("feature", "category")
-        .agg(F.sum("_weight").alias("claims"))
+        .agg(F.sum("claims").alias("claims"))
     )
 
 
 def index_categories(frame: DataFrame, columns: Sequence[str] = policy.CATEGORIES) -> DataFrame:
-    """Numbers the values of each column from 0, most frequent first and ties by code point, as a table.
+    """Numbers the values of each column from 0, as ``fit_features`` orders them.
 
     ``unknown_index``, one past the last, is the number that stands for null and unseen values.
     """
-    ranked = with_rank(count_categories(frame, columns), [F.desc("claims"), F.asc("category")], by=["feature"])
-    return ranked.select(
-        "feature",
-        "category",
-        "claims",
-        (F.col("rank") - 1).cast("int").alias("category_index"),
-        F.col("group_size").cast("int").alias("unknown_index"),
-    )
-
-
-class Slot(NamedTuple):
-    """What one entry of a feature vector holds. ``category`` is None for a number."""
-
-    feature: str
-    category: str | None
+    encoding = fit_features(frame, columns, numbers=())
+    index = (F.col("slot") - _of_block(encoding.layout.blocks, "start")).alias("category_index")
+    unknown = _of_block(encoding.layout.blocks, "width").alias("unknown_index")
+    return encoding.vocabulary.select("feature", "category", "claims", index, unknown)
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A fixed layout of feature vectors: a block of indicators per category column, then the numbers.
+    """A layout of feature vectors, and the ``vocabulary`` table that gives every category its ``slot``.
 
-    No known value loses its slot, and a null or unseen value gives a block of zeros. Categories are looked up
-    by hash within a projection, so their number costs a row nothing, there is no shuffle, and streams work.
+    No known value loses its slot, and a null or unseen value sets no indicator. Rows meet the vocabulary in joins,
+    so it can have any size and is never collected. The rows may be a stream.
     """
 
-    vocabularies: Mapping[str, Sequence[str]]
-    numbers: Sequence[str]
+    layout: Layout
+    vocabulary: DataFrame
 
-    @property
-    def slots(self) -> list[Slot]:
-        indicators = [Slot(name, value) for name, values in self.vocabularies.items() for value in values]
-        return indicators + [Slot(name, None) for name in self.numbers]
-
-    @cached_property
-    def stages(self) -> list[Transformer]:
-        """Spark's own stages that add ``feature_vector`` and the ``working_columns``. A null number counts as 0."""
-        blocks = [f"_{name}_block" for name in self._known]
-        assembler = VectorAssembler(inputCols=[*blocks, *(f"_{name}_value" for name in self.numbers)], outputCol=VECTOR)
-        if not blocks:
-            return [*self._indexers, assembler]
-        # The encoder reads its widths from the indexers' metadata, so fitting it runs no job.
-        columns = [f"string(NULL) AS {name}" for name in (*self._known, *self.numbers)]
-        indexed = PipelineModel(self._indexers).transform(SparkSession.active().range(0).selectExpr(*columns))
-        encoder = OneHotEncoder(inputCols=[f"_{name}_index" for name in self._known], outputCols=blocks)
-        return [*self._indexers, encoder.fit(indexed), assembler]
+    @classmethod
+    def load(cls, spark: SparkSession, layout: Layout, path: str) -> "Encoding":
+        return cls(layout, spark.read.schema(VOCABULARY_SCHEMA).parquet(path))
 
     @property
-    def working_columns(self) -> list[str]:
-        categorical = [f"_{name}_{part}" for name in self._known for part in ("marked", "index", "block")]
-        return categorical + [f"_{name}_value" for name in self.numbers]
+    def slots(self) -> DataFrame:
+        """The ``feature`` and ``category`` of every ``slot``. A number has no category."""
+        numbers = [(*slot, None) for slot in enumerate(self.layout.numbers, self.layout.first_number)]
+        named = small_table(self.vocabulary.sparkSession, numbers, "slot int, feature string, category string")
+        return self.vocabulary.select(named.columns).union(named)
 
-    def vectors(self, frame: DataFrame) -> DataFrame:
-        """Adds the sparse ``feature_vector``."""
-        return PipelineModel(self.stages).transform(frame).drop(*self.working_columns)
+    @property
+    def has_numbers(self) -> Column:
+        """Whether all of a row's numbers are finite."""
+        return all_of(is_finite(F.col(name).cast("double")) for name in self.layout.numbers)
+
+    def vectors(self, frame: DataFrame, output: str = FEATURES, missing_as_zero: bool = False) -> DataFrame:
+        """Adds sparse MLlib vectors. A row with a number that is not finite gets null, unless ``missing_as_zero``."""
+        vector = sparse_vector(self.layout.size, *self.entries())
+        vector = vector if missing_as_zero else F.when(self.has_numbers, vector)
+        encoded = self.indexed(frame.drop(output)).select("*", vector.alias(output, metadata=self.layout.metadata))
+        return encoded.drop(*(block.index_column for block in self.layout.blocks))
+
+    def has_encoded(self, frame: DataFrame) -> bool:
+        """Whether the frame's ``features`` come from this encoding."""
+        own = self.layout.metadata["layout"]
+        return FEATURES in frame.columns and frame.schema[FEATURES].metadata.get("layout") == own
 
     def indexed(self, frame: DataFrame) -> DataFrame:
-        """Adds the working columns that ``index``, ``one_hot`` and ``has_unseen`` read."""
-        marked = frame.withColumns({f"_{name}_marked": F.concat(F.lit(_MARK), name) for name in self._known})
-        return PipelineModel(self._indexers[1:]).transform(marked)
+        """Adds the working columns that ``entries``, ``index``, ``one_hot`` and ``has_unseen`` read."""
+        for block in self.layout.blocks:
+            place = F.col("slot") - block.start
+            own = self.vocabulary.where(block.holds(F.col("slot")))
+            own = own.select(F.col("category").alias("key"), place.alias("place"), place.alias(block.index_column))
+            frame = look_up(frame, F.col(block.name).cast("string"), own, block.width, block.longest)
+        return frame
+
+    def entries(self) -> tuple[Column, Column]:
+        """The ``indices`` and ``values`` of a row's non-zero slots."""
+        numbers = (finite_or_null(F.col(name).cast("double")) for name in self.layout.numbers)
+        pairs = [(F.col(block.index_column) + block.start, F.lit(1.0)) for block in self.layout.blocks]
+        pairs += [(F.when(value != 0, slot), value) for slot, value in enumerate(numbers, self.layout.first_number)]
+        indices = F.array_compact(F.array(*(slot for slot, _ in pairs)))
+        values = F.array_compact(F.array(*(F.when(slot.isNotNull(), value) for slot, value in pairs)))
+        return indices.alias("indices"), values.alias("values")
 
     def index(self, column: str) -> Column:
         """The value's number, or the size of the vocabulary if it is null or unseen."""
-        return F.col(f"_{column}_index").cast("int") if column in self._known else F.lit(0)
+        block = self._block(column)
+        return F.coalesce(block.index_column, F.lit(block.width))
 
     def one_hot(self, column: str) -> Column:
         """The column's block of indicators as ``array<double>``."""
-        return F.concat(*self._runs(column))
+        index, width = self.index(column), self._block(column).width
+        runs = (0.0, index), (1.0, (index < width).cast("int")), (0.0, width - index - 1)
+        return F.concat(*(F.array_repeat(F.lit(value), count) for value, count in runs))
 
     def has_unseen(self) -> Column:
         """Whether any category column holds a value, other than null, that the vocabulary lacks."""
-        return any_of(
-            F.col(name).isNotNull() & (self.index(name) == len(values))
-            for name, values in self.vocabularies.items()
-        )
-
-    def transform(self, frame: DataFrame) -> DataFrame:
-        """Adds ``features``, all slots as ``array<double>``; null if one of the numbers is null.
-
-        The column's metadata names the slots. It stays with the rows when they are stored, for ``Encoding.of``.
-        """
-        numbers = F.array(*(F.col(name).cast("double") for name in self.numbers)).cast("array<double>")
-        dense = F.concat(*(run for name in self.vocabularies for run in self._runs(name)), numbers)
-        features = F.when(all_of(F.col(name).isNotNull() for name in self.numbers), dense)
-        described = features.alias(FEATURES, metadata={"encoding": json.dumps(self.to_json())})
-        return self.indexed(frame.drop(FEATURES)).select("*", described).drop(*self.working_columns)
+        return any_of(F.isnotnull(block.name) & F.isnull(block.index_column) for block in self.layout.blocks)
 
-    @classmethod
-    def of(cls, encoded: DataFrame) -> "Encoding":
-        """The encoding that made a table's ``features``."""
-        return cls.from_json(json.loads(encoded.schema[FEATURES].metadata["encoding"]))
-
-    def decode(self, frame: DataFrame) -> DataFrame:
-        """Replaces ``features`` by the predictors behind it. A block of zeros gives null."""
-        predictors, start = {}, 0
-        for name, values in self.vocabularies.items():
-            place = F.array_position(F.slice(FEATURES, start + 1, len(values)), 1.0).cast("int")
-            predictors[name], start = F.get(array_literal(values, "string"), place - 1), start + len(values)
-        predictors |= {name: F.col(FEATURES)[at] for at, name in enumerate(self.numbers, start)}
-        return frame.withColumns(predictors).drop(FEATURES)
-
-    @property
-    def _known(self) -> list[str]:
-        return [name for name, values in self.vocabularies.items() if values]
-
-    @cached_property
-    def _indexers(self) -> list[Transformer]:
-        columns = [f"concat('{_MARK}', {name}) AS _{name}_marked" for name in self._known]
-        columns += [f"coalesce(double({name}), 0D) AS _{name}_value" for name in self.numbers]
-        indexers = [
-            StringIndexerModel.from_labels(
-                [_MARK + value for value in self.vocabularies[name]], f"_{name}_marked", f"_{name}_index", "keep"
-            )
-            for name in self._known
-        ]
-        return [SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__"), *indexers]
-
-    def _runs(self, column: str) -> list[Column]:
-        """The zeros before the column's one, the one if there is any, and the zeros after it."""
-        index, width = self.index(column), len(self.vocabularies[column])
-        runs = (0.0, index), (1.0, (index < width).cast("int")), (0.0, width - index - 1)
-        return [F.array_repeat(F.lit(value), count) for value, count in runs]
-
-    def to_json(self) -> dict[str, Any]:
-        return {"categories": list(self.vocabularies), "slots": [slot._asdict() for slot in self.slots]}
-
-    @classmethod
-    def from_json(cls, stored: Mapping[str, Any]) -> "Encoding":
-        slots = [Slot(**slot) for slot in stored["slots"]]
-        vocabularies = {
-            name: [slot.category for slot in slots if slot.feature == name] for name in stored["categories"]
-        }
-        return cls(vocabularies, [slot.feature for slot in slots if slot.category is None])
+    def _block(self, column: str) -> Block:
+        return {block.name: block for block in self.layout.blocks}[column]
 
 
 def fit_features(
@@ -204,10 +159,37 @@ def fit_features(
     numbers: Sequence[str] = policy.NUMBERS,
     weight: str | None = None,
 ) -> Encoding:
-    """Learns the vocabularies of ``categories``. ``weight`` counts the claims behind pre-aggregated rows."""
-    found = sorted(count_categories(frame, categories, weight).collect(), key=lambda row: (-row.claims, row.category))
-    vocabularies = {name: [row.category for row in found if row.feature == name] for name in categories}
-    return Encoding(vocabularies, list(numbers))
+    """Learns the vocabularies of ``categories``. ``weight`` counts the claims behind pre-aggregated rows.
+
+    The most frequent value comes first. Ties go by code point, or by size in a column of whole numbers. Only the
+    width of each block and a bounded sample of cut points are collected.
+    """
+    counts = materialize(count_categories(frame, categories, weight))
+    sizes = counts.groupBy("feature").agg(F.count("*"), F.max(F.octet_length("category")))
+    sizes, blocks = {name: size for name, *size in sizes.collect()}, []
+    for name in categories:
+        blocks.append(Block(name, sum(block.width for block in blocks), *sizes.get(name, (0, 0))))
+    layout = Layout(blocks, list(numbers), *_origins(frame, [*categories, *numbers]), uuid.uuid4().hex)
+
+    whole = [name for name in categories if isinstance(frame.schema[name].dataType, IntegralType)]
+    order = {"_rarity": -F.col("claims"), "_size": F.when(F.col("feature").isin(whole), F.col("category").cast("long"))}
+    ranked = rank_by_bands(counts.withColumns(order), [*order, "category"], ["feature"], layout.first_number)
+    slot = (_of_block(blocks, "start") + F.col("rank") - 1).cast("int").alias("slot")
+    return Encoding(layout, materialize(ranked.select(slot, "feature", "category", F.col("claims").cast("long"))))
+
+
+def _origins(frame: DataFrame, predictors: Sequence[str]) -> tuple[dict[str, str], dict[str, str]]:
+    """The raw columns behind some predictors with their types in this frame, and the SQL of those that are derived."""
+    inputs, derived = {}, {}
+    for name in predictors:
+        column = frame.schema[name]
+        inputs |= column.metadata.get("inputs", {name: column.dataType.simpleString()})
+        derived |= {name: column.metadata["sql"]} if "inputs" in column.metadata else {}
+    return dict(sorted(inputs.items())), derived
+
+
+def _of_block(blocks: Sequence[Block], field: str) -> Column:
+    return first_match((F.col("feature") == block.name, getattr(block, field)) for block in blocks)
 
 
 def modeling_table(

@@ -1,4 +1,4 @@
-"""Joins between rows and the summaries of their groups."""
+"""Joins between rows and the summaries of their groups, or the tables that they look values up in."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.columns import all_of
 
+# The most of a lookup table that is broadcast, and what a row takes in it beside its key.
+BROADCAST_BYTES = 16 * 2**20
+_ROW_BYTES = 64
+
 
 def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Joins on columns of the same name where, as in ``groupBy``, null is a value like any other.
@@ -18,6 +22,25 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str
     return rows.join(groups.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def look_up(rows: DataFrame, key: Column, table: DataFrame, size: int, key_bytes: int = 0) -> DataFrame:
+    """Adds the last column of a table of ``size`` rows with a distinct ``key`` each; null where none matches.
+
+    The table's ``place`` numbers its keys from 0, the commonest among the rows first, and none is longer than
+    ``key_bytes``. As many of the commonest as are certain to fit are broadcast. Only the others are met in a
+    shuffle, over which the rows that need no further match are spread evenly, so no busy key can skew it.
+    """
+    output, common = table.columns[-1], BROADCAST_BYTES // (key_bytes + _ROW_BYTES)
+    head = table.where(F.col("place") < common).select(F.col("key").alias("_common"), output)
+    rows = rows.join(F.broadcast(head), key == F.col("_common"), "left")
+    if size <= common:
+        return rows.drop("_common")
+    tail = table.where(F.col("place") >= common).select(F.col("key").alias("_rare"), F.col(output).alias("_found"))
+    is_open = key.isNotNull() & F.isnull("_common")
+    rows = rows.withColumn("_route", F.when(is_open, F.xxhash64(key)).otherwise(F.spark_partition_id()))
+    rows = rows.join(tail, (key == F.col("_rare")) & (F.col("_route") == F.xxhash64("_rare")), "left")
+    return rows.withColumn(output, F.coalesce(output, "_found")).drop("_common", "_route", "_rare", "_found")
+
+
 def overall(frame: DataFrame, aggregate: Column) -> Column:
     """An aggregate over all of ``frame`` that can be used in any row: a scalar subquery, not a join."""
     return frame.agg(aggregate).scalar()

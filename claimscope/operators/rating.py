@@ -1,7 +1,6 @@
 """Scoring with a log-linear model that is kept as a table of coefficients."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +11,6 @@ from claimscope.operators.features import calendar_features
 from claimscope.sources.scratch import materialize
 
 INTERCEPT = "intercept"
-TERM_SCHEMA = "feature string, category string, coefficient double"
-
-
-class Term(NamedTuple):
-    """One row of a rating plan. ``category`` is None for the intercept and for a number."""
-
-    feature: str
-    category: str | None
-    coefficient: float
 
 
 def rate_claims(

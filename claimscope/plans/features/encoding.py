@@ -30,7 +30,7 @@ def encode_new_claims(spark: SparkSession, source: str) -> DataFrame:
     The vocabularies are the book's, and notices never extend them. A missing or unseen value gets the index
     after the last and a block of zeros, so no notice is lost.
     """
-    encoding = features.fit_features(load(spark, source, "claims"))
+    encoding = features.fit_features(load(spark, source, "claims"), numbers=())
     notices = load(spark, source, "claim_notices").select("notice_id", *policy.CATEGORIES).distinct()
     return encoding.indexed(notices).select(
         "notice_id",

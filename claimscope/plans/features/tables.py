@@ -1,51 +1,60 @@
 """The stored modelling table: one feature vector per claim."""
 
+import operator
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimscope.operators.features import Encoding, calendar_features, fit_features, modeling_table
-from claimscope.operators.revisions import VERSION, unapplied_revisions
-from claimscope.sources.stored import Warehouse
+from claimscope.execution import concurrently
+from claimscope.models.feature_table import FeatureTable, as_dense
+from claimscope.operators.features import calendar_flags, fit_features, modeling_table
+from claimscope.operators.revisions import VERSION, unapplied_revisions, unrevised
+from claimscope.plans.intake.book import tracked_rows
+from claimscope.sources.stored import DELETED, Warehouse
 from claimscope.sources.tables import load
 
-FEATURE_TABLE = "claim_features"
-
 
 def build_feature_table(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Encodes the claims as the stored table of key, cost, litigation flag and ``features``.
 
-    The vector holds indicators for brand, region and claim type, then store age and the weekend and winter
-    flags. Replaces ``claim_features``, whose column metadata names the slots, and
-    ``rejected_claims`` with the claims that have no store age and so no vector.
+    The vector holds indicators for brand, region and claim type, then store age and the weekend and winter flags.
+    Replaces ``claim_vectors``, which holds it sparsely for MLlib, ``claim_vocabulary``, which names its slots, and
+    ``rejected_claims`` with the claims that have no store age. Returns the view ``claim_features``, which shows each
+    vector as an array.
     """
-    return store_features(load(spark, source, "claims"), Warehouse.at(spark, output_dir))
+    warehouse = Warehouse.at(spark, output_dir)
+    store_features(load(spark, source, "claims"), warehouse)
+    return spark.table(FeatureTable(warehouse).dense_name)
 
 
-def store_features(claims: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The work of ``build_feature_table`` on any table of claims."""
+def store_features(claims: DataFrame, warehouse: Warehouse, keep: Sequence[str] = ()) -> DataFrame:
+    """The work of ``build_feature_table`` on any table of claims. Returns the stored vectors."""
     has_age = F.col("store_age_years").isNotNull()
-    warehouse.table("rejected_claims").replace(claims.where(~has_age).withColumn("reason", F.lit("no_store_age")))
-    kept = calendar_features(claims.where(has_age))
-    return warehouse.table(FEATURE_TABLE).replace(modeling_table(fit_features(kept).transform(kept)))
+    kept = calendar_flags(claims.where(has_age))
+    rejected = claims.where(~has_age).drop(*keep).withColumn("reason", F.lit("no_store_age"))
+    passes = [lambda: fit_features(kept), lambda: warehouse.table("rejected_claims").replace(rejected)]
+    encoding, _ = concurrently(warehouse.spark, operator.call, passes)
+    return FeatureTable(warehouse).replace(modeling_table(encoding.vectors(kept), keep=keep), encoding)
 
 
 def refresh_feature_table(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
-    """Brings ``claim_features`` up to date with claim revisions, without moving any slot.
+    """Brings the feature table up to date with claim revisions, without moving any slot.
 
     Trained models rely on the layout, so revised claims get the stored encoding, and a new category gives
     zeros. Only revised claims are written. One that is withdrawn, or loses its store age, leaves the table.
     If there is no feature table yet, it is first built from the unrevised claims.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    table = warehouse.table(FEATURE_TABLE)
+    table, tracking = FeatureTable(warehouse), [*VERSION, DELETED]
     revisions = load(spark, source, "claim_revisions")
-    if not table.exists():
-        store_features(load(spark, source, "claims"), warehouse)
+    if not table.vectors.exists():
+        store_features(unrevised(load(spark, source, "claims")), warehouse, tracking)
 
-    changed = unapplied_revisions(revisions, table.read(with_deleted=True))
-    encoded = Encoding.of(table.read()).transform(calendar_features(changed))
-    encoded = encoded.withColumn("is_deleted", F.col("is_deleted") | F.col("store_age_years").isNull())
-    table.upsert(modeling_table(encoded, keep=[*VERSION, "is_deleted"]), ["claim_id"])
+    changed = unapplied_revisions(revisions, tracked_rows(table.vectors))
+    encoded = table.encoding().vectors(calendar_flags(changed))
+    encoded = encoded.withColumn(DELETED, F.col(DELETED) | F.col("store_age_years").isNull())
+    table.vectors.upsert(modeling_table(encoded, keep=tracking), ["claim_id"])
 
-    current = table.read().withColumn("is_revised", F.col("revision_id").isNotNull())
-    return modeling_table(current, keep=["is_revised"])
+    current = table.vectors.read().withColumn("is_revised", F.col("revision_id").isNotNull())
+    return as_dense(modeling_table(current, keep=["is_revised"]))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope import policy
+from claimscope.models.feature_table import FeatureTable
 from claimscope.models.holdout import Holdout
 from claimscope.operators.revisions import revised_book
-from claimscope.plans.features.tables import FEATURE_TABLE, store_features
+from claimscope.plans.features.tables import store_features
 from claimscope.plans.training.bakeoff import LIFT_TABLE, run_bakeoff
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
@@ -15,7 +16,7 @@ _PER_CLAIM = f"count(DISTINCT claim_id), sum(if(abs({policy.COST}) < double('inf
 # Each stage's table, and the SQL for the claims and the cost that it covers.
 _STAGES = {
     "claims": ("claims", _PER_CLAIM),
-    "features": (FEATURE_TABLE, _PER_CLAIM),
+    "features": ("claim_features", _PER_CLAIM),
     "lift": (LIFT_TABLE, "sum(claims), sum(claims * avg_actual_cost)"),
 }
 
@@ -28,13 +29,13 @@ def hand_off_named_tables(spark: SparkSession, source: str, output_dir: str | No
     each load, so that the stages can be reconciled.
     """
     warehouse = Warehouse.at(spark, output_dir)
-    claims, rows = load(spark, source, "claims"), []
+    claims, features, rows = load(spark, source, "claims"), FeatureTable(warehouse), []
     for load_no, book in enumerate([claims, revised_book(claims, load(spark, source, "claim_revisions"))], 1):
         warehouse.table("claims").replace(book)
         store_features(spark.table(f"{warehouse.database}.claims"), warehouse)
-        features = spark.table(f"{warehouse.database}.{FEATURE_TABLE}")
-        holdout = Holdout.of_features(features)
-        run_bakeoff(holdout, holdout.fit_standard_models(), features.count(), warehouse)
+        vectors = spark.table(features.vectors.name)
+        holdout = Holdout.of_features(vectors, features.encoding())
+        run_bakeoff(holdout, holdout.fit_standard_models(), vectors.count(), warehouse)
         for stage, (table, measures) in _STAGES.items():
             count, covered, cost = spark.sql(f"SELECT count(*), {measures} FROM {warehouse.database}.{table}").first()
             rows.append((load_no, stage, count, covered or 0, cost or 0.0))

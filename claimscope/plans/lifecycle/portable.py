@@ -3,14 +3,14 @@
 import logging
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope.execution import concurrently
+from claimscope.functions.vectors import nonzero_slots
 from claimscope.models.holdout import Holdout
 from claimscope.models.registry import ModelRegistry, Run, now
-from claimscope.models.signature import Signature
-from claimscope.operators.features import VECTOR
+from claimscope.operators.layout import FEATURES
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load
 
@@ -22,7 +22,7 @@ def export_portable_models(spark: SparkSession, source: str, output_dir: str | N
 
     They are registered as the next versions of ``portable_glm`` and ``portable_gbt``, and the log tells their
     folders. ``PipelineModel.load(folder).transform(notices)`` goes from raw columns to ``prediction``, and
-    ``model.json`` in the folder has the signature. The job fails if a reloaded model predicts anything else than
+    ``signature.json`` in the folder lists both. The job fails if a reloaded model predicts anything else than
     the fitted one. Returns each notice that has a store age, with the non-zero slots of its feature vector.
     """
     started_at, registry = now(), ModelRegistry(Warehouse.at(spark, output_dir))
@@ -31,27 +31,16 @@ def export_portable_models(spark: SparkSession, source: str, output_dir: str | N
     for model, errors in zip(models.values(), holdout.test_errors(*models.values())):
         name = f"portable_{model.kind}"
         version = registry.register(name, model, Run.of(name, started_at, model, errors))
-        folders.append(registry.folder_of(name, version))
+        folders.append(registry.export(name, version))
         log.info("%s is in %s", name, folders[-1])
 
-    inputs = Signature.of(holdout.training.encoding).inputs
+    inputs = holdout.training.encoding.layout.inputs
     notices = load(spark, source, "claim_notices").where(F.col("store_age_years").isNotNull())
     priced = notices.select("notice_id", *inputs).distinct()
     for model, reloaded in zip(models.values(), concurrently(spark, PipelineModel.read().session(spark).load, folders)):
-        kept = [name for name in priced.columns if name != VECTOR]
+        kept = [name for name in priced.columns if name != FEATURES]
         both = reloaded.transform(model.score(priced.select(kept), "fitted"))
         differs = F.raise_error(f"The exported {model.kind} model does not predict as the fitted one")
         checked = F.when(F.col("prediction") == F.col("fitted"), F.col("prediction")).otherwise(differs)
-        priced = both.select(*kept, VECTOR, checked.alias(f"{model.kind}_prediction"))
-    return priced.select("notice_id", *_nonzero_slots(F.unwrap_udt(VECTOR)), "glm_prediction", "gbt_prediction")
-
-
-def _nonzero_slots(vector: Column) -> list[Column]:
-    """MLlib stores a very short vector whole, without a size or indices, so both forms are read."""
-    values = vector["values"]
-    indices = F.coalesce(vector["indices"], F.sequence(F.lit(0), F.size(values) - 1))
-    return [
-        F.coalesce(vector["size"], F.size(values)).alias("slot_count"),
-        F.filter(indices, lambda _, at: values[at] != 0).alias("slot_indices"),
-        F.array_remove(values, 0.0).alias("slot_values"),
-    ]
+        priced = both.select(*kept, FEATURES, checked.alias(f"{model.kind}_prediction"))
+    return priced.select("notice_id", *nonzero_slots(FEATURES), "glm_prediction", "gbt_prediction")

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimscope import policy
+from claimscope.models.feature_table import FeatureTable
 from claimscope.models.holdout import Holdout
 from claimscope.models.registry import ModelRegistry, Run, now
 from claimscope.models.severity import FittedModel, fit_gbt
-from claimscope.plans.features.tables import FEATURE_TABLE, store_features
+from claimscope.plans.features.tables import store_features
 from claimscope.plans.intake.incidents import store_claims
 from claimscope.plans.training.bakeoff import run_bakeoff
 from claimscope.sources.stored import Warehouse
@@ -58,6 +59,7 @@ class _Chain:
     def __init__(self, source: str, warehouse: Warehouse, run_label: str):
         self._source = source
         self._warehouse = warehouse
+        self._features = FeatureTable(warehouse)
         self._run_key = f"stages:{run_label}"
         self._started_at = now()
         self._models: dict[str, FittedModel] = {}
@@ -88,8 +90,8 @@ class _Chain:
 
     @cached_property
     def _feature_rows(self) -> int:
-        return self._warehouse.table(FEATURE_TABLE).read().count()
+        return self._features.vectors.read().count()
 
     @cached_property
     def _holdout(self) -> Holdout:
-        return Holdout.of_features(self._warehouse.table(FEATURE_TABLE).read())
+        return Holdout.of_features(self._features.vectors.read(), self._features.encoding())

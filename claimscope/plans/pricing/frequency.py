@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.functions.numeric import finite_or_null, is_positive, sum_or_zero
-from claimscope.models.newton import fit_linear
+from claimscope.models.linear import fit_linear
 from claimscope.operators.joins import join_groups
 from claimscope.operators.keys import latest_per_key
-from claimscope.operators.rating import TERM_SCHEMA, rate_claims
+from claimscope.operators.rating import rate_claims
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
-from claimscope.sources.tables import load, small_table
+from claimscope.sources.tables import load
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def price_store_years(
     fit = fit_linear(segments, "poisson", F.col("claims") / exposure, exposure, _SEGMENT, penalty=scaled)
 
     warehouse = Warehouse.at(spark, output_dir)
-    terms = warehouse.table("frequency_coefficients").replace(small_table(spark, fit.terms.get(None, []), TERM_SCHEMA))
+    terms = warehouse.table("frequency_coefficients").replace(fit.coefficients.drop("weight"))
     report = both.where(F.col("sales").isNull()).agg(
         F.lit(fit.converged).alias("converged"),
         F.lit(fit.steps).alias("steps"),

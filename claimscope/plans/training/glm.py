@@ -1,6 +1,5 @@
 """The Gamma severity model in the forms that actuaries ask for."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +10,12 @@ from claimscope.execution import concurrently
 from claimscope.functions.metrics import mae, rmse
 from claimscope.models.cells import LABEL, WEIGHT, summarise, usable_claims
 from claimscope.models.holdout import Holdout, subset, with_subset
-from claimscope.models.newton import fit_linear
+from claimscope.models.linear import fit_linear
 from claimscope.models.severity import fit_glm
-from claimscope.operators.features import count_categories
-from claimscope.operators.joins import join_groups
-from claimscope.operators.rating import INTERCEPT, TERM_SCHEMA, rate_claims
+from claimscope.operators.rating import INTERCEPT, rate_claims
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
-from claimscope.sources.tables import load, small_table
+from claimscope.sources.tables import load
 
 PENALTIES = (0.003, 0.03, 0.3, 1.0)
 
@@ -30,18 +27,8 @@ def fit_gamma_glm(spark: SparkSession, source: str, penalty: float = policy.GLM_
     ``rate_claims`` can apply it.
     """
     holdout = Holdout.of_claims(load(spark, source, "claims"))
-    terms = small_table(spark, fit_glm(holdout.training, penalty=penalty).terms(), TERM_SCHEMA)
-
-    cells = subset(holdout.cells, "train").withColumn(INTERCEPT, F.lit(1))
-    numbers = (
-        cells.unpivot(WEIGHT, [INTERCEPT, *policy.NUMBERS], "feature", "value")
-        .groupBy("feature")
-        .agg(F.sum(F.when(F.col("value") != 0, F.col(WEIGHT)).otherwise(0)).alias("claims"))
-    )
-    usage = count_categories(cells, policy.CATEGORIES, WEIGHT).unionByName(numbers, allowMissingColumns=True)
-    return join_groups(terms, usage, ["feature", "category"]).select(
-        "feature", "category", F.col("claims").alias("nonzero_claims"), "coefficient"
-    )
+    terms = fit_glm(holdout.training, penalty=penalty).terms()
+    return terms.select("feature", "category", F.col("weight").cast("bigint").alias("nonzero_claims"), "coefficient")
 
 
 def glm_penalty_path(spark: SparkSession, source: str, penalties: Sequence[float] = PENALTIES) -> DataFrame:
@@ -59,7 +46,7 @@ def glm_penalty_path(spark: SparkSession, source: str, penalties: Sequence[float
             rmse(policy.COST, name).alias("rmse"),
             mae(policy.COST, name).alias("mae"),
             (F.sum(name) / F.sum(policy.COST)).alias("predicted_to_actual"),
-            F.lit(math.hypot(*model.regressor.values[1:])).alias("coefficient_norm"),
+            F.lit(model.regressor.coefficient_norm()).alias("coefficient_norm"),
         )
         for penalty, (name, model) in zip(penalties, models.items())
     ]
@@ -82,8 +69,7 @@ def glm_per_brand(
     cells = cells.join(brands, "brand", "semi")
     settings = {"numbers": policy.NUMBERS, "penalty": policy.GLM_PENALTY, "by": "brand"}
     fit = fit_linear(cells, "gamma", F.col(LABEL), F.col(WEIGHT), categories, **settings)
-    rows = [(brand, *term) for brand, own in fit.require_convergence().terms.items() for term in own]
-    fitted = small_table(spark, rows, f"brand string, {TERM_SCHEMA}")
+    fitted = fit.require_convergence().coefficients.drop("weight")
     terms = Warehouse.at(spark, output_dir).table("brand_coefficients").replace(fitted)
 
     errors = rate_claims(subset(claims, "test"), terms, ["brand"], categories).groupBy("brand").agg(

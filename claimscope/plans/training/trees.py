@@ -13,6 +13,8 @@ from claimscope.models.holdout import Holdout, subset
 from claimscope.models.inspection import feature_importance, partial_dependence, rmse_by_trees
 from claimscope.models.registry import UNTESTED, ModelRegistry, Run, now
 from claimscope.models.severity import fit_gbt
+from claimscope.models.tree_table import predict_from_table, tree_table
+from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
 
@@ -105,6 +107,23 @@ def gbt_feature_importance(spark: SparkSession, source: str) -> DataFrame:
     return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
 
+def publish_gbt_trees(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
+    """Replaces ``gbt_trees`` with the boosted model's splits and leaves, for audits and for scoring in plain SQL.
+
+    The root of a tree is node 1. From node n a claim goes to 2n + 1 if its ``feature`` is among ``categories`` or
+    exceeds ``threshold``, and otherwise to 2n. The leaf values that it reaches add up to its prediction. The job
+    fails unless the stored table alone gives the fitted model's prediction for every test claim.
+    """
+    holdout = Holdout.of_claims(load(spark, source, "claims"))
+    model = fit_gbt(holdout.training)
+    stored = Warehouse.at(spark, output_dir).table("gbt_trees").replace(tree_table(model).coalesce(1))
+    fitted = materialize(model.predict(subset(holdout.cells, "test").select(*holdout.predictors), "fitted"))
+    agrees = F.abs(F.col("prediction") - F.col("fitted")) <= 1e-9 * (F.abs("fitted") + model.baseline)
+    if predict_from_table(fitted, stored).where(agrees).count() != fitted.count():
+        raise ArithmeticError("The stored trees do not predict as the fitted ones")
+    return stored
+
+
 def store_age_effects(
     spark: SparkSession, source: str, ages: Sequence[int] = (0, 5, 10, 15, 19), min_claims: int = 100
 ) -> DataFrame:

@@ -83,6 +83,22 @@ def gamma_fit(features: np.ndarray, cost: np.ndarray, penalty: float) -> np.ndar
     return beta
 
 
+def inverse_gamma_fit(features: np.ndarray, cost: np.ndarray, penalty: float) -> np.ndarray:
+    """The same with the inverse link. A step is halved until every linear predictor stays positive."""
+    features = np.column_stack([np.ones(len(cost)), features])
+    ridge = np.array([0.0] + [penalty] * (features.shape[1] - 1))
+    beta = np.zeros(features.shape[1])
+    beta[0] = 1 / cost.mean()
+    for _ in range(100):
+        mean = 1 / (features @ beta)
+        gradient = features.T @ (cost - mean) / len(cost) + ridge * beta
+        step = np.linalg.solve((features.T * mean**2) @ features / len(cost) + np.diag(ridge), gradient) / 2
+        while (features @ (beta - step)).min() <= 0:
+            step /= 2
+        beta -= step
+    return beta
+
+
 def gamma_predictions(beta: np.ndarray, features: np.ndarray) -> np.ndarray:
     return np.exp(beta[0] + features @ beta[1:])
 

@@ -107,6 +107,24 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def collected(spark, monkeypatch) -> list[int]:
+    """The number of rows of each result that reaches Python from now on."""
+    sizes, frame_type = [], type(spark.range(0))
+
+    def noting(action):
+        def run(frame):
+            rows = action(frame)
+            sizes.append(len(rows))
+            return rows
+
+        return run
+
+    for name in ("collect", "toArrow", "toPandas"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    return sizes
+
+
 @pytest.fixture
 def many_slices(configure):
     """Keeps small shuffles in many partitions and unbroadcast, as they would be with a large table."""

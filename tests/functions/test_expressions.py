@@ -37,8 +37,9 @@ def test_bands_round_down_and_skip_negative_values(spark):
 def test_calendar_flags_over_a_leap_year(spark):
     days = [None, *(date(2024, 1, 1) + timedelta(offset) for offset in range(366))]
     expected = [brute_force.with_flags({"incident_date": day}) for day in days]
-    assert evaluate(spark, dates.weekend_flag("x"), days, "date") == [day["is_weekend"] for day in expected]
-    assert evaluate(spark, dates.winter_flag("x"), days, "date") == [day["is_winter"] for day in expected]
+    weekend, winter = F.expr(dates.weekend_flag_sql("x")), F.expr(dates.winter_flag_sql("x"))
+    assert evaluate(spark, weekend, days, "date") == [day["is_weekend"] for day in expected]
+    assert evaluate(spark, winter, days, "date") == [day["is_winter"] for day in expected]
 
 
 def test_a_week_starts_on_monday(spark):

@@ -6,11 +6,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from claimscope.jobs import JOBS, equivalent_sql
-from claimscope.operators.features import Encoding
-from claimscope.plans.features.tables import FEATURE_TABLE
+from claimscope.models.feature_table import FeatureTable
 from claimscope.sources.tables import publish_table
 from tests import brute_force
-from tests.support import assert_matches_sql, read_rows, rows_of, write_rows
+from tests.support import assert_matches_sql, assert_same_rows, read_rows, rows_of, slot_names, write_rows
 
 
 def test_every_incident_is_either_a_claim_or_rejected_with_its_reasons(spark, awkward_book, warehouse):
@@ -40,7 +39,7 @@ def test_the_feature_table_keeps_its_slot_names_and_sets_ageless_claims_aside(sp
     JOBS["build_feature_table"](spark, awkward_book, warehouse.root)
     claims = read_rows(awkward_book, "claims")
     kept = [claim for claim in claims if claim["store_age_years"] is not None]
-    assert Encoding.of(spark.table(warehouse.table(FEATURE_TABLE).name)).slots == brute_force.slots(kept)
+    assert slot_names(FeatureTable(warehouse).encoding()) == brute_force.slots(kept)
     assert warehouse.table("rejected_claims").read().count() == len(claims) - len(kept)
 
 
@@ -53,6 +52,13 @@ def test_revisions_may_come_newest_first_in_batches_and_twice(spark, awkward_boo
     assert_matches_sql(result, awkward_book, equivalent_sql(JOBS[name]))
 
 
+def test_a_feature_table_that_was_built_earlier_is_refreshed_with_its_view(spark, awkward_book, warehouse):
+    JOBS["build_feature_table"](spark, awkward_book, warehouse.root)
+    refreshed = JOBS["refresh_feature_table"](spark, awkward_book, warehouse.root)
+    assert_matches_sql(refreshed, awkward_book, equivalent_sql(JOBS["refresh_feature_table"]))
+    assert_same_rows(spark.table(FeatureTable(warehouse).dense_name).collect(), refreshed.drop("is_revised").collect())
+
+
 def test_a_warehouse_is_a_source_with_the_revised_book(spark, awkward_book, warehouse):
     JOBS["merge_claim_revisions"](spark, awkward_book, warehouse.root)
     revised = brute_force.revised(read_rows(awkward_book, "claims"), read_rows(awkward_book, "claim_revisions"))

@@ -1,26 +1,120 @@
+"""The solver meets its equations on designs of every shape, with few jobs and little on the driver."""
+
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from claimscope.models import newton
+from claimscope.models.elimination import Part, Problem
+from claimscope.models.families import family_of
+from claimscope.models.linear import fit_linear
+from claimscope.sources.scratch import checkpoint, materialize
 from claimscope.sources.tables import small_table
 
+# The derivative of each loss by the linear predictor, written out anew.
+SLOPES = {
+    ("gamma", "log"): lambda linear, label: 1 - label / np.exp(linear),
+    ("gamma", "inverse"): lambda linear, label: label - 1 / linear,
+    ("poisson", "log"): lambda linear, label: np.exp(linear) - label,
+    ("binomial", "logit"): lambda linear, label: 1 / (1 + np.exp(-linear)) - label,
+}
+
+
+def design(spark, size: int, blocks: list[tuple[str, int]], label: str = "exp(sin(id % 97) + id % 3 / 2)"):
+    """Rows with one indicator per block, each given as SQL and a width, and then one number."""
+    starts = np.cumsum([0, *(width for _, width in blocks)])
+    indices = [f"int({start} + {sql})" for start, (sql, _) in zip(starts, blocks)] + [str(starts[-1])]
+    values = ["1D"] * len(blocks) + ["double(1 + id % 7)"]
+    slots = f"array({', '.join(indices)}) AS indices", f"array({', '.join(values)}) AS values"
+    return materialize(spark.range(size).selectExpr("0 AS model", f"{label} AS label", "1 + id % 4 AS weight", *slots))
+
+
+def as_matrices(rows) -> list[np.ndarray]:
+    table = rows.toArrow()
+    slots = [table[name].combine_chunks().flatten().to_numpy() for name in ("indices", "values")]
+    return [table["label"].to_numpy(), table["weight"].to_numpy(), *(own.reshape(len(table), -1) for own in slots)]
+
+
+def largest_gradient(rows, fit: newton.Fit, family: tuple, penalty: float) -> float:
+    label, weight, indices, values = as_matrices(rows)
+    fitted, beta = fit.coefficients.toArrow(), np.zeros(indices.max() + 2)
+    assert len(fitted) == len(fitted["slot"].unique()) == len(np.unique(indices)) + 1
+    beta[fitted["slot"].to_numpy()] = fitted["coefficient"].to_numpy()
+    slope = SLOPES[family](beta[-1] + (beta[indices] * values).sum(axis=1), label) * weight / weight.sum()
+    gradient = np.bincount(indices.ravel(), (slope[:, None] * values).ravel()) + penalty * beta[:-1]
+    return max(np.abs(gradient).max(), abs(slope.sum()))
+
+
+def test_a_task_sums_the_schur_complement_of_the_plain_hessian():
+    draw, penalty = np.random.default_rng(0), 0.05
+    level, other, number, label = draw.integers(6, size=80), 6 + draw.integers(3, size=80), *draw.uniform(1, 3, (2, 80))
+    indices = np.column_stack([np.full(80, -1), level, other, np.full(80, 9)])
+    values = np.column_stack([np.ones((80, 3)), number])
+    columns = {"model": np.zeros(80, int), "label": label, "weight": np.ones(80)}
+    rows = pa.record_batch({**columns, "indices": indices.tolist(), "values": values.tolist()})
+    shared, levels, beta = np.array([0, 7, 8, 9, 10]), np.arange(1, 7), draw.normal(0, 0.2, 11)
+    problem = Problem(family_of("gamma"), penalty, 11, shared, np.arange(5), np.array([80.0]), np.ones(1))
+    with np.errstate(all="ignore"):
+        part = Part(rows, problem, beta[shared])
+
+    beta[levels], plain = part.coefficients, np.zeros((80, 11))
+    np.put_along_axis(plain, indices + 1, values, axis=1)
+    ratio = label / np.exp(plain @ beta)
+    gradient, hessian = plain.T @ (1 - ratio) / 80, (plain.T * ratio) @ plain / 80
+    assert gradient[levels] == pytest.approx(-penalty * beta[levels])
+    across = hessian[np.ix_(shared, levels)]
+    complement = hessian[np.ix_(shared, shared)] - across / (hessian.diagonal()[levels] + penalty) @ across.T
+    sums = part.sums()
+    assert sums.gradient == pytest.approx(gradient[shared])
+    assert sums.pairs.reshape(5, 5) + np.diag(sums.reduced) == pytest.approx(np.triu(complement))
+    assert part.product(beta[shared]) == pytest.approx(complement @ beta[shared])
+
+
+def test_over_a_million_pairs_take_two_jobs_a_step_and_stay_in_spark(spark, collected):
+    blocks = [("id % 150000", 150_000), ("pmod(hash(id), 40)", 40), ("pmod(hash(id, 1), 30)", 30)]
+    rows, tracker = design(spark, 600_000, blocks), spark.sparkContext.statusTracker()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "wide fit")
+    try:
+        fit = newton.fit_sparse(rows, family_of("gamma"), range(150_000), 1e-5).require_convergence()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert fit.steps <= 10 and fit.steps < len(tracker.getJobIdsForGroup("wide fit")) <= 2 * fit.steps + 12
+    assert max(collected) < 73 * 73
+
+    assert largest_gradient(rows, fit, ("gamma", "log"), 1e-5) < 1e-9
+    indices = as_matrices(rows)[2].astype(np.int64)
+    assert len(np.unique(indices[:, :1] << 32 | indices[:, 1:3])) > 2**20
+
+
+@pytest.mark.parametrize("family", SLOPES, ids="-".join)
+def test_a_category_with_half_the_rows_is_spread_over_all_tasks(spark, monkeypatch, family):
+    laid_out = []
+    monkeypatch.setattr(newton, "ROWS_PER_TASK", 1_000)
+    monkeypatch.setattr(newton, "checkpoint", lambda frame: laid_out.append(checkpoint(frame)) or laid_out[-1])
+    blocks = [("if(id % 2 = 0, 0, id % 500)", 500), ("id % 3", 3)]
+    rows = design(spark, 8_000, blocks, label="(1.2 + sin(id % 500) + id % 3) / 4.5")
+    fit = newton.fit_sparse(rows, family_of(*family), range(500), 0.001).require_convergence()
+    assert largest_gradient(rows, fit, family, 0.001) < 1e-8
+    assert laid_out[0].groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 1_500
+
 
-def test_many_pairs_stay_in_spark_and_give_the_same_fit(spark, monkeypatch):
-    cells = [(f"a{a}", f"b{b}", 10.0 + a + a * b) for a in range(3) for b in range(3)]
-    rows = small_table(spark, cells, "a string, b string, cost double")
+@pytest.mark.parametrize("penalty", [0.0, 0.001])
+def test_a_second_block_too_wide_for_the_summed_matrix_is_refined(spark, monkeypatch, collected, penalty):
+    monkeypatch.setattr(newton, "DENSE_SLOTS", 16)
+    rows = design(spark, 12_000, [("id % 300", 300), ("pmod(hash(id), 200)", 200)])
+    fit = newton.fit_sparse(rows, family_of("gamma"), range(300), penalty).require_convergence()
+    assert fit.steps <= 10 and max(collected) <= 3 * 202 + 16 * 16
+    assert largest_gradient(rows, fit, ("gamma", "log"), penalty) < 1e-8
 
-    def fit():
-        found = newton.fit_linear(rows, "gamma", F.col("cost"), F.lit(1), ["a", "b"], penalty=0.1)
-        return [term.coefficient for term in found.require_convergence().terms[None]]
 
-    expected, sizes, to_arrow = fit(), [], type(rows).toArrow
+@pytest.mark.parametrize("label", [0.0, None, float("nan"), float("inf")])
+def test_labels_that_the_family_cannot_have_are_counted_and_refused(spark, label):
+    rows = small_table(spark, [("a", 1.0), ("b", label)], "brand string, cost double")
+    with pytest.raises(ValueError, match="1 distinct rows lack a finite label > 0"):
+        fit_linear(rows, "gamma", F.col("cost"), F.lit(1), ["brand"])
 
-    def note_size(frame):
-        table = to_arrow(frame)
-        sizes.append(len(table))
-        return table
 
-    monkeypatch.setattr(type(rows), "toArrow", note_size)
-    monkeypatch.setattr(newton, "MAX_COLLECTED_PAIRS", 4, raising=False)
-    assert fit() == pytest.approx(expected, abs=1e-8)
-    assert max(sizes) == len(expected)
+def test_an_unknown_link_is_refused_with_the_choices():
+    with pytest.raises(ValueError, match="gamma with log or inverse"):
+        family_of("poisson", "inverse")

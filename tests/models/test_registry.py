@@ -33,7 +33,8 @@ def test_a_reloaded_model_scores_raw_notices_exactly_as_before(spark, registry,
 
 @pytest.mark.parametrize("kind", ["glm", "gbt"])
 def test_spark_alone_loads_a_registered_model_and_scores_raw_notices(spark, registry, models, planted_book, kind):
-    folder = registry.folder_of("cost", register(registry, "cost", models[kind]))
+    folder = registry.export("cost", register(registry, "cost", models[kind]))
+    assert registry.export("cost", 1) == folder
     pipeline, notices = PipelineModel.load(folder), load(spark, planted_book, "claim_notices")
     assert all(type(stage).__module__.startswith("pyspark.ml") for stage in pipeline.stages)
     columns = "notice_id", "prediction"

@@ -1,13 +1,30 @@
 """The encoding, against MLlib's own feature stages and on values that it has never met."""
 
+import json
+import math
+
+import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from claimscope import policy
-from claimscope.operators.features import Encoding, calendar_features, fit_features
+from claimscope.models.feature_table import as_dense
+from claimscope.operators import joins
+from claimscope.operators.features import Encoding, calendar_features, derive, fit_features
+from claimscope.operators.layout import Layout
 from claimscope.sources.tables import load, small_table
+from tests.support import rows_of, slot_names
+
+COLUMNS = "at int, brand string, region string, age double"
+
+
+@pytest.fixture(scope="module")
+def encoding(spark):
+    """The brands 'b', '' and 'a', no region, and an age."""
+    book = small_table(spark, [(0, brand, None, 1.0) for brand in ("a", "b", "", "b", None)], COLUMNS)
+    return fit_features(book, ["brand", "region"], ["age"])
 
 
 def test_vectors_equal_those_of_mllib_stages(spark, small_book):
@@ -20,41 +37,69 @@ def test_vectors_equal_those_of_mllib_stages(spark, small_book):
         OneHotEncoder(inputCols=indexes, outputCols=blocks),
         VectorAssembler(inputCols=[*blocks, *policy.NUMBERS], outputCol="vector"),
     ]
-    both = fit_features(claims).transform(Pipeline(stages=stages).fit(claims).transform(claims))
+    both = fit_features(claims).vectors(Pipeline(stages=stages).fit(claims).transform(claims))
     assert both.count() > 2000
-    assert both.where(~F.col("features").eqNullSafe(vector_to_array("vector"))).isEmpty()
+    assert both.where(~vector_to_array("features").eqNullSafe(vector_to_array("vector"))).isEmpty()
 
 
-def test_null_and_unseen_values_give_zeros_and_a_null_number_no_vector(spark):
-    encoding = Encoding({"brand": ["b", "", "a"], "region": []}, ["age"])
-    rows = [(0, "a", None, 3), (1, "", None, 0), (2, "A", None, -1), (3, None, "new", 1), (4, "b", None, None)]
-    claims = small_table(spark, rows, "at int, brand string, region string, age int")
-    encoded = encoding.indexed(encoding.transform(claims))
+def test_null_and_unseen_values_give_zeros_and_a_missing_number_no_vector(spark, encoding):
+    rows = [("a", None, 3), ("", None, 0), ("A", None, -1), (None, "new", 0), ("b", None, None), ("b", None, math.nan)]
+    claims = small_table(spark, [(at, *row) for at, row in enumerate(rows)], COLUMNS)
+    encoded = encoding.indexed(as_dense(encoding.vectors(claims)))
     encoded = encoded.select("at", "features", encoding.index("brand"), encoding.has_unseen())
     assert [tuple(row)[1:] for row in sorted(encoded.collect(), key=lambda row: row.at)] == [
         ([0.0, 0.0, 1.0, 3.0], 2, False),
         ([0.0, 1.0, 0.0, 0.0], 1, False),
         ([0.0, 0.0, 0.0, -1.0], 3, True),
-        ([0.0, 0.0, 0.0, 1.0], 3, True),
+        ([0.0, 0.0, 0.0, 0.0], 3, True),
+        (None, 0, False),
         (None, 0, False),
     ]
 
 
-def test_an_encoding_survives_being_stored():
-    encoding = Encoding({"brand": ["b", "", 'it\'s "x"'], "region": []}, ["age", "is_winter"])
-    assert Encoding.from_json(encoding.to_json()) == encoding
+def test_numbers_keep_every_bit_in_the_vector_and_the_dense_array(spark, encoding):
+    ages = [5e-324, -1.7976931348623157e308, 0.1 + 0.2, 2e23, math.pi]
+    vectors = encoding.vectors(small_table(spark, [(at, None, None, age) for at, age in enumerate(ages)], COLUMNS))
+    for frame in (vectors, as_dense(vectors)):
+        assert [row.features[3] for row in frame.orderBy("at").collect()] == ages
+
+
+def test_an_encoding_survives_being_stored(spark, encoding, tmp_path):
+    encoding.vocabulary.write.parquet(str(tmp_path / "vocabulary"))
+    layout = Layout.from_json(json.loads(json.dumps(encoding.layout.to_json())))
+    assert layout == encoding.layout
+    loaded = Encoding.load(spark, layout, str(tmp_path / "vocabulary"))
+    assert slot_names(loaded) == [("brand", "b"), ("brand", ""), ("brand", "a"), ("age", None)]
 
 
 def test_any_number_of_categories_gives_sparse_vectors(spark):
     claims = spark.range(20_000).select(F.format_string("b%05d", "id").alias("brand"), F.lit(7).alias("age"))
-    vector = fit_features(claims, ["brand"], ["age"]).vectors(claims.where("brand = 'b12345'")).first().feature_vector
+    vector = fit_features(claims, ["brand"], ["age"]).vectors(claims.where("brand = 'b12345'")).first().features
     assert (vector.size, vector.indices.tolist(), vector.values.tolist()) == (20_001, [12_345, 20_000], [1.0, 7.0])
 
 
-def test_dense_features_equal_the_sparse_vector_and_decode_to_the_known_predictors(spark):
-    encoding = Encoding({"brand": ["b", "", "a"], "region": [], "kind": ["x"]}, ["age"])
-    rows = [("a", None, "x", 3), ("", None, None, 0), ("new", "new", "x", 1)]
-    claims = small_table(spark, rows, "brand string, region string, kind string, age int")
-    both = encoding.vectors(encoding.transform(claims))
-    assert all(row.features == row.feature_vector.toArray().tolist() for row in both.collect())
-    assert list(map(tuple, encoding.decode(both.select("features")).collect())) == [*rows[:2], (None, None, "x", 1)]
+def test_whole_numbers_tie_by_size_and_text_by_code_point(spark):
+    book = small_table(spark, [(store, str(store)) for store in (10, 9, -5, 100, 100)], "store bigint, name string")
+    names = [category for _, category in slot_names(fit_features(book, ["store", "name"], []))]
+    assert names == ["100", "-5", "9", "10", "100", "-5", "10", "9"]
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_joined_without_skew(spark, many_slices, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1_000)
+    brand = "CASE id % 3 WHEN 0 THEN 'busy' WHEN 1 THEN format_string('b%05d', id) END AS brand"
+    claims = spark.range(0, 9_000, numPartitions=64).selectExpr("id", brand)
+    encoding = fit_features(claims.where("id < 8000"), ["brand"], [])
+    indexed = encoding.indexed(claims).select("id", encoding.index("brand"), F.spark_partition_id().alias("task"))
+    rows = rows_of(indexed)
+    assert {row[:2] for row in rows} == {
+        (at, 0 if at % 3 == 0 else at // 3 + 1 if at % 3 == 1 and at < 8_000 else 2_668) for at in range(9_000)
+    }
+    assert len(rows) == 9_000 and max(sum(row[2] == task for row in rows) for task in range(8)) < 2_500
+
+
+def test_the_layout_knows_the_raw_columns_behind_derived_predictors(spark, small_book):
+    claims = calendar_features(load(spark, small_book, "claims"))
+    claims = derive(claims, {"size": "log1p(initial_reserve)"}, ["initial_reserve"])
+    layout = fit_features(claims, ["store_id", "day_of_week"], ["size"]).layout
+    assert layout.inputs == {"incident_date": "date", "initial_reserve": "double", "store_id": "bigint"}
+    assert list(layout.derived) == ["day_of_week", "size"]

@@ -76,6 +76,7 @@ def write_planted_tables(folder: Path, size: int = 6000) -> str:
     ]
     tables = {
         "claims": claims,
+        "stores": [{"store_id": store, "fryer_model": pick.choice(["F1", "F2", "", None])} for store in range(280)],
         "claim_notices": notices + notices[:40],
         "claim_revisions": revisions,
         "incidents": incidents + incidents[:40],

@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope.models.severity import FittedModel
+from claimscope.operators.features import Encoding
 from claimscope.sources.schemas import SCHEMAS, as_ddl
 from claimscope.sources.tables import small_table
 
@@ -55,6 +56,16 @@ def predictions(spark: SparkSession, model: FittedModel, claims: Iterable[Mappin
     return np.array([row.prediction for row in sorted(scored.collect(), key=lambda row: row.at)], float)
 
 
+def slot_names(encoding: Encoding) -> list[tuple]:
+    """The feature and category of each slot, in order."""
+    return [tuple(row)[1:] for row in sorted(encoding.slots.collect())]
+
+
+def coefficients(model: FittedModel) -> list[float]:
+    """A GLM's intercept and then the coefficient of each slot."""
+    return [coefficient for _, coefficient in sorted(model.terms().select("slot", "coefficient").collect())]
+
+
 def database(source: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table that ``source`` has."""
     connection = duckdb.connect()
