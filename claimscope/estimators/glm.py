@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from claimscope import policy
 from claimscope.estimators.base import LABEL, WEIGHT, Fitted, RegressorParams, Unfitted, parameter
 from claimscope.functions.columns import array_literal
-from claimscope.functions.vectors import nonzero_slots
 from claimscope.models.families import FAMILIES, Family, family_of
-from claimscope.models.newton import INTERCEPT_SLOT, MAX_STEPS, TOLERANCE, Fit, fit_sparse
-from claimscope.operators.layout import FEATURES, Layout
+from claimscope.models.newton import DESIGN_COLUMNS, INTERCEPT_SLOT, MAX_STEPS, TOLERANCE, Fit, fit_sparse
+from claimscope.operators.layout import Layout
 
 # A share of exactly 0 or 1 throughout would send the intercept to infinity.
 _SHARE_MARGIN = 1e-9
@@ -46,8 +45,8 @@ class RidgeGLM(Unfitted, Estimator, _GLMParams):
         layout, family, label = Layout.of(dataset, self.getFeaturesCol()), self.chosen_family(), F.col(LABEL)
         if (name := self.getOrDefault(self.family)) == "binomial":
             label = _SHARE_MARGIN + (1 - 2 * _SHARE_MARGIN) * label
-        rows = self.cells_of(dataset, family.labels).select(F.lit(0), label, WEIGHT, *nonzero_slots(FEATURES)[1:])
-        rows = rows.toDF("model", "label", "weight", "indices", "values")
+        cells = layout.unpack(self.cells_of(dataset, family.labels))
+        rows = cells.select(F.lit(0), label, WEIGHT, "_indices", "_values").toDF(*DESIGN_COLUMNS)
         fit = fit_sparse(rows, family, layout.widest, self.getRegParam(), self.getMaxIter(), self.getTol())
 
         plain = fit.coefficients.where(~F.col("slot").between(0, layout.first_number - 1)).toArrow().sort_by("slot")
@@ -77,13 +76,13 @@ class RidgeGLMModel(Fitted, Model, _GLMParams):
         return slots.agg(F.sqrt(F.sum(F.col("coefficient") ** 2))).first()[0] or 0.0
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        rows, linear = self.layout.unpack(dataset, self.getFeaturesCol()), F.lit(self.intercept)
+        rows, indicators = self.layout.unpack(dataset, self.getFeaturesCol()), f"{self.intercept!r}D"
         for block in self.layout.blocks:
             rows = block.attach(rows, self.solution.coefficients, "coefficient", f"_{block.name}_term")
-            linear += F.coalesce(f"_{block.name}_term", F.lit(0.0))
-        slopes, first = array_literal(self.slopes, "double"), self.layout.first_number
-        terms = F.array_compact(F.zip_with("_indices", "_values", lambda at, value: F.get(slopes, at - first) * value))
-        rows = rows.withColumn("_linear", F.aggregate(terms, linear, lambda total, term: total + term))
+            indicators += f" + coalesce(_{block.name}_term, 0D)"
+        terms = f"zip_with(_indices, _values, (slot, value) -> get(_slopes, slot - {self.layout.first_number}) * value)"
+        linear = F.expr(f"aggregate({terms}, {indicators}, (total, term) -> total + coalesce(term, 0D))")
+        rows = rows.withColumn("_slopes", array_literal(self.slopes, "double")).withColumn("_linear", linear)
         predicted = rows.withColumn(self.getPredictionCol(), F.expr(self.chosen_family().mean.format("_linear")))
         return predicted.drop(*rows.columns[len(dataset.columns) :])
 

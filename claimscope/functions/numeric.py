@@ -33,6 +33,11 @@ def finite_or_null(value: ColumnOrName) -> Column:
     return F.when(is_finite(value), as_column(value))
 
 
+def finite_or_null_sql(name: str) -> str:
+    """The same as SQL, for a column of any type that has a value as a double."""
+    return f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), NULL)"
+
+
 def positive_or_null(value: ColumnOrName) -> Column:
     return F.when(is_positive(value), as_column(value))
 

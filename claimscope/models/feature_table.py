@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.functions.vectors import dense_array_sql
+from claimscope.functions.vectors import dense_array_sql, fields_sql
 from claimscope.operators.features import Encoding, modeling_table
 from claimscope.operators.layout import FEATURES, Layout
 from claimscope.sources.catalog import point_view
@@ -46,7 +46,8 @@ class FeatureTable:
         if has_earlier:
             self.vocabulary.replace(_marked(self.encoding()))
         columns = ", ".join(_dense_columns(modeling_table(stored)))
-        point_view(self.warehouse.spark, self.dense_name, f"SELECT {columns} FROM {self.vectors.name}")
+        unwrapped = f"SELECT *, {fields_sql(FEATURES)} AS _fields FROM {self.vectors.name}"
+        point_view(self.warehouse.spark, self.dense_name, f"SELECT {columns} FROM ({unwrapped})")
         return stored
 
     def encoding(self) -> Encoding:
@@ -57,11 +58,12 @@ class FeatureTable:
 
 def as_dense(vectors: DataFrame) -> DataFrame:
     """Rows with their ``features`` as the dense view shows them."""
-    return vectors.selectExpr(*_dense_columns(vectors))
+    return vectors.withColumn("_fields", F.unwrap_udt(FEATURES)).selectExpr(*_dense_columns(vectors))
 
 
 def _dense_columns(vectors: DataFrame) -> list[str]:
-    return [f"{dense_array_sql(name)} AS {name}" if name == FEATURES else name for name in vectors.columns]
+    dense = dense_array_sql("_fields", len(Layout.of(vectors).predictors))
+    return [f"{dense} AS {name}" if name == FEATURES else name for name in vectors.columns]
 
 
 def _marked(encoding: Encoding) -> DataFrame:

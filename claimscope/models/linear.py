@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.models.families import family_of
-from claimscope.models.newton import INTERCEPT_SLOT, MAX_STEPS, TOLERANCE, Fit, fit_sparse
+from claimscope.models.newton import DESIGN_COLUMNS, INTERCEPT_SLOT, MAX_STEPS, TOLERANCE, Fit, fit_sparse
 from claimscope.operators.features import Encoding, fit_features
 from claimscope.operators.rating import INTERCEPT
 from claimscope.sources.scratch import materialize
@@ -32,8 +32,8 @@ def fit_linear(
     """
     encoding, models = fit_features(rows, categories, numbers), by and fit_features(rows, [by], ())
     indexed, model = (models.indexed(rows), models.index(by)) if by else (rows, F.lit(0))
-    columns = model.alias("model"), label.alias("label"), weight.alias("weight"), *encoding.entries()
-    design = materialize(encoding.indexed(indexed).select(*columns))
+    design = encoding.indexed(indexed).select(model, label, weight, *map(F.expr, encoding.layout.entries_sql))
+    design = materialize(design.toDF(*DESIGN_COLUMNS))
     fit = fit_sparse(design, family_of(family, link), encoding.layout.widest, penalty, max_steps, tolerance)
     terms = named_terms(fit.coefficients, encoding)
     if by:

@@ -28,6 +28,7 @@ MAX_STEPS = 200
 TOLERANCE = 1e-10
 
 INTERCEPT_SLOT = -1
+DESIGN_COLUMNS = ("model", "label", "weight", "indices", "values")
 COEFFICIENT_SCHEMA = "model bigint, slot int, coefficient double, weight double"
 
 # A task holds about this many rows in memory, and is not worth starting for fewer than a tenth of that.

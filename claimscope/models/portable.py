@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from claimscope.estimators import BundledTreesModel, RidgeGLMModel
 from claimscope.estimators.trees import NEUTRAL_GRADE, TREE_INPUTS, TREE_SUM
+from claimscope.functions.numeric import finite_or_null_sql
 from claimscope.models.severity import PREDICTION, FittedModel
 from claimscope.operators.features import Encoding
 from claimscope.operators.layout import FEATURES, Block
@@ -34,8 +35,7 @@ def portable_pipeline(model: FittedModel) -> PipelineModel:
     else:
         stages, value = [*stages, model.regressor], PREDICTION
     added = PipelineModel(stages).transform(raw).drop(*raw.columns, *layout.derived, FEATURES).columns
-    has_numbers = " AND ".join(f"{_finite(name)} IS NOT NULL" for name in layout.numbers) or "true"
-    columns = f"* EXCEPT ({', '.join(added)}), if({has_numbers}, {value}, NULL) AS {PREDICTION}"
+    columns = f"* EXCEPT ({', '.join(added)}), if({layout.has_numbers_sql}, {value}, NULL) AS {PREDICTION}"
     return PipelineModel([*stages, SQLTransformer(statement=f"SELECT {columns} FROM __THIS__")])
 
 
@@ -44,7 +44,7 @@ def _encoder(encoding: Encoding, raw: DataFrame) -> list[Transformer]:
     layout = encoding.layout
     blocks = [block for block in layout.blocks if block.width]
     marked = {f"_{block.name}_marked": f"concat('{_MARK}', string({block.name}))" for block in blocks}
-    numbers = {f"_{name}_value": f"coalesce({_finite(name)}, 0D)" for name in layout.numbers}
+    numbers = {f"_{name}_value": f"coalesce({finite_or_null_sql(name)}, 0D)" for name in layout.numbers}
     stages, indicators = [_adding(layout.derived, marked | numbers)], [f"_{block.name}_block" for block in blocks]
     if blocks:
         categories = encoding.vocabulary.select("slot", "category").toArrow().sort_by("slot")["category"].to_pylist()
@@ -81,10 +81,6 @@ def _adding(*layers: Mapping[str, str]) -> Transformer:
     return SQLTransformer(statement=source[1:-1])
 
 
-def _finite(number: str) -> str:
-    return f"if(abs(double({number})) < double('inf'), double({number}), NULL)"
-
-
 def _by_slot(table: DataFrame, column: str, size: int, default: float) -> list[float]:
     rows, values = table.where("slot >= 0").select("slot", column).toArrow(), np.full(size, float(default))
     values[rows["slot"].to_numpy()] = rows[column].to_numpy()

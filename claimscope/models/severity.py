@@ -65,7 +65,7 @@ class FittedModel:
         else:
             rows = rows.withColumnRenamed(FEATURES, "_own_features")
             predicted = self.regressor.transform(self.encoding.vectors(rows, missing_as_zero=True))
-            value = F.when(self.encoding.has_numbers, F.col(PREDICTION))
+            value = F.when(F.expr(self.encoding.layout.has_numbers_sql), F.col(PREDICTION))
         return predicted.select(*rows.columns, value).toDF(*frame.columns, output)
 
     def score(self, claims: DataFrame, output: str = PREDICTION) -> DataFrame:

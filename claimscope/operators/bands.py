@@ -21,16 +21,22 @@ BAND = "_band"
 
 # There are at most 2**14 bands, which bounds the sample, the literals and the window over one group's bands.
 MAX_HALVINGS = 14
-ROWS_PER_BAND = 512
+ROWS_PER_BAND = 8_192
 SAMPLED_PER_BAND = 8
 
+# Bands of a value alone are 0.4% wide. All doubles together fill fewer than 400,000.
+BANDS_PER_LOG_UNIT = 256
 
-def with_band(
-    frame: DataFrame, keys: Sequence[str], rows: int | None = None, rows_per_band: int = ROWS_PER_BAND
-) -> DataFrame:
+
+def value_band(value: Column) -> Column:
+    """A band that needs no sample and next to no work, but cannot tell equal values apart."""
+    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
+
+
+def with_band(frame: DataFrame, keys: Sequence[str], rows: int | None = None) -> DataFrame:
     """Adds ``_band``, which never falls as ``keys`` rise. Giving the number of ``rows`` saves counting them."""
     rows = frame.count() if rows is None else rows
-    cuts = _cuts(frame, keys, rows, 2 ** min((rows // rows_per_band).bit_length(), MAX_HALVINGS))
+    cuts = _cuts(frame, keys, rows, 2 ** min((rows // ROWS_PER_BAND).bit_length(), MAX_HALVINGS))
     banded, step = frame.withColumns({BAND: F.lit(0), "_key": F.struct(*keys)}), len(cuts)
     kind = ArrayType(banded.schema["_key"].dataType)
     while step > 1:
@@ -49,11 +55,23 @@ def count_bands(banded: DataFrame, by: Sequence[str], *sums: Column) -> DataFram
     return materialize(counted.withColumns({"_before": before, "group_size": F.sum("_rows").over(group)}))
 
 
+def split_bands(
+    banded: DataFrame, bands: DataFrame, order: Sequence[str], by: Sequence[str], *sums: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Cuts some bands from ``count_bands`` into even parts along ``order``. Gives their rows and the counted parts."""
+    outer = {BAND: "_outer", "_before": "_outer_before", "group_size": "_outer_size"}
+    rows = join_groups(banded, bands.select(*by, *outer), [*by, BAND]).withColumnsRenamed(outer)
+    rows = with_band(materialize(rows), [*by, *order])
+    both = {BAND: F.col("_outer").cast("decimal(25)") * 2**MAX_HALVINGS + F.col(BAND)}
+    places = {"_before": F.col("_outer_before") + F.col("_before"), "group_size": F.col("_outer_size")}
+    return rows.withColumns(both), count_bands(rows, [*by, *outer.values()], *sums).withColumns(both | places)
+
+
 def rank_in_bands(banded: DataFrame, bands: DataFrame, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """The rows of some bands from ``count_bands``, with their ``rank`` in the whole group and its ``group_size``."""
     rows = join_groups(banded, bands.select(*by, BAND, "_before", "group_size"), [*by, BAND])
     rank = F.col("_before") + F.row_number().over(Window.partitionBy(*by, BAND).orderBy(*order))
-    return rows.select(*banded.drop(BAND).columns, rank.alias("rank"), "group_size")
+    return rows.select(*banded.columns, rank.alias("rank"), "group_size")
 
 
 def rank_by_bands(frame: DataFrame, order: Sequence[str], by: Sequence[str] = (), rows: int | None = None) -> DataFrame:
@@ -64,7 +82,7 @@ def rank_by_bands(frame: DataFrame, order: Sequence[str], by: Sequence[str] = ()
         whole = Window.partitionBy(*by, BAND)
         rank = F.row_number().over(whole.orderBy(*order)).cast("long")
         return banded.withColumns({"rank": rank, "group_size": F.count("*").over(whole)}).drop(BAND)
-    return rank_in_bands(banded, count_bands(banded, by), order, by)
+    return rank_in_bands(banded, count_bands(banded, by), order, by).drop(BAND)
 
 
 def _cuts(frame: DataFrame, keys: Sequence[str], rows: int, bands: int) -> list[str]:

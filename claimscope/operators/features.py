@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from claimscope import policy
-from claimscope.functions.columns import all_of, any_of, first_match
+from claimscope.functions.columns import any_of, first_match
 from claimscope.functions.dates import weekend_flag_sql, winter_flag_sql
-from claimscope.functions.numeric import finite_or_null, is_finite
 from claimscope.functions.vectors import sparse_vector
 from claimscope.operators.bands import rank_by_bands
 from claimscope.operators.joins import look_up
@@ -99,15 +98,10 @@ class Encoding:
         named = small_table(self.vocabulary.sparkSession, numbers, "slot int, feature string, category string")
         return self.vocabulary.select(named.columns).union(named)
 
-    @property
-    def has_numbers(self) -> Column:
-        """Whether all of a row's numbers are finite."""
-        return all_of(is_finite(F.col(name).cast("double")) for name in self.layout.numbers)
-
     def vectors(self, frame: DataFrame, output: str = FEATURES, missing_as_zero: bool = False) -> DataFrame:
         """Adds sparse MLlib vectors. A row with a number that is not finite gets null, unless ``missing_as_zero``."""
-        vector = sparse_vector(self.layout.size, *self.entries())
-        vector = vector if missing_as_zero else F.when(self.has_numbers, vector)
+        vector = sparse_vector(self.layout.size, *self.layout.entries_sql)
+        vector = vector if missing_as_zero else F.when(F.expr(self.layout.has_numbers_sql), vector)
         encoded = self.indexed(frame.drop(output)).select("*", vector.alias(output, metadata=self.layout.metadata))
         return encoded.drop(*(block.index_column for block in self.layout.blocks))
 
@@ -117,23 +111,13 @@ class Encoding:
         return FEATURES in frame.columns and frame.schema[FEATURES].metadata.get("layout") == own
 
     def indexed(self, frame: DataFrame) -> DataFrame:
-        """Adds the working columns that ``entries``, ``index``, ``one_hot`` and ``has_unseen`` read."""
+        """Adds the working columns that ``index``, ``one_hot`` and ``has_unseen`` read."""
         for block in self.layout.blocks:
-            place = F.col("slot") - block.start
-            own = self.vocabulary.where(block.holds(F.col("slot")))
-            own = own.select(F.col("category").alias("key"), place.alias("place"), place.alias(block.index_column))
-            frame = look_up(frame, F.col(block.name).cast("string"), own, block.width, block.longest)
+            places = (f"slot - {block.start} AS {name}" for name in ("place", block.index_column))
+            own = self.vocabulary.where(block.holds_sql()).selectExpr("category AS key", *places)
+            frame = look_up(frame, f"string(`{block.name}`)", own, block.width, block.longest)
         return frame
 
-    def entries(self) -> tuple[Column, Column]:
-        """The ``indices`` and ``values`` of a row's non-zero slots."""
-        numbers = (finite_or_null(F.col(name).cast("double")) for name in self.layout.numbers)
-        pairs = [(F.col(block.index_column) + block.start, F.lit(1.0)) for block in self.layout.blocks]
-        pairs += [(F.when(value != 0, slot), value) for slot, value in enumerate(numbers, self.layout.first_number)]
-        indices = F.array_compact(F.array(*(slot for slot, _ in pairs)))
-        values = F.array_compact(F.array(*(F.when(slot.isNotNull(), value) for slot, value in pairs)))
-        return indices.alias("indices"), values.alias("values")
-
     def index(self, column: str) -> Column:
         """The value's number, or the size of the vocabulary if it is null or unseen."""
         block = self._block(column)

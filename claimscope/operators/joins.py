@@ -22,22 +22,21 @@ def join_groups(rows: DataFrame, groups: DataFrame, on: Sequence[str], how: str
     return rows.join(groups.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, size: int, key_bytes: int = 0) -> DataFrame:
+def look_up(rows: DataFrame, key: str, table: DataFrame, size: int, key_bytes: int = 0) -> DataFrame:
     """Adds the last column of a table of ``size`` rows with a distinct ``key`` each; null where none matches.
 
-    The table's ``place`` numbers its keys from 0, the commonest among the rows first, and none is longer than
-    ``key_bytes``. As many of the commonest as are certain to fit are broadcast. Only the others are met in a
-    shuffle, over which the rows that need no further match are spread evenly, so no busy key can skew it.
+    The rows' ``key`` is SQL. The table's ``place`` numbers its keys from 0, the commonest among the rows first, and
+    none is longer than ``key_bytes``. As many of the commonest as are certain to fit are broadcast. Only the others
+    are met in a shuffle, over which the rows that need no further match are spread evenly, so no busy key skews it.
     """
     output, common = table.columns[-1], BROADCAST_BYTES // (key_bytes + _ROW_BYTES)
-    head = table.where(F.col("place") < common).select(F.col("key").alias("_common"), output)
-    rows = rows.join(F.broadcast(head), key == F.col("_common"), "left")
+    head = table.where(f"place < {common}").selectExpr("key AS _common", output)
+    rows = rows.join(F.broadcast(head), F.expr(f"{key} = _common"), "left")
     if size <= common:
         return rows.drop("_common")
-    tail = table.where(F.col("place") >= common).select(F.col("key").alias("_rare"), F.col(output).alias("_found"))
-    is_open = key.isNotNull() & F.isnull("_common")
-    rows = rows.withColumn("_route", F.when(is_open, F.xxhash64(key)).otherwise(F.spark_partition_id()))
-    rows = rows.join(tail, (key == F.col("_rare")) & (F.col("_route") == F.xxhash64("_rare")), "left")
+    tail = table.where(f"place >= {common}").selectExpr("key AS _rare", f"{output} AS _found")
+    route = f"if(isnotnull({key}) AND isnull(_common), xxhash64({key}), spark_partition_id()) AS _route"
+    rows = rows.selectExpr("*", route).join(tail, F.expr(f"{key} = _rare AND _route = xxhash64(_rare)"), "left")
     return rows.withColumn(output, F.coalesce(output, "_found")).drop("_common", "_route", "_rare", "_found")
 
 

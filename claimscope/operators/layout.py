@@ -5,9 +5,10 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.functions.numeric import finite_or_null_sql
 from claimscope.functions.vectors import nonzero_slots
 from claimscope.operators.joins import look_up
 
@@ -32,14 +33,14 @@ class Block(NamedTuple):
         """The working column with a row's place in the block, null if it sets no indicator."""
         return f"_{self.name}_index"
 
-    def holds(self, slot: Column) -> Column:
-        return slot.between(self.start, self.start + self.width - 1)
+    def holds_sql(self, slot: str = "slot") -> str:
+        return f"{slot} >= {self.start} AND {slot} < {self.start + self.width}"
 
     def attach(self, indexed: DataFrame, by_slot: DataFrame, value: str, output: str) -> DataFrame:
         """Adds the number ``value`` that a table with a row per ``slot`` has for the row's indicator, or null."""
-        place = F.col("slot") - self.start
-        own = by_slot.where(self.holds(F.col("slot"))).select(place.alias("key"), place.alias("place"), value)
-        return look_up(indexed, F.col(self.index_column), own.withColumnRenamed(value, output), self.width)
+        place = f"slot - {self.start}"
+        own = by_slot.where(self.holds_sql()).selectExpr(f"{place} AS key", f"{place} AS place", f"{value} AS {output}")
+        return look_up(indexed, self.index_column, own, self.width)
 
 
 @dataclass(frozen=True)
@@ -92,10 +93,28 @@ class Layout:
     def widest(self) -> range:
         return max((block.slots for block in self.blocks), key=len, default=range(0))
 
+    @property
+    def has_numbers_sql(self) -> str:
+        """Whether all of a row's numbers are finite."""
+        return " AND ".join(f"isnotnull({finite_or_null_sql(name)})" for name in self.numbers) or "true"
+
+    @property
+    def entries_sql(self) -> tuple[str, str]:
+        """The indices and the values of a row's non-zero slots, from its numbers and each ``index_column``."""
+        numbers = (f"coalesce({finite_or_null_sql(name)}, 0D)" for name in self.numbers)
+        pairs = [(f"{own.index_column} + {own.start}", f"double(isnotnull({own.index_column}))") for own in self.blocks]
+        pairs += enumerate(numbers, self.first_number)
+        indices = ", ".join(f"if({value} != 0, {slot}, -1)" for slot, value in pairs)
+        values = ", ".join(value for _, value in pairs)
+        return f"array_remove(array({indices}), -1)", f"array_remove(array({values}), 0D)"
+
     def unpack(self, encoded: DataFrame, column: str = FEATURES) -> DataFrame:
-        """Adds each block's ``index_column``, and the vector's non-zero slots as ``_indices`` and ``_values``."""
-        _, indices, values = nonzero_slots(column)
+        """Adds the slots that a vector lists as ``_indices`` and ``_values``, and each block's ``index_column``."""
         # Behind a generator the vector is built once, also where a later filter mentions many of its slots.
-        rows = encoded.select("*", F.inline(F.array(F.struct(indices.alias("_indices"), values.alias("_values")))))
-        places = {own.index_column: F.get(F.filter("_indices", own.holds), 0) - own.start for own in self.blocks}
-        return rows.withColumns(places)
+        rows, places = encoded.withColumn("_fields", F.explode(F.array(F.unwrap_udt(column)))), []
+        for at, block in enumerate(self.blocks):
+            entries = (f"get(_fields.indices, {entry})" for entry in range(at + 1))
+            cases = " ".join(f"WHEN {block.holds_sql(slot)} THEN {slot} - {block.start}" for slot in entries)
+            places.append(f"CASE {cases} END AS {block.index_column}")
+        indices = "coalesce(_fields.indices, sequence(0, array_size(_fields.values) - 1)) AS _indices"
+        return rows.selectExpr("* EXCEPT (_fields)", indices, "_fields.values AS _values", *places)

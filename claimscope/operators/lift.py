@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope import policy
-from claimscope.operators.bands import count_bands, rank_by_bands, rank_in_bands, with_band
+from claimscope.operators.bands import BAND, count_bands, rank_by_bands, rank_in_bands, split_bands, value_band
 from claimscope.operators.ordered import ntile, running_sum, with_running
 from claimscope.operators.percentiles import value_at
 
 DECILES = 10
 
+# A band at a boundary between deciles is cut further if it has more rows than this.
+ROWS_SORTED_PER_TASK = 2**20
+
 
 def assign_deciles(
     frame: DataFrame, score: str, key: str = "claim_id", n: int = DECILES, by: Sequence[str] = ()
@@ -38,11 +41,12 @@ def lift_table(
 ) -> DataFrame:
     """The claims, the range of predictions, and the mean predicted and actual cost in each decile.
 
-    The deciles are those of ``assign_deciles``, and the frame is read as often. A band of score and key that lies
-    within one decile enters by its sums. Only the bands that a boundary runs through, ``n - 1`` at most in each
-    group, are sorted.
+    The deciles are those of ``assign_deciles``. One pass sums the rows in narrow bands of the score, and a band that
+    lies within one decile enters by its sums. A second sorts only the bands that a boundary runs through, ``n - 1``
+    at most in each group. Where one of those is large, as when many claims share a score, they are first cut along
+    score and key together, and again only the parts at a boundary are sorted.
     """
-    banded = with_band(_rankable(scored, score).select(*by, key, score, label), [*by, score, key])
+    banded = _rankable(scored, score).select(*by, key, score, label, value_band(F.col(score)).alias(BAND))
     sums = [
         F.min(score).alias("_lowest"),
         F.max(score).alias("_highest"),
@@ -50,11 +54,14 @@ def lift_table(
         F.sum(F.col(label).cast("double")).alias("_actual"),
         F.count(label).alias("_labelled"),
     ]
-    first, last = (ntile(n, F.col("_before") + rows) for rows in (1, F.col("_rows")))
-    bands = count_bands(banded, by, *sums)
+    first, last = ntile(n, "_before + 1"), ntile(n, "_before + _rows")
+    bands = counted = count_bands(banded, by, *sums)
+    if not bands.where((first != last) & (F.col("_rows") > ROWS_SORTED_PER_TASK)).isEmpty():
+        banded, bands = split_bands(banded, bands.where(first != last), [score, key], by, *sums)
+        counted = counted.unionByName(bands.select(counted.columns))
     divided = rank_in_bands(banded, bands.where(first != last), [score, key], by)
-    parts = divided.groupBy(*by, ntile(n).alias("decile")).agg(F.count("*").alias("_rows"), *sums)
-    parts = parts.union(bands.where(first == last).withColumn("decile", first).select(parts.columns))
+    parts = divided.groupBy(*by, BAND, ntile(n).alias("decile")).agg(F.count("*").alias("_rows"), *sums)
+    parts = parts.union(counted.where(first == last).withColumn("decile", first).select(parts.columns))
     # Held within its range, the mean cannot fall from one decile to the next through summation error.
     mean_score = F.least(F.greatest(F.sum("_predicted") / F.sum("_rows"), F.min("_lowest")), F.max("_highest"))
     return parts.groupBy(*by, "decile").agg(

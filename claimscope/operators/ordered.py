@@ -14,8 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import ColumnOrName, as_column
-from claimscope.functions.numeric import quotient
+from claimscope.functions.columns import ColumnOrName
 from claimscope.operators.joins import join_groups
 from claimscope.sources.scratch import materialize
 
@@ -147,10 +146,9 @@ def as_of_join(
     return found.where("_is_row").select(*rows.columns, "_found.*")
 
 
-def ntile(buckets: int, rank: ColumnOrName = "rank") -> Column:
+def ntile(buckets: int, rank: str = "rank") -> Column:
     """The bucket, from 1, of a rank among ``group_size`` rows. As in SQL, the first buckets take the odd rows."""
-    index, size = as_column(rank) - 1, F.col("group_size")
-    small, larger_buckets = quotient(size, buckets), size % buckets
-    in_larger = quotient(index, small + 1)
-    in_smaller = quotient(index - larger_buckets, F.greatest(small, F.lit(1)))
-    return (F.when(in_larger < larger_buckets, in_larger).otherwise(in_smaller) + 1).cast("int")
+    small, larger_buckets = f"(group_size div {buckets})", f"(group_size % {buckets})"
+    in_larger = f"({rank} - 1) div ({small} + 1)"
+    in_smaller = f"({rank} - 1 - {larger_buckets}) div greatest({small}, 1)"
+    return F.expr(f"int(if({in_larger} < {larger_buckets}, {in_larger}, {in_smaller}) + 1)")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from claimscope.functions.columns import any_of
 from claimscope.functions.numeric import quotient
+from claimscope.operators.bands import value_band
 from claimscope.operators.joins import join_groups
 from claimscope.operators.ordered import running_sum, with_running
 from claimscope.sources.scratch import materialize
@@ -20,9 +21,6 @@ from claimscope.sources.scratch import materialize
 # Takes the size of a group and gives a position in it, counted from 1.
 Position = Callable[[Column], Column]
 
-# Bands are 0.4% wide. All doubles together fill fewer than 400,000, which bounds the window over them.
-BANDS_PER_LOG_UNIT = 256
-
 # ``value_at`` cuts the range that is left into this many parts in each further pass.
 PARTS_PER_PASS = 2**16
 
@@ -41,7 +39,7 @@ def value_at(frame: DataFrame, value: str, position: Callable[[int], int], weigh
     """
     number = F.col(value).cast("double")
     sums = F.min(number).alias("lowest"), F.max(number).alias("highest"), F.sum(weight or F.lit(1)).alias("rows")
-    inside, part, wanted = frame, _band(number), None
+    inside, part, wanted = frame, value_band(number), None
     while True:
         parts = inside.groupBy(part).agg(*sums).toArrow().sort_by("lowest")
         before = np.append(0, np.cumsum(parts["rows"].to_numpy()))
@@ -69,7 +67,7 @@ def order_statistics(
     pre-aggregated ones. The frame is read twice, so materialize one that is costly to compute.
     """
     rows = F.sum(weight or F.lit(1)).alias("_rows")
-    banded = frame.withColumn("_band", _band(F.col(value)))
+    banded = frame.withColumn("_band", value_band(F.col(value)))
     band = [*by, "_band"]
     wanted = materialize(_bands_holding(banded.groupBy(*band).agg(rows), positions.values(), by))
 
@@ -82,10 +80,6 @@ def order_statistics(
     )
 
 
-def _band(value: Column) -> Column:
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * BANDS_PER_LOG_UNIT)
-
-
 def _bands_holding(bands: DataFrame, positions: Iterable[Position], by: Sequence[str]) -> DataFrame:
     """The bands that the positions fall in, with the rows ``_before`` each and the ``_size`` of its group.
 

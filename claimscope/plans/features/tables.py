@@ -20,12 +20,10 @@ def build_feature_table(spark: SparkSession, source: str, output_dir: str | None
 
     The vector holds indicators for brand, region and claim type, then store age and the weekend and winter flags.
     Replaces ``claim_vectors``, which holds it sparsely for MLlib, ``claim_vocabulary``, which names its slots, and
-    ``rejected_claims`` with the claims that have no store age. Returns the view ``claim_features``, which shows each
-    vector as an array.
+    ``rejected_claims`` with the claims that have no store age. Returns the stored rows with each vector as an
+    array, as the view ``claim_features`` shows them.
     """
-    warehouse = Warehouse.at(spark, output_dir)
-    store_features(load(spark, source, "claims"), warehouse)
-    return spark.table(FeatureTable(warehouse).dense_name)
+    return as_dense(store_features(load(spark, source, "claims"), Warehouse.at(spark, output_dir)))
 
 
 def store_features(claims: DataFrame, warehouse: Warehouse, keep: Sequence[str] = ()) -> DataFrame:

@@ -20,6 +20,13 @@ SCORES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def small_bands(monkeypatch):
+    """Makes thousands of rows take the steps that billions would."""
+    monkeypatch.setattr(bands, "ROWS_PER_BAND", 512)
+    monkeypatch.setattr(lift, "ROWS_SORTED_PER_TASK", 1_000)
+
+
 def scored(spark, size, score, key="id * 7 - 1000"):
     team = "array('big', 'big', 'big', '', NULL, string(id % 400))[pmod(hash(id, 1), 6)]"
     cost = "if(id % 50 = 0, NULL, double(pmod(hash(id, 2), 1000)))"
@@ -41,7 +48,9 @@ def test_the_lift_table_has_the_rows_of_ntile(spark, score, by):
     assert_same_rows(lift.lift_table(frame, by=by).collect(), plain_lift(frame, by))
 
 
-def test_keys_may_be_text_and_a_band_may_hold_several_boundaries(spark):
+@pytest.mark.parametrize("rows_sorted", [1_000, 2**20])
+def test_keys_may_be_text_and_a_band_may_hold_several_boundaries(spark, monkeypatch, rows_sorted):
+    monkeypatch.setattr(lift, "ROWS_SORTED_PER_TASK", rows_sorted)
     frame = scored(spark, 3_000, SCORES["mostly_tied"], key="concat('é\"', id)")
     assert_same_rows(lift.lift_table(frame, n=100).collect(), plain_lift(frame, [], 100))
 
