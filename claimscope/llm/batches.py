@@ -92,6 +92,12 @@ def eight_bytes_from(data: np.ndarray) -> np.ndarray:
     return np.ndarray((max(len(data) - 7, 0),), "<u8", data, strides=(1,))
 
 
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A hash that no two values share."""
+    hashes = values.view(np.uint64) * GOLDEN
+    return (hashes ^ (hashes >> 29)) * GOLDEN
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """A batch of texts in parts of about ``SLICE_BYTES``."""
     return (texts[run] for run in runs(text_bytes(texts)[1], SLICE_BYTES))

@@ -4,44 +4,69 @@ from collections.abc import Sequence
 
 import numpy as np
 
-# A column of the design: the rows in which it is not zero, and its values there.
+# A column of the design: the one or more rows in which it is not zero, and its values there.
 SparseColumn = tuple[np.ndarray, np.ndarray]
 
+# A round tries at least this many further columns, and as many as are in use already.
+_ADMITTED = 64
+_SWEEPS_PER_ROUND = 8
+
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margin)
 
 
 def fit_lasso(
-    columns: Sequence[SparseColumn], labels: np.ndarray, used: np.ndarray, penalty: float, max_sweeps: int = 60
+    columns: Sequence[SparseColumn],
+    labels: np.ndarray,
+    used: np.ndarray,
+    penalty: float,
+    non_negative: int = 0,
+    tolerance: float = 1e-4,
+    max_rounds: int = 50,
 ) -> tuple[np.ndarray, float, np.ndarray]:
     """Minimises the log loss of the ``used`` rows plus ``penalty`` times the absolute weights.
 
-    Takes damped Newton steps, one weight at a time. Returns the weights, the intercept, and the margin of
-    every row, so those of unused rows are out-of-sample predictions. Half an example of each class is
-    added, which keeps the intercept finite when the rows are all of one class.
+    The first ``non_negative`` weights may not fall below zero.
+
+    Each round measures all columns at once, and ends the fit if none promises to lower the loss by ``tolerance``.
+    Otherwise the columns in use and the most promising others take damped Newton steps, one at a time. Returns the
+    weights, the intercept, and the margin of every row, so those of unused rows are out-of-sample predictions. Half
+    an example of each class is added, which keeps the intercept finite when the rows are all of one class.
     """
-    weights = np.zeros(len(columns))
+    weights, floors = np.zeros(len(columns)), np.where(np.arange(len(columns)) < non_negative, 0.0, -np.inf)
     intercept = float(np.log((labels[used].sum() + 0.5) / ((1 - labels[used]).sum() + 0.5)))
     margins = np.full(len(labels), intercept)
-    for sweep in range(max_sweeps):
-        full_sweep, moved = sweep % 10 == 0, 0.0
-        for at in range(len(columns)) if full_sweep else np.flatnonzero(weights):
-            rows, values = columns[at]
-            fitted, counted = sigmoid(margins[rows]), values * used[rows]
-            slope = counted @ (fitted - labels[rows])
-            if weights[at] or abs(slope) > penalty:
-                curvature = (counted * values) @ (fitted * (1 - fitted)) + 1e-9
-                unpenalised = weights[at] - slope / curvature
-                best = np.sign(unpenalised) * max(abs(unpenalised) - penalty / curvature, 0.0)
-                step = min(max(best - weights[at], -1.0), 1.0)
+    all_rows, all_values = map(np.concatenate, zip(*columns))
+    starts = np.cumsum([0, *(len(rows) for rows, _ in columns[:-1])])
+    for _ in range(max_rounds):
+        fitted = sigmoid(margins)
+        slopes = np.add.reduceat(all_values * (used * (fitted - labels))[all_rows], starts)
+        pull = np.where(floors, np.abs(slopes), -slopes)
+        excess = np.where(weights, np.abs(slopes + penalty * np.sign(weights)), pull - penalty)
+        spread = np.add.reduceat(all_values**2 * (used * fitted * (1 - fitted))[all_rows], starts)
+        promise = np.maximum(excess, 0) ** 2 / (spread + 1)
+        if promise.max() < tolerance:
+            break
+        in_use, waiting = np.flatnonzero(weights), np.flatnonzero((weights == 0) & (excess > 0))
+        admitted = np.argsort(-promise[waiting], kind="stable")[: max(_ADMITTED, len(in_use))]
+        chosen = np.append(in_use, waiting[admitted])
+        for _ in range(_SWEEPS_PER_ROUND):
+            for at in chosen:
+                rows, values = columns[at]
+                step = _step(weights[at], values * used[rows], sigmoid(margins[rows]), labels[rows], penalty)
+                step = max(step, floors[at] - weights[at])
                 weights[at] += step
                 margins[rows] += step * values
-                moved = max(moved, abs(step))
-        fitted = sigmoid(np.append(margins[used], intercept))
-        step = np.clip((labels[used].sum() + 0.5 - fitted.sum()) / (fitted @ (1 - fitted) + 1e-9), -1, 1)
-        intercept += step
-        margins += step
-        if full_sweep and max(moved, abs(step)) < 1e-2:
-            break
+            fitted = sigmoid(np.append(margins[used], intercept))
+            step = np.clip((labels[used].sum() + 0.5 - fitted.sum()) / (fitted @ (1 - fitted) + 1e-9), -1, 1)
+            intercept, chosen = intercept + step, chosen[weights[chosen] != 0]
+            margins += step
     return weights, float(intercept), margins
+
+
+def _step(weight: float, values: np.ndarray, fitted: np.ndarray, labels: np.ndarray, penalty: float) -> float:
+    slope, curvature = values @ (fitted - labels), values**2 @ (fitted * (1 - fitted)) + 1e-9
+    unpenalised = weight - slope / curvature
+    best = np.sign(unpenalised) * max(abs(unpenalised) - penalty / curvature, 0.0)
+    return min(max(best - weight, -1.0), 1.0)

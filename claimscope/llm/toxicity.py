@@ -6,6 +6,7 @@ have not seen the example, as they will for new texts. The last category is the
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -31,19 +32,33 @@ CATEGORY_SEEDS = {
 # The beginnings of a word count as features too, so that an unseen form of a known word is recognised.
 STEM_BYTES = (4, 5, 6, 7, 8)
 
-# Toxic examples are the few, and a missed one costs more than a lost clean one, so this is below a half.
-THRESHOLD = 0.3
+# The lasso penalties that are tried, heaviest first, and the thresholds, of which the earlier wins a tie.
+PENALTIES = (4.0, 2.0, 1.0, 0.5)
+THRESHOLDS = (0.3, 0.2, 0.4, 0.5)
+
+# Toxic examples are the few, and a missed one costs as much as this many lost clean ones.
+MISS_COST = 2
+
+# A feature is offered to the lasso if it is this many standard errors above chance, a one-sided test at 5%, and
+# multiplies the odds of a category by this much. The everyday words of a language with more abuse do not.
+_SIGNIFICANT = 1.645
+_LEAST_ODDS_RATIO = 3
+
+# A fit ends once no weight could lower the summed loss by this much.
+_TOLERANCE = 0.01
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
 _FIRST_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 # Curly quotes, dashes, guillemets and other punctuation and spaces beyond ASCII.
 _WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{3003}]"
+# Thai, kana and Han are written without spaces, so each of their characters counts as a word.
+_UNSPACED = r"[\x{0E00}-\x{0E7F}\x{3040}-\x{30FF}\x{3400}-\x{9FFF}]"
 
 
 class ToxicityChain(NamedTuple):
     """Row i of ``weights`` is for ``features`` and then the text's length, row i of ``links`` for earlier categories.
 
-    A count n enters a model as log2(1 + n).
+    A count n enters a model as log2(1 + n). A text is toxic if its last probability is above ``threshold``.
     """
 
     categories: list[str]
@@ -51,6 +66,7 @@ class ToxicityChain(NamedTuple):
     weights: np.ndarray
     links: np.ndarray
     intercepts: np.ndarray
+    threshold: float = THRESHOLDS[0]
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """A row per text and a column per category; zeros for a text without words."""
@@ -68,8 +84,8 @@ class ToxicityChain(NamedTuple):
 
 def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text's number and a 64-bit hash for every lower-cased word and then every stem, and each text's words."""
-    lowered = pc.utf8_lower(pc.replace_substring_regex(texts.fill_null(""), _WIDE_PUNCTUATION, " "))
-    data, offsets = batches.text_bytes(pc.utf8_replace_slice(lowered, 0, 0, " "))
+    spaced = pc.replace_substring_regex(texts.fill_null(""), f"{_WIDE_PUNCTUATION}|({_UNSPACED})", r" \1 ")
+    data, offsets = batches.text_bytes(pc.utf8_replace_slice(pc.utf8_lower(spaced), 0, 0, " "))
     data = np.append(data, np.zeros(8, np.uint8))
     edges = np.flatnonzero(np.diff(_IN_WORD[data])) + 1
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
@@ -77,8 +93,7 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
     eight = batches.eight_bytes_from(data)
     head = eight[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]
-    tail = np.where(lengths > 8, eight[starts + np.maximum(lengths - 8, 0)] + lengths.astype(np.uint64), 0)
-    rows, hashes = [batches.owners(word_offsets)], [head + tail * batches.GOLDEN]
+    rows, hashes = [batches.owners(word_offsets)], [head + _hash_of_rest(eight, starts, lengths)]
     for size in STEM_BYTES:
         longer = np.flatnonzero(lengths > size)
         rows.append(rows[0][longer])
@@ -86,15 +101,25 @@ def word_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(hashes).view(np.int64), np.diff(word_offsets)
 
 
+def _hash_of_rest(eight: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of all of each word's bytes after the first eight, taken eight at a time with their place."""
+    offsets = batches.offsets_of((lengths - 1) // 8)
+    word = batches.owners(offsets)
+    place = 8 * (np.arange(len(word)) - offsets[word] + 1)
+    parts = eight[starts[word] + place] & _FIRST_BYTES[np.minimum(lengths[word] - place, 8)]
+    hashes = np.zeros(len(starts), np.uint64)
+    np.add.at(hashes, word, batches.scrambled(batches.scrambled(parts) + place.astype(np.uint64)))
+    return hashes
+
+
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     categories: Sequence[str] = ("toxic",),
     seeds: Mapping[str, Sequence[str]] = CATEGORY_SEEDS,
     max_examples: int = 20_000,
-    max_features: int = 1_024,
     folds: int = 3,
-    penalty: float = 0.5,
+    penalties: Sequence[float] = PENALTIES,
     seed: int = 42,
     key: str = "doc_id",
     text: str = "text",
@@ -103,9 +128,10 @@ def fit_toxicity(
 
     ``categories`` are 0/1 columns of ``labels`` in the order of the chain, the overall verdict last. Where
     labels don't tell kinds of abuse apart, ``seeds`` puts further categories in front: a toxic example is in
-    those whose words it has, and in 'other' if it has none, as in another language. The models choose among the
-    ``max_features`` words and stems that are most associated with a category. Without examples of both kinds,
-    there is nothing to learn, and the chain finds nothing toxic.
+    those whose words it has, and in 'other' if it has none, as in another language. The lasso chooses among all words
+    and stems that are clearly associated with a category, however many those are. Its penalty and the threshold
+    are those that do best out of fold. Without examples of both kinds, there is nothing to learn, and the chain finds
+    nothing toxic.
     """
     describe = batches.text_udf(docs.sparkSession, _bags, "struct<features:array<long>,counts:array<int>,n_words:long>")
     sample = labelled_sample(docs, labels, categories, describe, max_examples, seed, key, text)
@@ -118,34 +144,31 @@ def fit_toxicity(
     sample = materialize(sample.withColumn("labels", F.concat(flags, "labels")))
     names = [*seeded, *categories]
 
-    features = _most_telling(sample, len(names), max_features)
-    is_telling = F.expr(f"filter(arrays_zip(features, counts), own -> own.features IN ({_listed(features)}))")
-    examples = sample.select("draw", "labels", "n_words", is_telling.alias("bag")).toArrow().sort_by("draw")
+    examples = sample.select("draw", "labels", "n_words").toArrow().sort_by("draw")
     truth = pc.list_flatten(examples["labels"]).to_numpy().reshape(-1, len(names)) > 0
     if truth[:, -1].all() or not truth[:, -1].any():
-        nothing = np.zeros((len(names), len(features) + 1)), np.zeros((len(names), len(names)))
-        return ToxicityChain(names, features, *nothing, np.full(len(names), -np.inf))
-    columns = _sparse_columns(examples["bag"].combine_chunks(), features)
-    return _fit_chain(names, features, columns, _damped(examples["n_words"].to_numpy()), truth, folds, penalty)
+        nothing = np.zeros(0, np.int64), np.zeros((len(names), 1)), np.zeros((len(names), len(names)))
+        return ToxicityChain(names, *nothing, np.full(len(names), -np.inf))
+    features, columns = _significant_columns(sample, examples["draw"].to_numpy(), truth.mean(axis=0))
+    return _fit_chain(names, features, columns, _damped(examples["n_words"].to_numpy()), truth, folds, penalties)
 
 
-def score_toxicity(
-    docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD, text: str = "text"
-) -> DataFrame:
-    """Adds ``p_<category>`` for each category, ``score`` for the last, and ``is_toxic`` for one above ``threshold``.
+def score_toxicity(docs: DataFrame, chain: ToxicityChain, text: str = "text") -> DataFrame:
+    """Adds ``p_<category>`` for each category, ``score`` for the last, and ``is_toxic`` for one above the threshold.
 
-    Every word of a text counts, however long it is. A null text, or one without words, scores 0.
+    Every byte of every word counts, however long the text is. A null text, or one without words, scores 0. Repeated
+    rows score alike, an empty table gives no rows, and these columns replace any of the same names.
     """
-    return with_fields(docs, _scorer(docs.sparkSession, chain, threshold)(text))
+    return with_fields(docs, _scorer(docs.sparkSession, chain)(text))
 
 
-def drop_toxic(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD, text: str = "text") -> DataFrame:
+def drop_toxic(docs: DataFrame, chain: ToxicityChain, text: str = "text") -> DataFrame:
     """The rows that ``score_toxicity`` does not find toxic, with their own columns."""
-    return docs.where(~_scorer(docs.sparkSession, chain, threshold)(text).is_toxic)
+    return docs.where(~_scorer(docs.sparkSession, chain)(text).is_toxic)
 
 
-def _scorer(spark: SparkSession, chain: ToxicityChain, threshold: float) -> Callable[..., Column]:
-    fetch, names = batches.share(spark, chain), [f"p_{name}" for name in chain.categories]
+def _scorer(spark: SparkSession, chain: ToxicityChain) -> Callable[..., Column]:
+    fetch, threshold, names = batches.share(spark, chain), chain.threshold, [f"p_{name}" for name in chain.categories]
 
     def score(texts: pa.Array) -> pa.Array:
         chances = fetch().probabilities(texts).T.copy()
@@ -181,34 +204,25 @@ def _seed_features(words: Sequence[str]) -> Column:
     return array_literal(word_features(pa.array(words, pa.string()))[1][: len(words)].tolist(), "long")
 
 
-def _listed(features: np.ndarray) -> str:
-    return ", ".join(f"{feature}L" for feature in features) or "NULL"
+def _significant_columns(
+    sample: DataFrame, draws: np.ndarray, rates: np.ndarray
+) -> tuple[np.ndarray, list[SparseColumn]]:
+    """The features that are above chance in some category, sorted, and the examples that have each."""
 
+    def is_above_chance(at: int, rate: float) -> Column:
+        share = F.avg((F.col("labels")[at] > 0).cast("int"))
+        errors = (share - rate) * F.sqrt(F.count("*") / (rate * (1 - rate)))
+        return (errors > _SIGNIFICANT) & (share * (1 - rate) >= _LEAST_ODDS_RATIO * rate * (1 - share))
 
-def _most_telling(sample: DataFrame, n_categories: int, max_features: int) -> np.ndarray:
-    """The features that are furthest above chance in any category, in standard errors, sorted."""
-    positives = [F.sum((F.col("labels")[at] > 0).cast("int")).alias(f"in_{at}") for at in range(n_categories)]
-    n_examples, *totals = sample.agg(F.count("*"), *positives).first()
-    statistics = [
-        (F.col(f"in_{at}") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate))
-        for at, total in enumerate(totals)
-        if total and (rate := total / n_examples) < 1
-    ]
-    if not statistics:
-        return np.zeros(0, np.int64)
-    counts = sample.select(F.explode("features").alias("feature"), "labels").groupBy("feature")
-    counts = counts.agg(F.count("*").alias("n"), *positives).where("n > 1")
-    best = counts.orderBy(F.greatest(F.lit(0.0), *statistics).desc(), "feature").limit(max_features)
-    return np.sort(np.array([row.feature for row in best.select("feature").collect()], np.int64))
-
-
-def _sparse_columns(bags: pa.Array, features: np.ndarray) -> list[SparseColumn]:
-    hashes, counts = (field.to_numpy() for field in bags.flatten().flatten())
-    columns = np.searchsorted(features, hashes)
-    order = np.argsort(columns, kind="stable")
-    rows, values = batches.owners(batches.list_offsets(bags))[order], _damped(counts[order])
-    ends = batches.offsets_of(np.bincount(columns, minlength=len(features)))
-    return [(rows[start:stop], values[start:stop]) for start, stop in zip(ends, ends[1:])]
+    tests = [is_above_chance(at, rate) for at, rate in enumerate(rates.tolist()) if 0 < rate < 1]
+    entries = sample.select("draw", "labels", F.inline(F.arrays_zip("features", "counts")).alias("feature", "count"))
+    is_significant = (F.count("*") > 1) & any_of(tests)
+    significant = entries.groupBy("feature").agg(is_significant.alias("is_significant")).where("is_significant")
+    entries = entries.join(materialize(significant.select("feature")), "feature", "semi").drop("labels").toArrow()
+    entries = entries.sort_by([("feature", "ascending"), ("draw", "ascending")])
+    features, starts = np.unique(entries["feature"].to_numpy(), return_index=True)
+    rows, values = draws.searchsorted(entries["draw"].to_numpy()), _damped(entries["count"].to_numpy())
+    return features, list(zip(np.split(rows, starts)[1:], np.split(values, starts)[1:]))
 
 
 def _fit_chain(
@@ -218,24 +232,37 @@ def _fit_chain(
     lengths: np.ndarray,
     truth: np.ndarray,
     folds: int,
-    penalty: float,
+    penalties: Sequence[float],
 ) -> ToxicityChain:
     # Centred, the length does not pull against the intercept, and the fit settles in a few sweeps.
     everyone, usual = np.arange(len(truth)), lengths.sum() / max(len(lengths), 1)
     columns, width = [*columns, (everyone, lengths - usual)], len(columns) + 1
     weights, intercepts = np.zeros((len(names), width + len(names))), np.zeros(len(names))
+    # A word can only count against a text. Otherwise the right padding would excuse any abuse.
+    fits = [partial(fit_lasso, penalty=own, non_negative=len(features), tolerance=_TOLERANCE) for own in penalties]
+    fit = _best_fit(columns, truth[:, -1].astype(float), folds, fits)
     for at, labels in enumerate(truth.T.astype(float)):
-        weights[at, : len(columns)], intercepts[at], _ = fit_lasso(columns, labels, everyone >= 0, penalty)
-        if at < len(names) - 1:
-            columns.append((everyone, out_of_fold(columns, labels, folds, penalty)))
+        weights[at, : len(columns)], intercepts[at], _ = fit(columns, labels, everyone >= 0)
+        columns.append((everyone, chances := out_of_fold(columns, labels, folds, fit)))
     intercepts -= usual * weights[:, width - 1]
-    return ToxicityChain(names, features, weights[:, :width], weights[:, width:], intercepts)
+    threshold = min(THRESHOLDS, key=lambda own: np.where(labels, MISS_COST * (chances <= own), chances > own).sum())
+    return ToxicityChain(names, features, weights[:, :width], weights[:, width:], intercepts, threshold)
+
+
+def _best_fit(columns: Sequence[SparseColumn], labels: np.ndarray, folds: int, fits: Sequence[Callable]) -> Callable:
+    """Goes on to the next way of fitting for as long as that does not raise the squared error out of fold."""
+    best, lowest = fits[0], np.inf
+    for fit in fits:
+        if (error := np.square(out_of_fold(columns, labels, folds, fit) - labels).sum()) > lowest:
+            break
+        best, lowest = fit, error
+    return best
 
 
-def out_of_fold(columns: Sequence[SparseColumn], labels: np.ndarray, folds: int, penalty: float) -> np.ndarray:
+def out_of_fold(columns: Sequence[SparseColumn], labels: np.ndarray, folds: int, fit: Callable) -> np.ndarray:
     """Each example's probability under a model that was fitted on the other folds."""
     chances = np.zeros(len(labels))
     for fold in range(folds):
         held_out = np.arange(len(labels)) % folds == fold
-        chances[held_out] = sigmoid(fit_lasso(columns, labels, ~held_out, penalty)[2][held_out])
+        chances[held_out] = sigmoid(fit(columns, labels, ~held_out)[2][held_out])
     return chances
