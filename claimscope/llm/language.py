@@ -1,7 +1,7 @@
 """Language identification by multinomial naive Bayes over hashed character n-grams."""
 
-import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,34 +17,63 @@ UNDETERMINED = "und"
 
 _BLOCK = 1 << 17
 
+# A language's rarest n-grams, up to this share of all that it has shown, are unfamiliar in it.
+_UNFAMILIAR_SHARE = 0.002
+
+# A text is judged as if it began with this many typical n-grams, so that a very short one gets the benefit of doubt.
+_PRIOR_NGRAMS = 10
+
 
 class LanguageModel(NamedTuple):
-    """``log_probabilities`` has a row per language and a column per hash of an n-gram."""
+    """A sparse matrix of log probabilities, with a row per language and a column for each of ``width`` hashes.
+
+    A row is its ``log_floors`` for unseen n-grams, plus ``gains`` in its ``columns``. An n-gram is familiar in a
+    language if its gain is above ``familiar_gains``, as ``typical_shares`` of the longest ones in its texts are.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray
+    log_floors: np.ndarray
+    columns: list[np.ndarray]
+    gains: list[np.ndarray]
+    familiar_gains: np.ndarray
+    typical_shares: np.ndarray
+    is_seen: np.ndarray
     longest: int
 
+    @property
+    def width(self) -> int:
+        return len(self.is_seen)
+
     def predict(self, texts: pa.Array) -> pa.Array:
-        """The likeliest language of each text and its posterior probability."""
+        """The likeliest language of each text, its posterior probability, and how familiar the text is in it."""
         has_letter = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
-        known = has_letter & bool(self.languages)
-        best, posterior = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
-        if known.any():
-            evidence = self._log_likelihoods(texts)[known] + self.log_priors
+        known = np.flatnonzero(has_letter & bool(self.languages))
+        best, (posterior, familiarity) = np.full(len(texts), len(self.languages)), np.zeros((2, len(texts)))
+        if len(known):
+            log_likelihoods, familiar, positions = self._sums(texts)
+            evidence = log_likelihoods[known] + self.log_priors
             best[known] = evidence.argmax(axis=1)
             posterior[known] = 1 / np.exp(evidence - evidence.max(axis=1, keepdims=True)).sum(axis=1)
+            found = familiar[known, best[known]] / self.typical_shares[best[known]]
+            familiarity[known] = np.minimum((found + _PRIOR_NGRAMS) / (positions[known] + _PRIOR_NGRAMS), 1)
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
-        return batches.struct_array(lang_pred=names, score=posterior, has_letter=has_letter)
-
-    def _log_likelihoods(self, texts: pa.Array) -> np.ndarray:
-        """The product of the sparse matrix of texts by n-grams with the dense one of n-grams by languages."""
-        sums = np.zeros((len(texts), len(self.languages)))
-        for rows, offsets, hashes in hashed_ngrams(texts, self.longest, self.log_probabilities.shape[1]):
-            for language, table in enumerate(self.log_probabilities):
-                sums[rows, language] += batches.segment_sums(table.take(hashes).sum(axis=0), offsets)
-        return sums
+        return batches.struct_array(lang_pred=names, score=posterior, familiarity=familiarity, has_letter=has_letter)
+
+    def _sums(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """By text and language, the log likelihood and the familiar longest n-grams; and each text's positions."""
+        gained, familiar = np.zeros((2, len(texts), len(self.languages)))
+        (seen, positions), row = np.zeros((2, len(texts))), np.zeros(self.width, np.float32)
+        for rows, offsets, hashes in hashed_ngrams(texts, self.longest, self.width):
+            positions[rows] += np.diff(offsets)
+            seen[rows] += batches.segment_sums(self.is_seen.take(hashes).sum(axis=0, dtype=np.uint8), offsets)
+            for language, (columns, gains) in enumerate(zip(self.columns, self.gains)):
+                row[columns] = gains
+                own, row[columns] = row.take(hashes), 0
+                gained[rows, language] += batches.segment_sums(own.sum(axis=0), offsets)
+                familiar[rows, language] += batches.segment_sums(own[-1] > self.familiar_gains[language], offsets)
+        # An n-gram that no language has shown says nothing, rather than favouring the smallest language.
+        return gained + np.outer(seen, self.log_floors), familiar, positions
 
 
 def hashed_ngrams(texts: pa.Array, longest: int, width: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
@@ -76,40 +105,49 @@ def fit_languages(
     longest: int = 3,
     hash_bits: int = 18,
     smoothing: float = 0.1,
-    max_cells: int = 2**23,
+    max_cells: int = 2**24,
     lang: str = "lang",
     text: str = "text",
 ) -> LanguageModel:
     """Counts the n-grams of every document that has both a text and a language.
 
-    The model is broadcast, so its matrix has at most ``max_cells`` cells. With so many languages that
-    ``hash_bits`` would exceed that, the hashes are made narrower. With none, it identifies nothing.
+    Only the cells that are not zero are stored, so a stray label costs next to nothing. The model is broadcast, and
+    more than ``max_cells`` of them raise a ``ValueError``. Without any language it identifies nothing.
     """
-    examples = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = sorted(examples.groupBy("lang").count().limit(max_cells // 256 + 1).collect())
-    if len(sizes) > max_cells // 256:
-        raise ValueError(f"The column {lang} has more than {max_cells // 256} values; are they languages?")
+    examples, width = docs.select(F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")), 2**hash_bits
+    sizes = sorted(examples.dropna().groupBy("lang").count().limit(max_cells + 1).collect())
     languages, documents = [row.lang for row in sizes], np.array([row["count"] for row in sizes], float)
-    width = 2 ** min(hash_bits, int(math.log2(max_cells / max(len(languages), 1))))
-
-    batches.limit_batches(docs.sparkSession)
-    partial = examples.mapInArrow(_counter(languages, longest, width), "cell long, count long")
-    cells = partial.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
-    counts = np.zeros((len(languages), width))
-    counts.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
-
-    # An n-gram that no language has shown says nothing, rather than favouring the smallest language.
-    seen = counts.any(axis=0)
-    shares = (counts + smoothing) / (counts.sum(axis=1, keepdims=True) + smoothing * max(seen.sum(), 1))
-    log_priors = np.log(documents / max(documents.sum(), 1))
-    return LanguageModel(languages, log_priors, (np.log(shares) * seen).astype(np.float32), longest)
+    cells = batches.sum_counts(examples.dropna(), _counter(languages, longest, width), "long")
+    cells = cells.limit(max_cells + 1).toArrow().sort_by("value")
+    if len(cells) > max_cells:
+        raise ValueError(f"The {len(languages)} values of {lang} have over {max_cells} n-grams; are they languages?")
+
+    (owner, columns), counts = np.divmod(cells["value"].to_numpy(), width), cells["count"].to_numpy()
+    is_seen, gains = np.bincount(columns, minlength=width) > 0, np.log1p(counts / smoothing).astype(np.float32)
+    rows = [slice(*ends) for ends in pairwise(np.searchsorted(owner, np.arange(len(languages) + 1)))]
+    rare_counts, rare_shares = np.reshape([_rarest(counts[row]) for row in rows], (-1, 2)).T
+    return LanguageModel(
+        languages,
+        log_priors=np.log(documents / max(documents.sum(), 1)),
+        log_floors=-np.log(np.bincount(owner, counts, len(languages)) / smoothing + max(is_seen.sum(), 1)),
+        columns=[columns[row].astype(np.int32) for row in rows],
+        gains=[gains[row] for row in rows],
+        familiar_gains=np.log1p(rare_counts / smoothing).astype(np.float32),
+        # At worst, all that is unfamiliar is among the longest n-grams.
+        typical_shares=np.maximum(1 - longest * rare_shares, _UNFAMILIAR_SHARE),
+        is_seen=is_seen,
+        longest=longest,
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Adds ``lang_pred``, its posterior probability ``score``, and ``has_letter``, from the whole text alone.
+    """Adds ``lang_pred``, its posterior probability ``score``, ``familiarity`` and ``has_letter``, from the whole text.
 
-    A null text, one without a letter, and any text under a model without languages give ``und`` and 0.
-    Of languages that tie, the first by code point wins.
+    The posterior only compares the learned languages, so it is near 1 for a long text in any other too. There
+    ``familiarity`` is low: the share of the longest n-grams that are familiar, over the share that is typical.
+    A null text, one without a letter, and any text under a model without languages give ``und`` and zeros. Of
+    languages that tie, the first by code point wins. Repeated rows get the same result, an empty table gives no
+    rows, and these columns replace any of the same names.
     """
     return with_fields(docs, _predictor(docs.sparkSession, model)(text))
 
@@ -118,35 +156,43 @@ def keep_identified(
     docs: DataFrame,
     model: LanguageModel,
     min_score: float = 0.65,
+    min_familiarity: float = 0.65,
     wanted: Iterable[str] | None = None,
     text: str = "text",
 ) -> DataFrame:
-    """The rows that are in a ``wanted`` language, by default any learned one, with a score of ``min_score`` or more.
+    """The rows that are in a ``wanted`` language, by default any learned one, and reach both minimums.
 
     A text without a letter always goes. A model without languages has no grounds to reject any other.
     """
     found = _predictor(docs.sparkSession, model)(text)
     if not model.languages:
         return docs.where(found.has_letter)
-    return docs.where(found.lang_pred.isin(list(wanted or model.languages)) & (found.score >= min_score))
+    is_clear = (found.score >= min_score) & (found.familiarity >= min_familiarity)
+    return docs.where(found.lang_pred.isin(list(wanted or model.languages)) & is_clear)
+
+
+def _rarest(counts: np.ndarray) -> tuple[float, float]:
+    """The count up to which a language's n-grams are unfamiliar, and their share. One sighting is never enough."""
+    rising = np.sort(counts)
+    total = max(rising.sum(), 1)
+    rare = max(rising[np.cumsum(rising) > _UNFAMILIAR_SHARE * total].min(initial=total) - 1, 1)
+    return rare, rising[rising <= rare].sum() / total
 
 
 def _predictor(spark: SparkSession, model: LanguageModel) -> Callable[..., Column]:
     fetch = batches.share(spark, model)
-    returns = "struct<lang_pred:string,score:double,has_letter:boolean>"
+    returns = "struct<lang_pred:string,score:double,familiarity:double,has_letter:boolean>"
     return batches.text_udf(spark, lambda texts: fetch().predict(texts), returns)
 
 
 def _counter(languages: list[str], longest: int, width: int) -> Callable:
-    def count(examples: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((len(languages), width), np.int64)
-        for batch in examples:
-            numbers = pc.index_in(batch["lang"], pa.array(languages, pa.string()))
-            for number in numbers.unique().to_pylist():
-                for part in batches.slices(batch["text"].filter(pc.equal(numbers, number))):
-                    for _, _, hashes in hashed_ngrams(part, longest, width):
-                        counts[number] += np.bincount(hashes.ravel(), minlength=width)
-        cells = np.flatnonzero(counts)
-        yield pa.record_batch({"cell": cells, "count": counts.flat[cells]})
+    def count(examples: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
+        numbers = pc.index_in(examples["lang"], pa.array(languages, pa.string()))
+        for number in numbers.drop_null().unique().to_pylist():
+            counts = np.zeros(width, np.int64)
+            for part in batches.slices(examples["text"].filter(pc.equal(numbers, number))):
+                for _, _, hashes in hashed_ngrams(part, longest, width):
+                    counts += np.bincount(hashes.ravel(), minlength=width)
+            yield [number * width + np.flatnonzero(counts), counts[counts > 0]]
 
     return count

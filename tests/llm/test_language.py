@@ -70,9 +70,29 @@ def test_equal_languages_tie_and_the_first_wins(spark):
     assert keep_identified(docs, tied).isEmpty()
 
 
-def test_many_languages_narrow_the_matrix_and_none_reject_only_texts_without_letters(spark):
+def test_stray_labels_leave_the_hashes_as_wide_and_too_many_cells_are_refused(spark):
     many = documents(spark, [(at, f"text {at}", f"l{at}") for at in range(100)])
-    assert fit_languages(many, max_cells=2**16).log_probabilities.shape == (100, 512)
+    model = fit_languages(many)
+    assert model.width == 2**18 and len(model.languages) == 100 and sum(map(len, model.gains)) < 3_000
+    with pytest.raises(ValueError, match="are they languages"):
+        fit_languages(many, max_cells=1_000)
+
+
+def test_texts_in_no_learned_language_go_even_if_they_were_among_the_examples(spark, book):
+    # Made up for the test: Russian, Chinese, Finnish and random letters, all labelled as English.
+    foreign = [
+        "Сегодня утром в городе прошёл сильный дождь, и многие жители остались дома.",
+        "今天早上城里下了一场大雨，很多居民都待在家里。到了晚上天气转好，人们纷纷出门散步。",
+        "Tänä aamuna kaupungissa satoi rankasti, ja monet asukkaat jäivät kotiin. Illalla sää parani.",
+        "".join(np.random.default_rng(0).choice(list("abcdefghijklmnopqrstuvwxyz    "), 400)),
+    ]
+    clean = queries.table(spark, book, "documents").drop("n_chars")
+    docs = clean.union(documents(spark, [(-1, text, "en") for text in foreign]))
+    kept = [row.doc_id for row in keep_identified(docs, fit_languages(docs)).select("doc_id").collect()]
+    assert -1 not in kept and len(kept) >= 0.99 * clean.count()
+
+
+def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
     docs = numbered(spark, ["words", "123", None])
     none = fit_languages(docs)
     assert {row.lang_pred for row in identify_languages(docs, none).collect()} == {"und"}
