@@ -9,13 +9,13 @@ their counts, in a table that grows with it. Contexts of up to two bytes are few
 The table is cut into parts by the last three bytes of context, so a part has all counts of its longer contexts.
 
 The mixer and the map learn online, predicting each window before they are corrected by it, in a stream per part,
-and the results are averaged. Scoring leaves them as they are, so a score depends neither on other texts nor on
-order. The costs of the commonest windows are broadcast. Every other window is sent to its part and costed there.
+and the results are averaged. Scoring leaves them as they are, so a score does not depend on the order of the texts.
+In learning and in scoring alike, a byte is predicted without its own count, as if it were the last to be read. The
+costs of the commonest windows are broadcast. Every other window is sent to its part and costed there.
 """
 
 import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +29,7 @@ from claimscope.functions.columns import ColumnOrName
 from claimscope.llm import batches
 from claimscope.llm.columns import or_empty, private_name, with_fields
 from claimscope.llm.logistic import sigmoid
+from claimscope.llm.tiles import Answer, serve_tiles
 from claimscope.sources.scratch import materialize
 
 ORDERS = 6
@@ -40,6 +41,12 @@ _KNOTS = np.linspace(-_LIMIT, _LIMIT, 25, dtype=np.float32)
 _BLOCK = 2048
 _CONTEXT_BITS = 8 * (ORDERS - 1)
 
+# This bit of a window says that it is among the counted ones, so that its own count must be taken out.
+COUNTED = 1 << 8 * ORDERS
+
+# A part of which more windows are asked than this is served by several tasks.
+ASKED_PER_TASK = 2**23
+
 # The lowest orders, which are broadcast. They have at most 2**8 + 2**16 + 2**24 pairs of context and byte.
 _SHORT_ORDERS = 3
 
@@ -50,7 +57,7 @@ _CHUNK = 2**14
 _COST_UNIT = 2.0**-16
 
 # Windows of one part, each with its count in training or with the number of the row that asks for its cost.
-_PACKED = "part int, is_asked boolean, windows binary, numbers binary"
+_PACKED = "part int, windows binary, numbers binary"
 
 # For each byte value, its bits from the highest, and before each bit the node 1 to 255 of the earlier ones.
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float32)
@@ -115,16 +122,15 @@ class ContextModel(NamedTuple):
                 own = counts[:, :, start : start + size]
                 yield slice(first + start, first + start + own.shape[2]), own
 
-    def predict(self, windows: np.ndarray, counts: np.ndarray, seen: bool = False) -> tuple[np.ndarray, Step]:
+    def predict(self, windows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, Step]:
         """The bits of each window's last byte, and the log odds that they are 1, given their ``bit_counts``.
 
-        Windows that were ``seen`` in counting have one occurrence taken out, so they look like new text.
+        Windows that are marked as ``COUNTED`` have one occurrence taken out, so they look like new text.
         """
-        last = windows >> _CONTEXT_BITS
+        last, own = windows >> _CONTEXT_BITS & 255, np.repeat(windows >= COUNTED, 8)
         nodes, bits = _NODES[last].ravel(), _BITS[last].ravel()
         zeros, ones = counts.reshape(2, ORDERS, -1)
-        if seen:
-            zeros, ones = np.maximum(zeros - (1 - bits), 0), np.maximum(ones - bits, 0)
+        zeros, ones = np.maximum(zeros - own * (1 - bits), 0), np.maximum(ones - own * bits, 0)
         inputs = np.log((ones + np.float32(0.2)) / (zeros + np.float32(0.2))).clip(-_LIMIT, _LIMIT)
         gates = (zeros + ones > 0).sum(axis=0) * 8 + np.tile(np.arange(8), len(windows))
         mixed = (self.weights.take(gates, axis=1) * inputs).sum(axis=0).clip(-_LIMIT, _LIMIT - 1e-3)
@@ -156,20 +162,20 @@ class CorpusModel(NamedTuple):
 
 
 class CommonCosts(NamedTuple):
-    """``costs`` ends in a 0, for windows that are not among ``windows``."""
+    """``costs`` has a row for new and one for counted ``windows``. Both end in a 0, for any other window."""
 
     windows: pd.Index
     costs: np.ndarray
 
-    def settle(self, texts: pa.Array) -> pa.Array:
+    def settle(self, texts: pa.Array, counted: np.ndarray) -> pa.Array:
         """Each text's number of bytes, the bits of its common windows, and the other windows."""
         windows, offsets = byte_windows(texts)
-        found = self.windows.get_indexer(windows)
+        found, own = self.windows.get_indexer(windows), np.repeat(counted, np.diff(offsets))
         rare = np.flatnonzero(found < 0)
         return batches.struct_array(
             n_bytes=np.diff(offsets),
-            bits=batches.segment_sums(self.costs[found], offsets),
-            rare=_as_binary(windows[rare], rare.searchsorted(offsets)),
+            bits=batches.segment_sums(self.costs[own.view(np.uint8), found], offsets),
+            rare=_as_binary(windows[rare] | own[rare] * COUNTED, rare.searchsorted(offsets)),
         )
 
 
@@ -210,11 +216,11 @@ def fit_context_model(docs: DataFrame, stream_windows: int = 250_000, text: str
     fetch = batches.share(docs.sparkSession, untrained)
 
     def pack(counted: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_pack(own["value"].to_numpy(), own["count"].to_numpy(), n_parts, False) for own in counted)
+        return (_pack(own["value"].to_numpy(), own["count"].to_numpy(), n_parts) for own in counted)
 
     def learn(part: pa.Table) -> pa.Table:
         values, counts = _unpack(part)
-        draws = np.argsort(_scrambled(values))
+        draws = np.argsort(batches.scrambled(values))
         learned = learn_online(fetch().with_windows(values, counts), values[draws], counts[draws])
         values = np.concatenate([learned.weights.ravel(), learned.shifts]).astype(float)
         return pa.table({"place": np.arange(len(values)), "value": values})
@@ -239,7 +245,7 @@ def learn_online(
     model = model._replace(weights=model.weights.copy(), shifts=model.shifts.copy())
     weight_energy, shift_energy = np.ones(model.weights.shape), np.ones(model.shifts.shape)
     for run, bit_counts in model.blocks(windows, block):
-        bits, step = model.predict(windows[run], bit_counts, seen=True)
+        bits, step = model.predict(windows[run] | COUNTED, bit_counts)
         times = np.repeat(counts[run], 8)
 
         error = (bits - sigmoid(step.mixed)) * times
@@ -255,30 +261,37 @@ def learn_online(
     return model
 
 
-def text_digest(text: ColumnOrName = "text") -> Column:
+def text_digest(counted: Column | bool, text: ColumnOrName = "text") -> Column:
     """The key by which a document finds its row of ``score_texts``."""
-    return F.unhex(F.sha2(or_empty(text).cast("binary"), 256))
+    return F.unhex(F.sha2(F.concat(_is_true(counted).cast("string"), or_empty(text)).cast("binary"), 256))
 
 
-def score_texts(docs: DataFrame, model: CorpusModel, max_broadcast: int = 2**21, text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame, model: CorpusModel, counted: Column | bool, max_broadcast: int = 2**21, text: str = "text"
+) -> DataFrame:
     """A row per distinct text: ``digest``, ``score``, its log10 probability, ``n_bytes`` and ``bits_per_byte``.
 
-    A null or empty text is just the one byte that ends it. The costs of at most ``max_broadcast`` windows are
-    broadcast, which changes how much is shuffled and never a score.
+    ``counted`` tells which rows the model was fitted on. Each of their bytes is predicted from all other occurrences
+    of its contexts, elsewhere in the same text too, and never from itself. A null or empty text is just the one byte
+    that ends it, and an empty table gives no rows. The costs of at most ``max_broadcast`` windows are broadcast,
+    which changes how much is shuffled and never a score.
     """
     spark, n_parts = docs.sparkSession, model.n_parts
     fetch_common = batches.share(spark, _common_costs(model, max_broadcast))
-    returns = "struct<n_bytes:long,bits:double,rare:binary>"
-    settle = batches.text_udf(spark, lambda texts: fetch_common().settle(texts), returns)
+
+    @F.arrow_udf("struct<n_bytes:long,bits:double,rare:binary>")
+    def settle(texts: pa.Array, are_counted: pa.Array) -> pa.Array:
+        runs, own = batches.runs(batches.text_bytes(texts)[1], batches.SLICE_BYTES), np.array(are_counted)
+        return pa.concat_arrays([fetch_common().settle(texts[run], own[run]) for run in runs])
 
     # The row numbers hold because the rows are written out with them.
-    rows = docs.select(text_digest(text).alias("digest"), settle(text).alias("own"))
+    rows = docs.select(text_digest(counted, text).alias("digest"), settle(text, _is_true(counted)).alias("own"))
     rows = materialize(rows.select("digest", "own.*", F.monotonically_increasing_id().alias("row")))
 
     def ask(unsettled: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in unsettled:
             data, offsets = batches.text_bytes(batch["rare"])
-            yield _pack(data.view(np.int64), np.repeat(batch["row"].to_numpy(), np.diff(offsets) // 8), n_parts, True)
+            yield _pack(data.view(np.int64), np.repeat(batch["row"].to_numpy(), np.diff(offsets) // 8), n_parts)
 
     rest = _cost_in_parts(model, rows.select("row", "rare").mapInArrow(ask, _PACKED))
     summed = rows.drop("rare").unionByName(rest, allowMissingColumns=True).groupBy("row")
@@ -288,69 +301,74 @@ def score_texts(docs: DataFrame, model: CorpusModel, max_broadcast: int = 2**21,
     return materialize(scores.dropDuplicates(["digest"]))
 
 
-def score_documents(docs: DataFrame, model: CorpusModel, max_broadcast: int = 2**21, text: str = "text") -> DataFrame:
-    """Adds ``score``, ``n_bytes`` and ``bits_per_byte``, as in ``score_texts``."""
+def score_documents(
+    docs: DataFrame, model: CorpusModel, counted: Column | bool = False, max_broadcast: int = 2**21, text: str = "text"
+) -> DataFrame:
+    """Adds ``score``, ``n_bytes`` and ``bits_per_byte`` as in ``score_texts``, in place of columns of those names."""
     digest, own = map(private_name, ("digest", "own"))
     fields = F.struct("score", "n_bytes", "bits_per_byte").alias(own)
-    scores = score_texts(docs, model, max_broadcast, text).select(F.col("digest").alias(digest), fields)
-    joined = docs.withColumn(digest, text_digest(text)).join(scores, digest, "left")
+    scores = score_texts(docs, model, counted, max_broadcast, text).select(F.col("digest").alias(digest), fields)
+    joined = docs.withColumn(digest, text_digest(counted, text)).join(scores, digest, "left")
     return with_fields(joined, F.col(own)).drop(digest, own)
 
 
+def _is_true(condition: Column | bool) -> Column:
+    return F.lit(condition).eqNullSafe(True)
+
+
 def _common_costs(model: CorpusModel, max_broadcast: int) -> CommonCosts:
     """The costs of the commonest windows, down to the lowest count at which they are at most ``max_broadcast``."""
     fitting = model.spectrum[np.cumsum(model.spectrum[:, 1]) <= max_broadcast, 0]
     if not len(fitting):
-        return CommonCosts(pd.Index(np.zeros(0, np.int64)), np.zeros(1, np.float32))
+        return CommonCosts(pd.Index(np.zeros(0, np.int64)), np.zeros((2, 1), np.float32))
     fetch, least = batches.share(model.parts.sparkSession, model.shared), fitting[-1]
 
     def cost(part: pa.Table) -> pa.Table:
         windows, counts = _unpack(part)
-        common = np.sort(windows[counts >= least])
-        return pa.table({"window": common, "cost": fetch().with_windows(windows, counts).cost(common)})
+        common, local = np.sort(windows[counts >= least]), fetch().with_windows(windows, counts)
+        new, counted = local.cost(np.column_stack([common, common | COUNTED]).ravel()).reshape(-1, 2).T
+        return pa.table({"window": common, "new": new, "counted": counted})
 
-    found = model.parts.groupBy("part").applyInArrow(cost, "window long, cost float").toArrow()
-    return CommonCosts(pd.Index(found["window"].to_numpy()), np.append(found["cost"].to_numpy(), np.float32(0)))
+    found = model.parts.groupBy("part").applyInArrow(cost, "window long, new float, counted float").toArrow()
+    windows, *costs = (column.to_numpy() for column in found.columns)
+    return CommonCosts(pd.Index(windows), np.pad(np.array(costs), [(0, 0), (0, 1)]))
 
 
 def _cost_in_parts(model: CorpusModel, asked: DataFrame) -> DataFrame:
-    """Partial sums of ``bits`` for each ``row``. A task holds one part's counts, and streams what is asked of it."""
+    """Partial sums of ``bits`` for each ``row``. A busy part is copied, and each copy answers a share of the asking."""
     fetch = batches.share(asked.sparkSession, model.shared)
 
-    def answer(packed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, runs in groupby(_runs(packed), lambda run: run["part"][0].as_py()):
-            counted, local = [], None
-            for run in runs:
-                if not run["is_asked"][0].as_py():
-                    counted.append(run)
-                    continue
-                if local is None:
-                    local = fetch().with_windows(*_unpack(pa.Table.from_batches(counted, run.schema)))
-                windows, rows = _unpack(pa.table(run))
-                distinct, numbers = np.unique(windows, return_inverse=True)
-                yield pa.record_batch(list(_sum_by(rows, local.cost(distinct).astype(float)[numbers])), ["row", "bits"])
+    def open_part(counted: pa.RecordBatch) -> Answer:
+        local = fetch().with_windows(*_unpack(pa.table(counted)))
 
-    in_order = model.parts.union(asked).repartition("part").sortWithinPartitions("part", "is_asked")
-    return in_order.mapInArrow(answer, "row long, bits double")
+        def answer(packed: pa.RecordBatch) -> pa.RecordBatch:
+            windows, rows = _unpack(pa.table(packed))
+            distinct, numbers = np.unique(windows, return_inverse=True)
+            return pa.record_batch(list(_sum_by(rows, local.cost(distinct).astype(float)[numbers])), ["row", "bits"])
 
+        return answer
 
-def _runs(packed: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts batches wherever ``part`` or ``is_asked`` changes."""
-    for batch in packed:
-        kinds = 2 * batch["part"].to_numpy().astype(np.int64) + batch["is_asked"].to_numpy(zero_copy_only=False)
-        starts = np.flatnonzero(np.diff(kinds, prepend=-1)).tolist()
-        yield from (batch[start:stop] for start, stop in zip(starts, [*starts[1:], len(batch)]))
+    loads = asked.groupBy("part").agg(F.ceil(F.sum(F.length("windows")) / 8 / ASKED_PER_TASK).alias("copies"))
+    busy, copies = materialize(loads.where("copies > 1")), F.coalesce("copies", F.lit(1))
 
+    def in_tiles(packed: DataFrame, copy: Column) -> DataFrame:
+        copied = packed.join(busy, "part", "left").withColumn("copy", copy)
+        return copied.select("windows", "numbers", F.expr("part * 2147483647L + copy").alias("tile"))
 
-def _pack(windows: np.ndarray, numbers: np.ndarray, n_parts: int, is_asked: bool) -> pa.RecordBatch:
+    rows = in_tiles(model.parts, F.explode(F.sequence(F.lit(0), copies - 1)))
+    requests = in_tiles(asked, F.pmod(F.xxhash64("numbers"), copies))
+    n_tiles = model.n_parts + (busy.agg(F.sum("copies")).first()[0] or 0)
+    return serve_tiles(rows, requests, open_part, "row long, bits double", n_tiles)
+
+
+def _pack(windows: np.ndarray, numbers: np.ndarray, n_parts: int) -> pa.RecordBatch:
     """A row for each part that has any of the windows."""
-    parts = (_scrambled(_context_keys(windows, _SHORT_ORDERS) >> 8) >> 32) * np.uint64(n_parts) >> 32
+    parts = (batches.scrambled(_context_keys(windows, _SHORT_ORDERS) >> 8) >> 32) * np.uint64(n_parts) >> 32
     order = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
     sizes = np.bincount(parts.view(np.int64))
     found = np.flatnonzero(sizes)
     blobs = (_as_binary(values[order], batches.offsets_of(sizes[found])) for values in (windows, numbers))
-    columns = [found.astype(np.int32), np.full(len(found), is_asked), *blobs]
-    return pa.record_batch(columns, ["part", "is_asked", "windows", "numbers"])
+    return pa.record_batch([found.astype(np.int32), *blobs], ["part", "windows", "numbers"])
 
 
 def _unpack(packed: pa.Table) -> list[np.ndarray]:
@@ -361,16 +379,10 @@ def _as_binary(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return batches.binary_array(values.view(np.uint8), 8 * offsets).cast(pa.binary())
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    """A hash that no two values share."""
-    hashes = values.view(np.uint64) * batches.GOLDEN
-    return (hashes ^ (hashes >> 29)) * batches.GOLDEN
-
-
 def _context_keys(windows: np.ndarray, order: int) -> np.ndarray:
     """Numbers that spell out the order, that many bytes of context, and the last byte."""
     context = (windows & 2**_CONTEXT_BITS - 1) >> _CONTEXT_BITS - 8 * order
-    return order << 8 * ORDERS | context << 8 | windows >> _CONTEXT_BITS
+    return order << 8 * ORDERS | context << 8 | windows >> _CONTEXT_BITS & 255
 
 
 def _sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,7 +1,7 @@
 """A hierarchical k-means tree with best-bin-first traversal (Muja and Lowe, 2009)."""
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,6 +41,16 @@ class KMeansTree(NamedTuple):
                     heapq.heappush(queue, other)
             yield node
 
+    def grafted(self, subtrees: Iterable[tuple[int, "KMeansTree"]]) -> "KMeansTree":
+        """The tree with some leaves as the roots of subtrees. All nodes keep their numbers."""
+        centres, children, size = [self.centres], [self.children.copy()], len(self.centres)
+        for leaf, subtree in subtrees:
+            children[0][leaf] = subtree.children[0] + size - 1
+            centres.append(subtree.centres[1:])
+            children.append(subtree.children[1:] + size - 1)
+            size += len(subtree.centres) - 1
+        return KMeansTree(np.concatenate(centres), np.concatenate(children))
+
 
 def grow_tree(sample: np.ndarray, branching: int, leaf_rows: int, seed: int) -> KMeansTree:
     """Splits the distinct vectors of a sample by k-means until no node has more than ``leaf_rows`` of them."""

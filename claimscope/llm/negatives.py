@@ -7,7 +7,7 @@ is then sent only to the tiles whose bounds reach that floor. The result is that
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import array_literal
-from claimscope.functions.numeric import is_finite, quotient
+from claimscope.functions.numeric import is_finite
 from claimscope.llm import batches
 from claimscope.llm.multi_index import Codebook, Tile, fit_centres, halves, nearest
+from claimscope.llm.tiles import Answer, rows_per_tile, serve_tiles, tile_of
 from claimscope.operators.keys import top_per_group
 from claimscope.sources.scratch import materialize
 from claimscope.sources.tables import small_table
@@ -140,12 +140,11 @@ def build_index(
     codebooks = [Codebook(own, np.zeros(len(own))) for own in centres]
     for book, codes, distances in zip(codebooks, np.divmod(cells, MAX_CODEWORDS), farthest):
         np.maximum.at(book.radii, codes, distances)
-    tile_rows = max(min(tile_components // width, math.ceil(count / spark.sparkContext.defaultParallelism)), 1)
+    tile_rows = rows_per_tile(spark, count, tile_components // width)
     directory = Directory(codebooks, cells, batches.offsets_of(counts), tile_rows, component_type)
 
-    before = array_literal(batches.offsets_of(np.bincount(cells, counts).astype(np.int64)).tolist(), "long")
-    start, stop = F.get(before, "cell"), F.get(before, F.col("cell") + 1)
-    tile = quotient(start + F.pmod(F.xxhash64("id"), stop - start), tile_rows).alias("tile")
+    starts = batches.offsets_of(np.bincount(cells, counts).astype(np.int64))
+    tile = tile_of(F.col("cell"), F.col("id"), starts, tile_rows).alias("tile")
     return MultiIndex(filed.select("id", "label", "vector", "cell", tile), directory)
 
 
@@ -204,34 +203,17 @@ def _router(directory: Directory) -> Callable:
 
 
 def _visit(index: MultiIndex, requests: DataFrame, k: int, same_label: bool) -> DataFrame:
-    """Searches each request's tile. A task holds one tile, and its requests stream past however many they are."""
-    directory = index.directory
-
-    def search(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for (number, are_requests), parts in groupby(_runs(rows), lambda run: run[0]):
-            if not are_requests:
-                own, held = pa.concat_batches([part for _, part in parts]), number
-                codes = np.array(np.divmod(own["cell"].to_numpy(), MAX_CODEWORDS))
-                labels, centres = own["label"].dictionary_encode(), [book.centres for book in directory.codebooks]
-                tile = Tile(own["id"].to_numpy(), codes, directory.unpack(own["vector"]), centres)
-            elif number == held:
-                for _, part in parts:
-                    yield _answers(tile, labels, part, directory.unpack(part["vector"]), k, same_label)
-
-    spark = requests.sparkSession
-    tasks = min(directory.n_tiles, max(int(spark.conf.get("spark.sql.shuffle.partitions")), directory.n_tiles // 4))
-    both = index.rows.unionByName(requests, allowMissingColumns=True).repartitionById(tasks, F.col("tile").cast("int"))
-    in_order = both.sortWithinPartitions("tile", F.asc_nulls_last("cell"))
-    return in_order.mapInArrow(search, ", ".join(f"{name} long" for name in _FOUND))
-
-
-def _runs(rows: Iterable[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool], pa.RecordBatch]]:
-    """Cuts batches where the tile changes and where its rows end and its requests begin."""
-    for batch in filter(len, rows):
-        kinds = 2 * batch["tile"].to_numpy() + batch["cell"].is_null().to_numpy(zero_copy_only=False)
-        for start, stop in pairwise([0, *(np.flatnonzero(np.diff(kinds)) + 1).tolist(), len(batch)]):
-            yield divmod(int(kinds[start]), 2), batch.slice(start, stop - start)
+    directory, centres = index.directory, [book.centres for book in index.directory.codebooks]
+
+    def open_tile(rows: pa.RecordBatch) -> Answer | None:
+        if not len(rows):
+            return None
+        codes, labels = np.array(np.divmod(rows["cell"].to_numpy(), MAX_CODEWORDS)), rows["label"].dictionary_encode()
+        tile = Tile(rows["id"].to_numpy(), codes, directory.unpack(rows["vector"]), centres)
+        return lambda own: _answers(tile, labels, own, directory.unpack(own["vector"]), k, same_label)
+
+    schema = ", ".join(f"{name} long" for name in _FOUND)
+    return serve_tiles(index.rows, requests, open_tile, schema, directory.n_tiles, ["cell"])
 
 
 def _answers(

@@ -1,14 +1,15 @@
 """Approximate nearest neighbours through a hierarchical k-means tree, widened to a calibrated recall.
 
-The tree is fitted on a bounded sample, and every row is filed under its leaf. Leaves are laid end to end and
-cut into tiles of even size, so small leaves share a tile and a crowded one spreads over many. Each query walks
-the tree best bin first and is sent to the tiles of the leaves that it visits. A task compares one tile with
-one bounded block of its queries, and only the best k of each comparison are shuffled on.
+The top of the tree is fitted on a bounded sample, and every row is filed under its leaf. Tasks then split the crowded
+leaves, so the tree grows with the table. Leaves are laid end to end and cut into large tiles of even size. Each query
+walks the tree best bin first and is sent to the tiles of the leaves that it visits. A task holds one tile while its
+queries stream past, and only the best k for each are shuffled on.
 """
 
 import logging
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import array_literal
-from claimscope.functions.numeric import is_finite, quotient
+from claimscope.functions.numeric import is_finite
 from claimscope.llm import batches
 from claimscope.llm.kmeans_tree import KMeansTree, grow_tree
+from claimscope.llm.tiles import Answer, rows_per_tile, serve_tiles, tile_of
 from claimscope.operators.keys import top_per_group
 from claimscope.sources.scratch import materialize
 
@@ -28,6 +30,9 @@ log = logging.getLogger(__name__)
 _PROBES = "id long, vector array<double>, tile long, leaves array<int>"
 _FOUND = "query_id long, vec_id long, leaf int, score double"
 
+# The most distances that a task works out at once.
+_BLOCK = 2**20
+
 
 class VectorIndex(NamedTuple):
     """``rows`` has ``id``, ``vector`` and ``leaf``. The rows of node i take the places from ``starts[i]`` on."""
@@ -44,39 +49,49 @@ class Calibration(NamedTuple):
     recall: float
 
 
+def find_neighbours(
+    vectors: DataFrame, queries: DataFrame, k: int = 10, key: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
+    """The result of ``search`` in a new index. Vectors of unequal length have no distance and are searched apart."""
+    columns, length = {"key": key, "vector": vector}, F.size(vector)
+    found = [
+        search(build_index(vectors.where(length == own), **columns), queries.where(length == own), k, **columns)
+        for own in _lengths(_usable(queries, key, vector)) or [0]
+    ]
+    return reduce(lambda first, second: first.union(second), found)
+
+
 def build_index(
     vectors: DataFrame,
     branching: int = 16,
     leaf_rows: int = 64,
     sample_rows: int = 20_000,
+    tree_components: int = 2**23,
     seed: int = 42,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> VectorIndex:
-    """Fits a tree on at most ``sample_rows`` vectors, with up to ``leaf_rows`` of them in a leaf, and files all.
+    """Files all vectors in leaves of about ``leaf_rows``. No fit sees more than about ``sample_rows`` of them.
 
-    Rows take no part if their key is null, or their vector is null, zero, holds a null or non-finite
-    component, or has another length than most. A repeated key counts once, with its lowest vector.
+    The tree is broadcast, so leaves are larger where its centres would have over ``tree_components`` numbers.
+    Rows take no part if their key is null, or their vector is null, zero or holds a null or non-finite component.
+    A repeated key counts once, with its lowest vector, and other columns are ignored. Vectors of several lengths
+    raise a ``ValueError``.
     """
-    spark = vectors.sparkSession
-    usable = _usable(vectors, key, vector)
-    commonest = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    length = commonest.length if commonest else 1
-    rows = materialize(_one_per_key(usable, length))
-
+    batches.limit_batches(vectors.sparkSession)
+    rows = _one_per_key(_usable(vectors, key, vector))
+    if len(lengths := _lengths(rows) or {1: 0}) > 1:
+        raise ValueError(f"An index takes vectors of one length, but the rows by length are {lengths}")
+    ((length, count),) = lengths.items()
     sample = rows.orderBy(F.xxhash64(F.lit(seed), "id")).limit(sample_rows).select("vector").toArrow()
-    tree = grow_tree(_matrix(sample["vector"].combine_chunks(), length), branching, leaf_rows, seed)
-    fetch = batches.share(spark, tree)
+    index = _filed(rows, grow_tree(_matrix(sample["vector"].combine_chunks(), length), branching, leaf_rows, seed))
 
-    def leaves(own: pa.Array) -> pa.Array:
-        return pa.array(fetch().leaves_of(_matrix(own, length)))
-
-    batches.limit_batches(spark)
-    rows = materialize(rows.withColumn("leaf", F.arrow_udf(leaves, "int")("vector")))
-    sizes = np.zeros(len(tree.centres), np.int64)
-    for leaf, count in rows.groupBy("leaf").count().collect():
-        sizes[leaf] = count
-    return VectorIndex(tree, rows, batches.offsets_of(sizes))
+    # A tree has up to three nodes for each leaf's worth of rows. A leaf of equal vectors is tried only once.
+    leaf_rows, tried = max(leaf_rows, math.ceil(3 * count * length / tree_components)), 0
+    while (crowded := (np.diff(index.starts) > 2 * leaf_rows) & (np.arange(len(index.tree.centres)) >= tried)).any():
+        tried, subtrees = len(crowded), _subtrees(index, crowded, branching, leaf_rows, sample_rows, seed)
+        index = _filed(rows, index.tree.grafted(subtrees)) if subtrees else index
+    return index
 
 
 def search(
@@ -85,32 +100,30 @@ def search(
     k: int = 10,
     target_recall: float = 0.95,
     calibration_queries: int = 256,
-    tile_rows: int = 1_024,
+    tile_components: int = 2**23,
     key: str = "vec_id",
     vector: str = "embedding",
 ) -> DataFrame:
     """Each query's ``k`` nearest rows found, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     ``score`` is the Euclidean distance in double precision, and ties go to the smaller ``vec_id``. The row with
-    the query's own key is left out. With fewer than ``k`` others, all are returned. Queries are screened
-    like the rows of the index. ``leaves_visited`` and ``calibrated_recall`` report on ``calibrate``.
+    the query's own key is left out. With fewer than ``k`` others, all are returned, so an empty table gives no rows.
+    Queries are screened like the rows of the index, and must have their length. ``leaves_visited`` and
+    ``calibrated_recall`` report on ``calibrate``. A tile holds at most about ``tile_components`` numbers.
     """
-    queries = materialize(_one_per_key(_usable(queries, key, vector), index.tree.centres.shape[1]))
+    length, count = index.tree.centres.shape[1], int(index.starts[-1])
+    queries = _one_per_key(_usable(queries, key, vector).where(F.lit(count > 0)))
+    if others := queries.where(F.size("vector") != length).count():
+        raise ValueError(f"{others} queries do not have the index's length of {length}")
     visits, recall = calibrate(index, queries, k, target_recall, calibration_queries)
     leaves = np.count_nonzero(np.diff(index.starts))
     log.info("Visiting %d of %d leaves gives a recall of %.3f", visits, leaves, recall)
 
-    probes = materialize(queries.mapInArrow(_router(index, k, visits, tile_rows), _PROBES))
-    blocks = materialize(probes.groupBy("tile").agg(F.ceil(F.count("*") / tile_rows).alias("blocks")))
-    probes = probes.join(blocks, "tile").withColumn("block", F.pmod(F.xxhash64("id"), "blocks")).drop("blocks")
-
-    starts, leaf = array_literal(index.starts.tolist(), "long"), F.col("leaf")
-    place = starts[leaf] + F.pmod(F.xxhash64("id"), starts[leaf + 1] - starts[leaf])
-    tiles = index.rows.withColumn("tile", quotient(place, tile_rows)).join(blocks, "tile")
-    tiles = tiles.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
-
-    pairs = probes.groupBy("tile", "block").cogroup(tiles.groupBy("tile", "block"))
-    best = _best(pairs.applyInArrow(_tile_searcher(k, index.tree.centres.shape[1]), _FOUND), k)
+    tile_rows = rows_per_tile(queries.sparkSession, count, tile_components // length)
+    rows = index.rows.withColumn("tile", tile_of(F.col("leaf"), F.col("id"), index.starts, tile_rows))
+    n_tiles = max(math.ceil(count / tile_rows), 1)
+    probes = queries.repartition(n_tiles, "id").mapInArrow(_router(index, k, visits, tile_rows), _PROBES)
+    best = _best(serve_tiles(rows, probes, _tile_searcher(k, length), _FOUND, n_tiles, ["leaf"]), k)
     report = F.lit(visits).alias("leaves_visited"), F.lit(recall).alias("calibrated_recall")
     return best.select("query_id", "rank", "vec_id", "score", *report)
 
@@ -127,20 +140,65 @@ def calibrate(index: VectorIndex, queries: DataFrame, k: int, target_recall: flo
 
     def brute_force(rows: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
-            yield _nearest(*shared.value, batch, k)
-
-    truth = _best(index.rows.mapInArrow(brute_force, _FOUND), k).select("query_id", "leaf").collect()
-    turns = {
-        query: {leaf: turn for turn, leaf in enumerate(index.tree.best_bins(vector))}
-        for query, vector in zip(ids.tolist(), vectors)
-    }
-    needed = np.array([turns[query][leaf] for query, leaf in truth])
+            nearest = _Nearest(*shared.value, batch, k)
+            nearest.compare(np.arange(len(shared.value[0])), 0, len(batch))
+            yield nearest.found()
+
+    truth = _best(index.rows.mapInArrow(brute_force, _FOUND), k).select("query_id", "leaf").toArrow()
+    owners, leaves = (column.to_numpy() for column in truth.columns)
+    walks = (_turns(index.tree, vector, leaves[owners == query].tolist()) for query, vector in zip(ids, vectors))
+    needed = np.array([turn for walk in walks for turn in walk])
     visits = 1
     while (recall := float((needed < visits).mean()) if len(needed) else 1.0) < min(target_recall, 1):
         visits = math.ceil(1.1 * visits)
     return Calibration(visits, recall)
 
 
+def _turns(tree: KMeansTree, query: np.ndarray, wanted: list[int]) -> list[int]:
+    """After how many others a query's walk reaches each of some leaves."""
+    turns, walk = {}, enumerate(tree.best_bins(query))
+    for leaf in wanted:
+        while leaf not in turns:
+            turn, reached = next(walk)
+            turns[reached] = turn
+    return [turns[leaf] for leaf in wanted]
+
+
+def _filed(rows: DataFrame, tree: KMeansTree) -> VectorIndex:
+    fetch, length = batches.share(rows.sparkSession, tree), tree.centres.shape[1]
+
+    def leaves(own: pa.Array) -> pa.Array:
+        return pa.array(fetch().leaves_of(_matrix(own, length)))
+
+    rows = materialize(rows.withColumn("leaf", F.arrow_udf(leaves, "int")("vector")))
+    counts = (column.to_numpy() for column in rows.groupBy("leaf").count().toArrow().columns)
+    return VectorIndex(tree, rows, batches.offsets_of(np.bincount(*counts, len(tree.centres)).astype(np.int64)))
+
+
+def _subtrees(
+    index: VectorIndex, crowded: np.ndarray, branching: int, leaf_rows: int, sample_rows: int, seed: int
+) -> list[tuple[int, KMeansTree]]:
+    """A tree for each crowded leaf that can be split, grown in a task from a sample of that leaf's rows."""
+    length, sizes = index.tree.centres.shape[1], array_literal((np.diff(index.starts) * crowded).tolist(), "long")
+
+    def grow(rows: pa.Table) -> pa.Table:
+        sample = _matrix(rows["vector"].combine_chunks(), length)
+        tree = grow_tree(sample, branching, max(leaf_rows * len(rows) // rows["size"][0].as_py(), branching), seed)
+        return pa.table([rows["leaf"][:1], *([own.ravel()] for own in tree)], ["leaf", *tree._fields])
+
+    sampled = index.rows.withColumn("size", F.get(sizes, "leaf"))
+    sampled = sampled.where(F.try_mod(F.shiftrightunsigned(F.xxhash64("id", "leaf"), 1), "size") < sample_rows)
+    grown = sampled.groupBy("leaf").applyInArrow(grow, "leaf int, centres array<double>, children array<long>")
+    return [
+        (leaf.as_py(), KMeansTree(np.reshape(centres.values, (-1, length)), np.reshape(links.values, (-1, 2))))
+        for leaf, centres, links in zip(*grown.where(F.size("children") > 2).toArrow().sort_by("leaf").columns)
+    ]
+
+
+def _lengths(rows: DataFrame) -> dict[int, int]:
+    return dict(sorted(rows.groupBy(F.size("vector")).count().collect()))
+
+
 def _usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     return rows.where(F.col("id").isNotNull() & F.forall("vector", is_finite) & F.exists("vector", _is_not_zero))
@@ -150,8 +208,8 @@ def _is_not_zero(component: Column) -> Column:
     return component != 0
 
 
-def _one_per_key(rows: DataFrame, length: int) -> DataFrame:
-    return rows.where(F.size("vector") == length).groupBy("id").agg(F.min("vector").alias("vector"))
+def _one_per_key(rows: DataFrame) -> DataFrame:
+    return materialize(rows.groupBy("id").agg(F.min("vector").alias("vector")))
 
 
 def _matrix(vectors: pa.Array, length: int) -> np.ndarray:
@@ -188,42 +246,60 @@ def _router(index: VectorIndex, k: int, visits: int, tile_rows: int) -> Callable
     return route
 
 
-def _tile_searcher(k: int, length: int) -> Callable:
-    def search_tile(probes: pa.Table, rows: pa.Table) -> pa.Table:
-        ids, leaves = probes["id"].to_numpy(), probes["leaves"].combine_chunks()
-        vectors = _matrix(probes["vector"].combine_chunks(), length)
-        visitors, visited = batches.owners(batches.list_offsets(leaves)), leaves.flatten().to_numpy()
-        own_leaves = rows["leaf"].to_numpy()
-        found = [_nearest(ids[:0], vectors[:0], rows, k)]
-        for leaf in np.intersect1d(visited, own_leaves):
-            chosen = visitors[visited == leaf]
-            found.append(_nearest(ids[chosen], vectors[chosen], rows.filter(own_leaves == leaf), k))
-        found = pa.Table.from_batches(found)
-        return found.take(_first_k(*(found[name].to_numpy() for name in ("query_id", "score", "vec_id")), k))
+def _tile_searcher(k: int, length: int) -> Callable[[pa.RecordBatch], Answer]:
+    def search_tile(rows: pa.RecordBatch, probes: pa.RecordBatch) -> pa.RecordBatch:
+        nearest = _Nearest(probes["id"].to_numpy(), _matrix(probes["vector"], length), rows, k)
+        visited = probes["leaves"].flatten().to_numpy()
+        by_leaf = np.argsort(visited, kind="stable")
+        leaves, firsts = np.unique(visited[by_leaf], return_index=True)
+        visitors = np.split(batches.owners(batches.list_offsets(probes["leaves"]))[by_leaf], firsts[1:])
+        for visit in zip(visitors, *rows["leaf"].to_numpy().searchsorted([leaves, leaves + 1])):
+            nearest.compare(*visit)
+        return nearest.found()
 
-    return search_tile
+    return lambda rows: lambda probes: search_tile(rows, probes)
 
 
-def _nearest(ids: np.ndarray, queries: np.ndarray, rows: pa.Table | pa.RecordBatch, k: int) -> pa.RecordBatch:
-    """The exact ``k`` nearest of ``rows`` for each query.
+class _Nearest:
+    """For each query, the exact ``k`` nearest among the rows that it has been compared with.
 
-    A matrix product gives rough distances. All rows within its rounding error of the k-th are then measured
-    directly, a bounded number at a time.
+    A matrix product gives rough distances. Only rows within its rounding error of a query's k-th are measured directly.
     """
-    rows = pa.table(rows)
-    own, vectors = rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), queries.shape[1])
-    with np.errstate(over="ignore", invalid="ignore"):
-        norms = np.square(queries).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
-        rough, error = norms - 2 * queries @ vectors.T, 4 * (queries.shape[1] + 2) * np.finfo(float).eps * norms
-        # The query's own row may be among the first k + 1.
-        limit = np.partition(rough + error, k, axis=1)[:, k : k + 1] if len(own) > k else np.inf
-        query, row = np.nonzero(~(rough - error > limit) & (ids[:, None] != own))
-        parts = np.array_split(np.arange(len(row)), len(row) * queries.shape[1] // 2**20 + 1)
-        scores = np.concatenate([np.square(queries[query[at]] - vectors[row[at]]).sum(axis=1) for at in parts]) ** 0.5
-    found = {"query_id": ids[query], "vec_id": own[row], "leaf": rows["leaf"].to_numpy()[row], "score": scores}
-    return pa.record_batch(found).take(_first_k(ids[query], scores, own[row], k))
-
 
-def _first_k(queries: np.ndarray, scores: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
-    order = np.lexsort((rows, scores, queries))
-    return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < k]
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, rows: pa.RecordBatch, k: int):
+        self._query_ids, self._queries, self._k = ids, queries, k
+        self._ids, self._leaves = rows["id"].to_numpy(), rows["leaf"].to_numpy()
+        self._vectors = _matrix(rows["vector"], queries.shape[1])
+        # The query's own row may be among the first k + 1.
+        self._limits = np.full((len(ids), k + 1), np.inf)
+        self._measured, self._count = [(ids[:0], ids[:0], np.zeros(0))], 0
+
+    def compare(self, chosen: np.ndarray, start: int, stop: int) -> None:
+        """Compares some of the queries with a run of the rows."""
+        queries, width = self._queries[chosen], self._queries.shape[1]
+        step = max(_BLOCK // max(len(chosen), 1), 1)
+        for first in range(start, stop, step):
+            vectors = self._vectors[first : min(first + step, stop)]
+            with np.errstate(over="ignore", invalid="ignore"):
+                norms = np.square(queries).sum(axis=1)[:, None] + np.square(vectors).sum(axis=1)
+                rough, error = norms - 2 * queries @ vectors.T, 4 * (width + 2) * np.finfo(float).eps * norms
+                limits = np.partition(np.hstack([self._limits[chosen], rough + error]), self._k)[:, : self._k + 1]
+                query, row = np.nonzero(~(rough - error > limits[:, -1:]))
+                parts = np.array_split(np.arange(len(row)), len(row) * width // _BLOCK + 1)
+                squares = [np.square(queries[query[at]] - vectors[row[at]]).sum(axis=1) for at in parts]
+            self._measured.append((chosen[query], first + row, np.concatenate(squares) ** 0.5))
+            self._limits[chosen], self._count = limits, self._count + len(row)
+            if self._count > _BLOCK:
+                self._measured, self._count = [self._first_k()], 0
+
+    def found(self) -> pa.RecordBatch:
+        query, row, scores = self._first_k()
+        found = self._query_ids[query], self._ids[row], self._leaves[row], scores
+        return pa.record_batch(list(found), ["query_id", "vec_id", "leaf", "score"])
+
+    def _first_k(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        query, row, scores = map(np.concatenate, zip(*self._measured))
+        order = np.lexsort((self._ids[row], scores, query))
+        order = order[self._query_ids[query[order]] != self._ids[row[order]]]
+        order = order[np.arange(len(order)) - np.searchsorted(query[order], query[order]) < self._k]
+        return query[order], row[order], scores[order]

@@ -57,7 +57,7 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, source: str, every: int = 100, k: int = 10) -> DataFrame:
     """Finds the nearest embeddings, among all, of those whose id is divisible by ``every``."""
     vectors = table(spark, source, "embeddings")
-    return neighbours.search(neighbours.build_index(vectors), vectors.where(F.col("vec_id") % every == 0), k)
+    return neighbours.find_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -90,10 +90,11 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Scores every document by context mixing and by unigrams, both learned without a held-out seventh."""
     docs = table(spark, source, "documents").select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text")
-    training = docs.where(~F.col("held_out"))
+    counted = ~F.col("held_out")
+    training = docs.where(counted)
     counts, model = unigrams.count_tokens(training), context_mixing.fit_context_model(training)
-    scored = unigrams.score_unigrams(docs.withColumn("digest", context_mixing.text_digest()), counts)
-    scored = scored.join(context_mixing.score_texts(docs, model), "digest", "left")
+    scored = unigrams.score_unigrams(docs.withColumn("digest", context_mixing.text_digest(counted)), counts)
+    scored = scored.join(context_mixing.score_texts(docs, model, counted), "digest", "left")
     baseline = "n_tokens", "n_known", "train_tokens", "base_score"
     return scored.select("doc_id", "held_out", *baseline, "score", "n_bytes", "bits_per_byte")
 

@@ -5,8 +5,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from claimscope.llm import queries
+from claimscope.llm import context_mixing, queries
 from claimscope.llm.context_mixing import ORDERS, byte_windows, fit_context_model, score_documents
 from claimscope.llm.unigrams import count_tokens, score_unigrams
 from tests.llm.corpus import (
@@ -56,6 +57,22 @@ def bit_counts_by_hand(windows, training):
     return np.array(found).transpose(3, 1, 0, 2)
 
 
+def score_by_hand(model, text, is_counted):
+    """The log10 probability of a text, one bit at a time, from plain counts and the learned weights and map."""
+    windows, score = byte_windows(pa.array([text]))[0], 0.0
+    counts = bit_counts_by_hand(windows, TRAINING)
+    for at, window in enumerate(windows):
+        node = 1
+        for place, bit in enumerate(map(int, f"{window >> 40:08b}")):
+            seen = counts[:, :, at, place].T - is_counted * np.array([1 - bit, bit])
+            weights = model.weights[:, 8 * sum(map(any, seen)) + place]
+            odds = [np.clip(math.log((ones + 0.2) / (zeros + 0.2)), -12, 12) for zeros, ones in seen]
+            mixed = np.clip(weights @ odds, -12, 12)
+            refined = mixed + np.interp(mixed, range(-12, 13), model.shifts.reshape(256, 25)[node])
+            score, node = score - math.log10(1 + math.exp(-refined if bit else refined)), 2 * node + bit
+    return score
+
+
 def tokens_by_hand(text):
     return [*split_words(ascii_lower(text)), None]
 
@@ -131,10 +148,27 @@ def test_the_probabilities_of_the_next_byte_add_up_to_one(whole, context):
 def test_scores_equal_predicted_ones_however_few_costs_are_broadcast(spark, model, whole, max_broadcast):
     texts = [prose(1, 20_000), *ODD_TEXTS, prose(1, 300), prose(2, 300, "de"), "\0" * 9]
     bits = [whole.cost(byte_windows(pa.array([text], pa.string()))[0]).sum(dtype=float) for text in texts]
-    rows = by_id(score_documents(numbered(spark, texts), model, max_broadcast))
+    rows = by_id(score_documents(numbered(spark, texts), model, max_broadcast=max_broadcast))
     assert [row.score for row in rows] == [-own * math.log10(2) for own in bits]
 
 
+def test_scores_equal_a_plain_version_also_where_parts_are_served_by_several_tasks(spark, model, monkeypatch):
+    monkeypatch.setattr(context_mixing, "ASKED_PER_TASK", 100)
+    texts = [TRAINING[0], TRAINING[1], TRAINING[0], prose(2, 50, "de")]
+    rows = by_id(score_documents(numbered(spark, texts), model, F.col("doc_id") < 2, max_broadcast=500))
+    expected = [score_by_hand(model.shared, text, at < 2) for at, text in enumerate(texts)]
+    assert [row.score for row in rows] == pytest.approx(expected, rel=1e-4)
+
+
+def test_noise_costs_the_same_in_and_out_of_training_and_far_more_than_prose(spark):
+    # Made-up noise.
+    noise = [np.random.default_rng(seed).integers(33, 127, 1_000, np.uint8).tobytes().decode() for seed in range(12)]
+    docs, counted = numbered(spark, noise + TRAINING), F.col("doc_id") >= 6
+    costs = [row.bits_per_byte for row in by_id(score_documents(docs, fit_context_model(docs.where(counted)), counted))]
+    assert np.mean(costs[6:12]) == pytest.approx(np.mean(costs[:6]), rel=0.02)
+    assert min(costs[:12]) > 2 * max(costs[12:])
+
+
 def test_learning_online_pays_on_unseen_text_and_foreign_text_costs_more(whole):
     unseen = [prose(seed, 300) for seed in range(100, 120)]
     unrefined = whole._replace(shifts=np.zeros_like(whole.shifts))
@@ -162,6 +196,7 @@ def test_without_training_every_byte_costs_eight_bits(spark):
     empty, docs = numbered(spark, []), numbered(spark, ["some text"])
     assert score_documents(docs, fit_context_model(empty)).first().bits_per_byte == pytest.approx(8)
     assert_same_rows(unigrams_of(score_unigrams(docs, count_tokens(empty))), [(0, 3, 0, 0, 0.0)])
+    assert score_documents(empty, fit_context_model(docs)).isEmpty()
     assert score_unigrams(empty, count_tokens(empty)).isEmpty()
 
 

@@ -3,7 +3,7 @@ import pytest
 
 from claimscope.llm import queries
 from claimscope.llm.kmeans_tree import grow_tree
-from claimscope.llm.neighbours import build_index, search
+from claimscope.llm.neighbours import build_index, find_neighbours, search
 from claimscope.sources.tables import small_table
 from tests.llm.corpus import with_clashes
 
@@ -42,18 +42,42 @@ def test_clustered_vectors_reach_the_recall_in_few_leaves(spark):
     vectors = draw.normal(size=(40, 16))[draw.integers(40, size=4_000)] + 0.3 * draw.normal(size=(4_000, 16))
     table = embeddings(spark, enumerate(vectors.tolist()))
     index = build_index(table, leaf_rows=16, sample_rows=1_500)
-    result = search(index, table.where("vec_id % 20 = 0"), calibration_queries=50, tile_rows=64)
+    result = search(index, table.where("vec_id % 20 = 0"), calibration_queries=50, tile_components=64 * 16)
     found = found_by_query(result)
     assert index.rows.count() == 4_000 and len(found) == 200
     assert recall(found, vectors) >= 0.9
     assert result.first().leaves_visited < np.count_nonzero(np.diff(index.starts)) / 4
 
 
+def test_the_tree_grows_with_the_table_so_that_a_smaller_share_is_searched(spark):
+    draw, shares = np.random.default_rng(3), []
+    for size in (1_000, 10_000):
+        vectors = np.repeat(draw.normal(size=(size // 25, 8)), 25, axis=0) + 0.1 * draw.normal(size=(size, 8))
+        table = embeddings(spark, enumerate(vectors.tolist()))
+        index = build_index(table, leaf_rows=32, sample_rows=300)
+        result, sizes = search(index, table.where(f"vec_id % {size // 100} = 0")).cache(), np.diff(index.starts)
+        assert sizes.sum() == size and sizes.max() <= 64 and recall(found_by_query(result), vectors) >= 0.9
+        shares.append(result.first().leaves_visited / np.count_nonzero(sizes))
+    assert shares[1] < shares[0] < 0.05
+
+
+def test_each_length_is_searched_apart_and_an_index_refuses_a_mixture(spark):
+    short = [(0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [4.0, 4.0])]
+    table = embeddings(spark, [*short, (100, [1.0, 0.0, 0.0]), (101, [1.0, 0.0, 1.0])])
+    found = found_by_query(find_neighbours(table, table.where("vec_id % 100 = 0")))
+    assert found == {0: [(1, 2.0), (2, 5.0)], 100: [(101, 1.0)]}
+    with pytest.raises(ValueError, match="{2: 3, 3: 2}"):
+        build_index(table)
+    with pytest.raises(ValueError, match="2 queries"):
+        search(build_index(embeddings(spark, short)), table)
+
+
 def test_a_third_of_equal_vectors_is_split_and_ties_go_to_smaller_ids(spark, many_slices):
     vectors = np.random.default_rng(2).normal(size=(600, 4)) + 1e6
     vectors[::3] = vectors[0]
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = found_by_query(search(build_index(table), table, target_recall=1, calibration_queries=600, tile_rows=50))
+    exact = {"target_recall": 1, "calibration_queries": 600}
+    found = found_by_query(search(build_index(table), table, tile_components=50 * 4, **exact))
     assert found == {query: brute_force(vectors, query) for query in range(600)}
 
 
@@ -61,7 +85,7 @@ def test_unusable_and_repeated_rows_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (1, [1.0, 3.0]), (2, [5.0, 3.0]), (2, [5.0, 3.0]), (9, [1e200, 0.0])]
     others = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     table = with_clashes(embeddings(spark, [*usable, *enumerate(others, 3), (None, [1.0, 1.0]), (10, [1.0] * 3)]))
-    found = found_by_query(search(build_index(table), table))
+    found = found_by_query(find_neighbours(table, table))
     assert found.keys() == {0, 1, 2, 9}
     assert found[0] == [(1, 3.0), (2, 5.0), (9, float("inf"))]
 
