@@ -84,6 +84,7 @@ def scan_licenses(
     distinct labels, sorted and joined by commas, and ``score`` the best score. ``n_base``, ``first_word``,
     ``last_word`` and ``base_labels`` tell the same of the ``base`` notices alone. A text without a match,
     also a null or empty one, has empty labels, a score of 0 and null for ``first_word`` and ``last_word``.
+    Repeated rows are scanned alike, an empty table gives no rows, and these columns replace any of the same names.
     """
     catalogue = [*base, *notices]
     idf = inverse_frequencies(docs, catalogue, text)

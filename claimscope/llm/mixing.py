@@ -67,7 +67,8 @@ def mix_sources(
 
     A null source is a source of its own. One without a positive weight gives nothing. A null or negative size
     is 0, and a document whose odds are not a positive number is last in line. Draws depend on the seed and
-    the key alone, so reruns agree, and rows with the same key and odds are taken or left together.
+    the key alone, so reruns agree, and rows with the same key and odds are taken or left together. An empty
+    table gives no rows, and the three columns replace any of the same names.
     """
     size = F.greatest(as_column(size).cast("long"), F.lit(0))
     quotient = _pareto_quotient(F.col(key), F.lit(1.0) if odds is None else as_column(odds), seed)

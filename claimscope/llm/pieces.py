@@ -13,7 +13,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
 
 from claimscope.llm import batches
 from claimscope.llm.columns import with_fields
@@ -112,6 +111,9 @@ def load_pieces(spark: SparkSession, path: str | None = None) -> PieceModel:
     The default is the local file ``DEFAULT_MODEL`` in the folder ``TOKENIZER_DIR``. A unigram model's log
     scores are used as they are. A BPE model has only merge ranks, from which ``log_scores`` makes them.
     """
+    # Only reading a model file needs this package, so the other operators work without it.
+    from sentencepiece import SentencePieceProcessor
+
     if path is None:
         library = SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     else:
@@ -153,7 +155,9 @@ def log_scores(scores: np.ndarray) -> np.ndarray:
 def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text") -> DataFrame:
     """Adds ``token_ids``, ``n_tokens``, ``n_byte_tokens``, and ``round_trip``: whether the ids decode to the text.
 
-    An empty text has no tokens. A null text has null for ids, counts of 0, and decodes to null again.
+    An empty text has no tokens. A null text has null for ids, counts of 0, and decodes to null again. Texts of any
+    length are encoded whole, and of segmentations that tie, that with the longest last piece wins. Repeated rows get
+    the same ids, an empty table gives no rows, and these columns replace any of the same names.
     """
     fetch = batches.share(docs.sparkSession, model)
 

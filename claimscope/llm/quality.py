@@ -64,7 +64,8 @@ def learn_rules(
     """Learns the ordered rules that reject what is labelled 0, from at most ``max_examples`` labelled documents.
 
     Covering stops at the first rule that catches fewer than ``min_cover`` bad examples or is right less often
-    than ``min_precision``. With no bad or no good example, there are no rules.
+    than ``min_precision``. With no bad or no good example, there are no rules. Of equally informative thresholds,
+    that in the widest gap between values wins, and then the earlier measure.
     """
 
     def describe(column: Column) -> Column:
@@ -109,6 +110,7 @@ def judge_quality(
 
     Whatever was learned, a text fails with fewer than ``min_words`` words, as a null or empty one does, or
     with more than ``max_repeat_percent`` of them in repeated windows. Others are kept if they break no rule.
+    Repeated rows are judged alike, an empty table gives no rows, and these columns replace any of the same names.
     """
     counted = with_fields(docs, text_statistics(text))
     n_words = F.col("n_words")

@@ -21,7 +21,8 @@ def assign_shards(
 
     A null source is a source of its own. Rows with the same key, null or not, each get their own slot.
     With fewer rows than shards, the last shards stay empty. All columns travel through two sorts, so a caller
-    who needs only the assignment should pass narrow rows.
+    who needs only the assignment should pass narrow rows. An empty table gives no rows, and the two columns
+    replace any of the same names.
     """
     if n_shards < 1:
         raise ValueError(f"There must be at least one shard, not {n_shards}")

@@ -42,6 +42,7 @@ def near_duplicates(
     text. Fingerprints link if they differ in at most ``ring.max_distance`` bits. ``component_id`` is the
     smallest key that links lead to, the row's own included, and that row is the one kept. Null keys come after
     all others. Equal fingerprints are one node, so a group of copies costs no more than a single text.
+    An empty table gives no rows, and other columns are ignored, whatever their names.
     """
     grouped = _grouped(docs, shingle_words, ring, key, text)
     return grouped.select(

@@ -41,6 +41,24 @@ def test_excess_is_shared_again_until_no_target_is_above_its_ceiling(spark):
     assert targets == pytest.approx({"empty": 0, "a": 3, "b": 120, "c": 225, "d": 652})
 
 
+def test_copies_equal_a_plain_pareto_sample_after_the_whole_ones(spark, many_slices):
+    weights = {"a": 5.0, "b": 2.0, "c": 1.0}
+    docs = spark.range(600).selectExpr("id AS doc_id", "substr('abbccc', id % 6 + 1, 1) AS source", "id % 37 AS size")
+    mixed = mix_sources(docs, weights_of(spark, weights), "size", F.col("size") + 1.0)
+    rows = mixed.withColumn("draw", F.xxhash64(F.lit(42), "doc_id")).collect()
+    sizes = {name: sum(row.size for row in rows if row.source == name) for name in weights}
+
+    def quotient(row):
+        uniform = (row.draw % 2**64) / 2**64
+        return uniform / (1 - uniform) / (row.size + 1)
+
+    for name, target in targets_by_hand(sizes, weights).items():
+        whole, left = divmod(target, sizes[name])
+        for row in sorted((row for row in rows if row.source == name), key=quotient):
+            assert row.copies == whole + (row.size / 2 < left)
+            left -= row.size
+
+
 def test_the_sample_has_its_fixed_size_and_follows_the_inclusion_odds(spark, many_slices):
     docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.lit("only").alias("source"))
     # Odds of 1/4 and 1 are chances of 0.2 and 0.5, which add up to the 0.35 that is left after two whole copies.

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from claimscope.sources.scratch import materialize
-from tests.llm.corpus import SYLLABLES, documents, prose, with_clashes, write_source
+from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose, with_clashes, write_source
 
 CLEAN = [(at, prose(at, 120, lang), lang, f"src{at % 3}") for at, lang in enumerate([*SYLLABLES] * 30)]
 # The insult is made up for the test.
@@ -39,6 +39,18 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, source):
     assert ids(encoded) == ids(mixed) and all(row.round_trip and row.n_tokens for row in encoded)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_on_its_own_takes_odd_rows(spark, source, name):
+    odd = [(400 + at, text, None, None) for at, text in enumerate(ODD_TEXTS)] + [(None, None, None, None)]
+    rows = [*CLEAN, *TOXIC, *odd, *odd, *COPIES[:2]]
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashes(documents(spark, rows)), source).collect()
+    assert {row.rank for row in result} == {"own"}
+    # How often the null text, the empty text and the very long one come out, each of which went in twice.
+    times = {"language_id": [0, 0, 2], "simhash_dedup": [1, 0, 1]}.get(name, [2, 2, 2])
+    found = [ids(result)[key] for key in (400, 401, 300)]
+    assert set(found) <= {0, 2, 4, 6} if name == "source_mixing" else found == times
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_source(spark, tmp_path, []))
     assert result.isEmpty() and "token_ids" in result.columns

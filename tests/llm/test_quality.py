@@ -1,4 +1,6 @@
+import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -84,3 +86,31 @@ def test_repeated_rows_null_keys_clashing_columns_and_empty_tables(spark):
     rows = by_id(judge_quality(docs, []))
     assert [(row.doc_id, row.kept, row.score) for row in rows] == [(1, True, "own")] * 2 + [(None, False, "own")]
     assert judge_quality(docs.limit(0), []).isEmpty()
+
+
+def first_rule_by_hand(examples):
+    """Tries every threshold on two thirds of each class, and keeps the start of the rule that suits the rest best."""
+    pruning = [own for kind in (True, False) for own in [own for own in examples if own["bad"] == kind][2::3]]
+    covered, rule = [own for own in examples if own not in pruning], ()
+
+    def caught(tests, among):
+        return [own for own in among if all(test.holds(own[test.measure]) for test in tests)]
+
+    def gain(test):
+        kinds, before = [own["bad"] for own in caught([test], covered)], np.mean([own["bad"] for own in covered])
+        return sum(kinds) and sum(kinds) * math.log2(np.mean(kinds) / before)
+
+    while not all(own["bad"] for own in covered):
+        gaps = [(name, pair) for name in "xy" for pair in pairwise(sorted(own[name] for own in covered))]
+        best = max((Threshold(name, above, sum(pair) / 2) for name, pair in gaps for above in (False, True)), key=gain)
+        rule, covered = (*rule, best), caught([best], covered)
+    starts = [rule[:length] for length in range(1, len(rule) + 1)]
+    return max(starts, key=lambda start: sum(1 if own["bad"] else -1 for own in caught(start, pruning)))
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_growing_and_pruning_equal_a_search_through_all_thresholds(seed):
+    x, y, noise = np.random.default_rng(seed).random((3, 300))
+    bad = ((x > 0.6) & (y <= 0.5)) ^ (noise < 0.05)
+    examples = [dict(zip(("x", "y", "bad"), own)) for own in zip(x, y, bad)]
+    assert cover({"x": x, "y": y}, bad, 0.7, 3)[0] == first_rule_by_hand(examples)

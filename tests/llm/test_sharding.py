@@ -1,8 +1,10 @@
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from claimscope.llm import queries
 from claimscope.llm.sharding import assign_shards, write_shards
@@ -25,6 +27,16 @@ def assert_even_and_gapless(rows, n_shards):
     assert {(row.shard, row.slot) for row in rows} == places
 
 
+def test_shards_and_slots_equal_a_plain_interleaving(docs, many_slices):
+    shuffled, seen, fractions = sorted(docs.select(F.xxhash64(F.lit(42), "doc_id"), "*").collect()), Counter(), []
+    for row in shuffled:
+        seen[row.source] += 1
+        fractions.append(((seen[row.source] - 0.5) / SIZES[row.source], row.source is not None, row.source, row.doc_id))
+    shards = np.array_split([own[-1] for own in sorted(fractions)], 16)
+    expected = {key: (shard, slot) for shard, keys in enumerate(shards) for slot, key in enumerate(keys)}
+    assert {row.doc_id: (row.shard, row.slot) for row in assign_shards(docs, 16).collect()} == expected
+
+
 def test_every_shard_and_every_half_of_one_has_the_mixture(docs, many_slices):
     rows = assign_shards(docs, 16).collect()
     assert_even_and_gapless(rows, 16)
