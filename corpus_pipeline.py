@@ -3,40 +3,60 @@
 Toxic documents go, then those in no known language, then all but one of each group of near duplicates. The
 rest are mixed to the target weights of their sources and encoded. Each stage is written out as Parquet and read
 again, so a later stage never repeats the work of an earlier one.
+
+Every stage reads whole texts of any length, passes an empty table on, and keeps further columns whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimscope.llm import language, mixing, pieces, simhash, toxicity
-from claimscope.llm.columns import word_count
+from claimscope.llm.columns import private_name, word_count
 from claimscope.llm.pigeonring import Ring
 from claimscope.llm.queries import SOURCE_WEIGHTS, length_odds, table
 from claimscope.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops what a chain finds toxic that was fitted on the labelled ones among ``docs``. Null texts stay."""
+    """Drops what a chain finds toxic that was fitted on the labelled ones among ``docs``.
+
+    Null and empty texts stay, as does a score equal to the threshold. Repeated rows stay or go together.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels")))
 
 
 def drop_unidentified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts that are null, have no letter, or fit none of the corpus's languages clearly."""
+    """Drops texts that are null, have no letter, tie between languages, or are unfamiliar in the likeliest one.
+
+    A null ``lang`` is no reason to go. Repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group. Texts without words are one group."""
+    """Keeps one row of each group, that with the smallest id, even if it is repeated.
+
+    Null texts and texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, ring=Ring(max_distance=3))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeats each document 0 to 3 times, so that the words of its source come near their target."""
-    size = word_count("text")
-    return mixing.take_mix(docs, mixing.repeating_weights(docs, SOURCE_WEIGHTS), size, odds=length_odds(size))
+    """Repeats each document 0 to 3 times, so that the words of its source come near their target.
+
+    A null or empty text has no words, and a null source is one of its own. Repeated rows are taken equally often.
+    """
+    name = private_name("size")
+    sized, size = materialize(docs.withColumn(name, word_count("text"))), F.col(name)
+    weights = mixing.repeating_weights(sized, SOURCE_WEIGHTS)
+    return mixing.take_mix(sized, weights, size, odds=length_odds(size)).drop(name)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replaces every row's text by its piece ids; null for a null text."""
+    """Replaces every row's text by its piece ids: none for an empty text and null for a null one.
+
+    Repeated rows stay. The ids and their counts take the place of columns of the same names.
+    """
     return pieces.encode_documents(docs, pieces.load_pieces(spark)).drop("text")
 
 
