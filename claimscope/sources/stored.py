@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimscope.sources import catalog, files, scratch
@@ -43,7 +44,8 @@ class StoredTable:
     def create(self, ddl: str) -> "StoredTable":
         """Starts an empty table with these columns, unless the table is there already."""
         if not self.exists():
-            self.replace(self.spark.range(0).select().to(StructType.fromDDL(ddl)))
+            columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(ddl))
+            self.replace(self.spark.range(0).select(*columns))
         return self
 
     def read(self, with_deleted: bool = False) -> DataFrame:

@@ -161,8 +161,8 @@ def test_notices_land_whole_in_folders_by_day(spark, awkward_book, warehouse):
     columns = list(next(iter(notices)))
     stored = rows_of(accepted, *columns) + rows_of(quarantined, *columns)
     assert_same_rows(stored, [tuple(notice.values()) for notice in notices], tolerance=0)
-    folders = {Path(urlparse(name).path).parent.name for name in accepted.inputFiles()}
-    assert folders == {f"received_on={row.received_at.date()}" for row in accepted.collect()}
+    placed = accepted.selectExpr("input_file_name()", "received_at").collect()
+    assert {Path(urlparse(name).path).parent.name == f"received_on={at.date()}" for name, at in placed} == {True}
 
 
 def test_triage_scores_each_notice_once_as_a_batch_would(spark, planted_book, warehouse, tmp_path, usable):
