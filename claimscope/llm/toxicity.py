@@ -210,7 +210,7 @@ def _significant_columns(
     """The features that are above chance in some category, sorted, and the examples that have each."""
 
     def is_above_chance(at: int, rate: float) -> Column:
-        share = F.avg((F.col("labels")[at] > 0).cast("int"))
+        share = F.count_if(F.col("labels")[at] > 0) / F.count("*")
         errors = (share - rate) * F.sqrt(F.count("*") / (rate * (1 - rate)))
         return (errors > _SIGNIFICANT) & (share * (1 - rate) >= _LEAST_ODDS_RATIO * rate * (1 - share))
 
