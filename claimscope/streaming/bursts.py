@@ -16,7 +16,7 @@ from claimscope.operators.joins import overall
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
 from claimscope.streaming.keyed import burst_terms
-from claimscope.streaming.runtime import Pace, first_deliveries, read_feed, run_batches
+from claimscope.streaming.runtime import Pace, read_feed, run_batches
 
 _BURST = ["store_id", "first_reported_at"]
 _TERM = ["store_id", "period", "until"]
@@ -48,19 +48,20 @@ def stream_store_bursts(
         return quotient(microseconds(time), gap // timedelta(microseconds=1))
 
     def update_bursts(terms: DataFrame, number: int) -> None:
-        arrived = terms.where("notices > 0").groupBy("store_id", "period").agg(
-            from_microseconds(F.min("first_at")).alias("first_reported_at"),
-            from_microseconds(F.max("last_at")).alias("last_reported_at"),
+        arrived = terms.where("period = until").groupBy("store_id", "period").agg(
+            from_microseconds(F.min("at")).alias("first_reported_at"),
+            from_microseconds(F.max("at")).alias("last_reported_at"),
             *_sums("notices", "claims"),
         )
         arrived = materialize(arrived)
-        reachable = bursts.read().where(F.col("last_reported_at") >= overall(arrived, F.min(_BURST[1]) - F.lit(gap)))
-        runs = materialize(_joined(reachable.join(arrived, "store_id", "semi"), arrived.drop("period"), gap))
+        reach = F.col("first_reported_at") - F.lit(gap), F.col("last_reported_at") + F.lit(gap)
+        reachable = _touched(bursts.read(), ("first_reported_at", "last_reported_at"), arrived, reach)
+        runs = materialize(_joined(reachable, arrived.drop("period"), gap))
 
         # An overlap can end up inside one run only through a notice that lies within it.
-        waiting = overlaps.read().where(F.col("until") >= overall(arrived, F.min("period")))
-        shared = terms.where("notices = 0").select(waiting.columns).withColumn("is_new", F.lit(True))
-        shared = shared.unionByName(waiting.join(arrived, "store_id", "semi"), allowMissingColumns=True)
+        waiting = _touched(overlaps.read(), ("period", "until"), arrived, (F.col("period"), F.col("period")))
+        shared = terms.where("period < until").select(waiting.columns).withColumn("is_new", F.lit(True))
+        shared = shared.unionByName(waiting, allowMissingColumns=True)
         shared = shared.groupBy(*_TERM).agg(*_sums("claims"), F.max("is_new").alias("is_new"))
         spans = runs.select(F.col("store_id").alias("store"), "first_reported_at", "last_reported_at")
         is_inside = (period("first_reported_at") <= F.col("period")) & (F.col("until") <= period("last_reported_at"))
@@ -74,9 +75,8 @@ def stream_store_bursts(
         overlaps.upsert(changed, _TERM, number)
 
     feed = read_feed(spark, source, "claim_notices", pace).select("notice_id", "store_id", "claim_id", "reported_at")
-    notices = first_deliveries(feed.dropna(), "notice_id")
-    notices = notices.withColumns({"period": period("reported_at"), "at": microseconds("reported_at")})
-    run_batches(burst_terms(notices), warehouse, "store_bursts", update_bursts, pace)
+    notices = feed.dropna().withColumns({"period": period("reported_at"), "at": microseconds("reported_at")})
+    run_batches(burst_terms(notices), warehouse, "store_bursts", update_bursts, pace, "update")
     return bursts.read().where(F.col("claims") >= 2)
 
 
@@ -84,6 +84,20 @@ def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
+def _touched(stored: DataFrame, span: tuple[str, str], arrived: DataFrame, reach: tuple[Column, Column]) -> DataFrame:
+    """The stored rows whose ``span`` meets the ``reach`` of what has arrived for their own store.
+
+    So one store's late notice brings in no history of the others. The bound over all stores is for the scan, and the
+    join on the store alone is one that Spark applies before it picks each key's latest row.
+    """
+    (start, end), (earliest, latest) = map(F.col, span), reach
+    reaches = arrived.groupBy(F.col("store_id").alias("store"))
+    reaches = reaches.agg(F.min(earliest).alias("earliest"), F.max(latest).alias("latest"))
+    meets = (F.col("store") == F.col("store_id")) & (end >= F.col("earliest")) & (start <= F.col("latest"))
+    of_stores = stored.where(end >= overall(arrived, F.min(earliest))).join(arrived, "store_id", "semi")
+    return of_stores.join(reaches, meets, "semi")
+
+
 def _joined(known: DataFrame, arrived: DataFrame, gap: timedelta) -> DataFrame:
     """The runs that have new notices, each with the starts of the ``known`` runs that it takes the place of.
 

@@ -1,117 +1,124 @@
-"""Keyed state that turns arriving rows into the changes they make, so that a batch never rereads history."""
+"""Keyed state that turns arriving rows into the changes they make, so that a batch never rereads history.
 
-from collections.abc import Callable, Iterator, Sequence
+The state is an ordinary aggregate with an entry for each key, so these streams run in the output mode ``update``.
+A batch reads and writes the entries of its own keys and no others.
+"""
+
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
-from claimscope.execution import ship_with_tasks
 from claimscope.functions.numeric import quotient
 
-ship_with_tasks(__name__)
-
 SIGN = "sign"
 
-# Neighbouring keys share one entry of the state, so Python is called for a block and not for every key.
-KEYS_PER_BLOCK = 4_096
+# A batch's versions are compared for this many neighbouring keys at a time, so Python is not called for every key.
+_KEYS_PER_CALL = 65_536
 
-# Takes the rows that are held and some that arrive, and gives the rows to hold and those to pass on.
-Update = Callable[[pd.DataFrame, pd.DataFrame], tuple[pd.DataFrame, pd.DataFrame]]
+
+def earlier_and_arrived(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """For each key that a batch touches, the array of its rows from ``earlier`` batches and of those that ``arrived``.
+
+    Rows are marked with their batch's time, which Spark logs before the batch runs and reuses when it replays one.
+    """
+    values = F.struct(*(name for name in rows.columns if name not in key)).alias("values")
+    marked = rows.select(*key, F.struct(values, F.current_timestamp().alias("batch_time")).alias("entry"))
+    held = marked.groupBy(*key).agg(F.collect_list("entry").alias("_entries")).withColumn("_now", F.current_timestamp())
+    return held.select(
+        *key,
+        F.filter("_entries", lambda entry: entry["batch_time"] != F.col("_now"))["values"].alias("earlier"),
+        F.filter("_entries", lambda entry: entry["batch_time"] == F.col("_now"))["values"].alias("arrived"),
+    )
 
 
 def latest_row_changes(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each row that becomes its key's latest with a ``sign`` of 1, and the row that it displaces with -1.
 
-    A repeated or outdated row gives nothing. The state has one row per key, however many versions arrive.
+    ``key`` is a whole number, and neither it nor ``order`` is null. A repeated or outdated row gives nothing. A key's
+    state has one row for each batch that touched it, however many versions that batch brought.
+    """
+    in_order = versions.select(key, *order, *versions.drop(key, *order).columns)
+    history = earlier_and_arrived(_latest_in_batch(in_order, key, order), [key])
+    old, new = F.array_max("earlier"), F.array_max("arrived")
+    version_of_old, version_of_new = (F.struct(*(row[name].alias(name) for name in order)) for row in (old, new))
+    signed = F.array_compact(F.array(new.withField(SIGN, F.lit(1)), old.withField(SIGN, F.lit(-1))))
+    return history.where(old.isNull() | (version_of_new > version_of_old)).select(key, F.inline(signed))
+
+
+def _latest_in_batch(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Each key's latest row within a batch. Spark's own aggregates cannot give that, as they span all batches.
+
+    The rows are thinned before the shuffle too, so a busy key does not crowd one task.
     """
 
-    def update(held: pd.DataFrame, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-        rows = pd.concat([held, arrived], ignore_index=True)
-        latest = rows.sort_values(list(order), ascending=False, kind="stable").drop_duplicates(key)
-        new = latest[latest.index >= len(held)]
-        return latest, pd.concat([new.assign(**{SIGN: 1}), held[held[key].isin(new[key])].assign(**{SIGN: -1})])
+    def latest(rows):
+        rows = rows.sort_by([(name, "descending") for name in order])
+        return rows.take(pa.array(np.unique(rows[key].to_numpy(), return_index=True)[1]))
 
-    return _with_state(versions, key, update, StructType(list(versions.schema)).add(SIGN, "integer"))
+    thinned = versions.mapInArrow(lambda parts: map(latest, parts), versions.schema)
+    blocks = thinned.withColumn("_block", quotient(F.col(key), _KEYS_PER_CALL))
+    return blocks.groupBy("_block").applyInArrow(latest, blocks.schema).drop("_block")
 
 
 def burst_terms(notices: DataFrame) -> DataFrame:
     """Turns notices into terms whose sums over any stretch of a store's periods are its notices and claims.
 
-    A term counts in a stretch that holds both its ``period`` and its ``until``. Notices give one with their
-    number and times, and with 1 for ``claims`` if their claim is new in that period. Each two periods that
-    follow each other for one claim give -1, so the claim counts once in a stretch that has both. A late notice
-    between two such periods takes their term back. The state has one row per claim, store and period.
+    A term counts in a stretch that holds both its ``period`` and its ``until``. A notice gives one with its time
+    ``at``, and a claim that is new in a period one with 1 for ``claims``. Each two periods that follow each other for
+    one claim give -1, so the claim counts once in a stretch that has both. A late notice between two such periods takes
+    their term back. Repeats give nothing, and a claim's state at a store is its periods, however many notices it has.
     """
-    presence = ["store_id", "claim_id", "period"]
 
-    def links(present: pd.DataFrame, claims: int) -> pd.DataFrame:
-        present = present.sort_values(presence)
-        follows = present.duplicated(["store_id", "claim_id"]).to_numpy()[1:]
-        return present[:-1][follows].assign(until=present["period"].to_numpy()[1:][follows], claims=claims)
+    def terms(periods: Column) -> Column:
+        periods = F.sort_array(periods)
+        starts, ends = (F.concat(periods, F.slice(periods, first, F.size(periods))) for first in (1, 2))
+        spans = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("period"), end.alias("until")))
+        return F.filter(spans, lambda span: span["until"].isNotNull())
 
-    def update(held: pd.DataFrame, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-        held, times = held[presence], arrived.groupby(presence)["at"]
-        seen = times.agg(notices="size", first_at="min", last_at="max").reset_index()
-        is_new = ~pd.concat([held, seen[presence]]).duplicated().to_numpy()[len(held) :]
-        before = held[held["claim_id"].isin(seen["claim_id"])]
-        changed = pd.concat([links(pd.concat([before, seen[is_new][presence]]), -1), links(before, 1)])
-        terms = [seen.assign(until=seen["period"], claims=is_new * 1), changed.assign(notices=0, first_at=0, last_at=0)]
-        return pd.concat([held, seen[is_new][presence]]), pd.concat(terms).drop(columns="claim_id")
+    def only_in(these: str, those: str, sign: int) -> Column:
+        return F.transform(F.array_except(these, those), lambda span: span.withField(SIGN, F.lit(sign)))
 
-    schema = "store_id long, period long, until long, first_at long, last_at long, notices long, claims long"
-    return _with_state(notices.select(*presence, "at"), "claim_id", update, StructType.fromDDL(schema))
+    presences = notices.select("store_id", "claim_id", "period").dropDuplicates()
+    history = earlier_and_arrived(presences, ["store_id", "claim_id"])
+    before, after = F.col("earlier.period"), F.concat("earlier.period", "arrived.period")
+    held = history.select("store_id", terms(before).alias("before"), terms(after).alias("after"))
+    changed = held.select("store_id", F.inline(F.concat(only_in("after", "before", 1), only_in("before", "after", -1))))
+    of_claims = changed.selectExpr("store_id", "period", "until", f"if(period = until, 1L, -1L) * {SIGN} AS claims")
+    of_notices = notices.dropDuplicates(["notice_id"]).selectExpr("store_id", "period", "period AS until", "at")
+    both = of_notices.withColumn("notices", F.lit(1)).unionByName(of_claims, allowMissingColumns=True)
+    return both.fillna(0, ["notices", "claims"])
 
 
-def next_answer_changes(events: DataFrame, key: str, within: timedelta) -> DataFrame:
-    """Pairs each question with its key's first answer at most ``within`` later, and tells when that pair changes.
+def events_in_reach(events: DataFrame, key: str, within: timedelta) -> DataFrame:
+    """The questions and answers of a batch, for which ``is_new`` holds, and the earlier ones that they may pair with.
 
-    Besides the key, ``events`` has ``at`` in microseconds, ``is_answer``, ``id`` and ``amount``. Of answers at
-    the same time the lowest id is first. A question is passed on when it arrives and whenever an earlier answer
-    turns up, with ``is_answered``, ``answer_at``, ``answer_id`` and ``answer_amount``. Repeats give nothing.
-
-    The state is cut into periods as long as ``within``, and an answer is held in its own period and the one
-    before. So a row meets two periods of its block at most, however late it is and however old its key.
+    Besides the key, ``events`` has ``at`` in microseconds, ``is_answer``, ``id`` and ``amount``. Repeats give nothing.
+    A key's state is cut into periods as long as ``within``, and an answer is held in its own ``period`` and the one
+    before. So a row meets two periods of its key at most, however late it is and however old its key.
     """
     length = within // timedelta(microseconds=1)
-
-    def update(held: pd.DataFrame, arrived: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-        rows = pd.concat([held, arrived], ignore_index=True).drop_duplicates(["is_answer", "id"])
-        rows = rows.sort_values([key, "at", "is_answer", "id"])
-        asked_at, answered_at = np.flatnonzero(~rows["is_answer"]), np.flatnonzero(rows["is_answer"])
-        # Where no answer follows, the last row stands in, and that is a question.
-        following = np.append(answered_at, -1)[np.searchsorted(answered_at, asked_at)]
-        asked, answer = rows.iloc[asked_at], {name: rows[name].to_numpy()[following] for name in rows}
-        found = answer["is_answer"] & (answer[key] == asked[key]) & (answer["at"] - asked["at"] <= length)
-        pairs = asked.assign(is_answered=found, **{f"answer_{name}": answer[name] for name in ("at", "id", "amount")})
-        is_new = rows.index >= len(held)
-        return rows, pairs[is_new[asked_at] | (found & is_new[following])]
-
     start = F.col("at") - F.pmod("at", F.lit(length))
     periods = F.when(F.col("is_answer"), F.array(start, start - length)).otherwise(F.array(start))
-    pairs = "id long, amount double, is_answered boolean, answer_at long, answer_id long, answer_amount double"
-    output = StructType.fromDDL(f"{key} long, {pairs}")
-    return _with_state(events.withColumn("period", F.explode(periods)), key, update, output, by=["period"])
+    placed = events.dropDuplicates(["is_answer", "id"]).withColumn("period", F.explode(periods))
+    history = earlier_and_arrived(placed, [key, "period"])
+    marked = F.explode(F.create_map(F.lit(False), "earlier", F.lit(True), "arrived")).alias("is_new", "events")
+    return history.select(key, "period", marked).select(key, "period", "is_new", F.inline("events"))
 
 
-def _with_state(rows: DataFrame, key: str, update: Update, output: StructType, by: Sequence[str] = ()) -> DataFrame:
-    """Calls ``update`` for the blocks that a batch touches, which the columns ``by`` divide further.
+def next_answer_changes(batch: DataFrame, key: str, within: timedelta) -> DataFrame:
+    """The questions in one batch of ``events_in_reach`` that are new or have found an earlier answer.
 
-    ``key`` is a whole number. Only text and doubles may be null.
+    ``answer`` has the ``at``, ``id`` and ``amount`` of the key's first answer at most ``within`` after the question,
+    or is null. Of answers at the same time the lowest id is first.
     """
-    columns = [name for name in rows.columns if name not in by]
-
-    def on_block(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = pa.ipc.deserialize_pandas(state.get[0]) if state.exists else None
-        for part in parts:
-            held, changes = update(part[columns][:0] if held is None else held, part[columns])
-            yield changes[output.names]
-        state.update((pa.ipc.serialize_pandas(held, preserve_index=False).to_pybytes(),))
-
-    blocks = rows.withColumn("_block", quotient(F.col(key), KEYS_PER_BLOCK)).groupBy("_block", *by)
-    return blocks.applyInPandasWithState(on_block, output, "rows binary", "append", GroupStateTimeout.NoTimeout)
+    backwards = Window.partitionBy(key, "period").orderBy(*map(F.desc, ("at", "is_answer", "id")))
+    answer = F.when(F.col("is_answer"), F.struct("at", "id", "amount", "is_new"))
+    following = F.last(answer, ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    is_in_time = F.col("answer.at") - F.col("at") <= within // timedelta(microseconds=1)
+    asked = batch.withColumn("answer", following).where("NOT is_answer")
+    asked = asked.withColumn("answer", F.when(is_in_time, F.col("answer")))
+    return asked.where("is_new OR answer.is_new").select(key, "id", "amount", "answer")

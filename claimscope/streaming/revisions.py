@@ -14,7 +14,7 @@ from claimscope.functions.numeric import finite_or_null, is_finite, positive_or_
 from claimscope.operators.revisions import VERSION
 from claimscope.plans.scored import LOGGED_MODELS
 from claimscope.sources.stored import Warehouse
-from claimscope.streaming.keyed import SIGN, latest_row_changes, next_answer_changes
+from claimscope.streaming.keyed import SIGN, events_in_reach, latest_row_changes, next_answer_changes
 from claimscope.streaming.runtime import Pace, advance, first_deliveries, read_feed, run_batches
 
 # A valuation gives early feedback on a notice's reserve if it comes at most this long after the report.
@@ -58,7 +58,8 @@ def stream_incurred_totals(
     versions = _incurred(book, F.lit(_BOOKED_AT), F.lit(0), F.lit(False)).union(
         _incurred(revisions, microseconds("changed_at"), F.col("revision_id"), F.col("is_deleted"))
     )
-    run_batches(latest_row_changes(versions, "claim_id", VERSION), warehouse, "incurred_totals", apply_changes, pace)
+    changes = latest_row_changes(versions, "claim_id", VERSION)
+    run_batches(changes, warehouse, "incurred_totals", apply_changes, pace, "update")
     return totals.read()
 
 
@@ -158,25 +159,24 @@ def stream_first_valuation(
         fields = {"at": microseconds(at), "is_answer": F.lit(is_answer), "id": F.col(key), "amount": F.col(amount)}
         return feed.where(F.col(at).isNotNull()).withColumns(fields).select("claim_id", *fields)
 
-    def store(changes: DataFrame, number: int) -> None:
-        pairs.upsert(_first_valuations(changes), ["notice_id"], number)
+    def store(batch: DataFrame, number: int) -> None:
+        pairs.upsert(_first_valuations(batch), ["notice_id"], number)
 
     notices, revisions = (read_feed(spark, source, name, pace) for name in ("claim_notices", "claim_revisions"))
     both = events(notices, "reported_at", "notice_id", "initial_reserve", is_answer=False).union(
         events(_valuations(revisions), "changed_at", "revision_id", policy.COST, is_answer=True)
     )
-    run_batches(next_answer_changes(both, "claim_id", FIRST_VALUATION_WITHIN), warehouse, "valued_notices", store, pace)
+    in_reach = events_in_reach(both, "claim_id", FIRST_VALUATION_WITHIN)
+    run_batches(in_reach, warehouse, "valued_notices", store, pace, "update")
     return pairs.read()
 
 
-def _first_valuations(changes: DataFrame) -> DataFrame:
-    """One row per notice. Its pair can change more than once within a batch, and only ever to an earlier valuation."""
-    valuation = F.when(F.col("is_answered"), F.struct("answer_at", "answer_id", "answer_amount"))
-    paired = changes.groupBy("id", "claim_id", "amount").agg(F.min(valuation).alias("first"))
-    return paired.select(
+def _first_valuations(batch: DataFrame) -> DataFrame:
+    """One row for each notice that is new in a batch or has found an earlier valuation."""
+    return next_answer_changes(batch, "claim_id", FIRST_VALUATION_WITHIN).select(
         F.col("id").alias("notice_id"),
         "claim_id",
-        F.col("first.answer_id").alias("revision_id"),
-        F.col("first.answer_amount").alias(policy.COST),
-        (F.col("first.answer_amount") / positive_or_null("amount")).alias("development_factor"),
+        F.col("answer.id").alias("revision_id"),
+        F.col("answer.amount").alias(policy.COST),
+        (F.col("answer.amount") / positive_or_null("amount")).alias("development_factor"),
     )
