@@ -6,6 +6,7 @@ holds for a text with the marker character itself, which is spelled in bytes.
 """
 
 import os
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from claimscope.llm import batches
 from claimscope.llm.columns import with_fields
+from claimscope.llm.long_runs import IMPOSSIBLE, last_edges
 from claimscope.llm.trie import build_trie, prefix_matches
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -29,6 +31,9 @@ FALLBACK_PENALTY = 10.0
 _SCORE_UNIT = 2.0**-16
 _LATTICE_BYTES = 1 << 17
 
+# Stretches advance side by side, a byte at a step. A longer one is cut into blocks that do, with the same result.
+_LONG_RUN_BYTES = 1 << 12
+
 
 class PieceModel(NamedTuple):
     """``spellings`` and ``scores`` go by id. ``joined[a, b]`` tells whether any piece has byte b after byte a."""
@@ -53,9 +58,7 @@ class PieceModel(NamedTuple):
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         stretches = batches.binary_array(data, cuts).dictionary_encode()
-        distinct = stretches.dictionary
-        parts = batches.runs(batches.text_bytes(distinct)[1], _LATTICE_BYTES)
-        ids = pa.concat_arrays([self._viterbi(distinct[part]) for part in parts]).take(stretches.indices)
+        ids = self._segment(stretches.dictionary).take(stretches.indices)
         ends = batches.list_offsets(ids)[np.searchsorted(cuts, offsets)]
         return batches.list_array(ids.flatten(), ends, texts.is_null())
 
@@ -72,11 +75,20 @@ class PieceModel(NamedTuple):
         texts = [own.removeprefix(b" ").decode(errors="replace") for own in spelled]
         return pc.if_else(ids.is_null(), None, pa.array(texts, pa.string()))
 
-    def _viterbi(self, stretches: pa.Array) -> pa.Array:
+    def _segment(self, stretches: pa.Array) -> pa.Array:
         """The best segmentation of each stretch. Of equal ones, that with the longest last piece wins."""
+        is_long = pc.binary_length(stretches).to_numpy() > _LONG_RUN_BYTES
+        short = stretches.filter(~is_long)
+        ids = [self._viterbi(short[part]) for part in batches.runs(batches.text_bytes(short)[1], _LATTICE_BYTES)]
+        ids += [self._viterbi_in_blocks(np.frombuffer(run.as_buffer(), np.uint8)) for run in stretches.filter(is_long)]
+        return pa.concat_arrays(ids).take(np.where(is_long, len(short) + np.cumsum(is_long), np.cumsum(~is_long)) - 1)
+
+    def _viterbi(self, stretches: pa.Array) -> pa.Array:
         data, offsets = batches.text_bytes(stretches)
         stretch = batches.owners(offsets)
-        starts, lengths, ids, scores = self._lattice(data, offsets[1:][stretch])
+        lengths, *columns = zip(*self._edges(data, offsets[1:][stretch]))
+        lengths = np.repeat(lengths, list(map(len, columns[0])))
+        starts, ids, scores = map(np.concatenate, columns)
 
         # Each stretch has a node before every byte and one at its end.
         source = starts + stretch[starts]
@@ -96,13 +108,32 @@ class PieceModel(NamedTuple):
             nodes = source[last_edge[nodes]]
         return batches.list_array(ids[last_edge[on_path]], batches.offsets_of(on_path)[firsts])
 
-    def _lattice(self, data: np.ndarray, limits: np.ndarray) -> list[np.ndarray]:
-        """The start, length, id and score of every edge, shortest first. A character pays for fallback once."""
-        fallback = self.scores[self.byte_ids[data]] * ((data & 0xC0) != 0x80)
-        edges = [(np.arange(len(data)), np.ones(len(data), np.int32), self.byte_ids[data], fallback)]
+    def _viterbi_in_blocks(self, run: np.ndarray) -> pa.Array:
+        """The ids of one long stretch. Its lattice is built a window at a time, so it takes little memory."""
+        width = pc.max(pc.binary_length(self.spellings)).as_py()
+        before, lengths, last_ids = np.append(np.full(width - 1, IMPOSSIBLE), 0), [], []
+        for first in range(0, len(run), window := _LATTICE_BYTES // 8):
+            shared = min(first, width)
+            data = run[first - shared : first + window]
+            gains, pieces = np.full((width, len(data)), IMPOSSIBLE), np.empty((width, len(data)), np.int32)
+            for length, starts, ids, scores in self._edges(data, np.full(len(data), len(data))):
+                ends = starts + length - 1
+                gains[-length, ends], pieces[-length, ends] = scores, ids
+            chosen, before = last_edges(gains.T[shared:], before)
+            lengths += (width - chosen).tolist()
+            last_ids.append(pieces[chosen, np.arange(shared, len(data))])
+
+        on_path, at = np.zeros(len(run), bool), len(run) - 1
+        while at >= 0:
+            on_path[at] = True
+            at -= lengths[at]
+        return pa.array([np.concatenate(last_ids)[on_path]])
+
+    def _edges(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, shortest first, the starts, ids and scores of edges. A character pays for fallback once."""
+        yield 1, np.arange(len(data)), self.byte_ids[data], self.scores[self.byte_ids[data]] * ((data & 0xC0) != 0x80)
         for length, starts, ids in prefix_matches(self.trie, data, limits):
-            edges.append((starts, np.full(len(starts), length, np.int32), ids, self.scores[ids]))
-        return [np.concatenate(column) for column in zip(*edges)]
+            yield length, starts, ids, self.scores[ids]
 
 
 def load_pieces(spark: SparkSession, path: str | None = None) -> PieceModel:

@@ -2,6 +2,7 @@ import math
 import os
 import random
 import struct
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,36 @@ def test_no_segmentation_scores_higher(model):
         assert model.scores[ids].sum() == best[-1]
 
 
+@pytest.mark.parametrize("units", [" ", "-", "=-*", "etao", ["ов", "на"]])
+def test_a_long_uncut_run_gets_the_ids_of_plain_viterbi(model, units):
+    spellings, byte_ids = model.spellings.to_pylist(), set(model.byte_ids.tolist())
+    known = {text: at for at, text in enumerate(spellings) if at not in byte_ids and at > 2}
+    longest, scores = max(map(len, known)), model.scores.tolist()
+    text = "first " + "".join(random.Random(2).choices(units, k=40_001)) + " last"
+    data, best = f" {text}".encode(), {0: (0, 0, None)}
+    for end in range(1, len(data) + 1):
+        edges = ((start, known.get(data[start:end])) for start in range(max(end - longest, 0), end) if start in best)
+        if paths := [(best[start][0] + scores[at], end - start, at) for start, at in edges if at is not None]:
+            best[end] = max(paths)
+    expected, end = [], len(data)
+    while end:
+        expected.append(best[end][2])
+        end -= best[end][1]
+    assert model.encode(pa.array(["short", text, None, text])).to_pylist()[1:] == [expected[::-1], None, expected[::-1]]
+
+
+@pytest.mark.parametrize("character", " -")
+def test_a_megabyte_run_takes_little_memory_and_comes_back_exactly(model, character):
+    texts = pa.array([character * 2**20])
+    tracemalloc.start()
+    try:
+        ids = model.encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 64 * 2**20
+    finally:
+        tracemalloc.stop()
+    assert model.decode(ids) == texts
+
+
 def test_every_text_comes_back_exactly(spark, model):
     texts = [*ODD_TEXTS, prose(1, 400_000, "de"), "<s> <0x41> <unk>", " " * 300]
     encoded = encode_documents(numbered(spark, texts), model)
