@@ -74,6 +74,7 @@ def scan_licenses(
     base: Sequence[Notice] = BASE_PHRASES,
     min_score: float = 0.6,
     text: str = "text",
+    idf: Mapping[str, float] | None = None,
 ) -> DataFrame:
     """Adds every place at which a text has a notice, and a summary of them.
 
@@ -85,9 +86,12 @@ def scan_licenses(
     ``last_word`` and ``base_labels`` tell the same of the ``base`` notices alone. A text without a match,
     also a null or empty one, has empty labels, a score of 0 and null for ``first_word`` and ``last_word``.
     Repeated rows are scanned alike, an empty table gives no rows, and these columns replace any of the same names.
+
+    The IDFs are counted over ``docs`` unless ``idf`` has those that ``inverse_frequencies`` gave earlier for ``base``
+    and ``notices``. Then the texts are read once, may be a stream, and score as they would have in that corpus.
     """
     catalogue = [*base, *notices]
-    idf = inverse_frequencies(docs, catalogue, text)
+    idf = inverse_frequencies(docs, catalogue, text) if idf is None else idf
     postings = [postings_of(notice, idf) for notice in catalogue]
     index = defaultdict(list)
     for number, own in enumerate(postings):

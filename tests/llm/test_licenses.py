@@ -1,3 +1,4 @@
+import json
 import random
 import re
 
@@ -101,3 +102,13 @@ def test_repeated_rows_null_keys_clashing_columns_and_empty_tables(spark):
     rows = by_id(scan_licenses(docs))
     assert [(row.doc_id, row.score, row.rank) for row in rows] == [(1, 1.0, "own")] * 2 + [(None, 0.0, "own")]
     assert scan_licenses(docs.limit(0)).isEmpty()
+
+
+def test_stored_idfs_scan_a_stream_as_they_do_the_corpus(spark, tmp_path):
+    docs = numbered(spark, [*(notice.wording.rpartition(" ")[0] for notice in STANDARD_NOTICES), "cc by", None])
+    idf = json.loads(json.dumps(inverse_frequencies(docs, [*BASE_PHRASES, *STANDARD_NOTICES])))
+    docs.write.parquet(feed := str(tmp_path / "feed"))
+    scanned = scan_licenses(spark.readStream.schema(docs.schema).parquet(feed), idf=idf).writeStream
+    output = str(tmp_path / "scanned")
+    scanned.trigger(availableNow=True).start(output, checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert by_id(spark.read.parquet(output)) == by_id(scan_licenses(docs))
