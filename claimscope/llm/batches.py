@@ -22,7 +22,10 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Keeps Arrow batches small however long the texts are, unless the session has chosen a size."""
+    """Keeps Arrow batches small however long the texts are, unless the session has chosen a size.
+
+    The setting lasts for the session, so it is for a job to make and not for an operator.
+    """
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
@@ -103,9 +106,8 @@ def slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[run] for run in runs(text_bytes(texts)[1], SLICE_BYTES))
 
 
-def text_udf(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def text_udf(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """Makes a column function of one that maps an array of texts to an array of results."""
-    limit_batches(spark)
 
     def on_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(part) for part in slices(texts)])
@@ -127,7 +129,6 @@ def sum_counts(frame: DataFrame, counts_of: Callable[[pa.RecordBatch], Iterable[
 
     Each task adds up its own first, so the commonest value is shuffled about once per task.
     """
-    limit_batches(frame.sparkSession)
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []

@@ -52,7 +52,6 @@ def repair_conversations(
     a duplicate. Of equally cheap repairs, the one whose edits come first in ASCII order is taken. Texts may have any
     length, an empty table gives no rows, other columns are ignored, and ``piece_bytes`` changes no result.
     """
-    batches.limit_batches(turns.sparkSession)
     spoken = [F.coalesce(name, F.lit(" ")).alias(own) for name, own in ((role, "role"), (text, "text"))]
     rows = turns.select(F.col(key).alias("conv_id"), F.col(turn).cast("long").alias("turn"), *spoken)
     sizes = rows.groupBy("conv_id").agg(F.sum(_size()).alias("size"))

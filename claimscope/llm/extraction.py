@@ -40,7 +40,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
 
 def parse_pages(pages: DataFrame, key: str = "page_id", url: str = "url", html: str = "html") -> DataFrame:
     """Stores ``page_id``, ``url``, ``host`` and ``tokens``, so that later passes read only the fields they need."""
-    tokens = batches.text_udf(pages.sparkSession, _tokenize_all, _TOKENS)(F.col(html).cast("binary"))
+    tokens = batches.text_udf(_tokenize_all, _TOKENS)(F.col(html).cast("binary"))
     host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
     named = {"page_id": F.col(key), "url": F.col(url), "host": host, "tokens": tokens}
     return materialize(pages.select(*(column.alias(name) for name, column in named.items())))

@@ -182,7 +182,7 @@ def _rarest(counts: np.ndarray) -> tuple[float, float]:
 def _predictor(spark: SparkSession, model: LanguageModel) -> Callable[..., Column]:
     fetch = batches.share(spark, model)
     returns = "struct<lang_pred:string,score:double,familiarity:double,has_letter:boolean>"
-    return batches.text_udf(spark, lambda texts: fetch().predict(texts), returns)
+    return batches.text_udf(lambda texts: fetch().predict(texts), returns)
 
 
 def _counter(languages: list[str], longest: int, width: int) -> Callable:

@@ -115,7 +115,6 @@ def build_index(
     ``tile_components``. Neither changes a result. Vectors whose scores would not fit 64 bits raise a ``ValueError``.
     """
     spark = embeddings.sparkSession
-    batches.limit_batches(spark)
     own = F.struct(F.col(label).cast("string").alias("label"), F.col(vector).alias("vector"))
     rows = embeddings.select(F.col(key).cast("long").alias("id"), own.alias("own"))
     rows = rows.where(F.isnotnull("id") & F.isnotnull("own.label") & F.forall("own.vector", lambda x: is_finite(x)))

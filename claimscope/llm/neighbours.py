@@ -78,7 +78,6 @@ def build_index(
     A repeated key counts once, with its lowest vector, and other columns are ignored. Vectors of several lengths
     raise a ``ValueError``.
     """
-    batches.limit_batches(vectors.sparkSession)
     rows = _one_per_key(_usable(vectors, key, vector))
     if len(lengths := _lengths(rows) or {1: 0}) > 1:
         raise ValueError(f"An index takes vectors of one length, but the rows by length are {lengths}")

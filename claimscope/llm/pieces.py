@@ -204,12 +204,11 @@ def encode_documents(docs: DataFrame, model: PieceModel, text: str = "text") ->
         )
 
     returns = "struct<token_ids:array<int>,n_tokens:long,n_byte_tokens:long,round_trip:boolean>"
-    return with_fields(docs, batches.text_udf(docs.sparkSession, encode, returns)(text))
+    return with_fields(docs, batches.text_udf(encode, returns)(text))
 
 
 def decode_documents(docs: DataFrame, model: PieceModel, ids: str = "token_ids") -> DataFrame:
     """Adds ``text``, as ``PieceModel.decode`` spells the column of ids."""
-    batches.limit_batches(docs.sparkSession)
     fetch = batches.share(docs.sparkSession, model)
 
     def decode(lists: pa.Array) -> pa.Array:

@@ -86,7 +86,6 @@ def near_links(fingerprints: DataFrame, ring: Ring = Ring(), block_size: int = 5
         for part in parts:
             yield _spanning_links(part["members"], np.array(starts)[part["table"].to_numpy()], ring)
 
-    batches.limit_batches(fingerprints.sparkSession)
     return groups.select("table", "members").mapInArrow(link, "a long, b long")
 
 

@@ -3,6 +3,8 @@
 A source is a folder or a catalog database with ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
 quality, toxic) for some of them, ``embeddings`` (vec_id, embedding, label), ``pages`` (page_id, url, html) and
 ``conversations`` (conv_id, turn, role, text).
+
+The jobs that run Python on the executors configure their session with ``limit_batches``. No operator does.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +26,7 @@ from claimscope.llm import (
     toxicity,
     unigrams,
 )
+from claimscope.llm.batches import limit_batches
 from claimscope.llm.columns import in_fold, or_empty, word_count
 from claimscope.sources.scratch import materialize
 from claimscope.sources.tables import locate, read_table
@@ -56,17 +59,20 @@ def license_scan(spark: SparkSession, source: str) -> DataFrame:
 
 def nearest_neighbours(spark: SparkSession, source: str, every: int = 100, k: int = 10) -> DataFrame:
     """Finds the nearest embeddings, among all, of those whose id is divisible by ``every``."""
+    limit_batches(spark)
     vectors = table(spark, source, "embeddings")
     return neighbours.find_neighbours(vectors, vectors.where(F.col("vec_id") % every == 0), k)
 
 
 def simhash_groups(spark: SparkSession, source: str) -> DataFrame:
     """Gives every document its fingerprint and the smallest id among its near duplicates."""
+    limit_batches(spark)
     return simhash.near_duplicates(table(spark, source, "documents"))
 
 
 def sentencepiece_tokens(spark: SparkSession, source: str, model_path: str | None = None) -> DataFrame:
     """Encodes every document as piece ids, and checks that they decode to its text."""
+    limit_batches(spark)
     docs = table(spark, source, "documents").select("doc_id", "text")
     return pieces.encode_documents(docs, pieces.load_pieces(spark, model_path)).drop("text")
 
@@ -83,12 +89,14 @@ def stratified_shards(spark: SparkSession, source: str, n_shards: int = 16) -> D
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Learns a classifier chain from the toxicity labels, and scores every document in each category."""
+    limit_batches(spark)
     docs = table(spark, source, "documents").select("doc_id", "text")
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, table(spark, source, "labels"))).drop("text")
 
 
 def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
     """Scores every document by context mixing and by unigrams, both learned without a held-out seventh."""
+    limit_batches(spark)
     docs = table(spark, source, "documents").select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), "text")
     counted = ~F.col("held_out")
     training = docs.where(counted)
@@ -101,6 +109,7 @@ def language_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, source: str) -> DataFrame:
     """Predicts the language of every document, having learned without a held-out third."""
+    limit_batches(spark)
     docs = table(spark, source, "documents").select("doc_id", in_fold("doc_id", 3, 1).alias("held_out"), "text", "lang")
     model = language.fit_languages(docs.where(~F.col("held_out")))
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
@@ -116,15 +125,18 @@ def source_mix(spark: SparkSession, source: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, source: str) -> DataFrame:
     """Extracts the article of every page, by the template that the pages of its host have in common."""
+    limit_batches(spark)
     extracted = extraction.extract_main_text(table(spark, source, "pages"))
     return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def hard_negatives(spark: SparkSession, source: str, every: int = 100) -> DataFrame:
     """Mines training triples for the embeddings whose id is divisible by ``every``."""
+    limit_batches(spark)
     return negatives.mine_hard_negatives(table(spark, source, "embeddings"), lambda key: key % every == 0)
 
 
 def conversation_repairs(spark: SparkSession, source: str) -> DataFrame:
     """Counts the faults of every conversation, and tells the cheapest edits that mend it."""
+    limit_batches(spark)
     return conversations.summarise_repairs(conversations.repair_conversations(table(spark, source, "conversations")))

@@ -78,7 +78,6 @@ def _identity(key: str, text: str) -> Column:
 
 def _grouped(docs: DataFrame, shingle_words: int, ring: Ring, key: str, text: str) -> DataFrame:
     """Each row's ``identity`` and ``fingerprint``, and the ``first`` identity of its group."""
-    batches.limit_batches(docs.sparkSession)
     hashed = docs.select(_identity(key, text).alias("identity"), shingle_hashes(text, shingle_words).alias("hashes"))
     schema = f"identity {dict(hashed.dtypes)['identity']}, fingerprint long"
     rows = materialize(hashed.mapInArrow(_fingerprints, schema))

@@ -133,7 +133,7 @@ def fit_toxicity(
     are those that do best out of fold. Without examples of both kinds, there is nothing to learn, and the chain finds
     nothing toxic.
     """
-    describe = batches.text_udf(docs.sparkSession, _bags, "struct<features:array<long>,counts:array<int>,n_words:long>")
+    describe = batches.text_udf(_bags, "struct<features:array<long>,counts:array<int>,n_words:long>")
     sample = labelled_sample(docs, labels, categories, describe, max_examples, seed, key, text)
     # Copies of a text would be in several folds at once, so one of them stands for all.
     first = F.min(F.struct("draw", "description")).alias("first")
@@ -175,7 +175,7 @@ def _scorer(spark: SparkSession, chain: ToxicityChain) -> Callable[..., Column]:
         return batches.struct_array(is_toxic=chances[-1] > threshold, score=chances[-1], **dict(zip(names, chances)))
 
     returns = ",".join(["is_toxic:boolean", "score:double", *(f"`{name}`:double" for name in names)])
-    return batches.text_udf(spark, score, f"struct<{returns}>")
+    return batches.text_udf(score, f"struct<{returns}>")
 
 
 def _damped(counts: np.ndarray) -> np.ndarray:

@@ -64,7 +64,7 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, max_broadcast: int = 2**2
         spark, FrequentWords(frequent["value"].combine_chunks(), np.log10(frequent["count"].to_numpy() + 1))
     )
     returns = "struct<n_tokens:long,log_counts:double,rare:array<string>>"
-    settle = batches.text_udf(spark, lambda texts: fetch().settle(texts), returns)
+    settle = batches.text_udf(lambda texts: fetch().settle(texts), returns)
 
     # The row numbers hold because the rows are written out with them.
     row, own, rest = map(private_name, ("row", "own", "rest"))

@@ -140,3 +140,11 @@ def test_repeated_rows_null_keys_clashing_columns_and_empty_tables(spark, model)
     rows = by_id(encode_documents(docs, model))
     assert [(row.n_tokens, row.score) for row in rows] == [(1, "own"), (1, "own"), (0, "own")]
     assert encode_documents(docs.limit(0), model).isEmpty()
+
+
+def test_the_job_limits_arrow_batches_and_the_operator_leaves_the_session_alone(spark, model, small_book):
+    spark.conf.unset(setting := "spark.sql.execution.arrow.maxBytesPerBatch")
+    encode_documents(queries.table(spark, small_book, "documents"), model)
+    assert spark.conf.get(setting, None) is None
+    queries.sentencepiece_tokens(spark, small_book)
+    assert spark.conf.get(setting) == "8m"
