@@ -4,13 +4,16 @@ import os
 import random
 import time
 from collections import Counter
+from datetime import datetime, timedelta
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from claimscope.streaming import bursts
 from claimscope.streaming.keyed import burst_terms, latest_row_changes
 from claimscope.streaming.runtime import STATE_SETTINGS
+from tests.support import rows_of, write_rows
 
 
 @pytest.fixture
@@ -72,3 +75,22 @@ def test_a_late_notice_changes_only_the_terms_next_to_it(run_stream):
     changed = {(term["period"], term["until"]): term["claims"] for term in outputs[1] if term["claims"]}
     assert changed == {(15, 15): 1, (10, 15): -1, (15, 20): -1, (10, 20): 1}
     assert sum(term["notices"] for term in outputs[1]) == 2 and outputs[2] == []
+
+
+def test_one_stores_late_notice_brings_in_no_history_of_the_others(spark, warehouse, tmp_path, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    merged, join, start = [], bursts._joined, datetime(2026, 1, 1)
+    monkeypatch.setattr(bursts, "_joined", lambda known, *rest: merged.append(known.count()) or join(known, *rest))
+
+    def deliver(first_id, places):
+        notices = [
+            {"notice_id": number, "claim_id": number, "store_id": store, "reported_at": start + timedelta(days=day)}
+            for number, (store, day) in enumerate(places, first_id)
+        ]
+        source = write_rows(tmp_path, "claim_notices", notices, f"part-{first_id}")
+        return bursts.stream_store_bursts(spark, source, warehouse.root)
+
+    deliver(0, [(store, day) for store in range(50) for day in range(100)])
+    result = deliver(5_000, [(0, 0), *((store, 99) for store in range(1, 50))])
+    assert merged == [0, 50]
+    assert sorted(rows_of(result, "store_id", "claims")) == [(store, 2) for store in range(50)]
