@@ -1,22 +1,31 @@
 """Building and reading MLlib vectors at a cost that follows their non-zero slots."""
 
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.columns import ColumnOrName
 
 
-def sparse_vector(size: int, indices: str, values: str) -> Column:
-    """A vector from the SQL for its rising ``indices`` and their ``values``.
+def sparse_fields(size: int, indices: str, values: str) -> Column:
+    """The fields of a vector as a plain struct, from the SQL for its rising ``indices`` and their ``values``."""
+    return F.expr(f"named_struct('type', 0Y, 'size', {size}, 'indices', {indices}, 'values', {values})")
+
+
+def as_vector(fields: Column) -> Column:
+    """The MLlib vector with these fields.
 
     Spark has no cast from a vector's fields to its type, and MLlib's own stages describe every slot on the driver.
     So the fields pass through an Arrow function that does nothing, which is four times as fast as by way of JSON.
     """
-    fields = F.expr(f"named_struct('type', 0Y, 'size', {size}, 'indices', {indices}, 'values', {values})")
     return F.arrow_udf(lambda unchanged: unchanged, VectorUDT())(fields)
 
 
+def fields_of(frame: DataFrame, column: str) -> Column:
+    """The fields of a column that holds either vectors or their fields."""
+    return F.unwrap_udt(column) if isinstance(frame.schema[column].dataType, VectorUDT) else F.col(column)
+
+
 def nonzero_slots(vector: ColumnOrName) -> list[Column]:
     """``slot_count``, ``slot_indices`` and ``slot_values`` of a sparse or a dense vector; nulls for a null one."""
     parts = F.unwrap_udt(vector)

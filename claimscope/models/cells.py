@@ -68,6 +68,6 @@ class TrainingSet:
 
     @property
     def rows(self) -> DataFrame:
-        """The cells as an estimator takes them."""
-        encoded = self.cells if self.encoding.has_encoded(self.cells) else self.encoding.vectors(self.cells)
+        """The cells as this library's estimators take them."""
+        encoded = self.cells if self.encoding.has_encoded(self.cells) else self.encoding.fields(self.cells)
         return encoded.select(FEATURES, LABEL, WEIGHT)

@@ -21,7 +21,7 @@ def rmse_by_trees(model: FittedModel, cells: DataFrame) -> list[float | None]:
     within_cells = cells.agg(weighted_mean("variance", WEIGHT)).first()[0]
     if within_cells is None:
         return [None] * model.max_iter
-    return [sqrt(within_cells + missed) for missed in model.regressor.errors_by_trees(model.encoding.vectors(cells))]
+    return [sqrt(within_cells + missed) for missed in model.regressor.errors_by_trees(model.encoding.fields(cells))]
 
 
 def feature_importance(model: FittedModel, training: TrainingSet) -> dict[str, float]:

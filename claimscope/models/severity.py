@@ -56,7 +56,7 @@ class FittedModel:
     def predict(self, frame: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Adds the prediction for rows with the predictors, or with vectors of this encoding.
 
-        It is null where one of the numbers is not finite.
+        It is null where one of the numbers is not finite. This library's own regressors run no Python for it.
         """
         frame = frame.drop(output)
         rows = frame.withColumnRenamed(PREDICTION, "_own_prediction")
@@ -64,7 +64,8 @@ class FittedModel:
             predicted, value = self.regressor.transform(rows), F.col(PREDICTION)
         else:
             rows = rows.withColumnRenamed(FEATURES, "_own_features")
-            predicted = self.regressor.transform(self.encoding.vectors(rows, missing_as_zero=True))
+            encode = self.encoding.fields if type(self.regressor) in _KINDS else self.encoding.vectors
+            predicted = self.regressor.transform(encode(rows, missing_as_zero=True))
             value = F.when(F.expr(self.encoding.layout.has_numbers_sql), F.col(PREDICTION))
         return predicted.select(*rows.columns, value).toDF(*frame.columns, output)
 

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 from claimscope import policy
 from claimscope.functions.columns import any_of, first_match
 from claimscope.functions.dates import weekend_flag_sql, winter_flag_sql
-from claimscope.functions.vectors import sparse_vector
+from claimscope.functions.vectors import as_vector, sparse_fields
 from claimscope.operators.bands import rank_by_bands
 from claimscope.operators.joins import look_up
 from claimscope.operators.layout import FEATURES, Block, Layout
@@ -100,10 +100,12 @@ class Encoding:
 
     def vectors(self, frame: DataFrame, output: str = FEATURES, missing_as_zero: bool = False) -> DataFrame:
         """Adds sparse MLlib vectors. A row with a number that is not finite gets null, unless ``missing_as_zero``."""
-        vector = sparse_vector(self.layout.size, *self.layout.entries_sql)
-        vector = vector if missing_as_zero else F.when(F.expr(self.layout.has_numbers_sql), vector)
-        encoded = self.indexed(frame.drop(output)).select("*", vector.alias(output, metadata=self.layout.metadata))
-        return encoded.drop(*(block.index_column for block in self.layout.blocks))
+        vector = as_vector(sparse_fields(self.layout.size, *self.layout.entries_sql))
+        return self._encoded(frame, vector, output, missing_as_zero)
+
+    def fields(self, frame: DataFrame, output: str = FEATURES, missing_as_zero: bool = False) -> DataFrame:
+        """The same as plain structs, which take no Python to build. This library's regressors read either."""
+        return self._encoded(frame, sparse_fields(self.layout.size, *self.layout.entries_sql), output, missing_as_zero)
 
     def has_encoded(self, frame: DataFrame) -> bool:
         """Whether the frame's ``features`` come from this encoding."""
@@ -133,6 +135,11 @@ class Encoding:
         """Whether any category column holds a value, other than null, that the vocabulary lacks."""
         return any_of(F.isnotnull(block.name) & F.isnull(block.index_column) for block in self.layout.blocks)
 
+    def _encoded(self, frame: DataFrame, vector: Column, output: str, missing_as_zero: bool) -> DataFrame:
+        vector = vector if missing_as_zero else F.when(F.expr(self.layout.has_numbers_sql), vector)
+        encoded = self.indexed(frame.drop(output)).select("*", vector.alias(output, metadata=self.layout.metadata))
+        return encoded.drop(*(block.index_column for block in self.layout.blocks))
+
     def _block(self, column: str) -> Block:
         return {block.name: block for block in self.layout.blocks}[column]
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimscope.functions.numeric import finite_or_null_sql
-from claimscope.functions.vectors import nonzero_slots
+from claimscope.functions.vectors import fields_of, nonzero_slots
 from claimscope.operators.joins import look_up
 
 # The column of feature vectors, under the name that MLlib expects.
@@ -111,7 +111,7 @@ class Layout:
     def unpack(self, encoded: DataFrame, column: str = FEATURES) -> DataFrame:
         """Adds the slots that a vector lists as ``_indices`` and ``_values``, and each block's ``index_column``."""
         # Behind a generator the vector is built once, also where a later filter mentions many of its slots.
-        rows, places = encoded.withColumn("_fields", F.explode(F.array(F.unwrap_udt(column)))), []
+        rows, places = encoded.withColumn("_fields", F.explode(F.array(fields_of(encoded, column)))), []
         for at, block in enumerate(self.blocks):
             entries = (f"get(_fields.indices, {entry})" for entry in range(at + 1))
             cases = " ".join(f"WHEN {block.holds_sql(slot)} THEN {slot} - {block.start}" for slot in entries)
