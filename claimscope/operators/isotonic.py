@@ -5,6 +5,8 @@ order of pooling doesn't matter, so stretches of scores are pooled apart and in
 version, no final pass has to hold everything that is left.
 """
 
+from itertools import cycle
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,19 +47,26 @@ def fit_isotonic(totals: DataFrame, score: str = "score", steps_per_task: int =
     ordered = points.repartitionByRange("lowest_score").sortWithinPartitions("lowest_score")
     steps = materialize(ordered.mapInPandas(lambda batches: map(_pool, batches), _STEP_SCHEMA))
 
-    # Noisy costs pool down to a few steps at once. If they don't, the cuts between stretches alternate
-    # between two sets of places, and the fit is final when neither set allows any more pooling.
-    remaining, idle_passes, shift = steps.count(), 0, 0
-    while remaining > steps_per_task and idle_passes < 2:
-        stretch = quotient(F.col("rank") + shift, steps_per_task).alias("stretch")
+    # The cuts between stretches alternate between two sets of places, so no two steps are kept apart for long.
+    for shift in cycle((0, steps_per_task // 2)):
+        stretch = quotient(F.col("rank") - 1 + shift, steps_per_task).alias("stretch")
         stretches = with_rank(steps, ["lowest_score"]).select(*_STEP_COLUMNS, stretch).groupBy("stretch")
-        steps = materialize(stretches.applyInPandas(_pool, _STEP_SCHEMA))
-        before, remaining = remaining, steps.count()
-        idle_passes = idle_passes + 1 if remaining == before else 0
-        shift = steps_per_task // 2 - shift
-    if remaining <= steps_per_task:
-        steps = steps.groupBy().applyInPandas(_pool, _STEP_SCHEMA)
-    return steps.withColumn("calibrated_cost", F.col("total_cost") / F.col("claims"))
+        steps = materialize(stretches.applyInPandas(_pool_stretch, f"{_STEP_SCHEMA}, stretch bigint"))
+        steps = steps.withColumn("calibrated_cost", F.col("total_cost") / F.col("claims"))
+        if _rises_at_every_cut(steps):
+            return steps.drop("stretch")
+
+
+def _pool_stretch(steps: pd.DataFrame) -> pd.DataFrame:
+    return _pool(steps).assign(stretch=steps["stretch"].iloc[0])
+
+
+def _rises_at_every_cut(steps: DataFrame) -> bool:
+    """Whether each stretch starts above the end of the one before it. As in pooling, a NaN is no fall."""
+    cost = F.nanvl("calibrated_cost", F.lit(None).cast("double"))
+    ends = steps.groupBy("stretch").agg(F.max_by(cost, "lowest_score").alias("end"))
+    starts = steps.groupBy((F.col("stretch") - 1).alias("stretch")).agg(F.min_by(cost, "lowest_score").alias("start"))
+    return ends.join(starts, "stretch").where(F.col("end") >= F.col("start")).isEmpty()
 
 
 def calibrate(scored: DataFrame, steps: DataFrame, key: str, score: str = "score") -> DataFrame:

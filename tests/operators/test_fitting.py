@@ -18,13 +18,15 @@ TOTALS = "score double, claims bigint, total_cost double"
 
 
 @pytest.mark.parametrize(
-    ("shape", "steps_per_task"), [("noisy", 1000), ("noisy", 8), ("falling", 8), ("rising_to_a_drop", 16)]
+    ("shape", "steps_per_task"),
+    [("noisy", 1000), ("noisy", 8), ("falling", 8), ("rising", 2), ("rising_to_a_drop", 16)],
 )
 def test_isotonic_fit_equals_its_definition(spark, many_slices, shape, steps_per_task):
     pick = random.Random(11)
     means = {
         "noisy": [at + pick.gauss(0, 15) for at in range(60)],
         "falling": [-float(at) for at in range(60)],
+        "rising": [float(at) for at in range(60)],
         "rising_to_a_drop": [*map(float, range(59)), -900.0],
     }[shape]
     rows = [(at - 10.0, claims := pick.randrange(1, 5), claims * mean) for at, mean in enumerate(means)]
