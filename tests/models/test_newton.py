@@ -108,6 +108,14 @@ def test_a_second_block_too_wide_for_the_summed_matrix_is_refined(spark, monkeyp
     assert largest_gradient(rows, fit, ("gamma", "log"), penalty) < 1e-8
 
 
+def test_two_blocks_of_thousands_of_categories_meet_the_equations(spark):
+    blocks = [("id % 5000", 5_000), ("pmod(hash(id), 3000)", 3_000), ("pmod(hash(id, 1), 5)", 5)]
+    rows = design(spark, 60_000, blocks, label="exp(sin(id % 5000) + cos(pmod(hash(id), 3000)) + id % 3 / 2)")
+    assert blocks[1][1] > newton.DENSE_SLOTS
+    fit = newton.fit_sparse(rows, family_of("gamma"), range(5_000), 1e-4).require_convergence()
+    assert fit.steps <= 10 and largest_gradient(rows, fit, ("gamma", "log"), 1e-4) < 1e-9
+
+
 @pytest.mark.parametrize("label", [0.0, None, float("nan"), float("inf")])
 def test_labels_that_the_family_cannot_have_are_counted_and_refused(spark, label):
     rows = small_table(spark, [("a", 1.0), ("b", label)], "brand string, cost double")
