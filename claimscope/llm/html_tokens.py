@@ -2,13 +2,16 @@
 
 A token's id is a hash of its path from the root, so the same tag or the same words in two places of a page are two
 tokens. Only block elements give tokens. Inline markup dissolves into the text around it.
+
+Tags are found by one pattern and not by ``html.parser``, which rereads the rest of a page for every tag or comment that
+is never closed. One such page in a crawl would hold up its task for hours.
 """
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from hashlib import blake2b
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 START, TEXT, END = 1, 0, -1
@@ -43,6 +46,17 @@ _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
+# A tag with its slash, name and attributes, a comment, or a declaration. As in a browser, the page's end ends them all.
+_MARKUP = re.compile(
+    r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?: [^>=]++ | =\s*+ (?: "[^"]*+" | '[^']*+' )?+ )*+) >?
+           | !-- (?: -?> | .*? (?: --!?> | \Z ) )
+           | [!?/] [^>]*+ >? )""",
+    re.ASCII | re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++|/\Z)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""", re.ASCII)
+# The elements whose content is no markup, each with what ends it.
+_VERBATIM = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.ASCII | re.IGNORECASE) for tag in ("script", "style")}
+
 # A block with this share of its characters in links is a menu, unless it is a paragraph with one or two links.
 _MENU_LINK_SHARE = 0.8
 
@@ -63,9 +77,22 @@ class Token(NamedTuple):
 
 def tokenize(html: str) -> list[Token]:
     """The tokens of any text, however broken its markup. The first and the last stand for the page itself."""
-    reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
-    reader.close()
+    html = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}"))
+    reader, at = _Reader(), 0
+    while markup := _MARKUP.search(html, at):
+        if markup.start() > at:
+            reader.add_text(unescape(html[at : markup.start()]))
+        (is_end, tag, listed), at = markup.groups(), markup.end()
+        if is_end:
+            reader.end_tag(tag.lower())
+        elif tag:
+            attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(listed)}
+            reader.start_tag(tag := tag.lower(), attributes)
+            if "/" in attributes:
+                reader.end_tag(tag)
+            elif tag in _VERBATIM:
+                at = _VERBATIM[tag].search(html, at).start()
+    reader.add_text(unescape(html[at:]))
     return reader.tokens()
 
 
@@ -73,6 +100,10 @@ def _hash(within: int, name: str) -> int:
     return int.from_bytes(blake2b(f"{within}{name}".encode(), digest_size=8).digest(), signed=True)
 
 
+def _names_furniture(name: str) -> bool:
+    return any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", name)))
+
+
 @dataclass(slots=True)
 class _Block:
     """A block element. One that ``seems_furniture`` by its name alone may yet turn out to wrap the article."""
@@ -84,7 +115,7 @@ class _Block:
     seems_furniture: bool = False
     has_headline: bool = False
     characters: int = 0
-    nameless: Counter = field(default_factory=Counter)
+    nameless: dict[str, int] = field(default_factory=lambda: defaultdict(int))
 
 
 class _Open(NamedTuple):
@@ -93,27 +124,25 @@ class _Open(NamedTuple):
     is_shown: bool
 
 
-class _Reader(HTMLParser):
+class _Reader:
     def __init__(self) -> None:
-        super().__init__()
         self._root = _Block("body", 0)
-        self._stack, self._open = [_Open("", self._root, True)], Counter()
+        self._stack, self._open = [_Open("", self._root, True)], defaultdict(int)
         self._events: list[tuple] = [(START, self._root, "", 0, False)]
         self._parts, self._linked, self._links = [], 0, 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_tag(self, tag: str, own: dict[str, str]) -> None:
         if tag in _BLOCKS or tag == "hr":
             self._end_text()
             while (last := self._stack[-1].block.tag) == "p" or last in _ENDS.get(tag, ()):
-                self.handle_endtag(last)
+                self.end_tag(last)
         if tag in _VOID:
-            self.handle_data(" " if tag == "br" else "")
+            self.add_text(" " if tag == "br" else "")
             return
-        own = {name: value or "" for name, value in attrs}
         _, block, is_shown = self._stack[-1]
         is_shown &= not (tag in _UNSHOWN or "hidden" in own or _HIDING_STYLE.search(own.get("style", "")))
         name = f"{own.get('class', '')} {own.get('id', '')}".strip()
-        is_named = any(word.lower() in _FURNITURE_WORDS for word in _NAME_WORDS.findall(_DESCRIPTIVE.sub("", name)))
+        is_named = bool(name) and _names_furniture(name)
         if tag in _BLOCKS:
             block = _Block(tag, _hash(block.path, self._step(tag, name, block)), block)
             block.is_furniture = tag in _FURNITURE_TAGS or own.get("role") in _FURNITURE_ROLES
@@ -126,22 +155,18 @@ class _Reader(HTMLParser):
         self._open[tag] += 1
         self._links += tag == "a"
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._end_text()
         if self._open[tag]:
             while self._end_element() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def add_text(self, data: str) -> None:
         if self._stack[-1].is_shown:
             self._parts.append(data)
             self._linked += len("".join(data.split())) if self._open["a"] else 0
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Browsers take ``<![`` for the start of a comment, where the inherited method may raise an error."""
-        return self.parse_bogus_comment(start, report)
-
     def tokens(self) -> list[Token]:
         """Ends whatever is still open, and settles which blocks are furniture."""
         while len(self._stack) > 1:

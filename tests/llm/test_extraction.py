@@ -3,6 +3,7 @@
 import html
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import pytest
@@ -148,13 +149,23 @@ def test_an_empty_table_gives_no_rows(spark):
         ("<div><section><p>First part.</section><section><p>Last part.</section></div>", ["First part.", "Last part."]),
         ("<table><tr><td><a>Home</a> | <a>News</a><td><p>In a cell.<p>More.</table>", ["In a cell.", "More."]),
         (f"<![if x]><![odd]><p>&#{'9' * 5_000};</div></p>", ["\N{REPLACEMENT CHARACTER}"]),
+        ("""<p title="a>b" lang='>'>One < two<br/>three<a href=/>.</a><span hidden/>!""", ["One < two three.!"]),
+        ("<SCRIPT>a='</scripts>'</SCRIPT ><!--><p>Kept.<!-- a > b --!><?x y?><p CLASS = ad>No", ["Kept."]),
+        ('<p>Cut off in a <a href="http://a.exa', ["Cut off in a"]),
     ],
-    ids=range(10),
+    ids=range(13),
 )
 def test_a_page_on_its_own_is_judged_by_its_markup(markup, blocks):
     assert alone(markup) == blocks
 
 
+@pytest.mark.parametrize("unclosed", ["<a ", "<a b='", '<a b="c ', "<!--", "<!-- >", "</", "<?", "<![", "<script>"])
+def test_markup_that_is_never_closed_is_read_once(unclosed):
+    started = time.process_time()
+    assert alone("<p>The article." + unclosed * 200_000) == ["The article."]
+    assert time.process_time() - started < 10
+
+
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
 @given(st.lists(st.sampled_from("<p>,</p>,<div>,</div>,<li>,<td>,<a>,</a>,<h1>,</body>,<nav>,<,<!,&#,x, ".split(","))))
 def test_any_markup_gives_balanced_tokens_and_trimmed_blocks(parts):
