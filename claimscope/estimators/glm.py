@@ -15,7 +15,7 @@ from claimscope.estimators.base import LABEL, WEIGHT, Fitted, RegressorParams, U
 from claimscope.functions.columns import array_literal
 from claimscope.models.families import FAMILIES, Family, family_of
 from claimscope.models.newton import DESIGN_COLUMNS, INTERCEPT_SLOT, MAX_STEPS, TOLERANCE, Fit, fit_sparse
-from claimscope.operators.layout import Layout
+from claimscope.operators.layout import Layout, working_column
 
 # A share of exactly 0 or 1 throughout would send the intercept to infinity.
 _SHARE_MARGIN = 1e-9
@@ -78,8 +78,9 @@ class RidgeGLMModel(Fitted, Model, _GLMParams):
     def _transform(self, dataset: DataFrame) -> DataFrame:
         rows, indicators = self.layout.unpack(dataset, self.getFeaturesCol()), f"{self.intercept!r}D"
         for block in self.layout.blocks:
-            rows = block.attach(rows, self.solution.coefficients, "coefficient", f"_{block.name}_term")
-            indicators += f" + coalesce(_{block.name}_term, 0D)"
+            term = working_column(block.name, "term")
+            rows = block.attach(rows, self.solution.coefficients, "coefficient", term)
+            indicators += f" + coalesce({term}, 0D)"
         terms = f"zip_with(_indices, _values, (slot, value) -> get(_slopes, slot - {self.layout.first_number}) * value)"
         linear = F.expr(f"aggregate({terms}, {indicators}, (total, term) -> total + coalesce(term, 0D))")
         rows = rows.withColumn("_slopes", array_literal(self.slopes, "double")).withColumn("_linear", linear)

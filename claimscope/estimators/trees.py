@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from claimscope import policy
 from claimscope.estimators.base import LABEL, WEIGHT, Fitted, RegressorParams, Unfitted, parameter
 from claimscope.functions.numeric import weighted_mean
-from claimscope.operators.layout import Block, Layout
+from claimscope.operators.layout import Block, Layout, working_column
 from claimscope.sources.scratch import checkpoint, materialize
 
 # The columns that MLlib's model reads and writes.
@@ -47,15 +47,16 @@ class TreeInput(NamedTuple):
 
 
 def tree_inputs(layout: Layout, own_inputs: int) -> list[TreeInput]:
-    """The inputs in order. Their SQL reads each block's index and ``_<name>_grade``, and ``_<number>_value``."""
+    """The inputs in order. Their SQL reads working columns: a block's index and grade, and a number's value."""
     inputs = []
     for block in layout.blocks:
         for at, slot in enumerate(block.slots[:own_inputs]):
             inputs.append(TreeInput(block.name, "indicator", slot, f"double({block.index_column} <=> {at})"))
         if block.width > own_inputs:
-            inputs.append(TreeInput(block.name, "bundle", None, f"coalesce(_{block.name}_grade, {NEUTRAL_GRADE}D)"))
+            grade = working_column(block.name, "grade")
+            inputs.append(TreeInput(block.name, "bundle", None, f"coalesce({grade}, {NEUTRAL_GRADE}D)"))
     numbers = enumerate(layout.numbers, layout.first_number)
-    return inputs + [TreeInput(name, "number", slot, f"_{name}_value") for slot, name in numbers]
+    return inputs + [TreeInput(name, "number", slot, working_column(name, "value")) for slot, name in numbers]
 
 
 class _TreeParams(RegressorParams, HasMaxIter, HasSeed):
@@ -71,9 +72,9 @@ class _TreeParams(RegressorParams, HasMaxIter, HasSeed):
         own_inputs = self.getOrDefault(self.ownInputs)
         for block in layout.blocks:
             if block.width > own_inputs:
-                unpacked = block.attach(unpacked, grades, "grade", f"_{block.name}_grade")
+                unpacked = block.attach(unpacked, grades, "grade", working_column(block.name, "grade"))
         numbers = (
-            f"coalesce(get(_values, int(array_position(_indices, {slot})) - 1), 0D) AS _{name}_value"
+            f"coalesce(get(_values, int(array_position(_indices, {slot})) - 1), 0D) AS {working_column(name, 'value')}"
             for slot, name in enumerate(layout.numbers, layout.first_number)
         )
         inputs = F.expr(f"array({', '.join(own.sql for own in tree_inputs(layout, own_inputs))})")

@@ -2,6 +2,7 @@
 
 import json
 import operator
+import re
 from collections.abc import Iterable
 from functools import reduce
 from typing import Any
@@ -16,6 +17,16 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column's name as SQL and ``col`` take it, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def plain_name(name: str) -> str:
+    """A name that needs no quotes behind an underscore. Each character that would is spelled as its code point."""
+    return re.sub("[^0-9A-Za-z_]", lambda odd: f"_{ord(odd[0]):x}_", name)
+
+
 def array_literal(values: Iterable[Any], element_type: str) -> Column:
     """A constant array. Unlike ``lit``, it takes one call to the JVM however long it is."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from claimscope import policy
-from claimscope.functions.columns import ColumnOrName, as_column
+from claimscope.functions.columns import ColumnOrName, as_column, quoted
 from claimscope.functions.numeric import quotient
 
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
@@ -15,12 +15,12 @@ _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
 
 def weekend_flag_sql(day: str, weekend: Sequence[int] = policy.WEEKEND_DAYS) -> str:
     """1 on a weekend day, else 0, also for a null date. It is SQL so that a model can store it."""
-    return _flag_sql(f"dayofweek(`{day}`)", weekend)
+    return _flag_sql(f"dayofweek({quoted(day)})", weekend)
 
 
 def winter_flag_sql(day: str, winter: Sequence[int] = policy.WINTER_MONTHS) -> str:
     """1 in a winter month, else 0, also for a null date."""
-    return _flag_sql(f"month(`{day}`)", winter)
+    return _flag_sql(f"month({quoted(day)})", winter)
 
 
 def _flag_sql(part: str, values: Sequence[int]) -> str:

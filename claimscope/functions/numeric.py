@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import ColumnOrName, as_column
+from claimscope.functions.columns import ColumnOrName, as_column, quoted
 
 
 def is_finite(value: ColumnOrName) -> Column:
@@ -35,7 +35,7 @@ def finite_or_null(value: ColumnOrName) -> Column:
 
 def finite_or_null_sql(name: str) -> str:
     """The same as SQL, for a column of any type that has a value as a double."""
-    return f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), NULL)"
+    return f"if(abs(double({quoted(name)})) < double('inf'), double({quoted(name)}), NULL)"
 
 
 def positive_or_null(value: ColumnOrName) -> Column:

@@ -20,6 +20,9 @@ from claimscope.operators.features import Encoding, calendar_features, fit_featu
 from claimscope.operators.layout import FEATURES
 from claimscope.sources.scratch import materialize
 
+# What ``summarise`` tells of a cell.
+CELL_COLUMNS = (WEIGHT, LABEL, "variance", "lowest", "highest")
+
 
 def is_usable() -> Column:
     """A Gamma model needs a cost above zero, and a feature vector needs a store age."""

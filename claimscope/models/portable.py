@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 
 from claimscope.estimators import BundledTreesModel, RidgeGLMModel
 from claimscope.estimators.trees import NEUTRAL_GRADE, TREE_INPUTS, TREE_SUM
+from claimscope.functions.columns import quoted
 from claimscope.functions.numeric import finite_or_null_sql
 from claimscope.models.severity import PREDICTION, FittedModel
 from claimscope.operators.features import Encoding
-from claimscope.operators.layout import FEATURES, Block
+from claimscope.operators.layout import FEATURES, Block, working_column
 
 # MLlib names slots after their categories and takes no empty name, so it sees every category behind this.
 _MARK = "="
@@ -26,7 +27,7 @@ def portable_pipeline(model: FittedModel) -> PipelineModel:
     """``model.score`` in Spark's stages alone. It also adds the derived predictors and the sparse ``features``."""
     layout = model.encoding.layout
     raw = model.encoding.vocabulary.sparkSession.range(0)
-    raw = raw.selectExpr(*(f"cast(NULL AS {kind}) AS {name}" for name, kind in layout.inputs.items()))
+    raw = raw.selectExpr(*(f"cast(NULL AS {kind}) AS {quoted(name)}" for name, kind in layout.inputs.items()))
     stages = _encoder(model.encoding, raw)
     if isinstance(model.regressor, RidgeGLMModel):
         value = model.regressor.chosen_family().mean.format(_linear_sql(model.regressor))
@@ -43,9 +44,10 @@ def _encoder(encoding: Encoding, raw: DataFrame) -> list[Transformer]:
     """The stages up to ``features``. A null or unseen category gets the index after the last."""
     layout = encoding.layout
     blocks = [block for block in layout.blocks if block.width]
-    marked = {f"_{block.name}_marked": f"concat('{_MARK}', string({block.name}))" for block in blocks}
-    numbers = {f"_{name}_value": f"coalesce({finite_or_null_sql(name)}, 0D)" for name in layout.numbers}
-    stages, indicators = [_adding(layout.derived, marked | numbers)], [f"_{block.name}_block" for block in blocks]
+    marked = {working_column(own.name, "marked"): f"concat('{_MARK}', string({quoted(own.name)}))" for own in blocks}
+    numbers = {working_column(name, "value"): f"coalesce({finite_or_null_sql(name)}, 0D)" for name in layout.numbers}
+    indicators = [working_column(block.name, "block") for block in blocks]
+    stages = [_adding(layout.derived, marked | numbers)]
     if blocks:
         categories = encoding.vocabulary.select("slot", "category").toArrow().sort_by("slot")["category"].to_pylist()
         labels = [[_MARK + categories[slot] for slot in block.slots] for block in blocks]
@@ -59,7 +61,7 @@ def _encoder(encoding: Encoding, raw: DataFrame) -> list[Transformer]:
 def _linear_sql(glm: RidgeGLMModel) -> str:
     values = _by_slot(glm.solution.coefficients, "coefficient", glm.layout.size, 0.0)
     indicators = [_lookup_sql(block, values, 0.0) for block in glm.layout.blocks if block.width]
-    numbers = [f"{slope!r}D * _{name}_value" for name, slope in zip(glm.layout.numbers, glm.slopes)]
+    numbers = [f"{slope!r}D * {working_column(name, 'value')}" for name, slope in zip(glm.layout.numbers, glm.slopes)]
     return " + ".join([f"{glm.intercept!r}D", *indicators, *numbers])
 
 
@@ -68,7 +70,7 @@ def _tree_stages(trees: BundledTreesModel) -> list[Transformer]:
     if bundled:
         values = _by_slot(trees.grades, "grade", trees.layout.size, NEUTRAL_GRADE)
         blocks = (block for block in trees.layout.blocks if block.name in bundled)
-        grades = {f"_{block.name}_grade": _lookup_sql(block, values, NEUTRAL_GRADE) for block in blocks}
+        grades = {working_column(block.name, "grade"): _lookup_sql(block, values, NEUTRAL_GRADE) for block in blocks}
     inputs = {f"_input_{at}": own.sql for at, own in enumerate(trees.inputs)}
     return [_adding(grades, inputs), VectorAssembler(inputCols=list(inputs), outputCol=TREE_INPUTS), trees.booster]
 
@@ -77,7 +79,8 @@ def _adding(*layers: Mapping[str, str]) -> Transformer:
     """A stage that adds columns from SQL. Each layer may use those before it."""
     source = "__THIS__"
     for columns in layers:
-        source = f"(SELECT {', '.join(['*', *map(' AS '.join, zip(columns.values(), columns))])} FROM {source})"
+        added = (f"{sql} AS {quoted(name)}" for name, sql in columns.items())
+        source = f"(SELECT {', '.join(['*', *added])} FROM {source})"
     return SQLTransformer(statement=source[1:-1])
 
 

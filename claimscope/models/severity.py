@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimscope import policy
 from claimscope.estimators import BundledTrees, BundledTreesModel, RidgeGLM, RidgeGLMModel
+from claimscope.functions.columns import quoted
 from claimscope.models.cells import LABEL, WEIGHT, TrainingSet
 from claimscope.models.linear import named_terms
 from claimscope.models.newton import MAX_STEPS
@@ -67,12 +68,13 @@ class FittedModel:
             encode = self.encoding.fields if type(self.regressor) in _KINDS else self.encoding.vectors
             predicted = self.regressor.transform(encode(rows, missing_as_zero=True))
             value = F.when(F.expr(self.encoding.layout.has_numbers_sql), F.col(PREDICTION))
-        return predicted.select(*rows.columns, value).toDF(*frame.columns, output)
+        return predicted.select(*map(quoted, rows.columns), value).toDF(*frame.columns, output)
 
     def score(self, claims: DataFrame, output: str = PREDICTION) -> DataFrame:
         """Adds the prediction for raw claims, in a batch or a stream; null without a store age."""
         derived = {name: F.expr(sql) for name, sql in self.encoding.layout.derived.items()}
-        return self.predict(claims.withColumns(derived), output).select(*claims.drop(output).columns, output)
+        predicted = self.predict(claims.withColumns(derived), output)
+        return predicted.select(*map(quoted, [*claims.drop(output).columns, output]))
 
     def _setting(self, name: str) -> int | None:
         return self.regressor.getOrDefault(name) if self.regressor.hasParam(name) else None

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimscope.functions.columns import first_match
+from claimscope.functions.columns import first_match, quoted
 from claimscope.models.severity import FittedModel
 from claimscope.sources.schemas import Schema, as_ddl, require_columns
 from claimscope.sources.tables import small_table
@@ -49,8 +49,7 @@ def check_signature(frame: DataFrame, fields: DataFrame) -> DataFrame:
     types = dict(frame.dtypes)
     named = fields.where(F.col("column_name").isin(list(types))).select("column_name").distinct()
     names = [row.column_name for row in named.collect()]
-    quoted = ["`" + name.replace("`", "``") + "`" for name in names]
-    rows, *filled = frame.agg(F.count("*"), *(F.count(name) for name in quoted)).first()
+    rows, *filled = frame.agg(F.count("*"), *(F.count(quoted(name)) for name in names)).first()
     found = small_table(
         frame.sparkSession,
         [(name, types[name], rows - count) for name, count in zip(names, filled)],

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from claimscope import policy
-from claimscope.functions.columns import any_of, first_match
+from claimscope.functions.columns import any_of, first_match, quoted
 from claimscope.functions.dates import weekend_flag_sql, winter_flag_sql
 from claimscope.functions.vectors import as_vector, sparse_fields
 from claimscope.operators.bands import rank_by_bands
@@ -49,13 +49,13 @@ def calendar_features(
     winter: Sequence[int] = policy.WINTER_MONTHS,
 ) -> DataFrame:
     """Adds ``incident_month``, ``day_of_week`` (1 is Sunday), ``is_weekend`` and ``is_winter``."""
-    parts = {"incident_month": f"month(`{date}`)", "day_of_week": f"dayofweek(`{date}`)"}
+    parts = {"incident_month": f"month({quoted(date)})", "day_of_week": f"dayofweek({quoted(date)})"}
     return calendar_flags(derive(frame, parts, [date]), date, weekend, winter)
 
 
 def count_categories(frame: DataFrame, columns: Sequence[str], weight: str | None = None) -> DataFrame:
     """The ``claims`` that hold each non-null ``category``, as text, of each ``feature``, in one pass over the rows."""
-    pairs = F.array(*(F.struct(F.lit(name), F.col(name).cast("string").alias("category")) for name in columns))
+    pairs = F.array(*(F.struct(F.lit(name), F.col(quoted(name)).cast("string").alias("category")) for name in columns))
     values = F.inline(pairs.cast("array<struct<feature:string,category:string>>"))
     return (
         frame.select(values, (F.col(weight) if weight else F.lit(1)).alias("claims"))
@@ -117,7 +117,7 @@ class Encoding:
         for block in self.layout.blocks:
             places = (f"slot - {block.start} AS {name}" for name in ("place", block.index_column))
             own = self.vocabulary.where(block.holds_sql()).selectExpr("category AS key", *places)
-            frame = look_up(frame, f"string(`{block.name}`)", own, block.width, block.longest)
+            frame = look_up(frame, f"string({quoted(block.name)})", own, block.width, block.longest)
         return frame
 
     def index(self, column: str) -> Column:
@@ -133,7 +133,7 @@ class Encoding:
 
     def has_unseen(self) -> Column:
         """Whether any category column holds a value, other than null, that the vocabulary lacks."""
-        return any_of(F.isnotnull(block.name) & F.isnull(block.index_column) for block in self.layout.blocks)
+        return any_of(F.isnotnull(quoted(block.name)) & F.isnull(block.index_column) for block in self.layout.blocks)
 
     def _encoded(self, frame: DataFrame, vector: Column, output: str, missing_as_zero: bool) -> DataFrame:
         vector = vector if missing_as_zero else F.when(F.expr(self.layout.has_numbers_sql), vector)

@@ -8,6 +8,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimscope.functions.columns import plain_name
 from claimscope.functions.numeric import finite_or_null_sql
 from claimscope.functions.vectors import fields_of, nonzero_slots
 from claimscope.operators.joins import look_up
@@ -16,6 +17,11 @@ from claimscope.operators.joins import look_up
 FEATURES = "features"
 
 
+def working_column(predictor: str, role: str) -> str:
+    """The name of a column that holds something about a predictor while rows are encoded or scored."""
+    return f"_{plain_name(predictor)}_{role}"
+
+
 class Block(NamedTuple):
     """The indicators of one column, commonest first. ``longest`` is the most bytes that one of its categories has."""
 
@@ -31,7 +37,7 @@ class Block(NamedTuple):
     @property
     def index_column(self) -> str:
         """The working column with a row's place in the block, null if it sets no indicator."""
-        return f"_{self.name}_index"
+        return working_column(self.name, "index")
 
     def holds_sql(self, slot: str = "slot") -> str:
         return f"{slot} >= {self.start} AND {slot} < {self.start + self.width}"

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StringType, TimestampNTZType
 
 from claimscope import policy
-from claimscope.functions.columns import all_of
+from claimscope.functions.columns import all_of, plain_name, quoted
 from claimscope.functions.numeric import is_finite
-from claimscope.models.cells import is_usable
-from claimscope.models.holdout import Holdout
+from claimscope.models.cells import CELL_COLUMNS, is_usable
+from claimscope.models.holdout import SUBSET, Holdout
 from claimscope.models.registry import ModelRegistry, Run, StoredModel, now
 from claimscope.models.severity import PREDICTION, fit_gbt
-from claimscope.operators.features import calendar_flags
+from claimscope.operators.features import calendar_flags, derive
+from claimscope.operators.layout import FEATURES
 from claimscope.sources.schemas import SchemaError
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import open_table, small_table
@@ -21,6 +22,9 @@ from claimscope.sources.tables import open_table, small_table
 EQUIPMENT_MODEL = "claims_with_equipment"
 EQUIPMENT_INPUTS = ("brand", "claim_type", "fryer_model", "incident_date", "region", "store_age_years")
 
+# Training has columns of its own under these names.
+_TAKEN = {*CELL_COLUMNS, SUBSET, FEATURES}
+
 _OFFER_SCHEMA = (
     "offer string, train_rows bigint, signature_inputs array<string>, signature_outputs array<string>, "
     "faults array<string>, scored_rows bigint, mean_prediction double"
@@ -58,25 +62,32 @@ def register_on_inputs(source: str, warehouse: Warehouse, inputs: Sequence[str],
 def with_store_columns(rows: DataFrame, stores: DataFrame, wanted: Sequence[str]) -> DataFrame:
     """Adds those of the ``wanted`` columns that only the stores have; null for an unknown store."""
     added = [name for name in wanted if name in stores.columns and name not in rows.columns]
-    return rows.join(stores.select("store_id", *added), "store_id", "left") if added else rows
+    return rows.join(stores.select("store_id", *map(quoted, added)), "store_id", "left") if added else rows
 
 
 def as_predictors(claims: DataFrame, inputs: Sequence[str]) -> tuple[DataFrame, list[str], list[str]]:
     """The claims that have all numbers, and the names of the categories and the numbers that some columns give.
 
     Text and keys are categories, a date gives a weekend and a winter flag, and other numbers enter as they are.
+    A column whose name is taken, or needs quotes, enters under another. The signature still asks for its own.
     """
     categories, numbers, types = [], [], {column.name: column.dataType for column in claims.schema}
     for name in dict.fromkeys(inputs):
         if name == policy.COST or name not in types:
             raise SchemaError(f"{name} cannot be an input: it is {'the label' if name in types else 'missing'}")
+        if name.lower() == PREDICTION:
+            raise SchemaError(f"{name} cannot be an input: it is the model's output")
+        predictor = name
+        if name.lower() in _TAKEN or plain_name(name) != name:
+            predictor = f"input_{plain_name(name)}"
+            claims = derive(claims, {predictor: quoted(name)}, [name])
         if isinstance(types[name], StringType) or name.endswith("_id"):
-            categories.append(name)
+            categories.append(predictor)
         elif isinstance(types[name], DateType | TimestampNTZType):
-            numbers += [f"{name}_is_weekend", f"{name}_is_winter"]
+            numbers += [f"{predictor}_is_weekend", f"{predictor}_is_winter"]
             claims = calendar_flags(claims, name, names=numbers[-2:])
         elif isinstance(types[name], NumericType | BooleanType):
-            numbers.append(name)
+            numbers.append(predictor)
         else:
             raise SchemaError(f"{name} cannot be an input: no predictor is made of {types[name].simpleString()}")
     return claims.where(all_of(is_finite(F.col(name).cast("double")) for name in numbers)), categories, numbers
@@ -94,7 +105,7 @@ def score_offers(stored: StoredModel, offers: Mapping[str, DataFrame], warehouse
     for offer, notices in offers.items():
         faults, outcome = signature.faults(notices), (0, None)
         if not faults:
-            scored = stored.score(notices.select("notice_id", *signature.inputs).distinct())
+            scored = stored.score(notices.select("notice_id", *map(quoted, signature.inputs)).distinct())
             predictions = warehouse.table(f"{offer}_predictions").replace(scored.select("notice_id", PREDICTION))
             outcome = predictions.agg(F.count(PREDICTION), F.avg(PREDICTION)).first()
         described = (sorted(map(":".join, own.items())) for own in (signature.inputs, signature.outputs, faults))

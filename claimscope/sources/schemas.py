@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from claimscope.functions.columns import quoted
+
 Schema = Mapping[str, str]
 
 _SITE = {"store_id": "bigint", "brand": "string", "region": "string", "store_age_years": "int"}
@@ -97,7 +99,7 @@ class SchemaError(ValueError):
 
 
 def as_ddl(schema: Schema) -> str:
-    return ", ".join(f"{name} {data_type}" for name, data_type in schema.items())
+    return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
 
 
 def require_columns(frame: DataFrame, schema: Schema, what: str) -> None:

@@ -4,13 +4,15 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import MaxAbsScaler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from claimscope import policy
+from claimscope.estimators import BundledTrees, RidgeGLM, SlotEncoder
 from claimscope.jobs import JOBS
+from claimscope.models.cells import is_usable
 from claimscope.models.registry import ModelRegistry
 from claimscope.plans.lifecycle import inputs
 from claimscope.sources.schemas import SchemaError
@@ -102,10 +104,49 @@ def test_the_signature_follows_the_chosen_columns(spark, planted_book, warehouse
     assert (bare.signature_inputs, bare.scored_rows) == (["initial_reserve:double", "store_id:bigint"], len(reserved))
 
 
-@pytest.mark.parametrize(("name", "reason"), [(policy.COST, "the label"), ("colour", "missing")])
-def test_the_label_and_unknown_columns_are_no_inputs(spark, planted_book, name, reason):
+def test_inputs_may_have_any_names(spark, planted_book, warehouse, tmp_path):
+    names = {"claim_type": "type.of `claim`", "incident_date": "día 1", "store_age_years": "claims", "brand": "subset"}
+    copies, source = {name: F.col(original) for original, name in names.items()}, str(tmp_path)
+    claims = load(spark, planted_book, "claims").where(is_usable()).withColumns(copies)
+    claims.write.parquet(f"{source}/claims.parquet")
+    load(spark, planted_book, "stores").write.parquet(f"{source}/stores.parquet")
+    stored = inputs.register_on_inputs(source, warehouse, list(names.values()), "renamed")
+    assert stored.signature.inputs == dict(zip(names.values(), ["string", "date", "int", "string"]))
+    assert stored.signature.faults(claims.withColumn("día 1", F.lit(1))) == {"día 1": "wrong_type"}
+
+    exported = PipelineModel.load(ModelRegistry(warehouse).export("renamed", 1))
+    scored = exported.transform(stored.model.score(claims, "own"))
+    cost, own, portable = np.array(scored.select(policy.COST, "own", "prediction").collect()).T
+    assert own == pytest.approx(portable) and rmse(cost, own) < 0.7 * cost.std()
+
+
+@pytest.mark.parametrize("regressor", [RidgeGLM(), BundledTrees(maxIter=2, ownInputs=1)], ids=["glm", "gbt"])
+def test_the_names_of_a_pipeline_s_predictors_change_no_prediction(spark, planted_book, regressor):
+    def predicted(category, number):
+        claims = load(spark, planted_book, "claims").where(is_usable()).withColumn("label", F.col(policy.COST))
+        claims = claims.withColumnsRenamed({"claim_type": category, "store_age_years": number})
+        model = Pipeline(stages=[SlotEncoder(categoryCols=[category], numberCols=[number]), regressor]).fit(claims)
+        return rows_of(model.transform(claims), "claim_id", "prediction")
+
+    assert_same_rows(predicted("type.of `claim`", "age (years)"), predicted("category", "slot"))
+
+
+@pytest.mark.parametrize(("categories", "numbers"), [([], ["is_litigated"]), (["is_litigated"], [])])
+def test_one_number_or_one_category_alone_gives_the_means_of_its_groups(spark, planted_book, categories, numbers):
+    claims = load(spark, planted_book, "claims").where(is_usable() & F.col("is_litigated").isin(0, 1))
+    means = dict(claims.groupBy("is_litigated").avg(policy.COST).collect())
+    encoded = SlotEncoder(categoryCols=categories, numberCols=numbers).fit(claims).transform(claims)
+    for regressor in RidgeGLM(regParam=0.0), BundledTrees(maxIter=1):
+        predicted = regressor.setParams(labelCol=policy.COST).fit(encoded).transform(encoded)
+        assert dict(predicted.select("is_litigated", "prediction").distinct().collect()) == pytest.approx(means)
+
+
+@pytest.mark.parametrize(
+    ("name", "reason"), [(policy.COST, "the label"), ("colour", "missing"), ("prediction", "output")]
+)
+def test_the_label_the_output_and_unknown_columns_are_no_inputs(spark, planted_book, name, reason):
     with pytest.raises(SchemaError, match=reason):
-        inputs.as_predictors(load(spark, planted_book, "claims"), [name])
+        inputs.as_predictors(load(spark, planted_book, "claims").withColumn("prediction", F.lit(1.0)), [name])
 
 
 def test_published_nodes_hold_the_counts_and_residuals_of_their_claims(spark, book):
