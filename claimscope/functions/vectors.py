@@ -1,8 +1,13 @@
 """Building and reading MLlib vectors at a cost that follows their non-zero slots."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from claimscope.functions.columns import ColumnOrName
 
@@ -12,13 +17,30 @@ def sparse_fields(size: int, indices: str, values: str) -> Column:
     return F.expr(f"named_struct('type', 0Y, 'size', {size}, 'indices', {indices}, 'values', {values})")
 
 
-def as_vector(fields: Column) -> Column:
-    """The MLlib vector with these fields.
+def sparse_vector(size: int, indicators: Sequence[str], numbers: Sequence[str]) -> Column:
+    """An MLlib vector, from the SQL for the rising slots that are 1 (null for none) and for the last slots' values.
 
     Spark has no cast from a vector's fields to its type, and MLlib's own stages describe every slot on the driver.
-    So the fields pass through an Arrow function that does nothing, which is four times as fast as by way of JSON.
+    So an Arrow function builds it. It takes flat columns, which Spark hands over faster than arrays.
     """
-    return F.arrow_udf(lambda unchanged: unchanged, VectorUDT())(fields)
+    kind, split = to_arrow_type(VectorUDT()), len(indicators)
+
+    def build(sizes: pa.Array, *columns: pa.Array) -> pa.Array:
+        slots = np.tile(np.arange(size - len(columns), size, dtype=np.int32), (len(sizes), 1))
+        values = np.empty(slots.shape)
+        for at, column in enumerate(columns):
+            if at < split:
+                slots[:, at], column = column.fill_null(0).to_numpy(), column.is_valid()
+            values[:, at] = column.to_numpy(zero_copy_only=False)
+        is_set = values != 0
+        offsets = np.append(0, is_set.sum(axis=1).cumsum())
+        lists = (
+            pa.ListArray.from_arrays(offsets, entries[is_set], kind.field(name).type)
+            for name, entries in {"indices": slots, "values": values}.items()
+        )
+        return pa.StructArray.from_arrays([np.zeros(len(sizes), np.int8), sizes, *lists], fields=list(kind))
+
+    return F.arrow_udf(build, VectorUDT())(F.lit(size), *map(F.expr, [*indicators, *numbers]))
 
 
 def fields_of(frame: DataFrame, column: str) -> Column:

@@ -14,7 +14,7 @@ from claimscope.functions.numeric import is_positive
 from claimscope.models.cells import WEIGHT, TrainingSet, summarise, usable_claims
 from claimscope.models.severity import STANDARD_FITS, FittedModel
 from claimscope.operators.features import Encoding, fit_features
-from claimscope.operators.joins import join_groups
+from claimscope.operators.joins import join_groups_by_hash
 from claimscope.operators.layout import FEATURES
 from claimscope.operators.sampling import assign_cohort
 from claimscope.sources.scratch import materialize
@@ -94,7 +94,7 @@ class Holdout:
         cells = subset(self.cells, "test").select(*self.predictors)
         for name, model in models.items():
             cells = model.predict(cells, name)
-        predicted = join_groups(self.test_claims, materialize(cells), self.predictors)
+        predicted = join_groups_by_hash(self.test_claims, materialize(cells), self.predictors)
         return predicted.select("claim_id", policy.COST, *models)
 
     def test_errors(self, *models: FittedModel) -> list[Errors]:

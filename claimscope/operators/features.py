@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 from claimscope import policy
 from claimscope.functions.columns import any_of, first_match, quoted
 from claimscope.functions.dates import weekend_flag_sql, winter_flag_sql
-from claimscope.functions.vectors import as_vector, sparse_fields
+from claimscope.functions.vectors import sparse_fields, sparse_vector
 from claimscope.operators.bands import rank_by_bands
 from claimscope.operators.joins import look_up
 from claimscope.operators.layout import FEATURES, Block, Layout
@@ -100,7 +100,7 @@ class Encoding:
 
     def vectors(self, frame: DataFrame, output: str = FEATURES, missing_as_zero: bool = False) -> DataFrame:
         """Adds sparse MLlib vectors. A row with a number that is not finite gets null, unless ``missing_as_zero``."""
-        vector = as_vector(sparse_fields(self.layout.size, *self.layout.entries_sql))
+        vector = sparse_vector(self.layout.size, *self.layout.predictors_sql)
         return self._encoded(frame, vector, output, missing_as_zero)
 
     def fields(self, frame: DataFrame, output: str = FEATURES, missing_as_zero: bool = False) -> DataFrame:

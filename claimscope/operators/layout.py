@@ -104,11 +104,17 @@ class Layout:
         """Whether all of a row's numbers are finite."""
         return " AND ".join(f"isnotnull({finite_or_null_sql(name)})" for name in self.numbers) or "true"
 
+    @property
+    def predictors_sql(self) -> tuple[list[str], list[str]]:
+        """The slot that a row sets in each block, null for none, and each of its numbers, 0 unless it is finite."""
+        indicators = [f"{own.index_column} + {own.start}" for own in self.blocks]
+        return indicators, [f"coalesce({finite_or_null_sql(name)}, 0D)" for name in self.numbers]
+
     @property
     def entries_sql(self) -> tuple[str, str]:
         """The indices and the values of a row's non-zero slots, from its numbers and each ``index_column``."""
-        numbers = (f"coalesce({finite_or_null_sql(name)}, 0D)" for name in self.numbers)
-        pairs = [(f"{own.index_column} + {own.start}", f"double(isnotnull({own.index_column}))") for own in self.blocks]
+        indicators, numbers = self.predictors_sql
+        pairs = [(slot, f"double(isnotnull({own.index_column}))") for slot, own in zip(indicators, self.blocks)]
         pairs += enumerate(numbers, self.first_number)
         indices = ", ".join(f"if({value} != 0, {slot}, -1)" for slot, value in pairs)
         values = ", ".join(value for _, value in pairs)

@@ -7,8 +7,11 @@ That is what stops a late, older revision from undoing a newer one or reviving t
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from claimscope.functions.id_sets import in_mask_sql, mask_sql, run_sql
 from claimscope.operators.keys import latest_per_key, newer_than_stored
+from claimscope.sources.scratch import materialize
 
 VERSION = ("changed_at", "revision_id")
 
@@ -25,8 +28,18 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def revised_book(claims: DataFrame, revisions: DataFrame) -> DataFrame:
     """The claims as they stand after all revisions: replaced, added or withdrawn."""
-    untouched = claims.join(revisions.select("claim_id").distinct(), "claim_id", "anti")
-    return untouched.unionByName(current_rows(latest_revisions(revisions)).select(claims.columns))
+    revised = current_rows(latest_revisions(revisions)).select(claims.columns)
+    return _untouched(claims, revisions).unionByName(revised)
+
+
+def _untouched(claims: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The claims without a revision. Neighbouring numbers stay together, also where the join takes a shuffle."""
+    if not all(isinstance(frame.schema["claim_id"].dataType, IntegralType) for frame in (claims, revisions)):
+        return claims.join(revisions.select("claim_id").distinct(), "claim_id", "anti")
+    run = run_sql("claim_id")
+    masks = materialize(revisions.groupBy(F.expr(f"{run} AS _run")).agg(F.expr(f"{mask_sql('claim_id')} AS _mask")))
+    untouched = claims.join(masks, F.expr(f"{run} = _run AND {in_mask_sql('claim_id', '_mask')}"), "anti")
+    return untouched.select("claim_id", *claims.drop("claim_id").columns)
 
 
 def unapplied_revisions(revisions: DataFrame, stored: DataFrame) -> DataFrame:

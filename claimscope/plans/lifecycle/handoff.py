@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope import policy
+from claimscope.execution import concurrently
+from claimscope.functions.id_sets import mask_sql, run_sql
+from claimscope.functions.numeric import finite_or_null_sql
 from claimscope.models.feature_table import FeatureTable
 from claimscope.models.holdout import Holdout
 from claimscope.operators.revisions import revised_book
@@ -11,13 +14,18 @@ from claimscope.plans.training.bakeoff import LIFT_TABLE, run_bakeoff
 from claimscope.sources.stored import Warehouse
 from claimscope.sources.tables import load, small_table
 
-_PER_CLAIM = f"count(DISTINCT claim_id), sum(if(abs({policy.COST}) < double('inf'), {policy.COST}, NULL))"
+# Distinct claims are counted in masks, since count(DISTINCT) would shuffle a row for each.
+_PER_CLAIM = (
+    "SELECT sum(table_rows), sum(bit_count(mask)), sum(cost) FROM ("
+    f"SELECT count(*) AS table_rows, {mask_sql('claim_id')} AS mask, sum({finite_or_null_sql(policy.COST)}) AS cost "
+    f"FROM {{}} GROUP BY {run_sql('claim_id')})"
+)
 
-# Each stage's table, and the SQL for the claims and the cost that it covers.
+# Each stage's table, and the SQL for its rows and for the claims and the cost that it covers.
 _STAGES = {
     "claims": ("claims", _PER_CLAIM),
     "features": ("claim_features", _PER_CLAIM),
-    "lift": (LIFT_TABLE, "sum(claims), sum(claims * avg_actual_cost)"),
+    "lift": (LIFT_TABLE, "SELECT count(*), sum(claims), sum(claims * avg_actual_cost) FROM {}"),
 }
 
 
@@ -36,9 +44,10 @@ def hand_off_named_tables(spark: SparkSession, source: str, output_dir: str | No
         vectors = spark.table(features.vectors.name)
         holdout = Holdout.of_features(vectors, features.encoding())
         run_bakeoff(holdout, holdout.fit_standard_models(), vectors.count(), warehouse)
-        for stage, (table, measures) in _STAGES.items():
-            count, covered, cost = spark.sql(f"SELECT count(*), {measures} FROM {warehouse.database}.{table}").first()
-            rows.append((load_no, stage, count, covered or 0, cost or 0.0))
+        statements = [sql.format(f"{warehouse.database}.{table}") for table, sql in _STAGES.values()]
+        totals = concurrently(spark, lambda statement: spark.sql(statement).first(), statements)
+        for stage, (count, covered, cost) in zip(_STAGES, totals):
+            rows.append((load_no, stage, count or 0, covered or 0, cost or 0.0))
     return small_table(
         spark, rows, "load_no int, stage string, table_rows bigint, claims_covered bigint, total_cost double"
     )
