@@ -1,5 +1,7 @@
 """Stages that know each other only by the names of catalog tables."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimscope import policy
@@ -29,6 +31,13 @@ _STAGES = {
 }
 
 
+class _Totals(NamedTuple):
+    stage: str
+    table_rows: int
+    claims_covered: int
+    total_cost: float
+
+
 def hand_off_named_tables(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Fills the catalog tables of claims, features and lift from the book, and again from the revised book.
 
@@ -41,13 +50,17 @@ def hand_off_named_tables(spark: SparkSession, source: str, output_dir: str | No
     for load_no, book in enumerate([claims, revised_book(claims, load(spark, source, "claim_revisions"))], 1):
         warehouse.table("claims").replace(book)
         store_features(spark.table(f"{warehouse.database}.claims"), warehouse)
-        vectors = spark.table(features.vectors.name)
-        holdout = Holdout.of_features(vectors, features.encoding())
-        run_bakeoff(holdout, holdout.fit_standard_models(), vectors.count(), warehouse)
-        statements = [sql.format(f"{warehouse.database}.{table}") for table, sql in _STAGES.values()]
-        totals = concurrently(spark, lambda statement: spark.sql(statement).first(), statements)
-        for stage, (count, covered, cost) in zip(_STAGES, totals):
-            rows.append((load_no, stage, count or 0, covered or 0, cost or 0.0))
+        of_claims, of_features = concurrently(spark, lambda stage: _totals(warehouse, stage), ["claims", "features"])
+        holdout = Holdout.of_features(spark.table(features.vectors.name), features.encoding())
+        run_bakeoff(holdout, holdout.fit_standard_models(), of_features.table_rows, warehouse)
+        rows += [(load_no, *totals) for totals in (of_claims, of_features, _totals(warehouse, "lift"))]
     return small_table(
         spark, rows, "load_no int, stage string, table_rows bigint, claims_covered bigint, total_cost double"
     )
+
+
+def _totals(warehouse: Warehouse, stage: str) -> _Totals:
+    """What plain SQL finds under the name of a stage's table."""
+    table, sql = _STAGES[stage]
+    count, covered, cost = warehouse.spark.sql(sql.format(f"{warehouse.database}.{table}")).first()
+    return _Totals(stage, count or 0, covered or 0, cost or 0.0)

@@ -13,7 +13,7 @@ from claimscope.jobs import JOBS
 from claimscope.models.registry import ModelRegistry
 from tests import brute_force
 from tests.brute_force import is_finite
-from tests.support import assert_same_rows, read_rows, rows_of
+from tests.support import assert_same_rows, read_rows, rows_of, write_rows
 
 
 def test_named_tables_show_each_load_whole_to_plain_sql(spark, planted_book, warehouse):
@@ -29,6 +29,30 @@ def test_named_tables_show_each_load_whole_to_plain_sql(spark, planted_book, war
     assert spark.table(f"{warehouse.database}.claims").count() == expected[3][2]
 
 
+def test_each_load_counts_its_feature_rows_once(spark, usable, warehouse, tmp_path, monkeypatch):
+    claims = usable[:300] + usable[:20]
+    odd = [claims[0] | {name: None} for name in ("claim_id", policy.COST, "store_age_years")]
+    write_rows(tmp_path, "claims", claims + odd)
+    frame_type, reads_vectors = type(spark.range(0)), []
+
+    def noting(action):
+        def run(frame):
+            reads_vectors.append(any("/claim_vectors/" in path for path in frame.inputFiles()))
+            return action(frame)
+
+        return run
+
+    for name in ("count", "collect"):
+        monkeypatch.setattr(frame_type, name, noting(getattr(frame_type, name)))
+    totals = JOBS["hand_off_named_tables"](spark, write_rows(tmp_path, "claim_revisions", []), warehouse.root)
+    assert sum(reads_vectors) == 2
+
+    assert rows_of(totals.where("stage = 'features'"), "table_rows", "claims_covered") == [(322, 300)] * 2
+    train, test = brute_force.split(claims)
+    summary = warehouse.table("bakeoff_summary").read()
+    assert rows_of(summary, "unusable_claims", "train_claims", "test_claims") == [(2, len(train), len(test))] * 2
+
+
 def test_exported_models_price_notices_from_sparse_slots(spark, planted_book, warehouse, usable):
     train, _ = brute_force.split(usable)
     slots = brute_force.slots(train)
