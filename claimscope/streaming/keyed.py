stream_incurred_totals: turn state into changes with less work per claim

Symptom: The stage that updates the state and writes out each claim's change took 46 of the stream's 65 or so JVM CPU seconds on 3 million claims.
Evidence: The plan searched a claim's versions again for the filter and for every output field; a JVM profile put a sixth of the Java samples in those array functions. All eight columns were then staged, though the sums need four.
Fix: Pick the old and the new version once, compare them afterwards, and stage only the rows and columns that the sums use.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 950 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5362 -> 3631 s, shuffle 7.79 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.59 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1066 -> 844 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -43,10 +43,12 @@ def latest_row_changes(versions: DataFrame, key: str, order: Sequence[str]) -> D
     """
     in_order = versions.select(key, *order, *versions.drop(key, *order).columns)
     history = earlier_and_arrived(_latest_in_batch(in_order, key, order), [key])
-    old, new = F.array_max("earlier"), F.array_max("arrived")
+    latest = history.select(key, F.array_max("earlier").alias("old"), F.array_max("arrived").alias("new"))
+    old, new = F.col("old"), F.col("new")
     version_of_old, version_of_new = (F.struct(*(row[name].alias(name) for name in order)) for row in (old, new))
-    signed = F.array_compact(F.array(new.withField(SIGN, F.lit(1)), old.withField(SIGN, F.lit(-1))))
-    return history.where(old.isNull() | (version_of_new > version_of_old)).select(key, F.inline(signed))
+    is_newer = old.isNull() | (version_of_new > version_of_old)
+    signed = F.stack(F.lit(2), F.when(is_newer, new), F.lit(1), F.when(is_newer, old), F.lit(-1)).alias("_row", SIGN)
+    return latest.select(key, signed).where("_row IS NOT NULL").select(key, "_row.*", SIGN)
 
 
 def _latest_in_batch(versions: DataFrame, key: str, order: Sequence[str]) -> DataFrame:

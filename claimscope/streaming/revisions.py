@@ -45,7 +45,7 @@ def stream_incurred_totals(
 
     def apply_changes(changes: DataFrame, number: int) -> None:
         amount = F.col("amount") * F.col(SIGN)
-        terms = changes.where("NOT is_deleted").select("brand", "is_open", magnitude(amount), SIGN, units(amount))
+        terms = changes.select("brand", "is_open", magnitude(amount), SIGN, units(amount))
 
         def add_terms(earlier: DataFrame) -> DataFrame:
             merged = earlier.union(terms).groupBy(*_SUM_KEY)
@@ -59,7 +59,8 @@ def stream_incurred_totals(
         _incurred(revisions, microseconds("changed_at"), F.col("revision_id"), F.col("is_deleted"))
     )
     changes = latest_row_changes(versions, "claim_id", VERSION)
-    run_batches(changes, warehouse, "incurred_totals", apply_changes, pace, "update")
+    amounts = changes.where("NOT is_deleted").select("brand", "is_open", "amount", SIGN)
+    run_batches(amounts, warehouse, "incurred_totals", apply_changes, pace, "update")
     return totals.read()
 
 

@@ -12,6 +12,7 @@ import pytest
 
 from claimscope.streaming import bursts
 from claimscope.streaming.keyed import burst_terms, latest_row_changes
+from claimscope.streaming.revisions import stream_incurred_totals
 from claimscope.streaming.runtime import STATE_SETTINGS
 from tests.support import rows_of, write_rows
 
@@ -65,6 +66,31 @@ def test_state_written_and_rows_read_follow_the_batch_and_not_the_book(run_strea
     assert len(written) == 20 and max(written.values()) < of_book / 500
 
 
+def test_a_keys_old_and_new_version_are_each_looked_for_once(spark, capsys):
+    versions = spark.range(4).selectExpr("id % 2 AS key", "id AS version", "3 * id AS amount")
+    latest_row_changes(versions, "key", ["version"]).explain()
+    assert capsys.readouterr().out.count("array_max(") == 2
+
+
+def test_incurred_totals_of_repeated_ids_and_nulls_across_batches(spark, warehouse, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    names = ("revision_id", "claim_id", "changed_at", "is_deleted", "brand", "total_claim_cost")
+    early, late = datetime(2026, 1, 1), datetime(2026, 1, 2)
+
+    def deliver(part, revisions):
+        source = write_rows(tmp_path, "claim_revisions", [dict(zip(names, row)) for row in revisions], part)
+        return stream_incurred_totals(spark, source, warehouse.root)
+
+    book = [(1, "a", 1.0), (1, "a", 1.0), (2, None, 2.0), (2, "z", 64.0), (3, "a", None), (4, "a", 4.0)]
+    write_rows(tmp_path, "claims", [dict(zip(("claim_id", "brand", "total_claim_cost"), row)) for row in book])
+    assert rows_of(deliver("empty", [])) == [("a", 3, 1, 5.0, 0.0), (None, 1, 0, 2.0, 0.0)]
+
+    revisions = [(1, 1, late, False, None, 8.0), (2, 3, None, False, "b", 16.0), (3, 4, late, None, "a", 32.0)]
+    expected = [("a", 1, 1, 0.0, 0.0), (None, 2, 0, 10.0, 0.0)]
+    assert rows_of(deliver("twice", revisions * 2)) == expected
+    assert rows_of(deliver("outdated", [*revisions, (4, 4, early, False, "a", 128.0)])) == expected
+
+
 def test_a_late_notice_changes_only_the_terms_next_to_it(run_stream):
     def notices(first_id, periods):
         return [(first_id + at, 1000, 7, period, period) for at, period in enumerate(periods)]
