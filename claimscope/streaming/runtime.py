stream_incurred_totals: stop looking up each state entry twice

Symptom: Updating the state still took 40 JVM CPU seconds for 3 million claims.
Evidence: In a JVM profile, 65 of 131 samples inside RocksDB were a second lookup that Spark makes before each write, only to count the entries for the progress report.
Fix: Turn that count off for all streams unless the session asks for it. Progress reports no longer give numRowsTotal; the README says how to get it back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 950 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5362 -> 3631 s, shuffle 7.79 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.59 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1066 -> 844 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -20,6 +20,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the entries for the progress report would take a second lookup for each one that is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

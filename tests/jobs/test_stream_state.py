@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from claimscope.streaming import bursts
+from claimscope.streaming import bursts, runtime
 from claimscope.streaming.keyed import burst_terms, latest_row_changes
 from claimscope.streaming.revisions import stream_incurred_totals
 from claimscope.streaming.runtime import STATE_SETTINGS
@@ -72,6 +72,27 @@ def test_a_keys_old_and_new_version_are_each_looked_for_once(spark, capsys):
     assert capsys.readouterr().out.count("array_max(") == 2
 
 
+@pytest.mark.parametrize(
+    "name, standard, chosen",
+    [
+        ("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false", "true"),
+    ],
+)
+def test_streams_skip_bookkeeping_per_row_unless_asked(spark, warehouse, tmp_path, configure, name, standard, chosen):
+    def setting_in(stream):
+        seen, pace = [], runtime.Pace()
+        feed = runtime.read_feed(spark, write_rows(tmp_path, "claims", [{"claim_id": 1}]), "claims", pace)
+        writer = feed.writeStream.foreachBatch(lambda batch, _: seen.append(batch.sparkSession.conf.get(name)))
+        runtime.run(writer, warehouse, stream, pace)
+        return seen
+
+    configure({name: chosen})
+    assert setting_in("chosen") == [chosen]
+    spark.conf.unset(name)
+    assert setting_in("standard") == [standard]
+    assert spark.conf.get(name, None) is None
+
+
 def test_incurred_totals_of_repeated_ids_and_nulls_across_batches(spark, warehouse, tmp_path, configure):
     configure({"spark.sql.shuffle.partitions": "2"})
     names = ("revision_id", "claim_id", "changed_at", "is_deleted", "brand", "total_claim_cost")
