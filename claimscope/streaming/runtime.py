stream_incurred_totals: stop measuring each Arrow batch after every row

Symptom: Reading 3.5 million short rows and handing them to Python took 6 JVM CPU seconds.
Evidence: In a JVM profile, more than a fifth of the Java samples were Spark adding up a batch's bytes, which it does after each row.
Fix: Streams limit Arrow batches by rows alone, unless the session sets a limit on bytes. Their rows are a few numbers and a brand, so the limit on rows was already the one that ended a batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 892 -> 950 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 5362 -> 3631 s, shuffle 7.79 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 3.60 -> 3.59 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 1066 -> 844 s, shuffle 1.30 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -24,6 +24,10 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# These streams hand Python only numbers and a brand, so Spark's limit on the rows of an Arrow batch is enough.
+# Under any limit on bytes but this highest one, Spark measures the whole batch again after each row.
+ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1)}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -91,7 +95,7 @@ def run(writer: DataStreamWriter, warehouse: Warehouse, name: str, pace: Pace) -
     """Runs a stream at its pace, keeping its progress in the warehouse beside the tables that it writes."""
     writer = writer.option("checkpointLocation", warehouse.folder(f"_streams/{name}"))
     writer = writer.trigger(processingTime=pace.every) if pace.every else writer.trigger(availableNow=True)
-    with _unless_configured(warehouse.spark, STATE_SETTINGS):
+    with _unless_configured(warehouse.spark, STATE_SETTINGS | ARROW_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -76,6 +76,7 @@ def test_a_keys_old_and_new_version_are_each_looked_for_once(spark, capsys):
     "name, standard, chosen",
     [
         ("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false", "true"),
+        ("spark.sql.execution.arrow.maxBytesPerBatch", "2147483647", "8m"),
     ],
 )
 def test_streams_skip_bookkeeping_per_row_unless_asked(spark, warehouse, tmp_path, configure, name, standard, chosen):
