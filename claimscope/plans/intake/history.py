claim_version_history: read the book and the revisions once

Symptom: Building the history of 3 million claims and 463,000 revisions read 17.8 million rows.
Evidence: Both inputs were scanned twice and the whole book was shuffled twice, at 142 MB each time. Booked rows and end marks nearly doubled the rows that went through two sorted passes and their scratch copies.
Fix: Order the revisions alone and bring in the booked rows at the end, in the same plan as the unrevised claims, so that both share one scan and one shuffle of the book. A busy claim is still spread over tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 729 -> 586 s, shuffle 4.55 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 2555 -> 2202 s, shuffle 27.40 -> 21.30 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 11.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 677 -> 505 s, shuffle 4.55 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 185 MB.

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimscope.functions.id_sets import in_mask_sql, mask_sql, run_sql
+from claimscope.operators.joins import join_groups
 from claimscope.operators.keys import latest_per_key
-from claimscope.operators.ordered import running_max, running_sum, with_running
+from claimscope.operators.ordered import running_max, running_min, running_sum, with_running
 from claimscope.sources.schemas import SCHEMAS
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
@@ -12,9 +14,6 @@ from claimscope.sources.tables import load
 
 _ATTRIBUTES = [name for name in SCHEMAS["claims"] if name != "claim_id"]
 
-# A claim's events in order: its row in the book, its revisions, and a mark that closes its last state.
-_BOOKED, _REVISED, _END = range(3)
-
 
 def claim_version_history(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Replaces ``claim_history`` with each claim's states and the period in which each one held.
@@ -25,34 +24,67 @@ def claim_version_history(spark: SparkSession, source: str, output_dir: str | No
     the same moment, the one with the highest number counts.
     """
     claims, revisions = load(spark, source, "claims"), load(spark, source, "claim_revisions")
-    revised = materialize(revisions.select("claim_id").distinct())
-    never_revised = claims.join(revised, "claim_id", "anti").withColumn("version_no", F.lit(1))
-    versions = _versions(claims.join(revised, "claim_id", "semi"), revisions, revised)
-    history = versions.unionByName(never_revised, allowMissingColumns=True)
+    changes = materialize(_changes(revisions))
+    revised, never_revised = _split_book(claims, changes)
+    history = _versions(revised, changes).unionByName(never_revised.withColumn("version_no", F.lit(1)), True)
     return Warehouse.at(spark, output_dir).table("claim_history").replace(history)
 
 
-def _versions(booked: DataFrame, revisions: DataFrame, revised: DataFrame) -> DataFrame:
-    """Looks back from each event by running aggregates, so a claim with very many revisions is spread over tasks."""
-    state, order = F.struct(*_ATTRIBUTES), ["phase", "changed_at"]
+def _changes(revisions: DataFrame) -> DataFrame:
+    """Each claim's first revision and the later ones that alter its ``state``, which is null while it is withdrawn.
+
+    Revisions see each other through running aggregates, so a claim with very many of them is spread over tasks.
+    """
     counted = latest_per_key(revisions, ["claim_id", "changed_at"], ["revision_id"])
-    counted = counted.withColumns({"phase": F.lit(_REVISED), "state": F.when(~F.col("is_deleted"), state)})
-    events = (
-        counted.select("claim_id", *order, "revision_id", "state")
-        .unionByName(booked.select("claim_id", F.lit(_BOOKED).alias("phase"), state.alias("state")), True)
-        .unionByName(revised.withColumn("phase", F.lit(_END)), True)
-    )
+    state = F.when(~F.col("is_deleted"), F.struct(*_ATTRIBUTES))
+    events = counted.select("claim_id", "changed_at", "revision_id", state.alias("state"))
+    looks = {"before": running_max(F.struct("changed_at", "state"))}
+    events = with_running(events, ["changed_at"], looks, ["claim_id"], include_current=False)
+    events = events.withColumn("is_first", F.isnull("before"))
+    return events.where("is_first OR state IS DISTINCT FROM before.state").drop("before")
+
+
+def _split_book(claims: DataFrame, changes: DataFrame) -> list[DataFrame]:
+    """The claims that have changes, and those that have none. In one plan they share the book's scan and shuffle."""
+    run = run_sql("claim_id")
+    masks = materialize(changes.groupBy(F.expr(f"{run} AS run")).agg(F.expr(f"{mask_sql('claim_id')} AS mask")))
+    # A semi join would get a filter on null ids that an anti join lacks, and with that a shuffle of its own.
+    exists = f"EXISTS (SELECT 1 FROM {{masks}} WHERE {run} = run AND {in_mask_sql('claim_id', 'mask')})"
+    return [
+        claims.sparkSession.sql(f"SELECT * FROM {{claims}} WHERE {condition}", claims=claims, masks=masks)
+        for condition in (exists, f"NOT {exists}")
+    ]
+
+
+def _version_counts(book: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each revised claim's number of ``versions``, and its ``booked`` states: one, unless it is new or booked twice.
+
+    A first revision that repeats the booked state carries that version on, and adds none.
+    """
+    first = F.min(F.struct("changed_at", "state"))["state"]
+    revised = changes.groupBy("claim_id").agg(first.alias("first"), F.count("state").alias("states"))
+    book = book.select("claim_id", F.struct(*_ATTRIBUTES).alias("state"))
+    # About one row per claim is left on each side, so aggregating before the shuffle would only take memory.
+    both = revised.unionByName(book, allowMissingColumns=True).repartition("claim_id").groupBy("claim_id")
+    booked = F.sort_array(F.collect_set("state"))
+    repeats = F.when(F.array_max(booked) == F.max("first"), 1).otherwise(0)
+    return both.agg(booked.alias("booked"), (F.size(booked) + F.max("states") - repeats).alias("versions"))
+
+
+def _versions(book: DataFrame, changes: DataFrame) -> DataFrame:
+    """The history of revised claims. A change gives the version that it starts, and the first also the booked one."""
+    looks = {"until": running_min(F.col("changed_at")), "later": running_sum(F.isnotnull("state").cast("int"))}
+    periods = with_running(changes, [F.desc("changed_at")], looks, ["claim_id"], include_current=False)
+    periods = join_groups(periods.where("is_first OR state IS NOT NULL"), _version_counts(book, changes), ["claim_id"])
 
-    previous = running_max(F.struct(*order, "revision_id", "state"))
-    events = with_running(materialize(events), order, {"before": previous}, ["claim_id"], include_current=False)
-    changes = materialize(events.where(~F.col("state").eqNullSafe(F.col("before.state"))).drop("before"))
-    looks = {"before": previous, "version_no": running_sum(F.col("state").isNotNull().cast("int"))}
-    closing = with_running(changes, order, looks, ["claim_id"], include_current=False)
-    return closing.where(F.col("before.state").isNotNull()).select(
+    last = (F.col("versions") - F.coalesce("later", F.lit(0))).cast("int")
+    numbers = F.sequence(F.when(F.col("is_first"), 1).otherwise(last), last)
+    versions = periods.where(last > 0).withColumn("version_no", F.explode(numbers))
+    return versions.withColumn("held", F.expr("coalesce(get(booked, version_no - 1), state)")).selectExpr(
         "claim_id",
-        F.col("version_no").cast("int"),
-        "before.revision_id",
-        F.col("before.changed_at").alias("valid_from"),
-        F.col("changed_at").alias("valid_to"),
-        "before.state.*",
+        "version_no",
+        "if(version_no > size(booked), revision_id, NULL) AS revision_id",
+        "if(version_no > size(booked), changed_at, NULL) AS valid_from",
+        "CASE WHEN version_no < size(booked) THEN NULL WHEN held = state THEN until ELSE changed_at END AS valid_to",
+        "held.*",
     )
