claim_version_history: sort the revisions into slices once

Symptom: To find where each period ends, the revisions were sampled, shuffled by range, sorted and written out a second time.
Evidence: The event log shows three stages that redo this for 438,588 rows which the first pass had left in that very order.
Fix: with_running can keep its slices, and its second half, now running_in_slices, runs backward through them. Other callers take the same steps as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 729 -> 586 s, shuffle 4.55 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.18 -> 2.34 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 185 MB; at 6 GB of input CPU 2555 -> 2202 s, shuffle 27.40 -> 21.30 GB, spill 0.00 -> 0.00 GB, read 19.30 -> 11.46 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 805 -> 436 MB; with hot keys, at 1 GB of input CPU 677 -> 505 s, shuffle 4.55 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.17 -> 2.33 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 185 MB.

@@ -59,8 +59,8 @@ def _sliced(
     return materialize(rows), list(by) or [_WHOLE]
 
 
-def _earlier_slices(group: Sequence[str]) -> Window:
-    return Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier_slices(group: Sequence[str], direction: Callable[[str], Column] = F.asc) -> Window:
+    return Window.partitionBy(*group).orderBy(direction(_SLICE)).rowsBetween(Window.unboundedPreceding, -1)
 
 
 def with_rank(frame: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
@@ -85,13 +85,33 @@ def with_running(
     aggregates: Mapping[str, Running],
     by: Sequence[str] = (),
     include_current: bool = True,
+    keep_slices: bool = False,
 ) -> DataFrame:
-    """Adds, under each name, an aggregate over the group's rows up to this one. Nulls are skipped."""
+    """Adds, under each name, an aggregate over the group's rows up to this one. Nulls are skipped.
+
+    With ``keep_slices`` the rows keep their place in the order, so that ``running_in_slices`` can go on with them.
+    """
     rows, group = _sliced(frame, order, by)
+    rows = running_in_slices(rows, aggregates, group, include_current)
+    return rows if keep_slices else rows.drop(_SLICE, _ROW, _WHOLE)
+
+
+def running_in_slices(
+    rows: DataFrame,
+    aggregates: Mapping[str, Running],
+    group: Sequence[str],
+    include_current: bool = True,
+    backward: bool = False,
+) -> DataFrame:
+    """``with_running`` for materialized rows that have kept their slices, also if some were filtered out since.
+
+    With ``backward`` the aggregates run from the group's last row instead of its first.
+    """
+    direction = F.desc if backward else F.asc
     slices = rows.groupBy(*group, _SLICE).agg(
         *(running.aggregate(running.value).alias(f"_own_{name}") for name, running in aggregates.items())
     )
-    earlier = _earlier_slices(group)
+    earlier = _earlier_slices(group, direction)
     carried = slices.withColumns(
         {
             f"_carried_{name}": running.aggregate(F.col(f"_own_{name}")).over(earlier)
@@ -105,12 +125,13 @@ def with_running(
     # Hashing would put several slices in one task and leave others idle, so each gets its own by number.
     by_slice = rows.repartitionById(max(len(rows.inputFiles()), 1), _SLICE)
     last_row = Window.currentRow if include_current else -1
-    so_far = Window.partitionBy(_SLICE, *group).orderBy(_ROW).rowsBetween(Window.unboundedPreceding, last_row)
+    in_order = Window.partitionBy(_SLICE, *group).orderBy(direction(_ROW))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, last_row)
     within = by_slice.withColumns(
         {f"_own_{name}": running.aggregate(running.value).over(so_far) for name, running in aggregates.items()}
     )
     return join_groups(within, carried, [*group, _SLICE], "left").select(
-        *frame.columns,
+        *rows.columns,
         *(
             running.merge(F.col(f"_carried_{name}"), F.col(f"_own_{name}")).alias(name)
             for name, running in aggregates.items()

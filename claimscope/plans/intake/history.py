@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from claimscope.functions.id_sets import in_mask_sql, mask_sql, run_sql
 from claimscope.operators.joins import join_groups
 from claimscope.operators.keys import latest_per_key
-from claimscope.operators.ordered import running_max, running_min, running_sum, with_running
+from claimscope.operators.ordered import running_in_slices, running_max, running_min, running_sum, with_running
 from claimscope.sources.schemas import SCHEMAS
 from claimscope.sources.scratch import materialize
 from claimscope.sources.stored import Warehouse
@@ -39,7 +39,7 @@ def _changes(revisions: DataFrame) -> DataFrame:
     state = F.when(~F.col("is_deleted"), F.struct(*_ATTRIBUTES))
     events = counted.select("claim_id", "changed_at", "revision_id", state.alias("state"))
     looks = {"before": running_max(F.struct("changed_at", "state"))}
-    events = with_running(events, ["changed_at"], looks, ["claim_id"], include_current=False)
+    events = with_running(events, ["changed_at"], looks, ["claim_id"], include_current=False, keep_slices=True)
     events = events.withColumn("is_first", F.isnull("before"))
     return events.where("is_first OR state IS DISTINCT FROM before.state").drop("before")
 
@@ -74,7 +74,7 @@ def _version_counts(book: DataFrame, changes: DataFrame) -> DataFrame:
 def _versions(book: DataFrame, changes: DataFrame) -> DataFrame:
     """The history of revised claims. A change gives the version that it starts, and the first also the booked one."""
     looks = {"until": running_min(F.col("changed_at")), "later": running_sum(F.isnotnull("state").cast("int"))}
-    periods = with_running(changes, [F.desc("changed_at")], looks, ["claim_id"], include_current=False)
+    periods = running_in_slices(changes, looks, ["claim_id"], include_current=False, backward=True)
     periods = join_groups(periods.where("is_first OR state IS NOT NULL"), _version_counts(book, changes), ["claim_id"])
 
     last = (F.col("versions") - F.coalesce("later", F.lit(0))).cast("int")

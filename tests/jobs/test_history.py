@@ -54,6 +54,14 @@ def test_the_book_and_the_revisions_are_each_scanned_once(spark, tmp_path, monke
     assert sum("brand#" in line for line in scans) == 1
 
 
+def test_the_revisions_are_sorted_into_slices_once(spark, tmp_path, monkeypatch):
+    frame_type, orders = type(spark.range(0)), []
+    by_range = frame_type.repartitionByRange
+    monkeypatch.setattr(frame_type, "repartitionByRange", lambda rows, *by: orders.append(by) or by_range(rows, *by))
+    claim_version_history(spark, write_book(tmp_path, [(1, 1.0)], [(1, 1, False, 2.0)]))
+    assert orders == [("claim_id", "changed_at")]
+
+
 def test_a_busy_claim_is_split_over_tasks(tmp_path, configure, final_plan):
     sizes = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({f"spark.sql.adaptive.{name}": "1k" for name in sizes})
